@@ -1,0 +1,143 @@
+"""Jobs that span the whole warehouse: a night, a refresh, and a trial build.
+
+The fact and the dimension always run side by side. Bad prices don't hold back the names on the
+site, and bad names don't hold back the prices.
+"""
+
+from collections.abc import Sequence
+from datetime import date, datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from closebook.models.security_dim import prepare_listing
+from closebook.models.staging import stage
+from closebook.operators.loads import current_rows
+from closebook.operators.parallel import run_together
+from closebook.plans.dimension import build_dimension, write_dimension
+from closebook.plans.exports import export_price_changes, export_securities
+from closebook.plans.fact import FactJob
+from closebook.plans.ingest import Landing
+from closebook.plans.nightly_loads import dimension_signals, load_and_gate, night_after
+from closebook.plans.outcomes import Outcome, run_checks
+from closebook.plans.warehouse import Warehouse
+from closebook.quality import suites
+from closebook.quality.suites import Check
+from closebook.sources.feeds import FEEDS, HISTORY, LISTING, SPLITS, Feed
+from closebook.sources.inputs import Inputs
+
+
+def publish_raw_layer(warehouse: Warehouse, inputs: Inputs, feeds: Sequence[Feed] = FEEDS) -> None:
+    """Lay out the latest archived load of every path in the raw folders."""
+    steps = [partial(warehouse.raw(feed).load, inputs.loads(feed)) for feed in feeds]
+    run_together(warehouse.spark, *steps)
+
+
+def run_night(warehouse: Warehouse, inputs: Inputs, trade_day: date, run_at: datetime) -> Outcome:
+    """The scheduled work for one trade day: load, update each mart if it may be, and export."""
+    gate = load_and_gate(warehouse, inputs, trade_day).first()
+    decision = gate.decision if gate else "fail"
+
+    def update_prices() -> Outcome:
+        if decision != "build":
+            return Outcome.SKIPPED if decision == "skip" else Outcome.FAILED
+        run = FactJob.from_raw_layer(warehouse, run_at).merge_trade_day(trade_day)
+        export_price_changes(warehouse, run, trade_day)
+        return run.outcome
+
+    def update_names() -> Outcome:
+        signals = dimension_signals(warehouse).read()
+        if signals.where(F.col("night") == night_after(trade_day)).isEmpty():
+            return Outcome.FAILED
+        outcome = build_dimension(warehouse, warehouse.staged(LISTING), run_at)
+        export_securities(warehouse, outcome)
+        return outcome
+
+    outcomes = run_together(warehouse.spark, update_prices, update_names)
+    return Outcome.of_all([*outcomes, check_star(warehouse)])
+
+
+def refresh(warehouse: Warehouse, inputs: Inputs, run_at: datetime) -> Outcome:
+    """Bring every layer up to date with the archived loads and the landed answers.
+
+    Each step replaces what it writes or skips what it has done, so a run that stopped anywhere
+    is simply started again.
+    """
+
+    def load(feed: Feed) -> DataFrame:
+        landing = Landing(inputs.pages(feed), feed)
+        landing.report_failures(warehouse)
+        loads = inputs.loads(feed).unionByName(landing.accepted_rows())
+        warehouse.raw(feed).load(loads)
+        return stage(loads, feed)
+
+    def check_staging(feed: Feed, staged: DataFrame) -> Outcome:
+        return run_checks(warehouse, feed.name, suites.staging_checks(staged, feed))
+
+    def refresh_prices() -> list[Outcome]:
+        run_together(warehouse.spark, partial(load, HISTORY), partial(load, SPLITS))
+        job = FactJob.from_raw_layer(warehouse, run_at)
+        return run_together(
+            warehouse.spark,
+            lambda: job.build().outcome,
+            partial(check_staging, HISTORY, job.history),
+            partial(check_staging, SPLITS, job.splits),
+        )
+
+    def refresh_names() -> list[Outcome]:
+        # The raw folder keeps only the latest listing, but the snapshot needs every load.
+        every_load = load(LISTING)
+        return [
+            check_staging(LISTING, warehouse.staged(LISTING)),
+            build_dimension(warehouse, every_load, run_at),
+        ]
+
+    prices, names = run_together(warehouse.spark, refresh_prices, refresh_names)
+    return Outcome.of_all([*prices, *names, check_star(warehouse)])
+
+
+def check_star(warehouse: Warehouse) -> Outcome:
+    """Check the marts against each other; skipped until both exist."""
+    if not (warehouse.fact.exists() and warehouse.dimension.exists()):
+        return Outcome.SKIPPED
+    checks = suites.star_checks(warehouse.fact.read(), warehouse.dimension.read())
+    return run_checks(warehouse, "star", checks)
+
+
+def trial_build(isolated: Warehouse, inputs: Inputs, run_at: datetime) -> Outcome:
+    """Write every model from scratch and run all checks on the written tables.
+
+    This is the test to pass before a change is accepted. It refuses a location that holds a
+    warehouse, and leaves its findings in the report `trial_checks`.
+    """
+    if any(table.exists() for table in (isolated.fact, isolated.dimension, isolated.snapshot)):
+        raise FileExistsError(f"{isolated.root} holds a warehouse; a trial build needs a new folder")
+    history, listing, splits = (stage(inputs.loads(feed), feed) for feed in FEEDS)
+
+    def written(rules: suites.ColumnRules, rows: DataFrame) -> DataFrame:
+        table = isolated.table(f"staging/{rules.model}")
+        table.replace(rows)
+        return table.read()
+
+    def build_staging(feed: Feed) -> list[Check]:
+        current = stage(current_rows(inputs.loads(feed), feed.path), feed)
+        staged = written(suites.STAGING_RULES[feed], current)
+        checks = suites.staging_checks(staged, feed)
+        if feed is LISTING:
+            rules = suites.PREPARED_LISTING_RULES
+            checks += rules.bind(written(rules, prepare_listing(staged, feed.load_key)))
+        return checks
+
+    def build_prices() -> list[Check]:
+        FactJob(isolated, history, splits, run_at).write()
+        return suites.fact_checks(isolated.fact.read(), history, splits)
+
+    def build_names() -> list[Check]:
+        write_dimension(isolated, listing, run_at)
+        return suites.dimension_checks(isolated.dimension.read(), isolated.snapshot.read())
+
+    steps = [build_prices, build_names, *(partial(build_staging, feed) for feed in FEEDS)]
+    checks = [check for part in run_together(isolated.spark, *steps) for check in part]
+    checks += suites.star_checks(isolated.fact.read(), isolated.dimension.read())
+    return run_checks(isolated, "trial", checks)
