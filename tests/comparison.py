@@ -20,7 +20,7 @@ def run_in_duckdb(statement: str, data_dir: str | Path) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.read_parquet(str(files)).create_view(table)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
