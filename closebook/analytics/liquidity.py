@@ -56,11 +56,13 @@ def activity(raw_history: DataFrame) -> DataFrame:
 
 def with_segments(securities: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
     """Add a k-means `segment` of the scaled `activity`, numbered from the least traded up."""
-    assembler = VectorAssembler(inputCols=list(ACTIVITY_FEATURES), outputCol="unscaled")
-    vectors = assembler.transform(materialize(securities))
-    if vectors.isEmpty():
+    securities = materialize(securities)
+    # Spark's k-means fails unless there are two different points.
+    if securities.select(*ACTIVITY_FEATURES).distinct().count() < 2:
         return securities.withColumn("segment", F.lit(0))
 
+    assembler = VectorAssembler(inputCols=list(ACTIVITY_FEATURES), outputCol="unscaled")
+    vectors = assembler.transform(securities)
     scaler = StandardScaler(withMean=True, inputCol="unscaled", outputCol="features")
     scaled = scaler.fit(vectors).transform(vectors)
     kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")

@@ -16,8 +16,8 @@ from closebook.conventions import (
 )
 from closebook.functions.keys import surrogate_key
 from closebook.models.splits import usable_splits, with_split_factor
-from closebook.operators.consensus import consensus
-from closebook.operators.loads import current_rows
+from closebook.operators.consensus import consensus, disputed_rows
+from closebook.operators.loads import current_rows, latest_load_times
 from closebook.operators.merge import merge_rows
 from closebook.sources.schemas import column
 from closebook.sources.tables import TableDesign
@@ -45,7 +45,8 @@ PRICE_FACT = TableDesign(
     cluster_by=SECURITY,
 )
 
-QUOTE_KEY = ("sec_id", "dt", "board", "extracted_at")
+# In the order that rows lie in the files, which makes grouping by it cheapest.
+_QUOTE_KEY = ("extracted_at", "dt", "sec_id", "board")
 
 
 def main_board(rows: DataFrame) -> DataFrame:
@@ -70,7 +71,12 @@ def source_rows(history: DataFrame, window_start: date | None = None) -> DataFra
 
 def quotes(history: DataFrame) -> DataFrame:
     """What each load of staged history says about each ticker, as a `consensus`."""
-    return consensus(history, QUOTE_KEY, ["legal_close_price", "currency_id"])
+    return consensus(history, _QUOTE_KEY, ["legal_close_price", "currency_id"])
+
+
+def refused_history(history: DataFrame, quoted: DataFrame) -> DataFrame:
+    """The staged rows that give no price, each with a `reason`, given their `quotes`."""
+    return disputed_rows(history, quoted, _QUOTE_KEY)
 
 
 def prices_from_quotes(quoted: DataFrame) -> DataFrame:
@@ -121,6 +127,16 @@ def merge_window(stored: DataFrame, source: DataFrame, window_start: date | None
     return merge_rows(since(stored, window_start), since(source, window_start), ["price_key"])
 
 
+def outdated_days(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Each `trade_date` whose latest staged load is newer than all of the fact's rows that day."""
+    loaded = latest_load_times(main_board(history), ["dt"]).toDF("trade_date", "loaded_at")
+    return (
+        loaded.join(latest_load_times(fact, ["trade_date"]), "trade_date", "left")
+        .where("extracted_at IS NULL OR extracted_at < loaded_at")
+        .select("trade_date")
+    )
+
+
 def real_changes(merged: DataFrame) -> DataFrame:
     """The rows of a merged window that are new or have another currency, price or factor."""
     differs = " OR ".join(

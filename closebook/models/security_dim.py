@@ -11,7 +11,7 @@ from pyspark.sql.window import WindowSpec
 from closebook.conventions import EXCHANGE, OPEN_END, OPEN_END_DAY, SECURITY
 from closebook.functions.keys import surrogate_key
 from closebook.functions.utc import utc_text
-from closebook.operators.consensus import consensus
+from closebook.operators.consensus import consensus, disputed_rows
 from closebook.operators.lookup import Lookup
 from closebook.operators.versions import track_versions
 from closebook.sources.schemas import column
@@ -88,7 +88,12 @@ def sightings(
     runs: DataFrame, tracked: Sequence[str] = TRACKED, keys: Sequence[str] = SECURITY
 ) -> DataFrame:
     """What each run of prepared listing rows says about each security, as a `consensus`."""
-    return consensus(runs, [*keys, "run_at", "extracted_at"], tracked)
+    return consensus(runs, ["run_at", *keys, "extracted_at"], tracked)
+
+
+def refused_listing(runs: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
+    """The rows of the runs that the snapshot ignores, each with a `reason`."""
+    return disputed_rows(runs, sightings(runs, tracked), [*SECURITY, "run_at"])
 
 
 def as_runs(prepared: DataFrame, run_at: datetime | None = None) -> DataFrame:

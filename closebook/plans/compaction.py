@@ -51,7 +51,8 @@ def compact_history(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_B
         if not compared.where("count IS DISTINCT FROM rows_before").isEmpty():
             raise CompactionError("The compacted history has lost or gained rows")
 
-    packed = files.join(daily, "inner").repartition(shuffle_partitions(daily), *_MONTH, "file_group")
+    grouped = files.join(daily, "inner")
+    packed = grouped.repartition(shuffle_partitions(daily), *_MONTH, "file_group")
     table = monthly_history(warehouse)
     table.replace(packed.select(*HISTORY.schema.names, "month_start"), verify=verify, arranged=True)
 

@@ -1,25 +1,25 @@
-"""Keeping the price fact: full build, windowed merge, and repair after a late split."""
+"""Keeping the price fact: full build, windowed merge, backfill, and repair after a late split."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.conventions import BEGINNING_OF_TIME, RELOAD_DAYS, SECURITY
 from closebook.models.price_fact import (
-    QUOTE_KEY,
     fact_from_quotes,
     merge_window,
     nightly_window_start,
+    outdated_days,
     quotes,
+    refused_history,
     source_rows,
 )
 from closebook.models.splits import unusable_splits, usable_splits
-from closebook.operators.consensus import disputed_rows
 from closebook.operators.merge import unmerged
 from closebook.operators.parallel import run_together
 from closebook.operators.scratch import materialize
@@ -65,7 +65,7 @@ class FactJob:
 
     def write(self) -> None:
         """Replace the whole fact, without checking it."""
-        self._deliver(None, self.warehouse.fact.replace)
+        self._deliver(self.history, self.warehouse.fact.replace)
 
     def build(self) -> FactRun:
         """Replace the whole fact and check all of it."""
@@ -94,6 +94,18 @@ class FactJob:
         """The scheduled run for a trade day: merge it and the six days before it."""
         return self.merge(nightly_window_start(trade_day))
 
+    def backfill(self) -> FactRun:
+        """Merge exactly the days whose latest load the fact doesn't hold, however old they are.
+
+        A file that comes weeks late is out of reach of the nightly window, and a window widened
+        to reach it would also rewrite every day in between.
+        """
+        stored = self._read_recovered()
+        days = [row.trade_date for row in outdated_days(stored, self.history).collect()]
+        if not days:
+            return FactRun(Outcome.SKIPPED, unmerged(stored, "kept"), None)
+        return self._merge(stored, min(days), checked_from=min(days), only_days=days)
+
     def repair(self, searched_from: date | None = None) -> FactRun:
         """Merge again from the first day with a stale split factor, then check the whole fact.
 
@@ -117,30 +129,40 @@ class FactJob:
         table.recover()
         return table.read()
 
-    def _merge(self, stored: DataFrame, window_start: date, checked_from: date | None) -> FactRun:
+    def _merge(
+        self,
+        stored: DataFrame,
+        window_start: date,
+        checked_from: date | None,
+        only_days: Sequence[date] = (),
+    ) -> FactRun:
         table = self.warehouse.fact.current()
 
+        def is_due(day: str) -> Column:
+            return F.col(day).isin(*only_days) if only_days else F.col(day) >= window_start
+
         def merge_into_table(source: DataFrame) -> DataFrame:
             require_schema(stored.schema, source.schema, table.path)
-            merged = materialize(merge_window(stored, source, window_start))
+            due = stored.where(is_due("trade_date"))
+            merged = materialize(merge_window(due, source, window_start))
             table.rewrite_partitions(merged.select(*stored.columns))
             return merged
 
         log.info("Merging the price fact from %s on", window_start)
-        window = self._deliver(window_start, merge_into_table)
+        merged = self._deliver(self.history.where(is_due("dt")), merge_into_table)
         fact = table.read()
-        earlier = unmerged(fact.where(F.col("trade_date") < window_start), "kept")
-        return FactRun(self._check(fact, checked_from), earlier.union(window), window_start)
+        untouched = unmerged(fact.where(~is_due("trade_date")), "kept")
+        return FactRun(self._check(fact, checked_from), untouched.union(merged), window_start)
 
-    def _deliver(self, window_start: date | None, write: Callable[[DataFrame], Written]) -> Written:
-        """Hand the window's fact rows to `write`, and quarantine what was left out of them."""
+    def _deliver(self, history: DataFrame, write: Callable[[DataFrame], Written]) -> Written:
+        """Hand the fact rows of `history` to `write`, and quarantine what was left out of them."""
         warehouse = self.warehouse
-        rows = source_rows(self.history, window_start)
+        rows = source_rows(history)
         quoted = materialize(quotes(rows))
         written, *_ = run_together(
             warehouse.spark,
             lambda: write(fact_from_quotes(quoted, usable_splits(self.splits), self.run_at)),
-            lambda: warehouse.quarantine(HISTORY).replace(disputed_rows(rows, quoted, QUOTE_KEY)),
+            lambda: warehouse.quarantine(HISTORY).replace(refused_history(rows, quoted)),
             lambda: warehouse.quarantine(SPLITS).replace(unusable_splits(self.splits)),
         )
         return written

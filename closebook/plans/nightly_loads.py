@@ -103,13 +103,13 @@ def load_reference(warehouse: Warehouse, inputs: Inputs, night: date | None = No
     """Reload listing and splits for a night, or all landed nights, and store each night's status.
 
     Neither feed waits for the other or is held back by its failure. Only a green night is
-    signalled to the dimension job.
+    signalled to the dimension job. A night on which only other boards landed has failed.
     """
+    is_due = F.lit(True) if night is None else _is_extracted_on(night)
+    landed = inputs.read("reference_pages").where(is_due)
 
     def reload(feed: Feed, is_main: str, bad_value: str = "false") -> DataFrame:
-        pages = inputs.pages(feed)
-        if night is not None:
-            pages = pages.where(_is_extracted_on(night))
+        pages = inputs.pages(feed).where(is_due)
         tested = _tested_loads(ingest(warehouse, pages, feed), bad_value).where(is_main)
         return tested.groupBy(utc_date("extracted_at").alias("night")).agg(
             F.max_by(F.struct(*tested.columns), "extracted_at").alias(feed.name)
@@ -121,7 +121,11 @@ def load_reference(warehouse: Warehouse, inputs: Inputs, night: date | None = No
         lambda: reload(SPLITS, _IS_MAIN_ENGINE, BAD_RATIO),
     )
     nights = materialize(
-        listing.join(splits, "night", "full").selectExpr(
+        landed.select(utc_date("extracted_at").alias("night"))
+        .distinct()
+        .join(listing, "night", "left")
+        .join(splits, "night", "left")
+        .selectExpr(
             "night",
             "listing.extracted_at AS listing_at",
             "listing.row_count AS listing_rows",
@@ -187,7 +191,7 @@ def _is_extracted_on(night: date) -> Column:
 
 
 def _tested_loads(run: IngestRun, bad_value: str = "false") -> DataFrame:
-    """The assessed loads with what breaks their staging key; the counts of a failed one are null."""
+    """The assessed loads with what breaks their staging key; a failed one has null counts."""
     feed = run.landing.feed
     per_key = (
         stage(run.rows_to_test(), feed)

@@ -16,7 +16,6 @@ from closebook.functions.numbers import total
 from closebook.functions.utc import EPOCH, from_micros
 from closebook.models.price_fact import main_board, nightly_window_start, source_rows
 from closebook.models.security_dim import TRACKED, VERSION_COLUMNS, with_transitions
-from closebook.models.staging import stage_details
 from closebook.models.star import with_open_version
 from closebook.models.views import ModelViews
 from closebook.operators.frames import greatest_of, stack, union_all
@@ -141,6 +140,14 @@ def price_fact_late_split_repair(spark: SparkSession, data_dir: str) -> DataFram
     ).drop("merge_action", "previous")
 
 
+def price_fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact after merging just the days whose loads the last two weeks brought or replaced."""
+    views = ModelViews(spark, data_dir)
+    job = _fact_job(views)
+    job.warehouse.fact.replace(views.fact_at_end_of(views.last_trade_day - OUTAGE))
+    return job.backfill().rows.drop("previous")
+
+
 def price_fact_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact that all past runs would have left, and when each row was written."""
     views = ModelViews(spark, data_dir)
@@ -187,12 +194,15 @@ def listing_snapshot_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_add_tracked_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot after it has started to track ISIN and lot size, with no version added."""
-    views = ModelViews(spark, data_dir)
-    snapshot = ListingSnapshot(Warehouse.scratch(spark))
-    snapshot.catch_up(views.prepared_listing)
+    views, warehouse = ModelViews(spark, data_dir), Warehouse.scratch(spark)
+    snapshot = ListingSnapshot(warehouse)
+    run_together(
+        spark,
+        lambda: snapshot.catch_up(views.prepared_listing),
+        lambda: warehouse.security_details.replace(views.inputs.read("security_details")),
+    )
     added = ["isin", "lot_size"]
-    details = stage_details(views.inputs.read("security_details"))
-    snapshot.start_tracking(added, details, views.last_listing, views.last_listing_at + FOLLOW_UP)
+    snapshot.start_tracking(added, views.last_listing, views.last_listing_at + FOLLOW_UP)
     return snapshot.read().select(*VERSION_COLUMNS, *added)
 
 
@@ -237,7 +247,8 @@ def rerun_idempotency(spark: SparkSession, data_dir: str) -> DataFrame:
     def snapshot_twice() -> DataFrame:
         warehouse, run_at = Warehouse.scratch(spark), views.last_listing_at
         snapshot = _before_last_listing(views, warehouse)
-        runs = [partial(snapshot.apply, views.last_listing, at) for at in (run_at, run_at + FOLLOW_UP)]
+        run_times = (run_at, run_at + FOLLOW_UP)
+        runs = [partial(snapshot.apply, views.last_listing, at) for at in run_times]
         key = ["security_id", "valid_from"]
         return _measure_attempts(warehouse.snapshot, runs, key, "price_decimals")
 
@@ -283,8 +294,8 @@ def warehouse_test_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of every kind of check after a trial build, and whether the build passes."""
     views, isolated = ModelViews(spark, data_dir), Warehouse.scratch(spark)
     outcome = trial_build(isolated, views.inputs, views.last_run_at)
-    findings = isolated.report("trial_checks").read()
-    per_check = findings.groupBy("check_name", "severity").agg(total("violations").alias("violations"))
+    findings = isolated.report("trial_checks").read().groupBy("check_name", "severity")
+    per_check = findings.agg(total("violations").alias("violations"))
     return with_status(per_check).withColumn("build_ok", F.lit(outcome is Outcome.SUCCESS))
 
 

@@ -73,7 +73,7 @@ def _writing_runs(loads: DataFrame, runs: DataFrame, look_back_days: int) -> Dat
     is_run = F.isnull("trade_date")
     runs_so_far = F.count_if(is_run).over(Window.orderBy("extracted_at", is_run))
     timeline = materialize(union_all([loads, runs]).withColumn("run_no", runs_so_far))
-    numbered_runs = timeline.where(is_run)
+    numbered_runs = timeline.where(is_run).select("run_no", "extracted_at")
 
     same_day = Window.partitionBy("trade_date").orderBy("extracted_at")
     much_later_days = Window.orderBy(-F.unix_date("trade_date")).rangeBetween(
@@ -91,8 +91,8 @@ def _writing_runs(loads: DataFrame, runs: DataFrame, look_back_days: int) -> Dat
         .withColumn("moves_window", F.col("has_prices") & ~replaced_unseen)
         .withColumn("last_run", last_run)
         .where("first_run <= last_run")
-        .join(numbered_runs.selectExpr("run_no first_run", "extracted_at first_run_at"), "first_run")
-        .join(numbered_runs.selectExpr("run_no last_run", "extracted_at last_run_at"), "last_run")
+        .join(numbered_runs.toDF("first_run", "first_run_at"), "first_run")
+        .join(numbered_runs.toDF("last_run", "last_run_at"), "last_run")
         .selectExpr(
             "trade_date",
             "extracted_at",

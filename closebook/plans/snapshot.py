@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 
 from closebook.conventions import SECURITY
 from closebook.functions.utc import from_micros
-from closebook.models.security_dim import TRACKED, as_runs, is_open, listing_snapshot, sightings
-from closebook.operators.consensus import agreed_rows, disputed_rows
+from closebook.models.security_dim import (
+    TRACKED,
+    as_runs,
+    is_open,
+    listing_snapshot,
+    refused_listing,
+)
+from closebook.models.staging import stage_details
+from closebook.operators.consensus import agreed_rows
+from closebook.operators.frames import union_all
 from closebook.operators.lookup import Lookup
 from closebook.operators.parallel import run_together
 from closebook.plans.warehouse import Warehouse
@@ -74,23 +82,24 @@ class ListingSnapshot:
         """Replace the snapshot with a backup."""
         _copy(self._warehouse.backup(name), self._table)
 
-    def start_tracking(
-        self, columns: Sequence[str], details: DataFrame, load: DataFrame, run_at: datetime
-    ) -> None:
-        """Add columns of `details` and track them, without opening a version for everybody.
+    def start_tracking(self, columns: Sequence[str], load: DataFrame, run_at: datetime) -> None:
+        """Track columns of the warehouse's security details without opening false versions.
 
         Tracked at once, they would turn from null to a value in every row. So they are added
-        untracked and filled into the open versions first. Closed versions stay null, as their
-        old values are unknown. `load`, the one applied last, is then run again with the columns
-        tracked; that run is kept only if it leaves the number of versions as it is.
+        untracked and filled into the open versions first. Closed versions are left alone, as
+        their old values are unknown. `load`, the one applied last, is then run again with the
+        columns tracked; that run is kept only if it leaves the number of versions as it is.
         """
         self._require_later(run_at)
+        if known := [name for name in columns if name in self.tracked]:
+            raise SnapshotError(f"Already tracked: {', '.join(known)}")
+        attributes = self._details(columns)
         self._back_up_once(f"before_tracking_{'_'.join(columns)}", run_at)
-        attributes = Lookup(agreed_rows(details, ["sec_id"], columns), ["sec_id"])
 
-        stored = self.read().drop(*columns)
+        stored = self.read()
         versions_before = stored.count()
-        self._table.replace(attributes.join(stored, where=is_open()), self._table.properties())
+        filled = attributes.join(stored.where(is_open()).drop(*columns))
+        self._table.replace(union_all([stored.where(~is_open()), filled]), self._table.properties())
 
         def verify(versions: DataFrame) -> None:
             if (added := versions.count() - versions_before) != 0:
@@ -111,6 +120,13 @@ class ListingSnapshot:
         if last_run_at is not None and run_at <= last_run_at:
             raise SnapshotError(f"A run at {run_at} isn't later than the last, at {last_run_at}")
 
+    def _details(self, columns: Sequence[str]) -> Lookup:
+        """The columns by ticker. A ticker whose rows disagree in them has no values."""
+        details = self._warehouse.security_details
+        if not details.exists():
+            raise SnapshotError(f"Load the security details to track {', '.join(columns)}")
+        return Lookup(agreed_rows(stage_details(details.read()), ["sec_id"], columns), ["sec_id"])
+
     def _back_up_once(self, label: str, taken_at: datetime) -> None:
         """Back up ahead of a migration. A retry keeps the backup of the first attempt."""
         with suppress(SnapshotError):
@@ -130,10 +146,11 @@ class ListingSnapshot:
             "tracked": list(tracked),
             "last_run_at": None if last_micros is None else from_micros(last_micros).isoformat(),
         }
+        if not_in_listing := [name for name in tracked if name not in runs.columns]:
+            runs = self._details(not_in_listing).join(runs)
 
         def quarantine() -> None:
-            refused = disputed_rows(runs, sightings(runs, tracked), [*SECURITY, "run_at"])
-            self._warehouse.quarantine(LISTING).replace(refused)
+            self._warehouse.quarantine(LISTING).replace(refused_listing(runs, tracked))
 
         def write() -> None:
             self._table.replace(listing_snapshot(runs, stored, tracked), properties, verify)

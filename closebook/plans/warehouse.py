@@ -9,6 +9,7 @@ from closebook.models.security_dim import SECURITY_DIM
 from closebook.models.staging import stage
 from closebook.operators.scratch import new_scratch_path
 from closebook.sources.feeds import FEEDS, Feed
+from closebook.sources.inputs import SCHEMAS
 from closebook.sources.raw import RawTable
 from closebook.sources.tables import PartitionedTable, TableDesign, VersionedTable
 
@@ -37,6 +38,11 @@ class Warehouse:
         """The staging view of a feed's raw table."""
         return stage(self.raw(feed).read(), feed)
 
+    @property
+    def security_details(self) -> VersionedTable:
+        """The latest load of the attributes that the listing doesn't carry, as it came."""
+        return self.table("raw/security_details", TableDesign(schema=SCHEMAS["security_details"]))
+
     @property
     def fact(self) -> VersionedTable:
         """The daily price fact."""

@@ -105,18 +105,18 @@ def check_star(warehouse: Warehouse) -> Outcome:
     return run_checks(warehouse, "star", checks)
 
 
-def trial_build(isolated: Warehouse, inputs: Inputs, run_at: datetime) -> Outcome:
+def trial_build(warehouse: Warehouse, inputs: Inputs, run_at: datetime) -> Outcome:
     """Write every model from scratch and run all checks on the written tables.
 
     This is the test to pass before a change is accepted. It refuses a location that holds a
     warehouse, and leaves its findings in the report `trial_checks`.
     """
-    if any(table.exists() for table in (isolated.fact, isolated.dimension, isolated.snapshot)):
-        raise FileExistsError(f"{isolated.root} holds a warehouse; a trial build needs a new folder")
+    if any(table.exists() for table in (warehouse.fact, warehouse.dimension, warehouse.snapshot)):
+        raise FileExistsError(f"{warehouse.root} is in use; a trial build needs a new folder")
     history, listing, splits = (stage(inputs.loads(feed), feed) for feed in FEEDS)
 
     def written(rules: suites.ColumnRules, rows: DataFrame) -> DataFrame:
-        table = isolated.table(f"staging/{rules.model}")
+        table = warehouse.table(f"staging/{rules.model}")
         table.replace(rows)
         return table.read()
 
@@ -130,14 +130,14 @@ def trial_build(isolated: Warehouse, inputs: Inputs, run_at: datetime) -> Outcom
         return checks
 
     def build_prices() -> list[Check]:
-        FactJob(isolated, history, splits, run_at).write()
-        return suites.fact_checks(isolated.fact.read(), history, splits)
+        FactJob(warehouse, history, splits, run_at).write()
+        return suites.fact_checks(warehouse.fact.read(), history, splits)
 
     def build_names() -> list[Check]:
-        write_dimension(isolated, listing, run_at)
-        return suites.dimension_checks(isolated.dimension.read(), isolated.snapshot.read())
+        write_dimension(warehouse, listing, run_at)
+        return suites.dimension_checks(warehouse.dimension.read(), warehouse.snapshot.read())
 
     steps = [build_prices, build_names, *(partial(build_staging, feed) for feed in FEEDS)]
-    checks = [check for part in run_together(isolated.spark, *steps) for check in part]
-    checks += suites.star_checks(isolated.fact.read(), isolated.dimension.read())
-    return run_checks(isolated, "trial", checks)
+    checks = [check for part in run_together(warehouse.spark, *steps) for check in part]
+    checks += suites.star_checks(warehouse.fact.read(), warehouse.dimension.read())
+    return run_checks(warehouse, "trial", checks)

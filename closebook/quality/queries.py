@@ -7,8 +7,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.conventions import SECURITY
-from closebook.models.price_fact import main_board, nightly_window_start, source_rows
-from closebook.models.security_dim import as_runs, prepare_listing, versions_per_board
+from closebook.models.price_fact import (
+    main_board,
+    nightly_window_start,
+    quotes,
+    refused_history,
+    source_rows,
+)
+from closebook.models.security_dim import (
+    as_runs,
+    prepare_listing,
+    refused_listing,
+    versions_per_board,
+)
+from closebook.models.splits import unusable_splits
 from closebook.models.views import ModelViews
 from closebook.operators.frames import stack
 from closebook.operators.parallel import run_together
@@ -151,6 +163,28 @@ def fact_open_version_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.uncovered_securities(views.fact, views.dimension)
 
 
+def open_version_proof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the dimension has as many open versions as securities and as listing tickers."""
+    views = ModelViews(spark, data_dir)
+    return reconciliation.open_versions_against_listing(views.dimension, views.last_listing)
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source rows that a full build refuses, per load, key and reason, to take up upstream."""
+    views = ModelViews(spark, data_dir)
+    history = source_rows(views.history)
+    refused = {
+        HISTORY.name: refused_history(history, quotes(history)).withColumn("day", F.col("dt")),
+        LISTING.name: refused_listing(as_runs(views.prepared_listing)),
+        SPLITS.name: unusable_splits(views.splits).withColumn("day", F.col("trade_date")),
+    }
+    return (
+        stack("feed", refused)
+        .groupBy("feed", "extracted_at", "sec_id", F.col("day").alias("trade_date"), "reason")
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
 def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How recent each raw source and each mart is."""
     views = ModelViews(spark, data_dir)

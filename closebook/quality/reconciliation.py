@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebook.conventions import FACTOR_TOLERANCE, OPEN_END, SECURITY
 from closebook.functions.numbers import total
-from closebook.models.security_dim import listed_now
+from closebook.models.security_dim import is_open, listed_now
 from closebook.operators.frames import union_all
 
 
@@ -101,6 +101,35 @@ def uncovered_securities(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+def open_versions_against_listing(dimension: DataFrame, last_listing: DataFrame) -> DataFrame:
+    """One row that sets the open versions against the known securities and the listed tickers.
+
+    All three are equal as long as no security has vanished and no new ticker is in dispute.
+    """
+    sides = [
+        dimension.select(*SECURITY, is_open().alias("is_open")),
+        last_listing.where("sec_id IS NOT NULL").select(*SECURITY, F.lit(True).alias("in_listing")),
+    ]
+    return (
+        union_all(sides)
+        .groupBy(*SECURITY)
+        .agg(
+            F.count("is_open").alias("versions"),
+            F.count_if("is_open").alias("open_versions"),
+            F.bool_or("in_listing").alias("in_listing"),
+        )
+        .agg(
+            total("versions").alias("versions"),
+            F.count_if(F.col("versions") > 0).alias("securities"),
+            total("open_versions").alias("open_versions"),
+            F.count_if("in_listing").alias("listing_tickers"),
+        )
+        .selectExpr(
+            "*", "securities = open_versions AND open_versions = listing_tickers AS counts_agree"
+        )
+    )
+
+
 def ticker_presence(day_history: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per ticker, its number of `listed` versions and of `traded` rows in one day's history."""
     sides = [

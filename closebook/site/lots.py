@@ -76,8 +76,11 @@ class Valuation:
 
         On any day a lot holds `units` times that day's factor.
         """
-        usable = self._with_period(lots, "inner").where("quantity IS NOT NULL AND opening_factor > 0")
-        return usable.selectExpr(*lots.columns, "quantity / opening_factor AS units")
+        return (
+            self._with_period(lots, "inner")
+            .where("quantity IS NOT NULL AND opening_factor > 0")
+            .selectExpr(*lots.columns, "quantity / opening_factor AS units")
+        )
 
     def appraise(self, lots: DataFrame) -> DataFrame:
         """Add `value_date`, `current_quantity`, `close_price` and `position_value` to all lots.
@@ -108,8 +111,8 @@ class Valuation:
 
     def _with_period(self, lots: DataFrame, how: str) -> DataFrame:
         # A lot older than its security's prices has no opening factor, but does have a last price.
-        opened_within = F.expr("(from_date <= open_date OR is_first_period) AND open_date < to_date")
-        return self._periods.join(lots, how, opened_within).selectExpr(
+        in_period = F.expr("(from_date <= open_date OR is_first_period) AND open_date < to_date")
+        return self._periods.join(lots, how, in_period).selectExpr(
             "*", "IF(from_date <= open_date, period_factor, NULL) AS opening_factor"
         )
 

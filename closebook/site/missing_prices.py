@@ -35,7 +35,7 @@ def hidden_value(lots: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def _unpriced_days(fact: DataFrame, calendar: TradeCalendar) -> DataFrame:
-    """Each security's days without a price since its first row, with a base unit's carried worth."""
+    """Each security's unpriced days since its first row, with a base unit's carried worth."""
     by_day = Window.partitionBy(*SECURITY).orderBy("day_no")
     price = F.expr(
         """IF(close_price IS NULL, NULL,

@@ -80,9 +80,15 @@ def daily_values(lots: DataFrame, fact: DataFrame) -> DataFrame:
 
 def _price_blocks(fact: DataFrame) -> DataFrame:
     """Per security and block, what one base unit is worth on each of the block's days."""
-    worth = "max(IF(day_no % {size} = {slot}, split_cum_factor * close_price, NULL)) AS worth_{slot}"
-    return fact.groupBy(*SECURITY, F.expr(f"day_no DIV {_BLOCK_DAYS} AS block")).agg(
-        *(F.expr(worth.format(size=_BLOCK_DAYS, slot=slot)) for slot in _SLOTS)
+    return (
+        fact.selectExpr(
+            *SECURITY,
+            f"day_no DIV {_BLOCK_DAYS} AS block",
+            f"day_no % {_BLOCK_DAYS} AS slot",
+            "split_cum_factor * close_price AS worth",
+        )
+        .groupBy(*SECURITY, "block")
+        .agg(*(F.expr(f"max(IF(slot = {slot}, worth, NULL)) AS worth_{slot}") for slot in _SLOTS))
     )
 
 
@@ -102,7 +108,8 @@ def _sum_blocks(priced_lots: DataFrame) -> DataFrame:
 def _unfold(block_sums: DataFrame) -> DataFrame:
     days = ", ".join(
         f"""struct(block * {_BLOCK_DAYS} + {slot} AS day_no, open_{slot} AS open_lots,
-                   unpriced_{slot} AS unpriced_lots, coalesce(value_{slot}, 0) AS portfolio_value)"""
+                   unpriced_{slot} AS unpriced_lots,
+                   coalesce(value_{slot}, 0) AS portfolio_value)"""
         for slot in _SLOTS
     )
     return block_sums.selectExpr("portfolio_id", f"inline(array({days}))").where("open_lots > 0")

@@ -118,7 +118,7 @@ def _names() -> Column:
 def _page_fault(feed: Feed) -> Column:
     fault = F.when(~F.col("_is_json"), "a body is not a well-formed JSON answer").when(
         F.expr("names IS NULL OR data IS NULL"),
-        f"a body has no {feed.block} block with columns and data",
+        f"a body has no {feed.block} block with JSON lists of columns and data",
     )
     if not feed.full_list:
         return fault

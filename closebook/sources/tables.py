@@ -68,7 +68,8 @@ class PartitionedTable:
         schema = self.design.schema
         if not self.exists():
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        # Spark moves partition columns to the end and drops their descriptions.
+        return self.spark.read.schema(schema).parquet(self.path).to(schema)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose value in each partition column of `rows` occurs there too.

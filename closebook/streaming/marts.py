@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from closebook.models.price_fact import QUOTE_KEY, fact_from_quotes, main_board, quotes
+from closebook.models.price_fact import fact_from_quotes, main_board, quotes, refused_history
 from closebook.models.splits import usable_splits
 from closebook.models.staging import stage_history, stage_listing
-from closebook.operators.consensus import disputed_rows
 from closebook.operators.parallel import run_together
 from closebook.operators.scratch import materialize
 from closebook.plans.dimension import write_dimension
@@ -45,7 +44,7 @@ def upsert_prices(
         run_together(
             warehouse.spark,
             lambda: write(quoted),
-            lambda: warehouse.quarantine(HISTORY).replace(disputed_rows(staged, quoted, QUOTE_KEY)),
+            lambda: warehouse.quarantine(HISTORY).replace(refused_history(staged, quoted)),
         )
 
     return batch_writer(warehouse, "price_fact", main_board(raw_history), upsert)

@@ -188,7 +188,8 @@ def pair_nights(
         "history": main_board(raw_history).selectExpr("dt AS day", "extracted_at"),
         "splits": raw_splits.select(utc_date("extracted_at").alias("day"), "extracted_at"),
     }
-    loads = stack("feed", arrivals).groupBy(*ARRIVED_LOADS.keys).agg(F.count("*").alias("row_count"))
+    rows = stack("feed", arrivals)
+    loads = rows.groupBy(*ARRIVED_LOADS.keys).agg(F.count("*").alias("row_count"))
 
     def pair(changed: DataFrame, _batch_id: int) -> None:
         changed = materialize(changed)
