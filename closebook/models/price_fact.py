@@ -17,7 +17,7 @@ from closebook.conventions import (
 from closebook.functions.keys import surrogate_key
 from closebook.models.splits import usable_splits, with_split_factor
 from closebook.operators.consensus import consensus, disputed_rows
-from closebook.operators.loads import current_rows, latest_load_times
+from closebook.operators.loads import latest_load_times
 from closebook.operators.merge import merge_rows
 from closebook.sources.schemas import column
 from closebook.sources.tables import TableDesign
@@ -47,6 +47,7 @@ PRICE_FACT = TableDesign(
 
 # In the order that rows lie in the files, which makes grouping by it cheapest.
 _QUOTE_KEY = ("extracted_at", "dt", "sec_id", "board")
+_QUOTE = ("legal_close_price", "currency_id")
 
 
 def main_board(rows: DataFrame) -> DataFrame:
@@ -66,17 +67,24 @@ def since(rows: DataFrame, window_start: date | None, day: str = "trade_date") -
 
 def source_rows(history: DataFrame, window_start: date | None = None) -> DataFrame:
     """The staged rows the fact is made from: the main board's latest load of each day."""
-    return current_rows(since(main_board(history), window_start, "dt"), ["dt"])
+    loads = since(main_board(history), window_start, "dt")
+    # One row per day, so the calendar bounds what is broadcast.
+    latest = F.broadcast(latest_load_times(loads, ["dt"]))
+    return loads.join(latest, ["dt", "extracted_at"], "left_semi")
 
 
 def quotes(history: DataFrame) -> DataFrame:
     """What each load of staged history says about each ticker, as a `consensus`."""
-    return consensus(history, _QUOTE_KEY, ["legal_close_price", "currency_id"])
+    return consensus(history, _QUOTE_KEY, _QUOTE)
 
 
 def refused_history(history: DataFrame, quoted: DataFrame) -> DataFrame:
-    """The staged rows that give no price, each with a `reason`, given their `quotes`."""
-    return disputed_rows(history, quoted, _QUOTE_KEY)
+    """The staged rows that give no price, each with a `reason`, given their `quotes`.
+
+    Only the columns that the fact reads are kept. The others would multiply the bytes scanned,
+    and the raw layer still has them.
+    """
+    return disputed_rows(history.select("market", *_QUOTE_KEY, *_QUOTE), quoted, _QUOTE_KEY)
 
 
 def prices_from_quotes(quoted: DataFrame) -> DataFrame:

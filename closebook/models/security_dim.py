@@ -91,9 +91,9 @@ def sightings(
     return consensus(runs, ["run_at", *keys, "extracted_at"], tracked)
 
 
-def refused_listing(runs: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
-    """The rows of the runs that the snapshot ignores, each with a `reason`."""
-    return disputed_rows(runs, sightings(runs, tracked), [*SECURITY, "run_at"])
+def refused_listing(runs: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows that the snapshot ignores, each with a `reason`, given their `sightings`."""
+    return disputed_rows(runs, seen, [*SECURITY, "run_at"])
 
 
 def as_runs(prepared: DataFrame, run_at: datetime | None = None) -> DataFrame:
@@ -101,13 +101,16 @@ def as_runs(prepared: DataFrame, run_at: datetime | None = None) -> DataFrame:
     return prepared.withColumn("run_at", F.lit(run_at) if run_at else F.col("extracted_at"))
 
 
-def listing_snapshot(
-    runs: DataFrame, stored: DataFrame | None = None, tracked: Sequence[str] = TRACKED
-) -> DataFrame:
+def listing_snapshot(runs: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The snapshot after applying runs of one board's listing to the `stored` one."""
-    versions = track_versions(
-        sightings(runs, tracked), runs.select("exchange", "run_at"), SECURITY, tracked, stored
-    )
+    return snapshot_from_sightings(runs, sightings(runs), TRACKED, stored)
+
+
+def snapshot_from_sightings(
+    runs: DataFrame, seen: DataFrame, tracked: Sequence[str], stored: DataFrame | None
+) -> DataFrame:
+    """Like `listing_snapshot`, given the runs' `sightings` of any `tracked` columns."""
+    versions = track_versions(seen, runs.select("exchange", "run_at"), SECURITY, tracked, stored)
     security_id = surrogate_key(*SECURITY)
     return versions.withColumns(
         {

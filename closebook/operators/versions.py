@@ -56,29 +56,23 @@ def _versions_from_timeline(
     keys: Sequence[str],
     tracked: Sequence[str],
 ) -> DataFrame:
-    """Cut each key's sightings into stays, unbroken series of runs, and each stay into versions."""
-    in_run_order = Window.partitionBy(*feed).orderBy("run_at")
-    numbered_runs = runs.distinct().withColumns(
-        {
-            "_run_no": F.row_number().over(in_run_order),
-            "_next_run_at": F.coalesce(F.lead("run_at").over(in_run_order), F.lit(OPEN_END)),
-        }
-    )
-    runs_missed = F.col("_run_no") - F.row_number().over(
-        Window.partitionBy(*keys).orderBy("_run_no")
-    )
-    stay = Window.partitionBy(*keys, "_runs_missed")
-    along_stay = stay.orderBy("_run_no")
+    """Find where each key's sightings open a version or break off; all in one sort per key."""
+    next_run_at = F.lead("run_at").over(Window.partitionBy(*feed).orderBy("run_at"))
+    successions = runs.distinct().withColumn("_next_run_at", next_run_at)
+
+    in_run_order = Window.partitionBy(*keys).orderBy("run_at")
+    absent_from = F.nullif("_next_run_at", F.lead("run_at").over(in_run_order))
     state = F.struct(*tracked)
+    open_state = F.lag(F.when(F.isnull("_absent_from"), state)).over(in_run_order)
+    next_event_at = F.lead(F.expr("IF(_opens, valid_from, _absent_from)")).over(in_run_order)
     return (
-        Lookup(numbered_runs, [*feed, "run_at"])
+        Lookup(successions, [*feed, "run_at"])
         .join(timeline, "inner")
-        .withColumn("_runs_missed", runs_missed)
-        .withColumn("_stay_end", F.max("_next_run_at").over(stay))
-        .where("agreed")
-        .withColumn("_unchanged", state.eqNullSafe(F.lag(state).over(along_stay)))
-        .where("NOT _unchanged")
-        .withColumn("valid_to", F.coalesce(F.lead("valid_from").over(along_stay), "_stay_end"))
-        .drop("run_at", "agreed")
-        .drop("_run_no", "_next_run_at", "_runs_missed", "_stay_end", "_unchanged")
+        .withColumn("_absent_from", absent_from)
+        .where("agreed OR _absent_from IS NOT NULL")
+        .withColumn("_opens", F.col("agreed") & ~state.eqNullSafe(open_state))
+        .where("_opens OR _absent_from IS NOT NULL")
+        .withColumn("valid_to", F.coalesce("_absent_from", next_event_at, F.lit(OPEN_END)))
+        .where("_opens")
+        .drop("run_at", "agreed", "_next_run_at", "_absent_from", "_opens")
     )

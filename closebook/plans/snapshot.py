@@ -7,20 +7,21 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.conventions import SECURITY
 from closebook.functions.utc import from_micros
 from closebook.models.security_dim import (
     TRACKED,
     as_runs,
     is_open,
-    listing_snapshot,
     refused_listing,
+    sightings,
+    snapshot_from_sightings,
 )
 from closebook.models.staging import stage_details
 from closebook.operators.consensus import agreed_rows
 from closebook.operators.frames import union_all
 from closebook.operators.lookup import Lookup
 from closebook.operators.parallel import run_together
+from closebook.operators.scratch import materialize
 from closebook.plans.warehouse import Warehouse
 from closebook.sources.feeds import LISTING
 from closebook.sources.tables import VersionedTable
@@ -148,12 +149,14 @@ class ListingSnapshot:
         }
         if not_in_listing := [name for name in tracked if name not in runs.columns]:
             runs = self._details(not_in_listing).join(runs)
+        seen = materialize(sightings(runs, tracked))
 
         def quarantine() -> None:
-            self._warehouse.quarantine(LISTING).replace(refused_listing(runs, tracked))
+            self._warehouse.quarantine(LISTING).replace(refused_listing(runs, seen))
 
         def write() -> None:
-            self._table.replace(listing_snapshot(runs, stored, tracked), properties, verify)
+            versions = snapshot_from_sightings(runs, seen, tracked, stored)
+            self._table.replace(versions, properties, verify)
 
         run_together(self._warehouse.spark, quarantine, write)
 

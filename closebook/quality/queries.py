@@ -18,6 +18,7 @@ from closebook.models.security_dim import (
     as_runs,
     prepare_listing,
     refused_listing,
+    sightings,
     versions_per_board,
 )
 from closebook.models.splits import unusable_splits
@@ -172,10 +173,10 @@ def open_version_proof(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source rows that a full build refuses, per load, key and reason, to take up upstream."""
     views = ModelViews(spark, data_dir)
-    history = source_rows(views.history)
+    history, runs = source_rows(views.history), as_runs(views.prepared_listing)
     refused = {
         HISTORY.name: refused_history(history, quotes(history)).withColumn("day", F.col("dt")),
-        LISTING.name: refused_listing(as_runs(views.prepared_listing)),
+        LISTING.name: refused_listing(runs, sightings(runs)),
         SPLITS.name: unusable_splits(views.splits).withColumn("day", F.col("trade_date")),
     }
     return (

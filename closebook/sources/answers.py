@@ -43,18 +43,12 @@ def decode_pages(pages: DataFrame, feed: Feed) -> DataFrame:
     and absent ones give null. Besides the raw columns there are `fault`, `starts_page`, and
     `is_row`, which is false for the one record that stands for a page without rows.
     """
-    positions = ", ".join(
-        f"nullif(int(array_position(names, '{name}')), 0) - 1" for name in feed.source_names
-    )
-    cells = [
-        f"get(_cells, _positions[{index}]) AS {_cell(field)}"
-        for index, field in enumerate(feed.fields)
-    ]
+    cells = [f"get(_cells, {index}) AS {_cell(field)}" for index, field in enumerate(feed.fields)]
     return (
         _parse_blocks(pages, feed, _NAMES, _DATA)
         .withColumns({"names": _names(), "data": F.col("_block")[f"{_TAG}data"]})
-        .withColumn("_page_fault", _page_fault(feed))
-        .selectExpr("*", f"array({positions}) AS _positions")
+        .withColumns({"_page_fault": _page_fault(feed), "_positions": _positions(feed)})
+        .withColumn("data", _in_declared_order(feed))
         .selectExpr("*", "posexplode_outer(data) AS (_row_no, _cells)")
         .selectExpr("*", *cells)
         .selectExpr("*", *(f"{_typed_value(field)} AS {field.name}" for field in feed.fields))
@@ -115,6 +109,23 @@ def _names() -> Column:
     return F.expr(f"transform(_block.`{_TAG}columns`, name -> regexp_replace(name, '^{_TAG}', ''))")
 
 
+def _positions(feed: Feed) -> Column:
+    """Where each declared field is among a page's `names`; -1 if it is absent."""
+    names = ", ".join(f"'{name}'" for name in feed.source_names)
+    return F.expr(f"transform(array({names}), name -> int(array_position(names, name)) - 1)")
+
+
+def _in_declared_order(feed: Feed) -> Column:
+    """A page's `data` with the cells of every row in the order of the feed's fields.
+
+    Most pages come that way already. Settling the order per page also keeps the code generated
+    per row below the size at which the JVM stops compiling it.
+    """
+    reordered = "IF(cells IS NULL, NULL, transform(_positions, position -> get(cells, position)))"
+    is_in_order = f"_positions = sequence(0, {len(feed.fields) - 1})"
+    return F.expr(f"IF({is_in_order}, data, transform(data, cells -> {reordered}))")
+
+
 def _page_fault(feed: Feed) -> Column:
     fault = F.when(~F.col("_is_json"), "a body is not a well-formed JSON answer").when(
         F.expr("names IS NULL OR data IS NULL"),
@@ -143,7 +154,7 @@ def _typed_value(field: Field) -> str:
             is_iso = rf"{cell} RLIKE r'\A{_TAG}\d\d\d\d-\d\d-\d\d\z'"
             return f"IF({is_iso}, try_cast({text} AS date), NULL)"
         case "double":
-            return f"IF(abs({number}) < double('infinity'), {number}, NULL)"
+            return number
         case integer_type:
             exactly_whole = f"IF({number} % 1 = 0 AND abs({number}) < pow(2, 53), {number}, NULL)"
             return (
@@ -152,9 +163,16 @@ def _typed_value(field: Field) -> str:
             )
 
 
+def _has_no_value(field: Field) -> str:
+    """SQL for whether the typed field is null, or a number too large for a double."""
+    if field.type_name == "double":
+        return f"(abs({field.name}) < double('infinity')) IS NOT TRUE"
+    return f"{field.name} IS NULL"
+
+
 def _row_fault(feed: Feed) -> str:
     unfit_values = " ".join(
-        f"WHEN {field.name} IS NULL AND {_cell(field)} IS NOT NULL"
+        f"WHEN {_has_no_value(field)} AND {_cell(field)} IS NOT NULL"
         f" THEN 'a value of {field.source_name} is not a valid {field.type_name}'"
         for field in feed.fields
     )

@@ -112,7 +112,8 @@ def test_rows_come_back_unchanged_from_their_answer(spark, feed, table, landed_i
 
 def test_a_very_long_text_is_decoded_whole(spark):
     name = 'long \\"name" ' * 50_000
-    pages = input_frame(spark, "reference_pages", [page(LISTING, 1, [listed("A", 1, secname=name)])])
+    landed = page(LISTING, 1, [listed("A", 1, secname=name)])
+    pages = input_frame(spark, "reference_pages", [landed])
     assert rows_of(Landing(pages, LISTING).accepted_rows(), "secname") == [(name,)]
 
 
@@ -125,3 +126,9 @@ def test_the_history_takes_a_lost_column_as_null_but_one_bad_page_fails_its_load
     landing = Landing(input_frame(spark, "history_pages", pages), HISTORY)
     assert rows_of(landing.accepted_rows(), "secid", "legalcloseprice") == [("A", None)]
     assert rows_of(landing.loads, "pages", "row_count") == [(1, 1), (2, None)]
+
+
+def test_a_number_beyond_the_range_of_a_double_is_refused(spark):
+    body = '{"history": {"columns": ["HIGH"], "data": [[-1e999]]}}'
+    landing = Landing(input_frame(spark, "history_pages", [page(HISTORY, 1, body)]), HISTORY)
+    assert rows_of(landing.loads, "failure") == [("a value of HIGH is not a valid double",)]

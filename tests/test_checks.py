@@ -73,7 +73,12 @@ def test_sound_data_passes_every_check(history, splits, fact, snapshot, dimensio
 
 
 def test_faults_in_the_splits_are_found(spark):
-    rows = [split("A", 1, 1, 2), split("A", 1, 0, 2), split(None, 1, None, -1), split("B", 1, None, 1)]
+    rows = [
+        split("A", 1, 1, 2),
+        split("A", 1, 0, 2),
+        split(None, 1, None, -1),
+        split("B", 1, None, 1),
+    ]
     assert findings(suites.staging_checks(staged_splits(spark, rows), SPLITS)) == {
         "check_unique_keys": 1,
         "check_not_null": 2,

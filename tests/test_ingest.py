@@ -55,11 +55,11 @@ def test_a_failed_reload_is_reported_and_leaves_the_listing_in_place(spark, ware
 
 
 def test_an_older_load_never_replaces_a_newer_one(spark, warehouse):
-    raw = warehouse.raw(LISTING)
+    raw, boards = warehouse.raw(LISTING), ("", "007", "TQBR")
     for ticker, on in (("NEW", 2), ("OLD", 1), ("NEW", 2)):
-        rows = [listed(ticker, on, board=board) for board in ("TQBR", "", "007")]
+        rows = [listed(ticker, on, board=board) for board in boards]
         raw.load(input_frame(spark, "board_listing", rows))
-        assert rows_of(raw.read(), "board", "secid") == [("", "NEW"), ("007", "NEW"), ("TQBR", "NEW")]
+        assert rows_of(raw.read(), "board", "secid") == [(board, "NEW") for board in boards]
 
 
 def test_a_retried_night_adds_no_rows_and_only_a_green_one_is_signalled(spark, warehouse, tmp_path):

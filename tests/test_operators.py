@@ -3,7 +3,6 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from closebook.operators.as_of import as_of_join
 from closebook.operators.consensus import agreed_rows, consensus, disputed_rows
@@ -32,7 +31,8 @@ def skewed_rows(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_joins_like_a_plain_join(either_session, how):
     rows = skewed_rows(either_session)
-    table = frame(either_session, "key bigint, name string", [(0, "a"), (0, "b"), (4, "c"), (None, "d")])
+    names = [(0, "a"), (0, "b"), (4, "c"), (None, "d")]
+    table = frame(either_session, "key bigint, name string", names)
     joined = Lookup(table, ["key"]).join(rows, how)
     assert_same_rows(joined, rows.join(table, "key", how).select(*joined.columns))
 

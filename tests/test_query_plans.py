@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 
 from closebook.catalog import QUERIES
 from closebook.models.price_fact import merge_window, price_fact
+from closebook.sources.answers import decode_pages
 from closebook.sources.feeds import HISTORY
+from closebook.sources.inputs import Inputs
 from tests.builders import day, input_frame, night, staged_splits, trade
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 
@@ -52,3 +54,10 @@ def test_a_merge_opens_only_the_folders_of_its_window_and_the_columns_it_needs(s
     assert len(folder_filters) == len(re.findall(r"^ReadSchema: ", plan, re.MULTILINE)) >= 2
     assert all(f">= {day(3)}" in folders for folders in folder_filters)
     assert "shortname" not in plan
+
+
+def test_decoding_generates_no_method_that_the_jvm_would_only_interpret(spark, sample):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    code = plan_of(decode_pages(Inputs(session, sample).pages(HISTORY), HISTORY), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

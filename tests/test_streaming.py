@@ -100,7 +100,8 @@ def test_a_late_bad_page_cancels_a_load_that_was_already_written(warehouse, arri
 def test_loads_in_any_order_give_the_fact(warehouse, arriving, everything, stated):
     history = arriving.read_stream("trade_history")
     writer = upsert_prices(warehouse, history, everything.splits, lambda: everything.last_run_at)
-    deliver(warehouse, arriving, writer, trade_history=halves("trade_history", "dt", "extracted_at"))
+    whole_loads = halves("trade_history", "dt", "extracted_at")
+    deliver(warehouse, arriving, writer, trade_history=whole_loads)
     assert_same_rows(warehouse.fact.read(), stated("stream_price_fact_upsert"))
 
 

@@ -82,7 +82,8 @@ def test_a_generation_counts_only_once_it_is_verified(versioned, things):
 
     versioned.replace(things(("c", 3)))
     assert rows_of(versioned.read()) == [("c", 3)]
-    assert [Path(folder).name for folder in versioned.superseded_folders()] == ["v000001", "v000002"]
+    superseded = [Path(folder).name for folder in versioned.superseded_folders()]
+    assert superseded == ["v000001", "v000002"]
 
 
 def test_an_empty_generation_keeps_its_columns(versioned, things):
