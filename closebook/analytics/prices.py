@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from closebook.conventions import CARRY_DAYS, SECURITY
+from closebook.conventions import BY_SECURITY, CARRY_DAYS, SECURITY
 from closebook.models.splits import with_interval_factor
 from closebook.operators.frames import greatest_of, union_all
 
@@ -16,7 +16,7 @@ VOLATILITY_DAYS = 20
 
 def by_day() -> WindowSpec:
     """Each security's fact rows from first to last."""
-    return Window.partitionBy(*SECURITY).orderBy("trade_date")
+    return Window.partitionBy(*BY_SECURITY).orderBy("trade_date")
 
 
 def up_to_today() -> WindowSpec:

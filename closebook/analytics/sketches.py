@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.conventions import SECURITY
+from closebook.conventions import BY_SECURITY, SECURITY
 from closebook.functions.utc import month_start
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
@@ -49,7 +49,7 @@ def security_holders(lots: DataFrame) -> DataFrame:
 
     Holders are the running union of the monthly sketches, so the lots are read only once.
     """
-    so_far = Window.partitionBy(*SECURITY).orderBy("month_start")
+    so_far = Window.partitionBy(*BY_SECURITY).orderBy("month_start")
     return (
         lots.dropna(subset=[*SECURITY, "open_date"])
         .groupBy(*SECURITY, month_start("open_date"))

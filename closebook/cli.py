@@ -18,7 +18,7 @@ from closebook.models.price_fact import main_board
 from closebook.models.security_dim import prepare_listing
 from closebook.models.staging import stage_splits
 from closebook.operators.loads import last_load
-from closebook.plans import compaction, dimension, exports, ingest, whole
+from closebook.plans import compaction, dimension, end_to_end, exports, ingest
 from closebook.plans.fact import FactJob
 from closebook.plans.outcomes import Outcome
 from closebook.plans.snapshot import ListingSnapshot
@@ -90,7 +90,7 @@ def catch_up_fact(
     look_back_days: int = RELOAD_DAYS,
 ) -> Outcome:
     """Merge everything from a given day on, or from shortly before the fact's last day."""
-    return FactJob.from_raw_layer(warehouse, run_at).merge(window_start, look_back_days).outcome
+    return FactJob.from_raw_layer(warehouse, run_at).catch_up(window_start, look_back_days).outcome
 
 
 def backfill_fact(warehouse: Warehouse, run_at: datetime) -> Outcome:
@@ -180,10 +180,10 @@ def list_queries() -> None:
 
 # A command's options are the parameters of its function; those without a default are required.
 COMMANDS: dict[str, Callable[..., Outcome | None]] = {
-    "night": whole.run_night,
-    "refresh": whole.refresh,
-    "trial-build": whole.trial_build,
-    "publish-raw": whole.publish_raw_layer,
+    "night": end_to_end.run_night,
+    "refresh": end_to_end.refresh,
+    "trial-build": end_to_end.trial_build,
+    "publish-raw": end_to_end.publish_raw_layer,
     "ingest-history": ingest_history,
     "reload-listing": reload_listing,
     "reload-splits": reload_splits,
@@ -211,6 +211,12 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def setting(text: str) -> tuple[str, str]:
+    """The two sides of KEY=VALUE."""
+    key, value = text.split("=", maxsplit=1)
+    return key, value
+
+
 OPTIONS = {
     "warehouse": {"help": "root folder of the warehouse"},
     "inputs": {"help": "folder that holds the input tables"},
@@ -238,18 +244,21 @@ POSITIONALS = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
     arguments = vars(_parser().parse_args(argv))
-    command = COMMANDS[arguments.pop("command")]
+    command, settings = COMMANDS[arguments.pop("command")], dict(arguments.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("closebook").setLevel(logging.INFO)
     for name, location in (("warehouse", Warehouse), ("inputs", Inputs)):
         if name in arguments:
-            spark = spark or build_session()
+            spark = spark or build_session(settings=settings)
             arguments[name] = location(spark, arguments[name])
     return (command(**arguments) or Outcome.SUCCESS).value
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="closebook", description=__doc__)
+    parser.add_argument(
+        "--conf", type=setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
+    )
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, function in COMMANDS.items():
         command = commands.add_parser(name, help=_summary(function), description=function.__doc__)

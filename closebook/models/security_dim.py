@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import WindowSpec
 
-from closebook.conventions import EXCHANGE, OPEN_END, OPEN_END_DAY, SECURITY
+from closebook.conventions import BY_SECURITY, EXCHANGE, OPEN_END, OPEN_END_DAY, SECURITY
 from closebook.functions.keys import surrogate_key
 from closebook.functions.utc import utc_text
 from closebook.operators.consensus import consensus, disputed_rows
@@ -110,7 +110,8 @@ def snapshot_from_sightings(
     runs: DataFrame, seen: DataFrame, tracked: Sequence[str], stored: DataFrame | None
 ) -> DataFrame:
     """Like `listing_snapshot`, given the runs' `sightings` of any `tracked` columns."""
-    versions = track_versions(seen, runs.select("exchange", "run_at"), SECURITY, tracked, stored)
+    run_times = runs.select("exchange", "run_at")
+    versions = track_versions(seen, run_times, BY_SECURITY, tracked, stored)
     security_id = surrogate_key(*SECURITY)
     return versions.withColumns(
         {
@@ -123,7 +124,7 @@ def snapshot_from_sightings(
 
 def versions_per_board(runs: DataFrame) -> DataFrame:
     """The versions of every board in the listing, each board following its own runs."""
-    keys = (*SECURITY, "board")
+    keys = (*BY_SECURITY, "board")
     tracked = [name for name in TRACKED if name not in keys]
     seen = sightings(runs, tracked, keys)
     return track_versions(seen, runs.select("board", "run_at"), keys, tracked)
@@ -156,7 +157,7 @@ def listed_now(versions: DataFrame) -> DataFrame:
 
 def in_version_order() -> WindowSpec:
     """Each security's versions from first to last."""
-    return Window.partitionBy(*SECURITY).orderBy("valid_from")
+    return Window.partitionBy(*BY_SECURITY).orderBy("valid_from")
 
 
 def with_transitions(versions: DataFrame) -> DataFrame:

@@ -41,9 +41,11 @@ class Lookup:
             table = F.broadcast(self.table)
         else:
             salting = Salting(rows, keys)
-            rows = salting.scatter(rows, "_salt")
-            table = salting.replicate(self.table, "_salt").hint("merge")
-            keys = [*keys, "_salt"]
+            # A sort is quickest when its first column tells keys apart, so that takes their hash.
+            salted_key = F.hash(*keys) + F.col("_salt").cast("bigint")
+            rows = salting.scatter(rows, "_salt").withColumn("_salt", salted_key)
+            table = salting.replicate(self.table, "_salt").withColumn("_salt", salted_key)
+            table, keys = table.hint("merge"), ["_salt", *keys]
 
         aliases = {key: f"_lookup_{key}" for key in keys}
         conditions = [F.col(key) == F.col(alias) for key, alias in aliases.items()]

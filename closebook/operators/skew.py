@@ -11,17 +11,21 @@ from closebook.operators.scratch import materialize
 # A stream's hot keys aren't known in advance, so each of its keys gets this many salts.
 STREAM_SALTS = 16
 
+# Enough buckets that few ordinary keys share one with a hot key.
+_BUCKETS_PER_PARTITION = 32
+
 
 class Salting:
-    """Gives every key as many salts as it has fair shares of one task's rows.
+    """Gives every key as many salts as its hash bucket has fair shares of one task's rows.
 
-    Only keys above one share are listed. There are fewer of those than shuffle partitions,
-    which bounds the list that is broadcast.
+    Counting buckets instead of keys needs next to no shuffle. Only buckets above one share are
+    listed, and there are fewer of those than shuffle partitions, which bounds the broadcast.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._keys = list(keys)
-        self._hot_keys = None if rows.isStreaming else self._find_hot_keys(rows)
+        buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows)
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+        self._hot_buckets = None if rows.isStreaming else self._find_hot_buckets(rows)
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one of its key's salts.
@@ -37,22 +41,17 @@ class Salting:
         every = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         return self._with_salt_count(rows).withColumn(salt, every).drop("_salts")
 
-    def _find_hot_keys(self, rows: DataFrame) -> DataFrame:
-        sizes = rows.groupBy(*self._keys).agg(F.count("*").alias("_rows"))
-        fair_share = sizes.agg(F.sum("_rows") / shuffle_partitions(rows)).scalar()
-        salted = sizes.select(
-            F.struct(*self._keys).alias("_hot_key"),
-            F.ceil(F.col("_rows") / fair_share).cast("int").alias("_salts"),
-        )
-        return materialize(salted.where("_salts > 1"))
+    def _find_hot_buckets(self, rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy(self._bucket.alias("_hot_bucket")).count()
+        fair_share = sizes.agg(F.sum("count") / shuffle_partitions(rows)).scalar()
+        salts = F.ceil(F.col("count") / fair_share).cast("int")
+        return materialize(sizes.select("_hot_bucket", salts.alias("_salts")).where("_salts > 1"))
 
     def _with_salt_count(self, rows: DataFrame) -> DataFrame:
-        if self._hot_keys is None:
+        if self._hot_buckets is None:
             return rows.withColumn("_salts", F.lit(STREAM_SALTS))
-        # Comparing structs makes null equal null: a missing key can be the hottest of all.
-        is_hot = F.struct(*self._keys) == F.col("_hot_key")
         return (
-            rows.join(F.broadcast(self._hot_keys), is_hot, "left")
-            .drop("_hot_key")
+            rows.join(F.broadcast(self._hot_buckets), self._bucket == F.col("_hot_bucket"), "left")
+            .drop("_hot_bucket")
             .fillna({"_salts": 1})
         )

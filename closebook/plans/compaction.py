@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from closebook.functions.numbers import total
 from closebook.functions.utc import month_start
-from closebook.operators.frames import shuffle_partitions
 from closebook.operators.lookup import Lookup
 from closebook.plans.warehouse import Warehouse
 from closebook.sources.feeds import HISTORY
@@ -15,6 +14,9 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 _MONTH = ("market", "board", "month_start")
 
+# Groups are hashed to tasks; with tasks to spare, few have to write more than one file.
+_TASKS_PER_GROUP = 4
+
 
 class CompactionError(RuntimeError):
     """The compacted table doesn't hold the rows of the daily one."""
@@ -51,8 +53,9 @@ def compact_history(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_B
         if not compared.where("count IS DISTINCT FROM rows_before").isEmpty():
             raise CompactionError("The compacted history has lost or gained rows")
 
-    grouped = files.join(daily, "inner")
-    packed = grouped.repartition(shuffle_partitions(daily), *_MONTH, "file_group")
+    group = [*_MONTH, "file_group"]
+    tasks = _TASKS_PER_GROUP * files.table.select(*group).distinct().count()
+    packed = files.join(daily, "inner").repartition(max(tasks, 1), *group)
     table = monthly_history(warehouse)
     table.replace(packed.select(*HISTORY.schema.names, "month_start"), verify=verify, arranged=True)
 

@@ -11,8 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.models.price_fact import main_board
 from closebook.models.security_dim import prepare_listing
 from closebook.models.staging import stage
+from closebook.operators.frames import greatest_of
 from closebook.operators.loads import current_rows
 from closebook.operators.parallel import run_together
 from closebook.plans.dimension import build_dimension, write_dimension
@@ -47,10 +49,16 @@ def run_night(warehouse: Warehouse, inputs: Inputs, trade_day: date, run_at: dat
         return run.outcome
 
     def update_names() -> Outcome:
-        signals = dimension_signals(warehouse).read()
-        if signals.where(F.col("night") == night_after(trade_day)).isEmpty():
+        night = night_after(trade_day)
+        signal = dimension_signals(warehouse).read(night).where(F.col("night") == night)
+        if signal.isEmpty():
             return Outcome.FAILED
-        outcome = build_dimension(warehouse, warehouse.staged(LISTING), run_at)
+        # When an old night is run again, a later load may have replaced the one it signalled.
+        is_signalled = F.col("extracted_at") == greatest_of(signal, "listing_at")
+        load = main_board(warehouse.staged(LISTING)).where(is_signalled)
+        if load.isEmpty():
+            return Outcome.SKIPPED
+        outcome = build_dimension(warehouse, load, run_at)
         export_securities(warehouse, outcome)
         return outcome
 
@@ -81,8 +89,8 @@ def refresh(warehouse: Warehouse, inputs: Inputs, run_at: datetime) -> Outcome:
         return run_together(
             warehouse.spark,
             lambda: job.build().outcome,
-            partial(check_staging, HISTORY, job.history),
-            partial(check_staging, SPLITS, job.splits),
+            lambda: check_staging(HISTORY, warehouse.staged(HISTORY)),
+            lambda: check_staging(SPLITS, job.splits),
         )
 
     def refresh_names() -> list[Outcome]:
@@ -130,7 +138,7 @@ def trial_build(warehouse: Warehouse, inputs: Inputs, run_at: datetime) -> Outco
         return checks
 
     def build_prices() -> list[Check]:
-        FactJob(warehouse, history, splits, run_at).write()
+        FactJob.from_loads(warehouse, history, splits, run_at).write()
         return suites.fact_checks(warehouse.fact.read(), history, splits)
 
     def build_names() -> list[Check]:

@@ -25,7 +25,7 @@ def export_securities(warehouse: Warehouse, dimension_checks: Outcome) -> Versio
 def export_price_changes(warehouse: Warehouse, run: FactRun, trade_day: date) -> VersionedTable:
     """Replace a trade day's export of the fact rows that its merge added or really changed."""
     export = warehouse.export(f"price_changes/{trade_day}")
-    return _publish(export, real_changes(run.rows), run.outcome)
+    return _publish(export, real_changes(run.merged), run.outcome)
 
 
 def is_released(export: VersionedTable) -> bool:

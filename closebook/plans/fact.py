@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import cached_property, partial
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from closebook.conventions import BEGINNING_OF_TIME, RELOAD_DAYS, SECURITY
 from closebook.models.price_fact import (
+    PRICE_FACT,
     fact_from_quotes,
     merge_window,
     nightly_window_start,
@@ -24,11 +26,13 @@ from closebook.operators.merge import unmerged
 from closebook.operators.parallel import run_together
 from closebook.operators.scratch import materialize
 from closebook.plans.outcomes import Outcome, run_checks
+from closebook.plans.split_record import SplitRecord
 from closebook.plans.warehouse import Warehouse
 from closebook.quality.checks import stale_factors
 from closebook.quality.suites import fact_checks
 from closebook.sources.feeds import HISTORY, SPLITS
 from closebook.sources.schemas import require_schema
+from closebook.sources.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -39,60 +43,83 @@ Written = TypeVar("Written")
 class FactRun:
     """The result of a job on the fact.
 
-    `outcome` is that of the checks; the rows are written either way. `rows` is the whole fact
-    afterwards, with each row's `merge_action` and `previous` values. A job that found nothing to
-    write has no `window_start`.
+    `outcome` is that of the checks; the rows are written either way. `merged` holds the days that
+    the job dealt with, with each row's `merge_action` and `previous` values. A job that found
+    nothing to write has no `window_start`.
     """
 
     outcome: Outcome
-    rows: DataFrame
     window_start: date | None
+    merged: DataFrame
+    read_other_days: Callable[[], DataFrame] | None = None
+
+    def whole_fact(self) -> DataFrame:
+        """The `merged` rows together with those of all other days, which were 'kept'."""
+        if self.read_other_days is None:
+            return self.merged
+        return self.merged.union(unmerged(self.read_other_days(), "kept"))
 
 
 @dataclass(frozen=True)
 class FactJob:
-    """One run on the fact, from staged history and splits: the raw layer's, or all loads."""
+    """One run on the fact, from staged splits and history: the raw layer's, or all loads.
+
+    `read_history` gives the history, and may leave out the days before the one it is passed.
+    """
 
     warehouse: Warehouse
-    history: DataFrame
+    read_history: Callable[[date | None], DataFrame]
     splits: DataFrame
     run_at: datetime
 
     @classmethod
     def from_raw_layer(cls, warehouse: Warehouse, run_at: datetime) -> "FactJob":
         """A run on what the warehouse's raw tables hold now."""
-        return cls(warehouse, warehouse.staged(HISTORY), warehouse.staged(SPLITS), run_at)
+        return cls(warehouse, partial(warehouse.staged, HISTORY), warehouse.staged(SPLITS), run_at)
+
+    @classmethod
+    def from_loads(
+        cls, warehouse: Warehouse, history: DataFrame, splits: DataFrame, run_at: datetime
+    ) -> "FactJob":
+        """A run on staged loads that are kept elsewhere."""
+        return cls(warehouse, lambda _first_day: history, splits, run_at)
 
     def write(self) -> None:
         """Replace the whole fact, without checking it."""
-        self._deliver(self.history, self.warehouse.fact.replace)
+        self._deliver(self._all_history, self.warehouse.fact.replace)
 
     def build(self) -> FactRun:
         """Replace the whole fact and check all of it."""
         self.write()
         fact = self.warehouse.fact.read()
-        return FactRun(self._check(fact), unmerged(fact, "inserted"), BEGINNING_OF_TIME)
+        outcome = self._check(fact, self._all_history)
+        return FactRun(outcome, BEGINNING_OF_TIME, unmerged(fact, "inserted"))
 
-    def merge(self, window_start: date | None = None, look_back_days: int = RELOAD_DAYS) -> FactRun:
-        """Merge the days from `window_start` on into the fact, and check those days.
+    def merge_trade_day(self, trade_day: date) -> FactRun:
+        """The scheduled run: merge a trade day and the six days before it, and check those days.
 
-        By default the window starts `look_back_days` before the fact's last day, which catches
-        up after an outage of any length. With no table, or no day to count back from, the fact
-        is built in full. Partitions before the window are neither compared nor written.
+        Earlier days are never written, and are only read if a changed split puts their factors in
+        doubt. The first run of all builds the fact in full.
         """
         if not self.warehouse.fact.exists():
             return self.build()
-        stored = self._read_recovered()
-        if window_start is None:
-            last_day = stored.agg(F.max("trade_date")).first()[0]
-            if last_day is None:
-                return self.build()
-            window_start = last_day - timedelta(days=look_back_days)
-        return self._merge(stored, window_start, checked_from=window_start)
+        return self._merge(self._recovered_table(), nightly_window_start(trade_day))
 
-    def merge_trade_day(self, trade_day: date) -> FactRun:
-        """The scheduled run for a trade day: merge it and the six days before it."""
-        return self.merge(nightly_window_start(trade_day))
+    def catch_up(
+        self, window_start: date | None = None, look_back_days: int = RELOAD_DAYS
+    ) -> FactRun:
+        """Merge and check all days from `window_start` on; build a missing or empty fact in full.
+
+        By default the window starts `look_back_days` before the fact's last day, which catches
+        up after an outage of any length.
+        """
+        if not self.warehouse.fact.exists():
+            return self.build()
+        table = self._recovered_table()
+        last_day = table.read().agg(F.max("trade_date")).first()[0]
+        if last_day is None:
+            return self.build()
+        return self._merge(table, window_start or last_day - timedelta(days=look_back_days))
 
     def backfill(self) -> FactRun:
         """Merge exactly the days whose latest load the fact doesn't hold, however old they are.
@@ -100,11 +127,12 @@ class FactJob:
         A file that comes weeks late is out of reach of the nightly window, and a window widened
         to reach it would also rewrite every day in between.
         """
-        stored = self._read_recovered()
-        days = [row.trade_date for row in outdated_days(stored, self.history).collect()]
+        table = self._recovered_table()
+        stored = table.read()
+        days = [row.trade_date for row in outdated_days(stored, self._all_history).collect()]
         if not days:
-            return FactRun(Outcome.SKIPPED, unmerged(stored, "kept"), None)
-        return self._merge(stored, min(days), checked_from=min(days), only_days=days)
+            return FactRun(Outcome.SKIPPED, None, unmerged(stored, "kept"))
+        return self._merge(table, min(days), only_days=days)
 
     def repair(self, searched_from: date | None = None) -> FactRun:
         """Merge again from the first day with a stale split factor, then check the whole fact.
@@ -112,7 +140,8 @@ class FactJob:
         The report `stale_factors` gets each affected security's first bad day. `searched_from`
         limits the search among securities that have no splits.
         """
-        stored = self._read_recovered()
+        table = self._recovered_table()
+        stored = table.read()
         report = self.warehouse.report("stale_factors")
         report.replace(
             stale_factors(stored, self.splits, searched_from)
@@ -121,52 +150,73 @@ class FactJob:
         )
         repair_from = report.read().agg(F.min("first_bad_date")).first()[0]
         if repair_from is None:
-            return FactRun(self._check(stored), unmerged(stored, "kept"), None)
-        return self._merge(stored, repair_from, checked_from=None)
+            return FactRun(self._check(stored, self._all_history), None, unmerged(stored, "kept"))
+        return self._merge(table, repair_from, check_all_days=True)
+
+    @cached_property
+    def _all_history(self) -> DataFrame:
+        return self.read_history(None)
+
+    @cached_property
+    def _usable_splits(self) -> DataFrame:
+        return materialize(usable_splits(self.splits))
 
-    def _read_recovered(self) -> DataFrame:
+    def _recovered_table(self) -> PartitionedTable:
         table = self.warehouse.fact.current()
         table.recover()
-        return table.read()
+        return table
 
     def _merge(
         self,
-        stored: DataFrame,
+        table: PartitionedTable,
         window_start: date,
-        checked_from: date | None,
         only_days: Sequence[date] = (),
+        check_all_days: bool = False,
     ) -> FactRun:
-        table = self.warehouse.fact.current()
+        require_schema(table.design.schema, PRICE_FACT.schema, table.path)
+        history, record = self.read_history(window_start), SplitRecord(table)
 
-        def is_due(day: str) -> Column:
+        def is_due(day: str = "trade_date") -> Column:
             return F.col(day).isin(*only_days) if only_days else F.col(day) >= window_start
 
         def merge_into_table(source: DataFrame) -> DataFrame:
-            require_schema(stored.schema, source.schema, table.path)
-            due = stored.where(is_due("trade_date"))
-            merged = materialize(merge_window(due, source, window_start))
+            stored = table.read(window_start).where(is_due())
+            source = PRICE_FACT.conform(source, table.path)
+            merged = materialize(merge_window(stored, source, window_start))
+            record.announce(self._usable_splits)
             table.rewrite_partitions(merged.select(*stored.columns))
             return merged
 
         log.info("Merging the price fact from %s on", window_start)
-        merged = self._deliver(self.history.where(is_due("dt")), merge_into_table)
-        fact = table.read()
-        untouched = unmerged(fact.where(~is_due("trade_date")), "kept")
-        return FactRun(self._check(fact, checked_from), untouched.union(merged), window_start)
+        merged = self._deliver(history.where(is_due("dt")), merge_into_table)
+        if check_all_days:
+            outcome = self._check(table.read(), self._all_history)
+        else:
+            in_doubt = table.read(min(window_start, record.in_doubt_from))
+            outcome = self._check(in_doubt, history, window_start)
+        if outcome is Outcome.SUCCESS:
+            record.confirm(self._usable_splits)
+        return FactRun(outcome, window_start, merged, lambda: table.read().where(~is_due()))
 
     def _deliver(self, history: DataFrame, write: Callable[[DataFrame], Written]) -> Written:
         """Hand the fact rows of `history` to `write`, and quarantine what was left out of them."""
         warehouse = self.warehouse
         rows = source_rows(history)
-        quoted = materialize(quotes(rows))
-        written, *_ = run_together(
+        quoted, usable, _ = run_together(
             warehouse.spark,
-            lambda: write(fact_from_quotes(quoted, usable_splits(self.splits), self.run_at)),
-            lambda: warehouse.quarantine(HISTORY).replace(refused_history(rows, quoted)),
+            lambda: materialize(quotes(rows)),
+            lambda: self._usable_splits,
             lambda: warehouse.quarantine(SPLITS).replace(unusable_splits(self.splits)),
         )
+        written, _ = run_together(
+            warehouse.spark,
+            lambda: write(fact_from_quotes(quoted, usable, self.run_at)),
+            lambda: warehouse.quarantine(HISTORY).replace(refused_history(rows, quoted)),
+        )
         return written
 
-    def _check(self, fact: DataFrame, window_start: date | None = None) -> Outcome:
-        checks = fact_checks(fact, self.history, self.splits, window_start)
+    def _check(
+        self, fact: DataFrame, history: DataFrame, window_start: date | None = None
+    ) -> Outcome:
+        checks = fact_checks(fact, history, self.splits, window_start)
         return run_checks(self.warehouse, "fact", checks)

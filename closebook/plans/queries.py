@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from closebook.conventions import SECURITY
 from closebook.functions.numbers import total
 from closebook.functions.utc import EPOCH, from_micros
-from closebook.models.price_fact import main_board, nightly_window_start, source_rows
+from closebook.models.price_fact import PRICE_FACT, main_board, nightly_window_start, source_rows
 from closebook.models.security_dim import TRACKED, VERSION_COLUMNS, with_transitions
 from closebook.models.star import with_open_version
 from closebook.models.views import ModelViews
@@ -26,6 +26,7 @@ from closebook.plans import nightly_loads
 from closebook.plans.compaction import compact_history
 from closebook.plans.cost import measure_builds
 from closebook.plans.dimension import build_dimension
+from closebook.plans.end_to_end import publish_raw_layer, refresh, trial_build
 from closebook.plans.exports import export_price_changes, export_securities
 from closebook.plans.fact import FactJob
 from closebook.plans.ingest import ingest, ingest_history
@@ -33,7 +34,6 @@ from closebook.plans.outcomes import Outcome
 from closebook.plans.replay import write_replayed_fact
 from closebook.plans.snapshot import ListingSnapshot
 from closebook.plans.warehouse import Warehouse
-from closebook.plans.whole import publish_raw_layer, refresh, trial_build
 from closebook.quality.reconciliation import presence_summary, ticker_presence
 from closebook.quality.suites import with_status
 from closebook.sources.feeds import FEEDS, HISTORY, LISTING, SPLITS, Feed
@@ -108,13 +108,14 @@ def raw_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_fact_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price fact, built in full, stored and checked."""
     job = _fact_job(ModelViews(spark, data_dir))
-    return job.build().rows.drop("merge_action", "previous")
+    return job.build().whole_fact().drop("merge_action", "previous")
 
 
 def price_fact_nightly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the last trade day's nightly merge, with what happened to each row."""
     views = ModelViews(spark, data_dir)
-    return _before_last_night(views).merge_trade_day(views.last_trade_day).rows.drop("previous")
+    run = _before_last_night(views).merge_trade_day(views.last_trade_day)
+    return run.whole_fact().drop("previous")
 
 
 def price_fact_catch_up_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +123,8 @@ def price_fact_catch_up_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     views = ModelViews(spark, data_dir)
     job = _fact_job(views)
     job.warehouse.fact.replace(views.fact_at_end_of(views.last_trade_day - OUTAGE))
-    run = job.merge()
-    return run.rows.drop("previous").withColumn("window_start", F.lit(run.window_start))
+    run = job.catch_up()
+    return run.whole_fact().drop("previous").withColumn("window_start", F.lit(run.window_start))
 
 
 def price_fact_late_split_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +133,11 @@ def price_fact_late_split_repair(spark: SparkSession, data_dir: str) -> DataFram
     job = _fact_job(views, FOLLOW_UP)
     job.warehouse.fact.replace(views.fact_after_last_night)
     run = job.repair(nightly_window_start(views.last_trade_day))
-    return run.rows.withColumns(
-        {
-            "previous_factor": F.col("previous.split_cum_factor"),
-            "repair_from": F.lit(run.window_start).cast("date"),
-        }
-    ).drop("merge_action", "previous")
+    return run.whole_fact().select(
+        *PRICE_FACT.schema.names,
+        F.col("previous.split_cum_factor").alias("previous_factor"),
+        F.lit(run.window_start).cast("date").alias("repair_from"),
+    )
 
 
 def price_fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def price_fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     views = ModelViews(spark, data_dir)
     job = _fact_job(views)
     job.warehouse.fact.replace(views.fact_at_end_of(views.last_trade_day - OUTAGE))
-    return job.backfill().rows.drop("previous")
+    return job.backfill().whole_fact().drop("previous")
 
 
 def price_fact_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,7 +307,7 @@ def _with_raw_layer(inputs: Inputs, *feeds: Feed) -> Warehouse:
 
 def _fact_job(views: ModelViews, delay: timedelta = timedelta()) -> FactJob:
     warehouse = Warehouse.scratch(views.spark)
-    return FactJob(warehouse, views.history, views.splits, views.last_run_at + delay)
+    return FactJob.from_loads(warehouse, views.history, views.splits, views.last_run_at + delay)
 
 
 def _before_last_night(views: ModelViews) -> FactJob:

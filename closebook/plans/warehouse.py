@@ -1,6 +1,7 @@
 """Where a warehouse keeps its tables."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,9 +35,9 @@ class Warehouse:
         """The raw table of a feed."""
         return RawTable(self.spark, f"{self.root}/raw/{feed.name}", feed)
 
-    def staged(self, feed: Feed) -> DataFrame:
-        """The staging view of a feed's raw table."""
-        return stage(self.raw(feed).read(), feed)
+    def staged(self, feed: Feed, first_day: date | None = None) -> DataFrame:
+        """The staging view of a feed's raw table; the history's may start at a trade day."""
+        return stage(self.raw(feed).read(first_day), feed)
 
     @property
     def security_details(self) -> VersionedTable:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.conventions import FACTOR_TOLERANCE, SECURITY
+from closebook.conventions import BY_SECURITY, FACTOR_TOLERANCE, SECURITY
 from closebook.models.security_dim import is_open
 from closebook.models.splits import usable_splits, with_split_factor
 from closebook.operators.frames import stack
@@ -101,7 +101,7 @@ def wrong_open_version_counts(dimension: DataFrame) -> DataFrame:
 
 def overlapping_versions(versions: DataFrame) -> DataFrame:
     """The versions that are still in force when the security's next one starts. Gaps pass."""
-    in_order = Window.partitionBy(*SECURITY).orderBy("valid_from", "board")
+    in_order = Window.partitionBy(*BY_SECURITY).orderBy("valid_from", "board")
     return versions.select(
         "sec_id",
         "board",

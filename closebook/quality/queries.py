@@ -6,7 +6,7 @@ A query named `check_*` returns what breaks its rule; no rows means that the rul
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebook.conventions import SECURITY
+from closebook.conventions import BY_SECURITY
 from closebook.models.price_fact import (
     main_board,
     nightly_window_start,
@@ -115,7 +115,7 @@ def check_split_factor_matches_source(spark: SparkSession, data_dir: str) -> Dat
     views = ModelViews(spark, data_dir)
     window_start = nightly_window_start(views.last_trade_day)
     stale = checks.stale_factors(views.fact_after_last_night, views.splits, window_start)
-    first_bad_date = F.min("trade_date").over(Window.partitionBy(*SECURITY))
+    first_bad_date = F.min("trade_date").over(Window.partitionBy(*BY_SECURITY))
     return stale.withColumn("first_bad_date", first_bad_date)
 
 

@@ -94,11 +94,12 @@ def fact_checks(
 ) -> list[Check]:
     """The checks of the fact against itself and its staged sources, in full or on a window.
 
-    The key contains the day, so it is unique overall if it is unique in every window.
+    The key contains the day, so it is unique overall if it is unique in every window. Stale
+    factors are looked for in all given rows, since a late or withdrawn split reaches further back.
     """
     model, window = FACT_RULES.model, since(fact, window_start)
     unpriced = checks.trades_without_price(window, since(main_board(history), window_start, "dt"))
-    stale = checks.stale_factors(fact, splits, window_start)
+    stale = checks.stale_factors(fact, splits)
     return [
         *FACT_RULES.bind(window),
         Check("check_split_factor_positive", model, checks.non_positive_factors(window)),

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.conventions import SECURITY
+from closebook.conventions import BY_SECURITY, SECURITY
 from closebook.functions.numbers import round_to_places
 from closebook.functions.utc import utc_date
 from closebook.models.security_dim import listed_now
 from closebook.models.star import with_version_at
 from closebook.operators.as_of import as_of_join
+from closebook.operators.parallel import run_together
+from closebook.operators.scratch import materialize
 
 
 def last_prices(dimension: DataFrame, fact: DataFrame) -> DataFrame:
@@ -30,15 +32,15 @@ def audit_views(views: DataFrame, dimension: DataFrame, fact: DataFrame) -> Data
     """Each logged view once, with the version then in force and the previous day's close."""
     # Rows with one view_id are copies, so the other columns only keep this a hash aggregate.
     once = views.select("view_id", *SECURITY, "viewed_at").distinct()
-    attributes = ["short_name", "price_decimals"]
-    priced = as_of_join(
-        once.withColumn("day_before", F.date_sub(utc_date("viewed_at"), 1)),
-        fact.selectExpr(*SECURITY, "trade_date AS price_date", "close_price"),
-        SECURITY,
-        "day_before",
-        "price_date",
+    asked = once.withColumn("day_before", F.date_sub(utc_date("viewed_at"), 1))
+    prices = fact.selectExpr(*SECURITY, "trade_date AS price_date", "close_price")
+    priced, versions = run_together(
+        views.sparkSession,
+        lambda: as_of_join(asked, prices, BY_SECURITY, "day_before", "price_date"),
+        lambda: materialize(dimension),
     )
-    return with_version_at(priced, dimension, F.col("viewed_at"), attributes).select(
+    attributes = ["short_name", "price_decimals"]
+    return with_version_at(priced, versions, F.col("viewed_at"), attributes).select(
         "view_id",
         "sec_id",
         "viewed_at",

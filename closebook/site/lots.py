@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.conventions import FACTOR_TOLERANCE, OPEN_END_DAY, SECURITY
+from closebook.conventions import BY_SECURITY, FACTOR_TOLERANCE, OPEN_END_DAY, SECURITY
 from closebook.operators.as_of import as_of_join
 from closebook.operators.lookup import Lookup
 
@@ -26,13 +26,13 @@ def with_opening_price(lots: DataFrame, fact: DataFrame) -> DataFrame:
         """CASE WHEN matched_date = open_date THEN 'exact'
                 WHEN matched_date < open_date THEN 'earlier' ELSE 'none' END"""
     )
-    matched = as_of_join(lots, prices, SECURITY, "open_date", "matched_date")
+    matched = as_of_join(lots, prices, BY_SECURITY, "open_date", "matched_date")
     return matched.withColumn("match_kind", match_kind)
 
 
 def factor_periods(fact: DataFrame) -> DataFrame:
     """Each security's stretches of days with one stored factor, and its last fact row."""
-    by_day = Window.partitionBy(*SECURITY).orderBy("trade_date")
+    by_day = Window.partitionBy(*BY_SECURITY).orderBy("trade_date")
     all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     factor = F.col("split_cum_factor")
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.conventions import CARRY_DAYS, SECURITY
+from closebook.conventions import BY_SECURITY, CARRY_DAYS, SECURITY
 from closebook.operators.frames import union_all
 from closebook.operators.lookup import Lookup
 from closebook.operators.scratch import materialize
@@ -36,7 +36,7 @@ def hidden_value(lots: DataFrame, fact: DataFrame) -> DataFrame:
 
 def _unpriced_days(fact: DataFrame, calendar: TradeCalendar) -> DataFrame:
     """Each security's unpriced days since its first row, with a base unit's carried worth."""
-    by_day = Window.partitionBy(*SECURITY).orderBy("day_no")
+    by_day = Window.partitionBy(*BY_SECURITY).orderBy("day_no")
     price = F.expr(
         """IF(close_price IS NULL, NULL,
               struct(trade_date AS day, split_cum_factor * close_price AS worth))"""
@@ -63,7 +63,7 @@ def _unpriced_lots(held: DataFrame, gaps: DataFrame) -> DataFrame:
         F.count("*").alias("lots"), F.sum("units").alias("units"), F.lit(False).alias("is_gap")
     )
     # The default frame takes in the purchases of the gap's own day as well.
-    so_far = Window.partitionBy(*SECURITY).orderBy("day_no")
+    so_far = Window.partitionBy(*BY_SECURITY).orderBy("day_no")
     return (
         union_all([purchases, gaps.withColumn("is_gap", F.lit(True))])
         .withColumns({"lots": F.sum("lots").over(so_far), "units": F.sum("units").over(so_far)})

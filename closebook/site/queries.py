@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.models.views import ModelViews
+from closebook.operators.parallel import run_together
+from closebook.operators.scratch import materialize
 from closebook.site.display import audit_views, last_prices
 from closebook.site.lots import Valuation, misstated_lots, with_opening_price
 from closebook.site.missing_prices import hidden_value
@@ -54,7 +56,10 @@ def lot_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's current positions with their names, quantities, values and weights."""
     views = ModelViews(spark, data_dir)
-    return positions(Valuation(views.fact).open_lots(_lots(views)), views.dimension)
+    valuation, dimension = run_together(
+        spark, lambda: Valuation(views.fact), lambda: materialize(views.dimension)
+    )
+    return positions(valuation.open_lots(_lots(views)), dimension)
 
 
 def portfolio_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:

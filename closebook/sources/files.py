@@ -27,6 +27,11 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a pattern with wildcards."""
+        entries = self._hadoop.globStatus(self._path(pattern))
+        return [entry.getPath().toString() for entry in entries]
+
     def read_text(self, path: str) -> str | None:
         """The content of a small file, or None if it is missing."""
         if not self.exists(path):

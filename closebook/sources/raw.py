@@ -1,5 +1,7 @@
 """The raw layer: one folder per path, holding that path's latest load as it came."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ class RawTable:
         design = TableDesign(schema=feed.schema, partition_by=feed.path)
         self._table = PartitionedTable(spark, path, design)
 
-    def read(self) -> DataFrame:
-        """All rows, read in place. A filter on path columns opens only the matching folders."""
-        return self._as_loaded(self._table.read())
+    def read(self, first_day: date | None = None) -> DataFrame:
+        """The rows, read in place. A filter on path columns opens only the matching folders."""
+        return self._as_loaded(self._table.read(first_day))
 
     def read_paths_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows, from few more folders than the paths that occur in `rows`."""

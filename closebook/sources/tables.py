@@ -7,11 +7,12 @@ import json
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from closebook.operators.frames import no_rows
 from closebook.operators.merge import merge_rows
@@ -29,6 +30,12 @@ class TableDesign:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
 
+    @property
+    def day_column(self) -> str | None:
+        """The partition column that holds dates, if there is one."""
+        days = (name for name in self.partition_by if self.schema[name].dataType == DateType())
+        return next(days, None)
+
     def conform(self, rows: DataFrame, table: str) -> DataFrame:
         """The rows in the declared column order and with descriptions, or `SchemaMismatch`."""
         if self.schema is None:
@@ -39,13 +46,13 @@ class TableDesign:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute rows so that a small partition gets few files and a large one many tasks.
 
-        Clustered files cover disjoint key ranges, which lets Parquet statistics skip them.
+        Each file is sorted by the cluster columns, so Parquet's statistics and page index let a
+        filter on them skip most of it.
         """
-        if self.cluster_by:
-            order = [*self.partition_by, *self.cluster_by]
-            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
         if self.partition_by:
-            return rows.hint("rebalance", *self.partition_by)
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         return rows
 
 
@@ -63,23 +70,30 @@ class PartitionedTable:
         """Whether the table was ever written."""
         return self._files.exists(self.path)
 
-    def read(self) -> DataFrame:
-        """All rows; none if the table was never written."""
+    def read(self, first_day: date | None = None) -> DataFrame:
+        """All rows; none if the table was never written.
+
+        A table that is partitioned by day can be read from `first_day` on. Unlike a filter, that
+        spares Spark from listing the files of all earlier days.
+        """
         schema = self.design.schema
-        if not self.exists():
+        folders = [self.path] if first_day is None else self._folders_from(first_day)
+        if not (folders and self.exists()):
             return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         # Spark moves partition columns to the end and drops their descriptions.
-        return self.spark.read.schema(schema).parquet(self.path).to(schema)
+        return reader.parquet(*folders).to(schema)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose value in each partition column of `rows` occurs there too.
 
         The values, no more than the table has folders, become literals that prune the scan.
         """
-        stored = self.read()
         columns = [column for column in self.design.partition_by if column in rows.columns]
-        found = rows.select(*columns).distinct().agg(*map(F.collect_set, columns)).first()
-        for column, values in zip(columns, found):
+        value_sets = rows.select(*columns).distinct().agg(*map(F.collect_set, columns)).first()
+        found = dict(zip(columns, value_sets))
+        stored = self.read(min(found.get(self.design.day_column, ()), default=None))
+        for column, values in found.items():
             # Spark stores an empty partition value as null.
             is_blank = F.isnull(column) & F.lit("" in values)
             stored = stored.where(F.col(column).isin(values) | is_blank)
@@ -128,6 +142,12 @@ class PartitionedTable:
         merged = merge_rows(self.read_partitions_of(rows), rows, keys, newer)
         self.rewrite_partitions(merged.select(*rows.columns))
 
+    def _folders_from(self, first_day: date) -> list[str]:
+        levels = self.design.partition_by
+        down_to_days = levels[: levels.index(self.design.day_column) + 1]
+        days = self._files.matching(self.path + "".join(f"/{level}=*" for level in down_to_days))
+        return [folder for folder in days if folder.rpartition("=")[2] >= first_day.isoformat()]
+
     def _publish(self, journal: str) -> None:
         reader = self.spark.read.schema(self.design.schema)
         self.replace_partitions(reader.parquet(f"{journal}/rows"))

@@ -1,7 +1,6 @@
 """Keeping the raw history up to date from pages as they land."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -12,7 +11,7 @@ from closebook.sources.answers import accepted_rows, assess_loads, decode_pages
 from closebook.sources.feeds import HISTORY
 from closebook.sources.schemas import schema_of
 from closebook.sources.tables import PartitionedTable, TableDesign
-from closebook.streaming.sinks import batch_writer
+from closebook.streaming.sinks import batch_writer, with_batch_id
 
 _NAME = "history_ingest"
 
@@ -40,8 +39,7 @@ def ingest_pages(warehouse: Warehouse, pages: DataFrame) -> DataStreamWriter:
     ledger = _ledger(warehouse)
 
     def settle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_pages(batch, HISTORY)
-        ledger.replace_partitions(decoded.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        ledger.replace_partitions(with_batch_id(decode_pages(batch, HISTORY), batch_id))
         known = ledger.read_partitions_of(batch.select("dt"))
         loads = materialize(assess_loads(known, HISTORY))
         paths = loads.select(*HISTORY.path).distinct()

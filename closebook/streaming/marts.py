@@ -13,13 +13,31 @@ from closebook.models.staging import stage_history, stage_listing
 from closebook.operators.parallel import run_together
 from closebook.operators.scratch import materialize
 from closebook.plans.dimension import write_dimension
+from closebook.plans.split_record import SplitRecord
 from closebook.plans.warehouse import Warehouse
 from closebook.sources.feeds import HISTORY
-from closebook.streaming.sinks import batch_writer
+from closebook.sources.schemas import schema_of
+from closebook.sources.tables import PartitionedTable, TableDesign
+from closebook.streaming.sinks import batch_writer, with_batch_id
 
 Clock = Callable[[], datetime]
 
 
+def refused_prices(warehouse: Warehouse) -> PartitionedTable:
+    """The quarantine of `upsert_prices`: every batch's rows that gave no price, and why."""
+    schema = schema_of(
+        **HISTORY.path_types,
+        extracted_at="timestamp",
+        sec_id="string",
+        legal_close_price="double",
+        currency_id="string",
+        reason="string",
+        batch_id="bigint",
+    )
+    design = TableDesign(schema=schema, partition_by=("batch_id",))
+    return warehouse.partitioned_table("quarantine/streamed_history", design)
+
+
 def upsert_prices(
     warehouse: Warehouse, raw_history: DataFrame, splits: DataFrame, clock: Clock
 ) -> DataStreamWriter:
@@ -34,17 +52,20 @@ def upsert_prices(
     def write(quoted: DataFrame) -> None:
         rows = fact_from_quotes(_latest_offers(quoted), usable, clock())
         if warehouse.fact.exists():
-            warehouse.fact.current().upsert(rows, ["price_key"], newer="extracted_at")
+            table = warehouse.fact.current()
+            SplitRecord(table).announce(usable)
+            table.upsert(rows, ["price_key"], newer="extracted_at")
         else:
             warehouse.fact.replace(rows)
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
         staged = stage_history(batch)
         quoted = materialize(quotes(staged))
+        refused = with_batch_id(refused_history(staged, quoted), batch_id)
         run_together(
             warehouse.spark,
             lambda: write(quoted),
-            lambda: warehouse.quarantine(HISTORY).replace(refused_history(staged, quoted)),
+            lambda: refused_prices(warehouse).replace_partitions(refused),
         )
 
     return batch_writer(warehouse, "price_fact", main_board(raw_history), upsert)

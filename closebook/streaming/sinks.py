@@ -7,6 +7,7 @@ repeats the last batch after a stop; every handler here gives the same tables wh
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from closebook.plans.warehouse import Warehouse
@@ -23,6 +24,11 @@ def batch_writer(
     )
 
 
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add `batch_id`. In a table partitioned by it, a repeated batch replaces its own rows."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -7,6 +7,7 @@ from closebook.models.security_dim import as_runs, listing_snapshot, prepare_lis
 from closebook.operators.scratch import materialize
 from closebook.plans.outcomes import Outcome, run_checks
 from closebook.quality import suites
+from closebook.quality.checks import stale_factors
 from closebook.sources.feeds import SPLITS
 from tests.builders import (
     day,
@@ -99,13 +100,18 @@ def test_faults_in_the_fact_are_found(history, splits, fact):
     }
 
 
-def test_before_the_window_only_factors_of_securities_with_splits_count(history, splits, fact):
+def test_before_the_window_only_stale_factors_count(history, splits, fact):
     broken = planted(fact, "day(trade_date) = 1", currency="NULL", split_cum_factor="-1")
     assert findings(suites.fact_checks(broken, history, splits, day(3))) == {
-        "check_split_factor_matches_source": 1
+        "check_split_factor_matches_source": 2
     }
 
 
+def test_a_windowed_search_looks_back_only_for_securities_with_splits(splits, fact):
+    stale = stale_factors(planted(fact, "true", split_cum_factor="7"), splits, day(3))
+    assert rows_of(stale, "sec_id", "trade_date") == [("A", day(1)), ("A", day(9)), ("B", day(9))]
+
+
 def test_faults_in_the_dimension_are_found(snapshot, dimension):
     broken = planted(dimension, "sec_id = 'A'", valid_to="TIMESTAMP '9999-12-31 00:00:00Z'")
     broken = planted(broken, "sec_id = 'B'", board="'XFND'", listing_till_date="DATE '2001-01-01'")

@@ -6,7 +6,7 @@ import pytest
 
 from closebook.catalog import QUERIES
 from closebook.cli import COMMANDS, main
-from closebook.plans import whole
+from closebook.plans import end_to_end
 from closebook.plans.exports import is_released
 from closebook.plans.fact import FactJob
 from closebook.plans.snapshot import ListingSnapshot
@@ -65,6 +65,12 @@ def test_a_red_history_load_holds_back_the_prices_but_not_the_names(run, inputs,
     assert rows_of(warehouse.export("securities").read(), "short_name") == [("Name 4",)]
 
 
+def test_a_repeated_night_does_not_apply_a_later_untested_listing(run, inputs, warehouse):
+    assert run("reload-listing", inputs=inputs) == SUCCESS
+    assert run("night", inputs=inputs, trade_day=day(3), run_at=night(5)) == SKIPPED
+    assert not warehouse.snapshot.exists()
+
+
 def test_the_jobs_can_be_run_one_by_one(run, inputs, warehouse, capsys):
     assert run("ingest-history", inputs=inputs, first_day=day(3)) == SKIPPED
     assert run("ingest-history", inputs=inputs, first_day=day(2), last_day=day(3)) == SUCCESS
@@ -89,12 +95,12 @@ def test_one_mart_failing_does_not_stop_the_other_and_a_restart_completes_both(
     def crash(*_):
         raise OSError("a made-up storage failure")
 
-    for broken in ((FactJob, "build"), (whole, "build_dimension")):
+    for broken in ((FactJob, "build"), (end_to_end, "build_dimension")):
         with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
             patch.setattr(*broken, crash)
             run("refresh", inputs=inputs, run_at=night(5))
         assert warehouse.dimension.exists()
-        assert warehouse.fact.exists() == (broken[0] is whole)
+        assert warehouse.fact.exists() == (broken[0] is end_to_end)
 
     # The repeated ticker fails its staging check, yet the marts count it once.
     assert run("refresh", inputs=inputs, run_at=night(5)) == FAILED

@@ -6,6 +6,7 @@ import pytest
 
 from closebook.operators.as_of import as_of_join
 from closebook.operators.consensus import agreed_rows, consensus, disputed_rows
+from closebook.operators.frames import shuffle_partitions
 from closebook.operators.loads import current_rows
 from closebook.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from closebook.operators.merge import merge_rows
@@ -48,11 +49,16 @@ def test_long_texts_count_against_the_broadcast_limit(spark):
     assert not lookup(2000).is_broadcast
 
 
-def test_only_hot_keys_are_salted(spark_without_broadcasts):
+def test_hot_keys_are_spread_and_few_others_are_replicated(spark_without_broadcasts):
     rows = skewed_rows(spark_without_broadcasts)
-    salted = Salting(rows, ["key"]).scatter(rows, "salt")
-    salts = Counter(key for key, _ in set(rows_of(salted, "key", "salt")))
-    assert {key for key, count in salts.items() if count > 1} == {0, None}
+    salting = Salting(rows, ["key"])
+    group_sizes = Counter(rows_of(salting.scatter(rows, "salt"), "key", "salt"))
+    assert max(group_sizes.values()) <= rows.count() / shuffle_partitions(rows)
+
+    keys = rows.select("key").distinct()
+    replicas = rows_of(salting.replicate(keys, "salt"))
+    assert set(group_sizes) <= set(replicas)
+    assert len(replicas) <= 1.05 * keys.count()
 
 
 def test_copies_count_once_and_conflicts_have_no_winner(spark):

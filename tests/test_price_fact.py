@@ -1,9 +1,10 @@
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from closebook.conventions import BEGINNING_OF_TIME
-from closebook.models.price_fact import PRICE_FACT, price_fact
+from closebook.models.price_fact import PRICE_FACT, price_fact, since
 from closebook.plans.exports import export_price_changes, is_released
 from closebook.plans.fact import FactJob
 from closebook.plans.outcomes import Outcome
@@ -13,6 +14,7 @@ from closebook.sources.schemas import SchemaMismatch
 from tests.builders import (
     data_files,
     day,
+    input_frame,
     night,
     split,
     staged_history,
@@ -30,16 +32,21 @@ TRADES = [trade(ticker, on, 10.0 * on) for ticker in "AB" for on in DAYS]
 def job(spark, warehouse):
     def make(trades, splits=(), run_at=night(20)) -> FactJob:
         history = staged_history(spark, trades)
-        return FactJob(warehouse, history, staged_splits(spark, splits), run_at)
+        return FactJob.from_loads(warehouse, history, staged_splits(spark, splits), run_at)
 
     return make
 
 
+def built_in_full(job: FactJob):
+    return price_fact(job.read_history(None), job.splits, job.run_at)
+
+
 def days_rewritten_by(action, warehouse) -> tuple[object, set[str]]:
     """The action's result, and the partitions of the fact whose files it changed."""
     before = data_files(warehouse.fact.path)
     result = action()
-    return result, {file.parent.name for file in before ^ data_files(warehouse.fact.path)}
+    changed = before ^ data_files(warehouse.fact.path)
+    return result, {file.parent.name for file in changed if "_splits" not in file.parts}
 
 
 def partitions(*days: int) -> set[str]:
@@ -90,7 +97,7 @@ def test_the_nightly_merge_rewrites_seven_days_and_deletes_nothing(job, warehous
     )
 
     assert rewritten == partitions(4, 10)
-    recent = run.rows.where(run.rows.trade_date >= day(3))
+    recent = since(run.whole_fact(), day(3))
     assert rows_of(recent, "trade_date", "sec_id", "merge_action", "updated_at", "close_price") == [
         (day(3), "A", "kept", night(4), 30.0),
         (day(3), "B", "kept", night(4), 30.0),
@@ -99,7 +106,7 @@ def test_the_nightly_merge_rewrites_seven_days_and_deletes_nothing(job, warehous
         (day(10), "A", "inserted", night(20), 100.0),
         (day(10), "B", "inserted", night(20), 100.0),
     ]
-    assert_same_rows(warehouse.fact.read(), run.rows.drop("merge_action", "previous"))
+    assert_same_rows(warehouse.fact.read(), run.whole_fact().drop("merge_action", "previous"))
 
     export = export_price_changes(warehouse, run, day(10))
     assert is_released(export)
@@ -112,12 +119,24 @@ def test_the_nightly_merge_rewrites_seven_days_and_deletes_nothing(job, warehous
 
 def test_catching_up_from_nothing_and_after_an_outage_equals_a_full_build(job, warehouse):
     splits = [split("A", 3, 1, 10)]
-    first = job([row for row in TRADES if row["dt"] <= day(2)], splits).merge()
+    first = job([row for row in TRADES if row["dt"] <= day(2)], splits).catch_up()
     assert first.window_start == BEGINNING_OF_TIME
 
     later = job(TRADES, splits)
-    assert later.merge(look_back_days=0).window_start == day(2)
-    assert_same_rows(warehouse.fact.read(), price_fact(later.history, later.splits, later.run_at))
+    assert later.catch_up(look_back_days=0).window_start == day(2)
+    assert_same_rows(warehouse.fact.read(), built_in_full(later))
+
+
+def test_an_empty_fact_is_built_in_full_whatever_the_window(job, warehouse):
+    job([]).write()
+    assert job(TRADES).catch_up(day(10)).whole_fact().count() == len(TRADES)
+
+
+def test_each_file_of_the_fact_is_sorted_by_security(job, warehouse):
+    job([trade(f"T{number * 37 % 101}", on, 1.0) for number in range(101) for on in (1, 2)]).write()
+    files = [pq.ParquetFile(file).read() for file in data_files(warehouse.fact.path)]
+    assert len(files) == 2
+    assert all(file == file.sort_by("sec_id") for file in files)
 
 
 def test_a_late_split_fails_the_merge_until_it_is_repaired(job, warehouse):
@@ -131,8 +150,36 @@ def test_a_late_split_fails_the_merge_until_it_is_repaired(job, warehouse):
     assert (repair.outcome, repair.window_start) == (Outcome.SUCCESS, day(3))
     assert rewritten == partitions(3, 4, 10)
     assert rows_of(warehouse.report("stale_factors").read()) == [("MOEX", "A", day(3), 1)]
-    rebuilt = price_fact(informed.history, informed.splits, informed.run_at)
-    assert_same_rows(warehouse.fact.read(), rebuilt)
+    assert_same_rows(warehouse.fact.read(), built_in_full(informed))
+
+
+def test_a_routine_night_reads_no_day_before_its_window(spark, warehouse):
+    warehouse.raw(HISTORY).load(input_frame(spark, "trade_history", TRADES))
+
+    def merge_with(*splits: dict) -> Outcome:
+        load = [row | {"extracted_at": night(len(splits))} for row in splits]
+        warehouse.raw(SPLITS).load(input_frame(spark, "split_events", load))
+        return FactJob.from_raw_layer(warehouse, night(10)).merge_trade_day(day(10)).outcome
+
+    old_split = split("A", 2, 1, 10)
+    assert merge_with(old_split) is merge_with(old_split) is Outcome.SUCCESS
+    first_day = [file for file in data_files(warehouse.root) if str(day(1)) in file.parent.name]
+    for file in first_day:
+        file.write_text("made-up damage, so that any read of this file fails")
+    assert len(first_day) == 2
+    assert merge_with(old_split, split("B", 9, 1, 2)) is Outcome.SUCCESS
+
+
+def test_factors_written_from_a_split_that_was_withdrawn_again_are_found(job, warehouse):
+    job(TRADES).write()
+    assert job(TRADES).merge_trade_day(day(10)).outcome is Outcome.SUCCESS
+    in_dollars = trade("C", 10, 1.0, currencyid="USD")
+    mistaken = job([*TRADES, in_dollars], [split("A", 4, 1, 10)])
+    assert mistaken.merge_trade_day(day(10)).outcome is Outcome.FAILED
+    for _ in range(2):
+        job(TRADES).merge_trade_day(day(30))
+        found = warehouse.report("fact_checks").read().where("violations > 0")
+        assert rows_of(found, "check_name") == [("check_split_factor_matches_source",)]
 
 
 def test_a_backfill_rewrites_only_the_days_that_were_loaded_since(job, warehouse):
@@ -149,7 +196,7 @@ def test_a_backfill_rewrites_only_the_days_that_were_loaded_since(job, warehouse
 
 def test_a_merge_into_a_table_of_another_schema_changes_nothing(job, warehouse):
     nightly = job(TRADES)
-    narrower = price_fact(nightly.history, nightly.splits, night(10)).drop("currency")
+    narrower = built_in_full(nightly).drop("currency")
     warehouse.table("marts/price_fact", replace(PRICE_FACT, schema=None)).replace(narrower)
     files = data_files(warehouse.fact.path)
     with pytest.raises(SchemaMismatch, match="currency"):

@@ -13,7 +13,7 @@ from closebook.sources.inputs import Inputs
 from closebook.sql_twins import sql_twin
 from closebook.streaming import summaries
 from closebook.streaming.ingest import ingest_pages, load_reports
-from closebook.streaming.marts import track_listing, upsert_prices
+from closebook.streaming.marts import refused_prices, track_listing, upsert_prices
 from closebook.streaming.sinks import drain
 from tests.awkward_inputs import awkward_tables
 from tests.builders import (
@@ -103,6 +103,8 @@ def test_loads_in_any_order_give_the_fact(warehouse, arriving, everything, state
     whole_loads = halves("trade_history", "dt", "extracted_at")
     deliver(warehouse, arriving, writer, trade_history=whole_loads)
     assert_same_rows(warehouse.fact.read(), stated("stream_price_fact_upsert"))
+    nameless = everything.history.where("board = 'TQBR' AND sec_id IS NULL")
+    assert refused_prices(warehouse).read().where("reason = 'null_key'").count() == nameless.count()
 
 
 def test_an_older_load_only_fills_gaps_and_other_days_are_not_rewritten(spark, warehouse, arriving):
@@ -121,7 +123,7 @@ def test_an_older_load_only_fills_gaps_and_other_days_are_not_rewritten(spark, w
         (day(2), "A", 2.0),
     ]
     assert untouched and data_files(day_two) == untouched
-    assert rows_of(warehouse.quarantine(HISTORY).read(), "reason") == [("null_key",)]
+    assert rows_of(refused_prices(warehouse).read(), "reason") == [("null_key",)]
 
 
 def test_listing_loads_in_batches_give_the_versions(warehouse, arriving, stated):
