@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.analytics.prices import by_day
+from closebook.conventions import BY_SECURITY
 from closebook.operators.frames import greatest_of
 from closebook.operators.scratch import materialize
 
 _RECENT_ROWS = 5
 
+# Sizes of a jump that are told apart.
+_JUMP_LEVELS = 10_000
+
 
 def score_split_days(fact: DataFrame, usable: DataFrame, held_out_days: int = 45) -> DataFrame:
     """Score each step from one positive close to the next by how much it looks like a split.
@@ -21,23 +25,24 @@ def score_split_days(fact: DataFrame, usable: DataFrame, held_out_days: int = 45
     whether the close stood still before it, as it does in the halt ahead of a split. A high
     `score` without `has_split` points to a split that the source missed.
     """
-    fact = materialize(fact.select("exchange", "sec_id", "trade_date", "close_price"))
-    previous_close = F.lag("close_price").over(by_day())
-    halted = previous_close.eqNullSafe(F.lag("close_price", 2).over(by_day()))
-    steps = (
-        fact.where("close_price > 0")
-        .select(
-            "sec_id",
-            "trade_date",
-            F.lag("trade_date").over(by_day()).alias("previous_date"),
-            (F.col("close_price") / previous_close).alias("price_ratio"),
-            F.tanh(F.abs(F.ln("close_price") - F.ln(previous_close))).alias("jump"),
-            halted.cast("double").alias("halted"),
-            _is_among_last_days(fact, held_out_days).alias("held_out"),
-        )
-        .where("previous_date IS NOT NULL")
+    # Rows without a price step among themselves, and only serve to find the fact's last day.
+    by_priced_day = Window.partitionBy(*BY_SECURITY, "is_priced").orderBy("trade_date")
+    previous_close = F.lag("close_price").over(by_priced_day)
+    halted = previous_close.eqNullSafe(F.lag("close_price", 2).over(by_priced_day))
+    jump = F.tanh(F.abs(F.ln("close_price") - F.ln(previous_close)))
+    steps = fact.withColumn("is_priced", F.col("close_price") > 0).select(
+        "sec_id",
+        "trade_date",
+        "is_priced",
+        F.lag("trade_date").over(by_priced_day).alias("previous_date"),
+        F.try_divide("close_price", previous_close).alias("price_ratio"),
+        (F.rint(jump * _JUMP_LEVELS) / _JUMP_LEVELS).alias("jump"),
+        halted.cast("double").alias("halted"),
+    )
+    labelled = materialize(_with_split_label(steps, usable))
+    examples = labelled.where("is_priced AND previous_date IS NOT NULL").withColumn(
+        "held_out", _is_among_last_days(labelled, held_out_days)
     )
-    examples = materialize(_with_split_label(steps, usable))
     score = _learned_probability(
         examples.where("NOT held_out"), ["jump", "halted"], "has_split", untrained=F.col("jump")
     )
@@ -50,39 +55,30 @@ def forecast_missing_prices(fact: DataFrame, forecast_days: int = 30) -> DataFra
     """For the fact's last days, the `probability` of no close, learned from the days before.
 
     Each row's inputs describe only its security's earlier rows: how often the close was missing
-    overall and lately, and how often it stood still, which is how a quiet spell begins.
+    overall, lately, and last time. Gaps come in a few long runs, which a fit can follow too
+    closely, so its estimate is averaged with the security's overall share of gaps.
     """
-    fact = materialize(fact.select("exchange", "sec_id", "trade_date", "close_price"))
-    earlier = by_day().rowsBetween(Window.unboundedPreceding, -1)
-    lately = by_day().rowsBetween(-_RECENT_ROWS, -1)
     missing = F.isnull("close_price").cast("double")
-    stood_still = F.col("close_price").eqNullSafe(F.lag("close_price").over(by_day()))
     features = {
-        "missing_share": F.avg(missing).over(earlier),
-        "ever_missing": F.max(missing).over(earlier),
-        "missing_lately": F.avg(missing).over(lately),
+        "missing_share": F.avg(missing).over(by_day().rowsBetween(Window.unboundedPreceding, -1)),
+        "missing_lately": F.avg(missing).over(by_day().rowsBetween(-_RECENT_ROWS, -1)),
         "missing_last": F.lag(missing).over(by_day()),
-        "still_lately": F.avg("stood_still").over(lately),
     }
-    examples = materialize(
-        fact.withColumn("stood_still", stood_still.cast("double"))
-        .select(
+    described = materialize(
+        fact.select(
             "sec_id",
             "trade_date",
             F.isnull("close_price").alias("price_missing"),
-            _is_among_last_days(fact, forecast_days).alias("to_forecast"),
             *(feature.alias(name) for name, feature in features.items()),
         )
-        .where("missing_last IS NOT NULL")
     )
-    probability = _learned_probability(
-        examples.where("NOT to_forecast"),
-        list(features),
-        "price_missing",
-        untrained=F.col("missing_share"),
+    examples = described.where("missing_last IS NOT NULL")
+    to_forecast, share = _is_among_last_days(described, forecast_days), F.col("missing_share")
+    learned = _learned_probability(
+        examples.where(~to_forecast), list(features), "price_missing", untrained=share
     )
-    return examples.where("to_forecast").select(
-        "sec_id", "trade_date", "price_missing", probability.alias("probability")
+    return examples.where(to_forecast).select(
+        "sec_id", "trade_date", "price_missing", ((learned + share) / 2).alias("probability")
     )
 
 
@@ -108,12 +104,17 @@ def _with_split_label(steps: DataFrame, usable: DataFrame) -> DataFrame:
 def _learned_probability(
     training: DataFrame, features: Sequence[str], label: str, untrained: Column
 ) -> Column:
-    """A fitted logistic regression as an expression, or `untrained` if a class has no example."""
-    if training.select(label).distinct().count() < 2:
+    """A fitted logistic regression as an expression, or `untrained` if a class has no example.
+
+    Equal examples are counted first, so the fit iterates over a small weighted table.
+    """
+    counted = materialize(
+        training.groupBy(*features, F.col(label).cast("double").alias("label")).count()
+    )
+    if counted.select("label").distinct().count() < 2:
         return untrained
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-    regression = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-5)
-    model = regression.fit(vectors.withColumn("label", F.col(label).cast("double")))
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(counted)
+    model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-5, weightCol="count").fit(vectors)
     margin = F.lit(model.intercept)
     for name, weight in zip(features, model.coefficients):
         margin += F.col(name) * float(weight)

@@ -19,7 +19,7 @@ from closebook.models.security_dim import prepare_listing
 from closebook.models.staging import stage_splits
 from closebook.operators.loads import last_load
 from closebook.plans import compaction, dimension, end_to_end, exports, ingest
-from closebook.plans.fact import FactJob
+from closebook.plans.fact import FactJob, FactRun
 from closebook.plans.outcomes import Outcome
 from closebook.plans.snapshot import ListingSnapshot
 from closebook.plans.warehouse import Warehouse
@@ -78,9 +78,7 @@ def build_fact(warehouse: Warehouse, run_at: datetime) -> Outcome:
 
 def merge_fact(warehouse: Warehouse, trade_day: date, run_at: datetime) -> Outcome:
     """Merge a trade day and the six days before it into the fact, and export what changed."""
-    run = FactJob.from_raw_layer(warehouse, run_at).merge_trade_day(trade_day)
-    exports.export_price_changes(warehouse, run, trade_day)
-    return run.outcome
+    return exports.merge_and_export(FactJob.from_raw_layer(warehouse, run_at), trade_day).outcome
 
 
 def catch_up_fact(
@@ -88,19 +86,34 @@ def catch_up_fact(
     run_at: datetime,
     window_start: date | None = None,
     look_back_days: int = RELOAD_DAYS,
+    export_day: date | None = None,
 ) -> Outcome:
     """Merge everything from a given day on, or from shortly before the fact's last day."""
-    return FactJob.from_raw_layer(warehouse, run_at).catch_up(window_start, look_back_days).outcome
+    step = partial(FactJob.catch_up, window_start=window_start, look_back_days=look_back_days)
+    return _mend_fact(warehouse, run_at, step, export_day)
 
 
-def backfill_fact(warehouse: Warehouse, run_at: datetime) -> Outcome:
+def backfill_fact(
+    warehouse: Warehouse, run_at: datetime, export_day: date | None = None
+) -> Outcome:
     """Merge the days whose latest raw load the fact doesn't hold."""
-    return FactJob.from_raw_layer(warehouse, run_at).backfill().outcome
+    return _mend_fact(warehouse, run_at, FactJob.backfill, export_day)
 
 
-def repair_fact(warehouse: Warehouse, run_at: datetime) -> Outcome:
+def repair_fact(warehouse: Warehouse, run_at: datetime, export_day: date | None = None) -> Outcome:
     """Repair the factors that a late or corrected split has left stale."""
-    return FactJob.from_raw_layer(warehouse, run_at).repair().outcome
+    return _mend_fact(warehouse, run_at, FactJob.repair, export_day)
+
+
+def _mend_fact(
+    warehouse: Warehouse,
+    run_at: datetime,
+    step: Callable[[FactJob], FactRun],
+    export_day: date | None,
+) -> Outcome:
+    job = FactJob.from_raw_layer(warehouse, run_at)
+    run = step(job) if export_day is None else exports.run_and_export(job, step, export_day)
+    return run.outcome
 
 
 def build_dimension(warehouse: Warehouse, run_at: datetime) -> Outcome:
@@ -225,6 +238,7 @@ OPTIONS = {
     "first_day": {"type": date.fromisoformat, "help": "first trade day to load"},
     "last_day": {"type": date.fromisoformat, "help": "last trade day; the first by default"},
     "window_start": {"type": date.fromisoformat, "help": "first trade day to merge"},
+    "export_day": {"type": date.fromisoformat, "help": "trade day whose export gets the changes"},
     "look_back_days": {"type": int, "help": "days to merge before the fact's last day"},
     "target_file_bytes": {"type": int, "help": "size that compacted files aim at"},
     "label": {"help": "what the backup is for"},

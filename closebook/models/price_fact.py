@@ -145,14 +145,16 @@ def outdated_days(fact: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def real_changes(merged: DataFrame) -> DataFrame:
-    """The rows of a merged window that are new or have another currency, price or factor."""
+def real_changes(merged: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The merged rows that are new or have another currency, price or factor.
+
+    Given the `earlier` changes of a merge before this one, the result covers both merges.
+    """
     differs = " OR ".join(
         f"{name} IS DISTINCT FROM previous.{name}"
         for name in ("currency", "close_price", "split_cum_factor")
     )
-    written = merged.where("merge_action != 'kept'")
-    return written.where(f"merge_action = 'inserted' OR {differs}").selectExpr(
+    compared = merged.selectExpr(
         "price_key",
         "exchange",
         "sec_id",
@@ -162,5 +164,13 @@ def real_changes(merged: DataFrame) -> DataFrame:
         "split_cum_factor",
         "previous.close_price AS previous_close",
         "previous.split_cum_factor AS previous_factor",
-        "IF(merge_action = 'inserted', 'new', 'changed') AS change_kind",
+        f"CASE WHEN previous IS NULL THEN 'new' WHEN {differs} THEN 'changed' END AS change_kind",
     )
+    if earlier is not None:
+        as_first_seen = {
+            name: F.expr(f"IF(previous IS NULL, {name}, previous.{name})")
+            for name in ("previous_close", "previous_factor", "change_kind")
+        }
+        both = merge_rows(earlier, compared, ["price_key"])
+        compared = both.withColumns(as_first_seen).select(*compared.columns)
+    return compared.where("change_kind IS NOT NULL")

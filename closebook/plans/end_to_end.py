@@ -18,7 +18,7 @@ from closebook.operators.frames import greatest_of
 from closebook.operators.loads import current_rows
 from closebook.operators.parallel import run_together
 from closebook.plans.dimension import build_dimension, write_dimension
-from closebook.plans.exports import export_price_changes, export_securities
+from closebook.plans.exports import export_securities, merge_and_export
 from closebook.plans.fact import FactJob
 from closebook.plans.ingest import Landing
 from closebook.plans.nightly_loads import dimension_signals, load_and_gate, night_after
@@ -44,9 +44,7 @@ def run_night(warehouse: Warehouse, inputs: Inputs, trade_day: date, run_at: dat
     def update_prices() -> Outcome:
         if decision != "build":
             return Outcome.SKIPPED if decision == "skip" else Outcome.FAILED
-        run = FactJob.from_raw_layer(warehouse, run_at).merge_trade_day(trade_day)
-        export_price_changes(warehouse, run, trade_day)
-        return run.outcome
+        return merge_and_export(FactJob.from_raw_layer(warehouse, run_at), trade_day).outcome
 
     def update_names() -> Outcome:
         night = night_after(trade_day)

@@ -1,38 +1,69 @@
 """Exports for the portfolio site.
 
-An export is always written, so that it can be inspected. The site may take it only if its
-manifest says `released`, which is published in the same step as the rows.
+An export is always written, so that it can be inspected. The site may take it only if its current
+generation holds the file `_released`.
 """
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from closebook.models.price_fact import real_changes
 from closebook.models.security_dim import listed_now
-from closebook.plans.fact import FactRun
+from closebook.plans.fact import FactJob, FactRun
 from closebook.plans.outcomes import Outcome
 from closebook.plans.warehouse import Warehouse
+from closebook.sources.files import FileSystem
 from closebook.sources.tables import VersionedTable
 
 
 def export_securities(warehouse: Warehouse, dimension_checks: Outcome) -> VersionedTable:
     """Replace the export of the securities that are listed now."""
-    listed = listed_now(warehouse.dimension.read()).drop("valid_to", "extracted_at", "updated_at")
-    return _publish(warehouse.export("securities"), listed, dimension_checks)
+    export = warehouse.export("securities")
+    listed = listed_now(warehouse.dimension.read())
+    export.replace(listed.drop("valid_to", "extracted_at", "updated_at"))
+    _release_if_sound(export, dimension_checks)
+    return export
+
+
+def price_changes(warehouse: Warehouse, trade_day: date) -> VersionedTable:
+    """A trade day's export of the fact rows that were added or really changed."""
+    return warehouse.export(f"price_changes/{trade_day}")
+
+
+def merge_and_export(job: FactJob, trade_day: date) -> FactRun:
+    """Run a trade day's nightly merge, and export what it changes."""
+    return run_and_export(job, lambda nightly: nightly.merge_trade_day(trade_day), trade_day)
+
 
+def run_and_export(job: FactJob, step: Callable[[FactJob], FactRun], trade_day: date) -> FactRun:
+    """Run a step such as `FactJob.repair`, and put what it changes into a trade day's export.
 
-def export_price_changes(warehouse: Warehouse, run: FactRun, trade_day: date) -> VersionedTable:
-    """Replace a trade day's export of the fact rows that its merge added or really changed."""
-    export = warehouse.export(f"price_changes/{trade_day}")
-    return _publish(export, real_changes(run.merged), run.outcome)
+    Once the fact has changed, a rerun finds nothing new. So the export is written before the fact
+    is, and a rerun replaces it with the changes of all that day's runs together.
+    """
+    export = price_changes(job.warehouse, trade_day)
+
+    def write_export(merged: DataFrame) -> None:
+        export.replace(real_changes(merged, export.read() if export.exists() else None))
+
+    run = step(replace(job, before_write=write_export))
+    if export.exists():
+        _release_if_sound(export, run.outcome)
+    return run
 
 
 def is_released(export: VersionedTable) -> bool:
     """Whether the site may take the export."""
-    return export.properties().get("released", False)
+    return export.exists() and FileSystem(export.spark, export.path).exists(_release_mark(export))
 
 
-def _publish(export: VersionedTable, rows: DataFrame, checks: Outcome) -> VersionedTable:
-    export.replace(rows, {"released": checks is Outcome.SUCCESS})
-    return export
+def _release_if_sound(export: VersionedTable, checks: Outcome) -> None:
+    if checks is Outcome.SUCCESS and not is_released(export):
+        FileSystem(export.spark, export.path).create_text(_release_mark(export), "")
+
+
+def _release_mark(export: VersionedTable) -> str:
+    return f"{export.current().path}/_released"

@@ -65,12 +65,14 @@ class FactJob:
     """One run on the fact, from staged splits and history: the raw layer's, or all loads.
 
     `read_history` gives the history, and may leave out the days before the one it is passed.
+    `before_write` is shown the merged rows before the table changes.
     """
 
     warehouse: Warehouse
     read_history: Callable[[date | None], DataFrame]
     splits: DataFrame
     run_at: datetime
+    before_write: Callable[[DataFrame], None] = lambda _merged: None
 
     @classmethod
     def from_raw_layer(cls, warehouse: Warehouse, run_at: datetime) -> "FactJob":
@@ -86,7 +88,12 @@ class FactJob:
 
     def write(self) -> None:
         """Replace the whole fact, without checking it."""
-        self._deliver(self._all_history, self.warehouse.fact.replace)
+
+        def replace_table(source: DataFrame) -> None:
+            self.before_write(unmerged(source, "inserted"))
+            self.warehouse.fact.replace(source)
+
+        self._deliver(self._all_history, replace_table)
 
     def build(self) -> FactRun:
         """Replace the whole fact and check all of it."""
@@ -183,6 +190,7 @@ class FactJob:
             stored = table.read(window_start).where(is_due())
             source = PRICE_FACT.conform(source, table.path)
             merged = materialize(merge_window(stored, source, window_start))
+            self.before_write(merged)
             record.announce(self._usable_splits)
             table.rewrite_partitions(merged.select(*stored.columns))
             return merged

@@ -27,7 +27,7 @@ from closebook.plans.compaction import compact_history
 from closebook.plans.cost import measure_builds
 from closebook.plans.dimension import build_dimension
 from closebook.plans.end_to_end import publish_raw_layer, refresh, trial_build
-from closebook.plans.exports import export_price_changes, export_securities
+from closebook.plans.exports import export_securities, merge_and_export, price_changes
 from closebook.plans.fact import FactJob
 from closebook.plans.ingest import ingest, ingest_history
 from closebook.plans.outcomes import Outcome
@@ -231,8 +231,8 @@ def site_export_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export of the prices that the last nightly merge added or really changed."""
     views = ModelViews(spark, data_dir)
     job = _before_last_night(views)
-    run = job.merge_trade_day(views.last_trade_day)
-    return export_price_changes(job.warehouse, run, views.last_trade_day).read()
+    merge_and_export(job, views.last_trade_day)
+    return price_changes(job.warehouse, views.last_trade_day).read()
 
 
 def rerun_idempotency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from closebook.conventions import BEGINNING_OF_TIME
 from closebook.models.price_fact import PRICE_FACT, price_fact, since
-from closebook.plans.exports import export_price_changes, is_released
+from closebook.plans.exports import is_released, merge_and_export, price_changes, run_and_export
 from closebook.plans.fact import FactJob
 from closebook.plans.outcomes import Outcome
 from closebook.plans.queries import build_cost_report
@@ -93,7 +93,7 @@ def test_the_nightly_merge_rewrites_seven_days_and_deletes_nothing(job, warehous
     job([row for row in TRADES if row["dt"] < day(10)], run_at=night(4)).write()
     reloads = [trade("A", on, 99.0, extracted_at=night(10)) for on in (3, 4)]
     run, rewritten = days_rewritten_by(
-        lambda: job(TRADES + reloads).merge_trade_day(day(10)), warehouse
+        lambda: merge_and_export(job(TRADES + reloads), day(10)), warehouse
     )
 
     assert rewritten == partitions(4, 10)
@@ -108,7 +108,7 @@ def test_the_nightly_merge_rewrites_seven_days_and_deletes_nothing(job, warehous
     ]
     assert_same_rows(warehouse.fact.read(), run.whole_fact().drop("merge_action", "previous"))
 
-    export = export_price_changes(warehouse, run, day(10))
+    export = price_changes(warehouse, day(10))
     assert is_released(export)
     assert rows_of(export.read(), "sec_id", "change_kind", "previous_close") == [
         ("A", "changed", 40.0),
@@ -117,6 +117,24 @@ def test_the_nightly_merge_rewrites_seven_days_and_deletes_nothing(job, warehous
     ]
 
 
+def test_a_rerun_after_a_stop_loses_no_exported_change(job, warehouse, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    job([trade("A", 9, 1.0), trade("B", 9, 1.0)]).write()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("closebook.plans.fact.run_checks", stop)
+        merge_and_export(job([trade("A", 9, 2.0), trade("A", 10, 5.0)]), day(10))
+    merge_and_export(job([trade("A", 9, 3.0), trade("B", 9, 1.0), trade("A", 10, 5.0)]), day(10))
+
+    export = price_changes(warehouse, day(10))
+    assert is_released(export)
+    assert rows_of(export.read(), "price_key", "change_kind", "previous_close", "close_price") == [
+        ("MOEX|A|2026-03-09", "changed", 1.0, 3.0),
+        ("MOEX|A|2026-03-10", "new", None, 5.0),
+    ]
+
+
 def test_catching_up_from_nothing_and_after_an_outage_equals_a_full_build(job, warehouse):
     splits = [split("A", 3, 1, 10)]
     first = job([row for row in TRADES if row["dt"] <= day(2)], splits).catch_up()
@@ -142,11 +160,15 @@ def test_each_file_of_the_fact_is_sorted_by_security(job, warehouse):
 def test_a_late_split_fails_the_merge_until_it_is_repaired(job, warehouse):
     job(TRADES).write()
     informed = job(TRADES, [split("A", 3, 1, 10)])
-    merge = informed.merge_trade_day(day(10))
-    assert merge.outcome is Outcome.FAILED
-    assert not is_released(export_price_changes(warehouse, merge, day(10)))
+    export = price_changes(warehouse, day(10))
+    assert merge_and_export(informed, day(10)).outcome is Outcome.FAILED
+    assert export.exists() and not is_released(export)
 
-    repair, rewritten = days_rewritten_by(informed.repair, warehouse)
+    repair, rewritten = days_rewritten_by(
+        lambda: run_and_export(informed, FactJob.repair, day(10)), warehouse
+    )
+    assert is_released(export)
+    assert rows_of(export.read(), "trade_date") == [(day(3),), (day(4),), (day(10),)]
     assert (repair.outcome, repair.window_start) == (Outcome.SUCCESS, day(3))
     assert rewritten == partitions(3, 4, 10)
     assert rows_of(warehouse.report("stale_factors").read()) == [("MOEX", "A", day(3), 1)]
