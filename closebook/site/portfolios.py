@@ -7,6 +7,7 @@ from closebook.conventions import SECURITY
 from closebook.models.star import with_open_version
 from closebook.operators.frames import shuffle_partitions
 from closebook.operators.lookup import Lookup
+from closebook.operators.parallel import run_together
 from closebook.operators.scratch import materialize
 from closebook.operators.skew import Salting
 from closebook.site.lots import Valuation
@@ -54,10 +55,15 @@ def daily_values(lots: DataFrame, fact: DataFrame) -> DataFrame:
     fact = materialize(fact.select(*SECURITY, "trade_date", "close_price", "split_cum_factor"))
     calendar = TradeCalendar(fact)
     last_block = (calendar.days.count() - 1) // _BLOCK_DAYS
-    prices = Lookup(_price_blocks(calendar.with_day_no(fact, "trade_date")), [*SECURITY, "block"])
-
-    held = calendar.with_day_no(Valuation(fact).in_base_units(lots), "open_date")
-    held = Salting(lots, ["portfolio_id"]).scatter(held, "portfolio_salt")
+    price_blocks = _price_blocks(calendar.with_day_no(fact, "trade_date"))
+    prices, valuation, salting = run_together(
+        lots.sparkSession,
+        lambda: Lookup(price_blocks, [*SECURITY, "block"]),
+        lambda: Valuation(fact),
+        lambda: Salting(lots, ["portfolio_id"]),
+    )
+    held = calendar.with_day_no(valuation.in_base_units(lots), "open_date")
+    held = salting.scatter(held, "portfolio_salt")
 
     def with_prices(rows: DataFrame) -> DataFrame:
         blocks = F.expr(f"explode(sequence(day_no DIV {_BLOCK_DAYS}, {last_block}))")

@@ -74,7 +74,8 @@ class Inputs:
 
     def read_stream(self, table: str) -> DataFrame:
         """One table as a stream of the files that appear in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        # By default Spark skips a file that is a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
         path = self._path(table)
         if FileSystem(self.spark, path).is_folder(path):
             return reader.parquet(path)

@@ -138,11 +138,12 @@ def staged_splits(spark: SparkSession, rows: Iterable[dict] = ()) -> DataFrame:
     return stage_splits(input_frame(spark, "split_events", rows))
 
 
-def add_file(folder: Path, table: str, rows: Iterable[dict]) -> None:
+def add_file(folder: Path, table: str, rows: Iterable[dict]) -> Path:
     """Add one file to a table in a folder of inputs."""
-    files = folder / f"{table}.parquet"
-    files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(SCHEMAS[table], rows), files / f"part-{next(_ids):06d}.parquet")
+    file = folder / f"{table}.parquet" / f"part-{next(_ids):06d}.parquet"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(SCHEMAS[table], rows), file)
+    return file
 
 
 def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:

@@ -37,7 +37,7 @@ CASES = [
 def folders(sample_data, tmp_path_factory) -> dict[str, str]:
     awkward = write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
     return {
-        "sample": str(sample_data / "sf0.001"),
+        "sample": str(sample_data / "sf0.01"),
         "awkward": awkward,
         "shuffled": awkward,
         "empty": write_inputs(tmp_path_factory.mktemp("empty")),

@@ -1,5 +1,6 @@
 """The streams give the tables that SQL states, whatever the order, batching and restarts."""
 
+import os
 from functools import cache
 from pathlib import Path
 from random import Random
@@ -158,6 +159,14 @@ def test_history_summaries_survive_a_restart(warehouse, arriving, stated, track,
     assert_same_rows(summary.read(warehouse), stated(query))
 
 
+def test_a_file_restored_from_an_old_archive_is_not_too_late(warehouse, arriving):
+    writer = summaries.track_last_prices(warehouse, arriving.read_stream("trade_history"))
+    drain(writer)
+    os.utime(add_file(Path(arriving.folder), "trade_history", [trade("A", 1, 2.0)]), (1e9, 1e9))
+    drain(writer)
+    assert rows_of(summaries.LAST_PRICES.read(warehouse), "sec_id") == [("A",)]
+
+
 def test_no_lot_is_lost_or_valued_twice(warehouse, arriving, everything, stated):
     lots = arriving.read_stream("portfolio_lots")
     writer = summaries.track_portfolio_values(warehouse, lots, everything.fact)
