@@ -17,6 +17,7 @@ from closebook.sources.tables import PartitionedTable, TableDesign, VersionedTab
 SNAPSHOT = TableDesign(
     description="Versions of the board listing. The only table that can't be rebuilt from raw."
 )
+QUARANTINE = TableDesign("Source rows that the marts refused, with the reason.", sparse=True)
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ class Warehouse:
 
     def quarantine(self, feed: Feed) -> VersionedTable:
         """The rows of a feed that the marts refused, one generation per run."""
-        return self.table(f"quarantine/{feed.name}")
+        return self.table(f"quarantine/{feed.name}", QUARANTINE)
 
     def export(self, name: str) -> VersionedTable:
         """Rows handed to the site."""

@@ -23,12 +23,16 @@ from closebook.sources.schemas import require_schema
 
 @dataclass(frozen=True)
 class TableDesign:
-    """What a table holds and how its files are laid out. Without a schema, any is accepted."""
+    """What a table holds and how its files are laid out. Without a schema, any is accepted.
+
+    A `sparse` table gets a few rows from each of many tasks, and gathers them into few files.
+    """
 
     description: str = ""
     schema: StructType | None = None
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    sparse: bool = False
 
     @property
     def day_column(self) -> str | None:
@@ -49,7 +53,7 @@ class TableDesign:
         Each file is sorted by the cluster columns, so Parquet's statistics and page index let a
         filter on them skip most of it.
         """
-        if self.partition_by:
+        if self.partition_by or self.sparse:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
