@@ -52,18 +52,18 @@ def security_holders(lots: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*BY_SECURITY).orderBy("month_start")
     return (
         lots.dropna(subset=[*SECURITY, "open_date"])
-        .groupBy(*SECURITY, month_start("open_date"))
+        .groupBy(*BY_SECURITY, month_start("open_date"))
         .agg(
             F.count("*").alias("lots"),
             F.hll_sketch_agg("portfolio_id", _LOG_REGISTERS).alias("buyers"),
         )
-        .withColumns(
-            {
-                "approx_buyers": F.hll_sketch_estimate("buyers"),
-                "approx_holders": F.hll_sketch_estimate(F.hll_union_agg("buyers").over(so_far)),
-            }
+        .select(
+            *SECURITY,
+            "month_start",
+            "lots",
+            F.hll_sketch_estimate("buyers").alias("approx_buyers"),
+            F.hll_sketch_estimate(F.hll_union_agg("buyers").over(so_far)).alias("approx_holders"),
         )
-        .drop("buyers")
     )
 
 

@@ -15,7 +15,7 @@ ISO_ROUBLE = "RUB"
 # The same ticker on another exchange is another security.
 SECURITY = ("exchange", "sec_id")
 
-# The same key for windows. Spark sorts fastest when the first column tells most rows apart.
+# The same key for whatever sorts. Spark is fastest if the first column tells most rows apart.
 BY_SECURITY = ("sec_id", "exchange")
 
 # Open intervals end here instead of at null, so a range filter needs no special case.

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # No double has a digit this far from the decimal point, on either side.
 _FARTHEST_PLACE = 400
 
+_LAST_EXACT_POWER_OF_TEN = 22
+
 
 def whole_number(column: str) -> Column:
     """A double as a bigint, halves away from zero; a plain cast would truncate."""
@@ -18,10 +20,21 @@ def round_to_places(value_column: str, places_column: str) -> Column:
     """Round a double's decimal form to a per-row number of places, halves away from zero.
 
     Spark's `round` only takes a constant scale, and scaling by a power of ten in binary would
-    turn 1.005 into 100.49999. So the decimal point is moved in the number's text. The value is
-    unchanged if the number of places is null or lies beyond its last digit.
+    turn 1.005 into 100.49999. So near a half, the decimal point is moved in the number's text.
+    The value is unchanged if the number of places is null or lies beyond its last digit.
     """
     value, places = F.col(value_column), F.col(places_column)
+    scale = F.pow(F.lit(10.0), places)
+    scaled = value * scale
+    is_clear_in_binary = (
+        places.between(0, _LAST_EXACT_POWER_OF_TEN)
+        & F.abs(scaled).between(1, 1e12)
+        & (F.abs(scaled - F.rint(scaled)) < 0.499)
+    )
+    return F.when(is_clear_in_binary, F.rint(scaled) / scale).otherwise(_round_text(value, places))
+
+
+def _round_text(value: Column, places: Column) -> Column:
     shift = F.when(places <= _FARTHEST_PLACE, F.greatest(places, F.lit(-_FARTHEST_PLACE)))
     text = value.cast("string")
     exponent = F.coalesce(F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int"), F.lit(0))

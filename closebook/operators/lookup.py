@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType
 
 from closebook.operators.scratch import materialize
 from closebook.operators.skew import Salting
@@ -37,6 +37,9 @@ class Lookup:
         `how` is 'inner', 'left', 'left_semi' or 'left_anti'. Null keys match nothing.
         """
         keys = self.keys
+        # Equal values of different types hash differently, which would lose salted matches.
+        if unlike := [key for key in keys if _type_of(rows, key) != _type_of(self.table, key)]:
+            raise TypeError(f"The two sides have different types in {', '.join(unlike)}")
         if self.is_broadcast:
             table = F.broadcast(self.table)
         else:
@@ -55,6 +58,10 @@ class Lookup:
         return joined.drop("_salt", *aliases.values())
 
 
+def _type_of(rows: DataFrame, column: str) -> DataType:
+    return rows.schema[column].dataType
+
+
 def _size_in_memory(table: DataFrame) -> int:
     """Bytes the table takes as a hash table, from its actual rows and text lengths."""
     terms = [f"{_BYTES_PER_HASH_ENTRY + _BYTES_PER_FIELD * len(table.columns)}L"]

@@ -56,7 +56,11 @@ def _versions_from_timeline(
     keys: Sequence[str],
     tracked: Sequence[str],
 ) -> DataFrame:
-    """Find where each key's sightings open a version or break off; all in one sort per key."""
+    """Turn each key's sightings into versions, with one sort.
+
+    A sighting matters if it `_opens` a version, or if the key is `_absent_from` the next run. A
+    version lasts until the next such event.
+    """
     next_run_at = F.lead("run_at").over(Window.partitionBy(*feed).orderBy("run_at"))
     successions = runs.distinct().withColumn("_next_run_at", next_run_at)
 

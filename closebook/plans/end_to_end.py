@@ -27,6 +27,7 @@ from closebook.plans.warehouse import Warehouse
 from closebook.quality import suites
 from closebook.quality.suites import Check
 from closebook.sources.feeds import FEEDS, HISTORY, LISTING, SPLITS, Feed
+from closebook.sources.files import FileSystem
 from closebook.sources.inputs import Inputs
 
 
@@ -71,33 +72,34 @@ def refresh(warehouse: Warehouse, inputs: Inputs, run_at: datetime) -> Outcome:
     is simply started again.
     """
 
-    def load(feed: Feed) -> DataFrame:
+    def load(feed: Feed) -> tuple[DataFrame, Outcome]:
         landing = Landing(inputs.pages(feed), feed)
-        landing.report_failures(warehouse)
         loads = inputs.loads(feed).unionByName(landing.accepted_rows())
-        warehouse.raw(feed).load(loads)
-        return stage(loads, feed)
+        unresolved, _ = run_together(
+            warehouse.spark,
+            lambda: landing.report_failures(warehouse),
+            lambda: warehouse.raw(feed).load(loads),
+        )
+        return loads, Outcome.FAILED if unresolved else Outcome.SUCCESS
 
-    def check_staging(feed: Feed, staged: DataFrame) -> Outcome:
-        return run_checks(warehouse, feed.name, suites.staging_checks(staged, feed))
+    def check_staging(feed: Feed) -> Outcome:
+        return run_checks(warehouse, feed.name, suites.staging_checks(warehouse.staged(feed), feed))
 
     def refresh_prices() -> list[Outcome]:
-        run_together(warehouse.spark, partial(load, HISTORY), partial(load, SPLITS))
-        job = FactJob.from_raw_layer(warehouse, run_at)
-        return run_together(
+        loaded = run_together(warehouse.spark, partial(load, HISTORY), partial(load, SPLITS))
+        checked = run_together(
             warehouse.spark,
-            lambda: job.build().outcome,
-            lambda: check_staging(HISTORY, warehouse.staged(HISTORY)),
-            lambda: check_staging(SPLITS, job.splits),
+            lambda: FactJob.from_raw_layer(warehouse, run_at).build().outcome,
+            partial(check_staging, HISTORY),
+            partial(check_staging, SPLITS),
         )
+        return [outcome for _, outcome in loaded] + checked
 
     def refresh_names() -> list[Outcome]:
         # The raw folder keeps only the latest listing, but the snapshot needs every load.
-        every_load = load(LISTING)
-        return [
-            check_staging(LISTING, warehouse.staged(LISTING)),
-            build_dimension(warehouse, every_load, run_at),
-        ]
+        every_load, loaded = load(LISTING)
+        built = build_dimension(warehouse, stage(every_load, LISTING), run_at)
+        return [loaded, built, check_staging(LISTING)]
 
     prices, names = run_together(warehouse.spark, refresh_prices, refresh_names)
     return Outcome.of_all([*prices, *names, check_star(warehouse)])
@@ -114,10 +116,10 @@ def check_star(warehouse: Warehouse) -> Outcome:
 def trial_build(warehouse: Warehouse, inputs: Inputs, run_at: datetime) -> Outcome:
     """Write every model from scratch and run all checks on the written tables.
 
-    This is the test to pass before a change is accepted. It refuses a location that holds a
-    warehouse, and leaves its findings in the report `trial_checks`.
+    This is the test to pass before a change is accepted. It refuses a location that isn't
+    empty, and leaves its findings in the report `trial_checks`.
     """
-    if any(table.exists() for table in (warehouse.fact, warehouse.dimension, warehouse.snapshot)):
+    if FileSystem(warehouse.spark, warehouse.root).names_in(warehouse.root):
         raise FileExistsError(f"{warehouse.root} is in use; a trial build needs a new folder")
     history, listing, splits = (stage(inputs.loads(feed), feed) for feed in FEEDS)
 

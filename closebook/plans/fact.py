@@ -136,6 +136,7 @@ class FactJob:
         """
         table = self._recovered_table()
         stored = table.read()
+        # At most one value per calendar day; as literals they prune both tables' folders.
         days = [row.trade_date for row in outdated_days(stored, self._all_history).collect()]
         if not days:
             return FactRun(Outcome.SKIPPED, None, unmerged(stored, "kept"))

@@ -40,6 +40,7 @@ from closebook.sources.feeds import FEEDS, HISTORY, LISTING, SPLITS, Feed
 from closebook.sources.inputs import Inputs
 from closebook.sources.tables import VersionedTable
 
+# How far behind the stored fact is when it is caught up or backfilled.
 OUTAGE = timedelta(days=14)
 
 # How long after a run the one that follows it up starts.

@@ -3,7 +3,7 @@
 A page's body is `{block: {"columns": [names], "data": [[values], ...]}}`. A row mixes types, so
 `from_json` can only read its values as text, which would make 12 and "12" the same. Every JSON
 string therefore gets a tag as its first character before the body is parsed. That keeps the
-decoding strict and in the JVM, at a quarter of the cost of casting VARIANT cells.
+decoding strict and in the JVM.
 """
 
 from pyspark.sql import Column, DataFrame

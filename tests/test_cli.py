@@ -111,6 +111,17 @@ def test_one_mart_failing_does_not_stop_the_other_and_a_restart_completes_both(
         assert findings.isEmpty() == (layer != "history")
 
 
+def test_a_refresh_with_a_failed_load_builds_the_marts_but_fails(run, warehouse, tmp_path):
+    folder = write_inputs(
+        tmp_path / "inputs",
+        trade_history=[trade("A", 1, 100.0)],
+        board_listing=[listed("A", 1)],
+        reference_pages=[page(SPLITS, 2, [])],
+    )
+    assert run("refresh", inputs=folder, run_at=night(2)) == FAILED
+    assert prices(warehouse) == [(day(1), 100, 1)]
+
+
 def test_a_trial_build_passes_on_sound_inputs_and_refuses_an_existing_warehouse(run, inputs):
     assert run("trial-build", inputs=inputs, run_at=night(5)) == SUCCESS
     with pytest.raises(FileExistsError):

@@ -1,6 +1,7 @@
 """Queries whose results SQL can't state: sketches against exact counts, models on held-out days."""
 
 from datetime import timedelta
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from closebook.analytics import queries
 from closebook.analytics.liquidity import ACTIVITY_FEATURES
 from closebook.sql_twins import sql_twin
 from tests.awkward_inputs import awkward_tables
-from tests.builders import day, lot, trade, write_inputs
+from tests.builders import day, lot, split, trade, write_inputs
 from tests.comparison import assert_same_rows, rows_of, run_in_duckdb
 
 
@@ -24,7 +25,28 @@ def awkward(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="module")
+def planted(tmp_path_factory) -> str:
+    """Three classes of activity, splits that move prices, and gaps among the idle securities."""
+    random, trades, splits = Random(4), [], []
+    for number in range(60):
+        ticker, activity, price = f"T{number}", number % 3, 100.0
+        for on in range(100):
+            price *= random.uniform(0.97, 1.03)
+            if number % 5 == 0 and on == 20 + number:
+                before, after = random.choice([(1, 2), (1, 10), (5, 1)])
+                splits.append(split(ticker, on, before, after))
+                price *= before / after
+            is_idle = activity == 0 and random.random() < 0.3
+            amount = 0 if is_idle else 30**activity * random.uniform(1, 2)
+            amounts = dict.fromkeys(["numtrades", "volume", "tradevalue"], amount)
+            trades.append(trade(ticker, on, None if is_idle else price, **amounts))
+    odd = [*trades[::50], trade(None, 5, 1.0), trade("T1", 80, 0.0), trade("ZERO", 99, 0.0)]
+    folder = tmp_path_factory.mktemp("planted")
+    return write_inputs(folder, trade_history=trades + odd, split_events=splits * 2)
+
+
+@pytest.fixture(params=["sample", "planted", "awkward"])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
@@ -139,7 +161,7 @@ def test_segments_are_tight_and_numbered_by_activity(spark, folder):
     assert distances[both.index, both.segment].sum() <= (scaled.values**2).sum() / 2
 
 
-def test_held_out_splits_score_above_ordinary_days(spark, folder, sample):
+def test_held_out_splits_score_above_ordinary_days(spark, folder, awkward):
     steps = fact_by_day(folder).query("close_price > 0")
     previous = steps.groupby("sec_id")[["trade_date", "close_price"]].shift()
     steps = steps.join(previous.add_prefix("previous_")).dropna(subset="previous_close_price")
@@ -154,13 +176,13 @@ def test_held_out_splits_score_above_ordinary_days(spark, folder, sample):
     both = paired(queries.unreported_split_detector(spark, folder), steps, keys)
     np.testing.assert_allclose(both.price_ratio, both.close_price / both.previous_close_price)
     assert both.score.between(0, 1).all()
-    # The awkward prices are random, so only the sample has anything to learn.
-    if folder == sample:
+    # The awkward prices are random, so there is nothing to learn from them.
+    if folder != awkward:
         scores, is_split = both.score[both.held_out], both.has_split[both.held_out]
         assert (scores[is_split].median() > scores[~is_split]).mean() >= 0.95
 
 
-def test_the_forecast_keeps_up_with_the_share_of_earlier_gaps(spark, folder, sample):
+def test_the_forecast_keeps_up_with_the_share_of_earlier_gaps(spark, folder, awkward):
     fact = fact_by_day(folder).assign(price_missing=lambda rows: rows.close_price.isna())
     missing = fact.groupby("sec_id").price_missing
     fact["baseline"] = (missing.cumsum() - fact.price_missing) / missing.cumcount()
@@ -169,7 +191,7 @@ def test_the_forecast_keeps_up_with_the_share_of_earlier_gaps(spark, folder, sam
     result = queries.missing_price_forecast(spark, folder)
     both = paired(result, recent.dropna(subset="baseline"), result.columns[:3])
     assert both.probability.between(0, 1).all()
-    if folder == sample:
+    if folder != awkward:
         learned = area_under_roc(both.probability, both.price_missing)
         assert learned >= area_under_roc(both.baseline, both.price_missing) - 0.05
 

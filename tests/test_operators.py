@@ -38,6 +38,11 @@ def test_a_lookup_joins_like_a_plain_join(either_session, how):
     assert_same_rows(joined, rows.join(table, "key", how).select(*joined.columns))
 
 
+def test_a_lookup_refuses_keys_of_another_type_even_while_it_is_small(spark):
+    with pytest.raises(TypeError, match="key"):
+        Lookup(frame(spark, "key int", [(0,)]), ["key"]).join(skewed_rows(spark))
+
+
 def test_long_texts_count_against_the_broadcast_limit(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, "10000")

@@ -227,14 +227,15 @@ def test_a_merge_into_a_table_of_another_schema_changes_nothing(job, warehouse):
 
 
 def test_a_bounded_merge_costs_less_than_the_other_builds(spark, tmp_path):
-    trades = [trade("A", on, 1.0) for on in (1, 2, 3, 20, 21)]
+    odd = [trade(None, 20, 1.0), trade("A", 21, 1.0), trade("A", 21, 1.0, board="XODD")]
+    trades = [trade("A", on, 1.0) for on in (1, 2, 3, 20, 21)] + odd
     folder = write_inputs(tmp_path, trade_history=trades, split_events=[split("A", 2, 1, 2)])
     costs = {row.build: row for row in build_cost_report(spark, folder).collect()}
 
     assert {build: (row.rows_read, row.rows_written) for build, row in costs.items()} == {
-        "full_build": (6, 5),
-        "nightly_merge": (5, 2),
-        "nightly_merge_unbounded": (8, 2),
+        "full_build": (8, 5),
+        "nightly_merge": (7, 2),
+        "nightly_merge_unbounded": (10, 2),
     }
     assert costs["nightly_merge"].bytes_read == min(row.bytes_read for row in costs.values())
     assert all(row.seconds > 0 for row in costs.values())
