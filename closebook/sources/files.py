@@ -17,6 +17,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._hadoop.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path as a full URI, by which other libraries find the same place as Spark."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def is_folder(self, path: str) -> bool:
         """Whether the existing path is a folder."""
         return self._hadoop.getFileStatus(self._path(path)).isDirectory()
@@ -40,12 +44,16 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, path: str, text: str) -> None:
+        """Create a small text file; see `create_bytes`."""
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         if self.exists(path):
             raise FileExistsError(path)
         draft = self._path(f"{path}.{uuid4().hex}.draft")
         with closing(self._hadoop.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if not self._hadoop.rename(draft, self._path(path)):
             raise OSError(f"Could not create {path}")
 
