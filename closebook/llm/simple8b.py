@@ -8,6 +8,7 @@ and its offsets into both lists are kept. Any run of blocks can thus be decoded
 
 import struct
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -103,11 +104,12 @@ def _choose_words(ids: np.ndarray, escape_bits: int) -> tuple[np.ndarray, np.nda
 
     A word starts where the last one ended, so a block is sequential; all blocks go in step.
     """
-    blocks = np.pad(ids, (0, -len(ids) % BLOCK_IDS)).reshape(-1, BLOCK_IDS)
-    cheapest = np.empty(blocks.shape, np.uint8)
-    for first in range(0, len(blocks), _BLOCKS_IN_CACHE):
-        some = slice(first, first + _BLOCKS_IN_CACHE)
-        cheapest[some] = _cheapest_selectors(blocks[some], escape_bits)
+    cheapest = np.empty(len(ids), np.uint8)
+    in_full_blocks = len(ids) - len(ids) % BLOCK_IDS
+    edges = sorted({*range(0, len(ids), _BLOCKS_IN_CACHE * BLOCK_IDS), in_full_blocks, len(ids)})
+    for first, end in pairwise(edges):
+        blocks = ids[first:end].reshape(-1, min(BLOCK_IDS, end - first))
+        cheapest[first:end] = _cheapest_selectors(blocks, escape_bits).ravel()
 
     is_start = np.zeros(len(ids), bool)
     at = np.arange(0, len(ids), BLOCK_IDS)
@@ -123,11 +125,12 @@ def _choose_words(ids: np.ndarray, escape_bits: int) -> tuple[np.ndarray, np.nda
 def _cheapest_selectors(blocks: np.ndarray, escape_bits: int) -> np.ndarray:
     """For a word starting at each place, the selector that spends the fewest bits per id."""
     padded = np.pad(blocks, ((0, 0), (0, SLOTS[0])))
-    left_in_block = np.arange(BLOCK_IDS, 0, -1)
+    length = blocks.shape[1]
+    left_in_block = np.arange(length, 0, -1)
     # A bid holds the cost in fixed point above the selector, so the least bid names the winner.
     least_bid = np.full(blocks.shape, np.iinfo(np.uint32).max, np.uint32)
     for selector, (slots, mark) in enumerate(zip(SLOTS.tolist(), _MARKS.tolist())):
-        misfits = _window_sums((padded >= max(mark, 1)).view(np.uint8), slots)[:, :BLOCK_IDS]
+        misfits = _window_sums((padded >= max(mark, 1)).view(np.uint8), slots)[:, :length]
         per_bit = (4096 // np.minimum(slots, left_in_block) * len(SLOTS)).astype(np.uint32)
         per_misfit = escape_bits * per_bit if mark else np.uint32(1 << 23)
         np.minimum(least_bid, misfits * per_misfit + (64 * per_bit + selector), out=least_bid)
