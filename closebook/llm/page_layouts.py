@@ -21,6 +21,11 @@ def composed_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
         yield layout.page(), "\n\n".join(layout.main_blocks)
 
 
+def _as_cell(box: str) -> str:
+    """The content of a box in a table cell, as in pages that are laid out by a table."""
+    return f"<td>{box.partition('>')[2].rpartition('<')[0]}</td>"
+
+
 class _Layout:
     """One page in the making. Each method gives the markup of one part."""
 
@@ -31,6 +36,10 @@ class _Layout:
         self._telling_share = random.choice([0, 0.6, 1, 1])
 
     def page(self) -> str:
+        if self._chance(0.06):
+            cells = [self._menu(), self._article(), self._some(self._sidebar)]
+            row = "".join(map(_as_cell, cells))
+            return f"<table><tr>{row}<tr>{_as_cell(self._footer())}</table>"
         body = self._some(self._menu) + self._article()
         body += self._some(self._advert, self._sidebar, self._comments, self._form)
         if self._chance(0.6):
