@@ -3,23 +3,21 @@
 import math
 from datetime import UTC, datetime
 from pathlib import Path
+from zlib import crc32
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from closebook.sources.inputs import SCHEMAS
-
 
 def run_in_duckdb(statement: str, data_dir: str | Path) -> pa.Table:
     """The result of a statement over the input tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table)
+        connection.create_function("crc32", lambda text: crc32(text.encode()), [str], int)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
