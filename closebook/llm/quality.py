@@ -22,7 +22,13 @@ from closebook.llm.workers import Columns, map_texts
 from closebook.operators.lookup import Lookup
 from closebook.operators.scratch import materialize
 
-MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
+# How far below and above its peers' median a measure may always lie. A text that mixes languages
+# has more varied tokens without being worse, and few fallbacks are no fault at all.
+TOLERANCES = {
+    "chars_per_token": (0.75, 1.5),
+    "fallback_share": (1.0, 0.1),
+    "token_entropy": (0.05, 0.15),
+}
 
 # A normal distribution's quartiles lie this many standard deviations from its median.
 _QUARTILE_DEVIATIONS = 0.6745
@@ -53,19 +59,15 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     deviations: float = 4.0
-    tolerances: Mapping[str, float] = field(
-        default_factory=lambda: {
-            "chars_per_token": 0.6,
-            "fallback_share": 0.1,
-            "token_entropy": 0.04,
-        }
-    )
+    tolerances: Mapping[str, tuple[float, float]] = field(default_factory=TOLERANCES.copy)
     min_peers: int = 10
 
     @property
     def measured(self) -> dict[str, str]:
         """The measure in each column, such as `token_entropy` in `token_entropy_piece`."""
-        return {f"{measure}_{name}": measure for name in self.vocabularies for measure in MEASURES}
+        return {
+            f"{measure}_{name}": measure for name in self.vocabularies for measure in TOLERANCES
+        }
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules | None = None) -> DataFrame:
@@ -95,11 +97,11 @@ def judge_quality(docs: DataFrame, rules: QualityRules | None = None) -> DataFra
         F.length(F.bin(F.least("n_tokens", F.lit(ENTROPY_BLOCK)))).alias("length_class"),
     )
     peers = rows.where("NOT base_failed")
-    for level, keys, widening in (("language", ["lang", "script"], 1), ("script", ["script"], 2)):
+    for level, keys in (("language", ["lang", "script"]), ("script", ["script"])):
         keys = [*keys, "length_class"]
-        rows = Lookup(_bands(peers, keys, level, widening, rules), keys).join(rows)
+        rows = Lookup(_bands(peers, keys, level, rules), keys).join(rows)
 
-    offences = [F.when(_is_out_of_band(column), F.lit(column)) for column in rules.measured]
+    offences = [F.when(_is_out_of_band(column, rules), F.lit(column)) for column in rules.measured]
     return rows.select(
         *measured.columns, "base_failed", F.array_compact(F.array(offences)).alias("out_of_band")
     ).withColumn("kept", ~F.col("base_failed") & (F.size("out_of_band") == 0))
@@ -123,30 +125,30 @@ def _measure(texts: pa.Array, vocabularies: Mapping[str, str]) -> Columns:
     return columns
 
 
-def _bands(
-    peers: DataFrame, keys: Sequence[str], level: str, widening: float, rules: QualityRules
-) -> DataFrame:
-    """The middle and the reach of each measure's band, for every large enough group of peers."""
+def _bands(peers: DataFrame, keys: Sequence[str], level: str, rules: QualityRules) -> DataFrame:
+    """The median and the deviation of each measure, for every large enough group of peers."""
     # Rounding leaves few distinct values, which keeps exact percentiles small in any group.
     rounded = [F.rint(1000 * F.col(column)).alias(column) for column in rules.measured]
     bands = []
-    for column, measure in rules.measured.items():
+    for column in rules.measured:
         quartiles = F.percentile(column, [0.25, 0.5, 0.75])
         low, middle, high = (quartiles[place] / 1000 for place in range(3))
         # Junk gathers on one side, so the nearer quartile is the more telling one.
         deviation = F.least(middle - low, high - middle) / _QUARTILE_DEVIATIONS
-        reach = F.greatest(rules.deviations * deviation, F.lit(rules.tolerances[measure]))
-        bands += [
-            middle.alias(f"{level}_middle_{column}"),
-            (widening * reach).alias(f"{level}_reach_{column}"),
-        ]
+        bands.append(middle.alias(f"{level}_middle_{column}"))
+        bands.append(deviation.alias(f"{level}_deviation_{column}"))
     groups = peers.select(*keys, "text_hash", *rounded).distinct().groupBy(*keys)
     counted = groups.agg(F.count("*").alias("peers"), *bands)
     return counted.where(F.col("peers") >= rules.min_peers).drop("peers")
 
 
-def _is_out_of_band(column: str) -> Column:
-    middle = F.coalesce(f"language_middle_{column}", f"script_middle_{column}")
-    return F.abs(F.col(column) - middle) > F.coalesce(
-        f"language_reach_{column}", f"script_reach_{column}"
+def _is_out_of_band(column: str, rules: QualityRules) -> Column:
+    middle, deviation = (
+        F.coalesce(f"language_{figure}_{column}", f"script_{figure}_{column}")
+        for figure in ("middle", "deviation")
     )
+    below, above = rules.tolerances[rules.measured[column]]
+    tolerance = F.when(F.col(column) < middle, below).otherwise(above)
+    widening = F.when(F.isnull(f"language_middle_{column}"), 2).otherwise(1)
+    reach = widening * F.greatest(rules.deviations * deviation, tolerance)
+    return F.abs(F.col(column) - middle) > reach
