@@ -56,7 +56,7 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: WindowClassifier) -> DataFrame:
     """`doc_id`, `text_hash`, `score` from 0 to 1, and the `worst_word` where its window starts.
 
-    All overlapping windows of a text are scored and the worst one counts, so that a toxic passage
+    All overlapping windows of a text are scored and the worst ones count, so that a toxic passage
     isn't diluted by a long text. A null or empty text scores as one window without words. Every row
     gets a result, whatever its id; other columns are ignored, and no rows give no rows.
     """

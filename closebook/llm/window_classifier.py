@@ -1,4 +1,4 @@
-"""A text classifier that reads overlapping windows of words and is as sure as its surest window.
+"""A text classifier that reads overlapping windows of words and goes by the surest of them.
 
 A word enters the network as two vectors: its own, and the sum of those of its character n-grams.
 The second carries over to inflections and spellings that the labelled texts don't have.
@@ -19,6 +19,7 @@ from closebook.llm.arrays import (
     mix,
     owners,
     ranges,
+    row_sums,
     scatter_sums,
 )
 from closebook.llm.learning import Adam, Weights, sigmoid
@@ -49,6 +50,7 @@ class ClassifierSettings:
     common_features: int = 64
     telling_features: int = 2048
     min_evidence: float = 5.0
+    pooled_windows: int = 12
     steps: int = 400
     texts_per_step: int = 32
     windows_per_text: int = 6
@@ -109,14 +111,18 @@ class WindowClassifier:
         return model
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's probability, and the first word of the window that it comes from."""
+        """Each text's probability, and the first word of its highest-scoring window.
+
+        The odds of a text are the mean odds of its `pooled_windows` highest windows. One doubtful
+        window thus counts for less in a long text, but no length can drown a clear one.
+        """
         windows = self._windows(texts)
-        logits = self._all_logits(windows)
-        first = windows.bounds[:-1]
-        best = np.lexsort((-logits, owners(np.diff(windows.bounds))))[first]
-        return sigmoid(
-            logits[best].astype(np.float64)
-        ), windows.starts[best] - windows.starts[first]
+        logits, counts = self._all_logits(windows).astype(np.float64), np.diff(windows.bounds)
+        falling, first = np.lexsort((-logits, owners(counts))), windows.bounds[:-1]
+        best, pooled = falling[first], np.minimum(counts, self.settings.pooled_windows)
+        gaps = logits[falling[ranges(first, pooled)]] - np.repeat(logits[best], pooled)
+        means = row_sums(np.exp(gaps), bounds_of(pooled), np.float64) / pooled
+        return sigmoid(logits[best] + np.log(means)), windows.starts[best] - windows.starts[first]
 
     def _windows(self, texts: pa.Array) -> Windows:
         counts, codes, distinct = _split(texts)
@@ -175,10 +181,9 @@ class WindowClassifier:
         decay["embedding"] = settings.weight_decay
         optimiser = Adam(self.weights, decay.flat, epsilon=1e-3)
         by_label = np.flatnonzero(labels), np.flatnonzero(~labels)
+        half = settings.texts_per_step // 2
         for step in range(settings.steps):
-            texts = np.concatenate(
-                [random.choice(same, settings.texts_per_step // 2) for same in by_label]
-            )
+            texts = np.concatenate([random.choice(same, half) for same in by_label])
             evenly = random.random((len(texts), 1)) + np.arange(settings.windows_per_text)
             spread = evenly / settings.windows_per_text * np.diff(windows.bounds)[texts, None]
             bags = windows.bounds[texts, None] + spread.astype(np.intp)
