@@ -28,7 +28,7 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(
-    messages: DataFrame, branches: int | None = 1, trained_roles: Collection[str] = ("assistant",)
+    messages: DataFrame, branches: int = 1, trained_roles: Collection[str] = ("assistant",)
 ) -> DataFrame:
     """One conversation for each path that `best_paths` chooses; see there for odd rows.
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from closebook.llm.rounds import RoundTables
+from closebook.operators.lookup import Lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     parent, hands its other lesser neighbours to that parent, and skips to its grandparent (Liu and
     Tarjan, "Simple concurrent labeling algorithms for connected components", 2019). The links never
     grow in number, and a path of n nodes takes about log n rounds. The neighbours of a hub are
-    reduced by a partial aggregate or joined row by row, but never gathered.
+    reduced by a partial aggregate or by a salted join, but never gathered.
     """
     tables = RoundTables(links.sparkSession, "components")
     downward = links.where("node != other").select(
@@ -22,14 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     links, is_settled = tables.store(downward.distinct()), False
     while not is_settled:
-        parents = tables.store(links.groupBy("node").agg(F.min("other").alias("parent")))
-        hooked = links.join(parents, "node").selectExpr(
-            "if(other = parent, node, other) AS node", "parent AS other", "other != parent AS moved"
+        parents = Lookup(links.groupBy("node").agg(F.min("other").alias("parent")), ["node"])
+        hooked = parents.join(links, "inner").selectExpr(
+            "if(other = parent, node, other) AS child", "parent AS node", "other != parent AS moved"
         )
         changes = Observation()
-        skipped = hooked.join(parents.withColumnRenamed("node", "other"), "other", "left")
         links = tables.store(
-            skipped.groupBy("node", F.coalesce("parent", "other").alias("other"))
+            parents.join(hooked)
+            .groupBy(F.col("child").alias("node"), F.coalesce("parent", "node").alias("other"))
             .agg(F.bool_or(F.col("moved") | F.col("parent").isNotNull()).alias("changed"))
             .observe(changes, F.count_if("changed").alias("count"))
             .drop("changed")

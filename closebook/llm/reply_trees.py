@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.corpus import whole_text
 from closebook.llm.rounds import RoundTables
+from closebook.operators.skew import Salting
 
 _MESSAGE = ["tree_id", "message_id"]
 
@@ -31,8 +32,8 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     )
 
 
-def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
-    """The messages on the best root-to-leaf paths of each tree; on all paths with `branches=None`.
+def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
+    """The messages on the best `branches` root-to-leaf paths of each tree.
 
     Paths rank by the mean score of their messages, then the longer first, then by their leaf's id.
     Returns `tree_id`, `branch` (the rank, from 1), `path_score`, `position` (from 0 at the root),
@@ -61,9 +62,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     )
     ranked = leaves.withColumn("path_score", F.col("total") / F.col("length"))
     ranked = ranked.withColumn("branch", F.row_number().over(ranking))
-    if branches is not None:
-        # Spark applies this limit before the shuffle too, so a huge tree never meets in one task.
-        ranked = ranked.where(F.col("branch") <= branches)
+    # Spark applies this limit before the shuffle too, so a huge tree never meets in one task.
+    ranked = ranked.where(F.col("branch") <= branches)
 
     paths = ranked.select(
         *_MESSAGE, "branch", "path_score", (F.col("length") - 1).alias("position")
@@ -95,7 +95,11 @@ def _climb(messages: DataFrame, tables: RoundTables) -> list[DataFrame]:
             return hops
         climbing = progress.get["climbing"] if len(hops) > 1 else None
         upper = hops[-1].toDF("tree_id", "above", "next", "more_length", "more_total")
-        doubled = hops[-1].where("above IS NOT NULL").join(upper, ["tree_id", "above"], "left")
+        lower = hops[-1].where("above IS NOT NULL")
+        salting = Salting(lower, ["tree_id", "above"])
+        doubled = salting.scatter(lower, "salt").join(
+            salting.replicate(upper, "salt"), [*salting.keys, "salt"], "left"
+        )
         hop = hops[-1].where("above IS NULL").union(
             doubled.select(
                 *_MESSAGE,

@@ -19,7 +19,7 @@ MESSAGES = "tree_id int, message_id int, parent_id int, role string, text string
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
-@pytest.mark.parametrize("branches", [1, 3, None])
+@pytest.mark.parametrize("branches", [1, 3, 100])
 def test_paths_and_their_ranks_are_those_of_walking_up_from_each_leaf(spark, branches):
     random, rows, expected = Random(0), [], []
     # From a deep, thin tree to a bushy one, and a single message.
@@ -54,7 +54,7 @@ def test_orphans_are_roots_and_cycles_are_left_out(spark_without_broadcasts):
         ],
     ]
     messages = spark_without_broadcasts.createDataFrame(rows, MESSAGES)
-    found = best_paths(messages.selectExpr("*", "1 AS position", "2 AS above"), branches=None)
+    found = best_paths(messages.selectExpr("*", "1 AS position", "2 AS above"), branches=100)
     assert rows_of(found) == [
         (1, 1, 2.5, 0, 1, "", ""),
         (1, 1, 2.5, 1, 2, "assistant", "better copy"),
