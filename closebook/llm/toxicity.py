@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import mix
-from closebook.llm.corpus import drop_documents, pick_documents, texts_of
+from closebook.llm.corpus import pick_documents, texts_of, whole_text
 from closebook.llm.window_classifier import ClassifierSettings, WindowClassifier
 from closebook.llm.words import LOWER_ALPHANUMERIC, Words, shingle_hashes
-from closebook.llm.workers import Columns, map_texts
+from closebook.llm.workers import Columns, map_texts, text_score
+from closebook.operators.frames import union_all
 from closebook.operators.scratch import materialize
 
 
@@ -39,10 +40,10 @@ def train_toxicity(
     )
     base_rate = labelled.agg((F.count_if("toxic") + 0.1) / (F.count("*") + 1)).first()[0]
 
+    by_label = labelled.where("toxic"), labelled.where("NOT toxic")
     by_hash = Window.partitionBy("toxic").orderBy("text_hash")
     chosen = materialize(
-        labelled.withColumn("rank", F.row_number().over(by_hash))
-        .where(F.col("rank") <= texts_per_label)
+        union_all(same.orderBy("text_hash").limit(texts_per_label) for same in by_label)
         .withColumn("bytes_before", F.sum("bytes").over(by_hash) - F.col("bytes"))
         .where(F.col("bytes_before") < bytes_per_label)
     )
@@ -68,8 +69,9 @@ def score_toxicity(docs: DataFrame, model: WindowClassifier) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: WindowClassifier, threshold: float) -> DataFrame:
-    """The rows of `docs`, with all their columns, that score below `threshold`."""
-    return drop_documents(docs, score_toxicity(docs, model).where(F.col("score") >= threshold))
+    """The rows of `docs`, with all their columns, that score below `threshold`; no shuffle."""
+    score = text_score(docs.sparkSession, lambda texts: model.score(texts)[0], whole_text())
+    return docs.where(score < threshold)
 
 
 def _without_near_copies(texts: pa.Array, shingle_words: int = 5) -> np.ndarray:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -58,6 +58,19 @@ def map_texts(
     return map_batches(rows, run, ", ".join([*declared, schema]))
 
 
+def text_score(
+    spark: SparkSession, function: Callable[[pa.Array], np.ndarray], text: Column
+) -> Column:
+    """The number that `function` gives each text. The row's other columns stay in the JVM."""
+    _ship_package(spark)
+
+    def run(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([[], *(function(batch["text"]) for batch in slices)]))
+
+    return F.arrow_udf(run, "double")(text)
+
+
 def text_slices(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) -> Batches:
     """The batches cut to about `limit` bytes of text. No text is ever divided."""
     for batch in batches:
