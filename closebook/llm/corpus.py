@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.operators.lookup import Lookup
+from closebook.operators.skew import Salting
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -50,4 +51,4 @@ def _filter_documents(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
 
     lookup = Lookup(named.select(keys(F.col("text_hash"))).distinct(), ["id", "content"])
     rows = docs.select(F.struct("*").alias("row"), *keys(F.xxhash64(whole_text())))
-    return lookup.join(rows, how).select("row.*")
+    return lookup.join(rows, how, salting=Salting(rows, ["id"])).select("row.*")

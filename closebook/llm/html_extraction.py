@@ -45,13 +45,15 @@ def bootstrap_extractor(pages: DataFrame, sampled: int = 200, composed: int = 50
     It learns from `composed` pages of known layout, and from those among at most `sampled` of the
     given pages that label themselves with a single `article` element of plain prose.
     """
-    html = pages.select(whole_text("html").alias("html"))
-    hashed = html.where(
-        F.octet_length("html") <= _LARGEST_SAMPLED_PAGE
-    ).withColumn("hash", F.xxhash64("html"))
-    hashes = [row.hash for row in hashed.select("hash").distinct().orderBy("hash").take(sampled)]
+    ids = [
+        page_id
+        for (page_id,) in pages.select("page_id").orderBy(F.xxhash64("page_id")).take(sampled)
+    ]
+    drawn = pages.where(
+        F.col("page_id").isin(ids) & (F.octet_length("html") <= _LARGEST_SAMPLED_PAGE)
+    )
     sample = sorted(
-        row.html for row in hashed.where(F.col("hash").isin(hashes)).distinct().collect()
+        html for _, html in drawn.groupBy("page_id").agg(F.min(whole_text("html"))).collect()
     )
     return train_extractor(chain(composed_pages(composed), _self_labelled(sample)))
 
