@@ -154,7 +154,7 @@ class LanguageModel:
         # Every word of the tail first counts as unknown; those that are found add the difference.
         found = (
             scored.select("row", F.explode("tail").alias("token"))
-            .join(self.counts.hint("shuffle_hash"), "token")
+            .join(self.counts, "token")
             .groupBy("row")
             .agg(
                 F.count("*").alias("found"),
