@@ -9,17 +9,23 @@ from closebook.conventions import SECURITY
 from closebook.functions.utc import utc_date, utc_midnight
 from closebook.models.security_dim import is_open, is_valid_at
 from closebook.operators.lookup import Lookup
+from closebook.operators.skew import Salting
 
 
 def with_version_at(
-    rows: DataFrame, dimension: DataFrame, instant: Column, attributes: Sequence[str]
+    rows: DataFrame,
+    dimension: DataFrame,
+    instant: Column,
+    attributes: Sequence[str],
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Add `valid_from` and the `attributes` of the version in force at each row's instant.
 
     They are null before a security's first version and in its gaps; no neighbour stands in.
     """
     versions = dimension.select(*SECURITY, "valid_from", "valid_to", *attributes)
-    return Lookup(versions, SECURITY).join(rows, where=is_valid_at(instant)).drop("valid_to")
+    joined = Lookup(versions, SECURITY).join(rows, where=is_valid_at(instant), salting=salting)
+    return joined.drop("valid_to")
 
 
 def with_open_version(

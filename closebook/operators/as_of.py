@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from closebook.operators.frames import union_all
 from closebook.operators.lookup import Lookup
+from closebook.operators.scratch import materialize
+from closebook.operators.skew import Salting
 
 
 def as_of_join(
@@ -21,11 +23,22 @@ def as_of_join(
     ordered pass per key, which the calendar bounds however many rows the key has, and the
     answers are joined back by equality.
     """
+    questions = materialize(rows.groupBy(*keys, asked_day).count())
+    salting = Salting(questions, [*keys, asked_day], weight="count")
+    return as_of_answers(
+        questions, timeline, keys, asked_day, entry_day
+    ).join(rows, salting=salting)
+
+
+def as_of_answers(
+    questions: DataFrame, timeline: DataFrame, keys: Sequence[str], asked_day: str, entry_day: str
+) -> Lookup:
+    """What `as_of_join` joins to its rows, given `questions` with distinct keys and days."""
     payload = [column for column in timeline.columns if column not in keys]
     entries = timeline.dropna(subset=[*keys, entry_day]).select(
         *keys, F.col(entry_day).alias(asked_day), F.struct(*payload).alias("_entry")
     )
-    questions = rows.select(*keys, asked_day).dropna().distinct()
+    questions = questions.select(*keys, asked_day).dropna()
 
     is_question = F.col("_entry").isNull()
     so_far = (
@@ -39,4 +52,4 @@ def as_of_join(
         .where(is_question & F.col("_answer").isNotNull())
         .select(*keys, asked_day, "_answer.*")
     )
-    return Lookup(answers, [*keys, asked_day]).join(rows)
+    return Lookup(answers, [*keys, asked_day])

@@ -31,10 +31,19 @@ class Lookup:
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.is_broadcast = _size_in_memory(self.table) <= int(limit)
 
-    def join(self, rows: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        how: str = "left",
+        where: Column | None = None,
+        salting: Salting | None = None,
+    ) -> DataFrame:
         """Join `rows` to the table on the keys, and on `where` if it is given.
 
         `how` is 'inner', 'left', 'left_semi' or 'left_anti'. Null keys match nothing.
+
+        Finding the hot keys computes `rows` one more time. Where that is costly, pass a `salting`
+        on some of the keys that was counted on the table behind them.
         """
         keys = self.keys
         # Equal values of different types hash differently, which would lose salted matches.
@@ -43,7 +52,9 @@ class Lookup:
         if self.is_broadcast:
             table = F.broadcast(self.table)
         else:
-            salting = Salting(rows, keys)
+            salting = salting or Salting(rows, keys)
+            if not set(salting.keys) <= set(keys):
+                raise ValueError(f"A salting on {salting.keys} doesn't fit a join on {keys}")
             # A sort is quickest when its first column tells keys apart, so that takes their hash.
             salted_key = F.hash(*keys) + F.col("_salt").cast("bigint")
             rows = salting.scatter(rows, "_salt").withColumn("_salt", salted_key)

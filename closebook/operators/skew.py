@@ -1,6 +1,7 @@
 """Salting: spread the rows of hot keys over several tasks."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,6 @@ from pyspark.sql import functions as F
 from closebook.operators.frames import shuffle_partitions
 from closebook.operators.scratch import materialize
 
-# A stream's hot keys aren't known in advance, so each of its keys gets this many salts.
-STREAM_SALTS = 16
-
 # Enough buckets that few ordinary keys share one with a hot key.
 _BUCKETS_PER_PARTITION = 32
 
@@ -20,12 +18,19 @@ class Salting:
 
     Counting buckets instead of keys needs next to no shuffle. Only buckets above one share are
     listed, and there are fewer of those than shuffle partitions, which bounds the broadcast.
+
+    The keys of `rows` are counted once, on first use; `weight` is the SQL for how many rows one of
+    them stands for. The salting then serves any frame with those keys, a stream included. Results
+    never depend on how well the counts fit that frame.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str = "1"):
+        if rows.isStreaming:
+            raise ValueError("A stream's hot keys must be counted on a table of typical rows")
+        self.keys = list(keys)
         buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows)
         self._bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-        self._hot_buckets = None if rows.isStreaming else self._find_hot_buckets(rows)
+        self._weights = rows.select(self._bucket.alias("_hot_bucket"), F.expr(weight).alias("rows"))
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one of its key's salts.
@@ -41,15 +46,14 @@ class Salting:
         every = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         return self._with_salt_count(rows).withColumn(salt, every).drop("_salts")
 
-    def _find_hot_buckets(self, rows: DataFrame) -> DataFrame:
-        sizes = rows.groupBy(self._bucket.alias("_hot_bucket")).count()
-        fair_share = sizes.agg(F.sum("count") / shuffle_partitions(rows)).scalar()
-        salts = F.ceil(F.col("count") / fair_share).cast("int")
-        return materialize(sizes.select("_hot_bucket", salts.alias("_salts")).where("_salts > 1"))
+    @cached_property
+    def _hot_buckets(self) -> DataFrame:
+        sizes = materialize(self._weights.groupBy("_hot_bucket").agg(F.sum("rows").alias("rows")))
+        fair_share = sizes.agg(F.sum("rows") / shuffle_partitions(sizes)).first()[0] or 1
+        salts = F.ceil(F.col("rows") / fair_share).cast("int")
+        return sizes.select("_hot_bucket", salts.alias("_salts")).where("_salts > 1")
 
     def _with_salt_count(self, rows: DataFrame) -> DataFrame:
-        if self._hot_buckets is None:
-            return rows.withColumn("_salts", F.lit(STREAM_SALTS))
         return (
             rows.join(F.broadcast(self._hot_buckets), self._bucket == F.col("_hot_bucket"), "left")
             .drop("_hot_bucket")

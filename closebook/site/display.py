@@ -8,9 +8,10 @@ from closebook.functions.numbers import round_to_places
 from closebook.functions.utc import utc_date
 from closebook.models.security_dim import listed_now
 from closebook.models.star import with_version_at
-from closebook.operators.as_of import as_of_join
+from closebook.operators.as_of import as_of_answers
 from closebook.operators.parallel import run_together
 from closebook.operators.scratch import materialize
+from closebook.operators.skew import Salting
 
 
 def last_prices(dimension: DataFrame, fact: DataFrame) -> DataFrame:
@@ -30,17 +31,20 @@ def last_prices(dimension: DataFrame, fact: DataFrame) -> DataFrame:
 
 def audit_views(views: DataFrame, dimension: DataFrame, fact: DataFrame) -> DataFrame:
     """Each logged view once, with the version then in force and the previous day's close."""
-    # Rows with one view_id are copies, so the other columns only keep this a hash aggregate.
-    once = views.select("view_id", *SECURITY, "viewed_at").distinct()
-    asked = once.withColumn("day_before", F.date_sub(utc_date("viewed_at"), 1))
+    day_before = F.date_sub(utc_date("viewed_at"), 1).alias("day_before")
+    asked = views.select("view_id", *SECURITY, "viewed_at", day_before)
+    questions = materialize(asked.groupBy(*SECURITY, "day_before").count())
     prices = fact.selectExpr(*SECURITY, "trade_date AS price_date", "close_price")
-    priced, versions = run_together(
+    answers, versions = run_together(
         views.sparkSession,
-        lambda: as_of_join(asked, prices, BY_SECURITY, "day_before", "price_date"),
+        lambda: as_of_answers(questions, prices, BY_SECURITY, "day_before", "price_date"),
         lambda: materialize(dimension),
     )
+    salting = Salting(questions, SECURITY, weight="count")
+    # Rows with one view_id are copies, so the other columns only keep this a hash aggregate.
+    priced = answers.join(asked.distinct(), salting=salting)
     attributes = ["short_name", "price_decimals"]
-    return with_version_at(priced, versions, F.col("viewed_at"), attributes).select(
+    return with_version_at(priced, versions, F.col("viewed_at"), attributes, salting).select(
         "view_id",
         "sec_id",
         "viewed_at",

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from closebook.conventions import BY_SECURITY, FACTOR_TOLERANCE, OPEN_END_DAY, SECURITY
 from closebook.operators.as_of import as_of_join
 from closebook.operators.lookup import Lookup
+from closebook.operators.skew import Salting
+
+_SIDES = ("shown", "correct")
 
 
 def with_opening_price(lots: DataFrame, fact: DataFrame) -> DataFrame:
@@ -71,27 +74,23 @@ class Valuation:
         """The day that lots are valued at; None for an empty fact."""
         return self._given_date or self._periods.table.agg(F.max("last_date")).first()[0]
 
-    def in_base_units(self, lots: DataFrame) -> DataFrame:
-        """The lots that can be restated, with `units`: their quantity before any split.
+    @property
+    def periods(self) -> DataFrame:
+        """The `factor_periods` of the fact up to the value date."""
+        return self._periods.table
 
-        On any day a lot holds `units` times that day's factor.
-        """
-        return (
-            self._with_period(lots, "inner")
-            .where("quantity IS NOT NULL AND opening_factor > 0")
-            .selectExpr(*lots.columns, "quantity / opening_factor AS units")
-        )
-
-    def appraise(self, lots: DataFrame) -> DataFrame:
+    def appraise(self, lots: DataFrame, salting: Salting | None = None) -> DataFrame:
         """Add `value_date`, `current_quantity`, `close_price` and `position_value` to all lots.
 
         A lot has no quantity if it wasn't open by then, or predates its security's prices.
         """
         value_date = F.lit(self.value_date).cast("date")
-        restated = F.expr("try_divide(quantity * last_factor, opening_factor)")
-        quantity = F.when(F.col("open_date") <= value_date, restated)
+        restated = F.expr("try_divide(quantity * last_factor, period_factor)")
+        quantity = F.when(F.col("open_date").between(F.col("from_date"), value_date), restated)
         price = F.when(F.col("last_date") == value_date, F.col("last_close"))
-        return self._with_period(lots, "left").select(
+        # A lot older than its security's prices has no opening factor, but does have a last price.
+        in_period = F.expr("(from_date <= open_date OR is_first_period) AND open_date < to_date")
+        return self._periods.join(lots, "left", in_period, salting).select(
             *lots.columns,
             value_date.alias("value_date"),
             quantity.alias("current_quantity"),
@@ -103,30 +102,49 @@ class Valuation:
         """The appraised lots that were opened by the value date."""
         return self.appraise(lots).where("open_date <= value_date")
 
-    def securities_unlike(self, other: "Valuation") -> DataFrame:
-        """The securities whose quantities another valuation may restate differently."""
-        terms = [*SECURITY, "from_date", "period_factor"]
-        both = self._periods.table.select(*terms).union(other._periods.table.select(*terms))
-        return both.groupBy(*terms).count().where("count = 1").select(*SECURITY).distinct()
 
-    def _with_period(self, lots: DataFrame, how: str) -> DataFrame:
-        # A lot older than its security's prices has no opening factor, but does have a last price.
-        in_period = F.expr("(from_date <= open_date OR is_first_period) AND open_date < to_date")
-        return self._periods.join(lots, how, in_period).selectExpr(
-            "*", "IF(from_date <= open_date, period_factor, NULL) AS opening_factor"
-        )
+def opening_periods(fact: DataFrame) -> DataFrame:
+    """The stretches of days in which a lot must be opened to be restated, with their factor.
+
+    A lot's quantity over that `opening_factor` is its base units, the quantity before any split.
+    On any day the lot holds those times that day's factor.
+    """
+    periods = factor_periods(fact).where("period_factor > 0")
+    return periods.selectExpr(*SECURITY, "from_date", "to_date", "period_factor AS opening_factor")
+
+
+def is_opened_in_period() -> Column:
+    """Whether a lot was opened from `from_date` on and before `to_date`."""
+    return F.expr("from_date <= open_date AND open_date < to_date")
 
 
 def misstated_lots(lots: DataFrame, shown_fact: DataFrame, correct_fact: DataFrame) -> DataFrame:
-    """The lots whose `shown_quantity` from one fact isn't their `correct_quantity` from another."""
+    """The lots whose `shown_quantity` from one fact isn't their `correct_quantity` from another.
+
+    The two facts are compared first, so the lots meet only the stretches of days that differ.
+    """
     correct = Valuation(correct_fact)
     shown = Valuation(shown_fact, correct.value_date)
-    compared = Lookup(shown.securities_unlike(correct), SECURITY).join(lots, "left_semi")
-    for valuation, name in ((shown, "shown_quantity"), (correct, "correct_quantity")):
-        compared = valuation.appraise(compared).selectExpr(
-            *compared.columns, f"current_quantity AS {name}"
+    differing = (
+        shown.periods.alias("shown")
+        .join(correct.periods.alias("correct"), list(SECURITY))
+        .selectExpr(
+            *SECURITY,
+            "greatest(shown.from_date, correct.from_date) AS from_date",
+            "least(shown.to_date, correct.to_date) AS to_date",
+            *(f"{side}.{at}_factor AS {side}_{at}" for side in _SIDES for at in ("period", "last")),
         )
-    return compared.where(_differ(F.col("shown_quantity"), F.col("correct_quantity")))
+        .withColumn("to_date", F.least("to_date", F.date_add(F.lit(correct.value_date), 1)))
+        .where("from_date < to_date")
+        .where("shown_period != correct_period OR shown_last != correct_last")
+    )
+    quantities = (f"try_divide(quantity * {s}_last, {s}_period) AS {s}_quantity" for s in _SIDES)
+    return (
+        Lookup(differing, SECURITY)
+        .join(lots, "inner", is_opened_in_period())
+        .selectExpr(*lots.columns, *quantities)
+        .where(_differ(F.col("shown_quantity"), F.col("correct_quantity")))
+    )
 
 
 def _differ(left: Column, right: Column) -> Column:

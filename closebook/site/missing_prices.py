@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from closebook.conventions import BY_SECURITY, CARRY_DAYS, SECURITY
 from closebook.operators.frames import union_all
 from closebook.operators.lookup import Lookup
+from closebook.operators.parallel import run_together
 from closebook.operators.scratch import materialize
-from closebook.site.lots import Valuation
+from closebook.operators.skew import Salting
+from closebook.site.lots import is_opened_in_period, opening_periods
 from closebook.site.trade_calendar import TradeCalendar
 
 # Trade days per bigint bit mask.
@@ -22,11 +24,20 @@ def hidden_value(lots: DataFrame, fact: DataFrame) -> DataFrame:
     """
     fact = materialize(fact.select(*SECURITY, "trade_date", "close_price", "split_cum_factor"))
     calendar = TradeCalendar(fact)
-    gaps = materialize(_unpriced_days(fact, calendar))
-    held = calendar.with_day_no(Valuation(fact).in_base_units(lots), "open_date")
+    held = calendar.with_day_no(lots.where("quantity IS NOT NULL"), "open_date")
+    bought = held.groupBy(*SECURITY, "open_date", "day_no").agg(
+        F.count("*").alias("lots"), F.sum(F.col("quantity").cast("double")).alias("quantity")
+    )
+    gaps, periods, bought = run_together(
+        lots.sparkSession,
+        lambda: materialize(_unpriced_days(fact, calendar)),
+        lambda: materialize(opening_periods(fact)),
+        lambda: materialize(bought),
+    )
+    salting = Salting(bought, SECURITY, weight="lots")
     return (
-        calendar.days.join(_unpriced_lots(held, gaps), "day_no", "left")
-        .join(_affected_portfolios(held, gaps), "day_no", "left")
+        calendar.days.join(_unpriced_lots(bought, periods, gaps), "day_no", "left")
+        .join(_affected_portfolios(held, periods, gaps, salting), "day_no", "left")
         .fillna(0)
         .select(
             "trade_date", "unpriced_lots", "affected_portfolios", "carried_lots", "carried_value"
@@ -58,9 +69,13 @@ def _unpriced_days(fact: DataFrame, calendar: TradeCalendar) -> DataFrame:
     )
 
 
-def _unpriced_lots(held: DataFrame, gaps: DataFrame) -> DataFrame:
-    purchases = held.groupBy(*SECURITY, "day_no").agg(
-        F.count("*").alias("lots"), F.sum("units").alias("units"), F.lit(False).alias("is_gap")
+def _unpriced_lots(bought: DataFrame, periods: DataFrame, gaps: DataFrame) -> DataFrame:
+    purchases = (
+        bought.join(periods, list(SECURITY))
+        .where(is_opened_in_period())
+        .selectExpr(
+            *SECURITY, "day_no", "lots", "quantity / opening_factor AS units", "false AS is_gap"
+        )
     )
     # The default frame takes in the purchases of the gap's own day as well.
     so_far = Window.partitionBy(*BY_SECURITY).orderBy("day_no")
@@ -77,14 +92,17 @@ def _unpriced_lots(held: DataFrame, gaps: DataFrame) -> DataFrame:
     )
 
 
-def _affected_portfolios(held: DataFrame, gaps: DataFrame) -> DataFrame:
+def _affected_portfolios(
+    held: DataFrame, periods: DataFrame, gaps: DataFrame, salting: Salting
+) -> DataFrame:
     masks = gaps.groupBy(*SECURITY, F.expr(f"day_no - day_no % {_MASK_DAYS} AS first_day")).agg(
         F.expr(f"bit_or(shiftleft(1L, day_no % {_MASK_DAYS})) AS unpriced")
     )
     since_opening = "shiftleft(-1L, greatest(day_no - first_day, 0))"
+    is_held = is_opened_in_period() & F.expr(f"day_no < first_day + {_MASK_DAYS}")
     return (
-        Lookup(masks, SECURITY)
-        .join(held, "inner", F.expr(f"day_no < first_day + {_MASK_DAYS}"))
+        Lookup(masks.join(periods, list(SECURITY)), SECURITY)
+        .join(held, "inner", is_held, salting)
         .groupBy("portfolio_id", "first_day")
         .agg(F.expr(f"bit_or(unpriced & {since_opening}) AS affected"))
         .selectExpr("first_day", "affected", f"explode(sequence(0, {_MASK_DAYS - 1})) AS bit")

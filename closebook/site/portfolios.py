@@ -7,10 +7,9 @@ from closebook.conventions import SECURITY
 from closebook.models.star import with_open_version
 from closebook.operators.frames import shuffle_partitions
 from closebook.operators.lookup import Lookup
-from closebook.operators.parallel import run_together
 from closebook.operators.scratch import materialize
 from closebook.operators.skew import Salting
-from closebook.site.lots import Valuation
+from closebook.site.lots import is_opened_in_period, opening_periods
 from closebook.site.trade_calendar import TradeCalendar
 
 # Trade days that travel together in one row, as that many columns.
@@ -51,34 +50,32 @@ def daily_values(lots: DataFrame, fact: DataFrame) -> DataFrame:
     Every lot counts on every later day, which is far more cells than input or output rows. So
     days are handled in blocks: a lot meets a block of prices in one row, blocks are summed per
     portfolio, and only the sums are unfolded into days.
+
+    The lots are shuffled once, while they are still narrow. They fan out to blocks inside the join,
+    whose rows go straight into a partial sum.
     """
     fact = materialize(fact.select(*SECURITY, "trade_date", "close_price", "split_cum_factor"))
     calendar = TradeCalendar(fact)
     last_block = (calendar.days.count() - 1) // _BLOCK_DAYS
-    price_blocks = _price_blocks(calendar.with_day_no(fact, "trade_date"))
-    prices, valuation, salting = run_together(
-        lots.sparkSession,
-        lambda: Lookup(price_blocks, [*SECURITY, "block"]),
-        lambda: Valuation(fact),
-        lambda: Salting(lots, ["portfolio_id"]),
+    prices = Lookup(
+        calendar.with_day_no(opening_periods(fact), "from_date")
+        .selectExpr("*", f"explode(sequence(day_no DIV {_BLOCK_DAYS}, {last_block})) AS block")
+        .drop("day_no")
+        .join(
+            _price_blocks(calendar.with_day_no(fact, "trade_date")), [*SECURITY, "block"], "left"
+        ),
+        SECURITY,
     )
-    held = calendar.with_day_no(valuation.in_base_units(lots), "open_date")
-    held = salting.scatter(held, "portfolio_salt")
-
-    def with_prices(rows: DataFrame) -> DataFrame:
-        blocks = F.expr(f"explode(sequence(day_no DIV {_BLOCK_DAYS}, {last_block}))")
-        return prices.join(rows.withColumn("block", blocks))
-
-    def by_portfolio(rows: DataFrame) -> DataFrame:
-        return rows.repartition(shuffle_partitions(rows), "portfolio_id", "portfolio_salt")
-
-    # The sums only shrink once a portfolio's lots lie together. Broadcast prices let the lots
-    # move there while they are still narrow.
+    held = calendar.with_day_no(lots.where("quantity IS NOT NULL"), "open_date")
     if prices.is_broadcast:
-        priced = with_prices(by_portfolio(held))
-    else:
-        priced = by_portfolio(with_prices(held))
+        # The join needs no shuffle, so the one shuffle brings a portfolio's lots together instead.
+        salted = Salting(lots, ["portfolio_id"]).scatter(held, "portfolio_salt")
+        held = salted.repartition(shuffle_partitions(lots), "portfolio_id", "portfolio_salt")
 
+    is_held = is_opened_in_period() & F.expr(f"day_no DIV {_BLOCK_DAYS} <= block")
+    priced = prices.join(held, "inner", is_held).selectExpr(
+        "*", "quantity / opening_factor AS units"
+    )
     return calendar.with_trade_date(_unfold(_sum_blocks(priced))).select(
         "portfolio_id", "trade_date", "open_lots", "unpriced_lots", "portfolio_value"
     )

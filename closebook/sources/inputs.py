@@ -72,10 +72,15 @@ class Inputs:
         """One table."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
-    def read_stream(self, table: str) -> DataFrame:
-        """One table as a stream of the files that appear in it."""
+    def read_stream(self, table: str, batch_bytes: int | None = None) -> DataFrame:
+        """One table as a stream of the files that appear in it.
+
+        With `batch_bytes`, a backlog is taken in batches of about that size instead of at once.
+        """
         # By default Spark skips a file that is a week older than the newest it has seen.
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+        if batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         path = self._path(table)
         if FileSystem(self.spark, path).is_folder(path):
             return reader.parquet(path)

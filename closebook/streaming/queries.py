@@ -76,6 +76,6 @@ def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's current value, however late its lots were entered."""
     views, warehouse = ModelViews(spark, data_dir), Warehouse.scratch(spark)
-    lots = views.inputs.read_stream("portfolio_lots")
-    drain(summaries.track_portfolio_values(warehouse, lots, views.fact))
+    lots, so_far = views.inputs.read_stream("portfolio_lots"), views.inputs.read("portfolio_lots")
+    drain(summaries.track_portfolio_values(warehouse, lots, views.fact, so_far))
     return summaries.PORTFOLIO_VALUES.read(warehouse)

@@ -5,55 +5,69 @@ so a repeated batch writes the same values again. There is no watermark: no row
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from closebook.conventions import RELOAD_DAYS
+from closebook.conventions import RELOAD_DAYS, SECURITY
 from closebook.functions.utc import utc_date
 from closebook.models.price_fact import main_board
 from closebook.operators.frames import stack
 from closebook.operators.scratch import materialize
+from closebook.operators.skew import Salting
 from closebook.plans.warehouse import Warehouse
 from closebook.site.lots import Valuation
 from closebook.sources.schemas import column, schema_of
 from closebook.sources.tables import PartitionedTable, TableDesign
-from closebook.streaming.sinks import batch_writer
+from closebook.streaming.sinks import batch_writer, with_batch_id
+
+_BASE_SLOT = -1
+_ROWS_PER_FILE = 2_000_000
 
 
 @dataclass(frozen=True)
 class Summary:
-    """A table with one row per key, cut into buckets so that a batch rewrites only its own.
+    """A table with one row per key, for which a batch writes only the keys that it changed.
 
-    The number of buckets can't change once the table is written.
+    Batches take turns in a ring of `slots` partitions, and a reader takes each key from its latest
+    batch. Before the ring comes round, all keys are folded into a base partition.
     """
 
     name: str
     schema: StructType
     keys: tuple[str, ...]
-    buckets: int
+    slots: int = 64
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The summary as of the last finished batch."""
-        return self._table(warehouse).read().drop("bucket")
-
-    def upsert(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        """Replace or add the rows by key."""
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
-        self._table(warehouse).upsert(rows.withColumn("bucket", bucket), self.keys)
+        return self._latest(self._table(warehouse)).select(*self.schema.names)
+
+    def upsert(self, warehouse: Warehouse, rows: DataFrame, batch_id: int) -> None:
+        """Replace or add the rows by key. Batches count up from 0, and the last may be repeated."""
+        table, slot = self._table(warehouse), batch_id % self.slots
+        table.recover()
+        if batch_id and not slot:
+            table.rewrite_partitions(self._latest(table).withColumn("slot", F.lit(_BASE_SLOT)))
+        # A stream has no adaptive execution that would gather its tasks' rows into few files.
+        rows = materialize(rows)
+        rows = rows.coalesce(1 + rows.count() // _ROWS_PER_FILE)
+        table.replace_partitions(with_batch_id(rows, batch_id).withColumn("slot", F.lit(slot)))
 
     def writer(self, warehouse: Warehouse, totals: DataFrame) -> DataStreamWriter:
         """A writer that keeps the table equal to a streaming aggregate."""
-        return batch_writer(
-            warehouse, self.name, totals, lambda changed, _: self.upsert(warehouse, changed)
-        )
+        return batch_writer(warehouse, self.name, totals, partial(self.upsert, warehouse))
+
+    def _latest(self, table: PartitionedTable) -> DataFrame:
+        row = F.max_by(F.struct(*self.schema.names, "batch_id"), "batch_id")
+        return table.read().groupBy(*self.keys).agg(row.alias("row")).select("row.*")
 
     def _table(self, warehouse: Warehouse) -> PartitionedTable:
-        schema = StructType([*self.schema, column("bucket", "bigint")])
-        design = TableDesign(schema=schema, partition_by=("bucket",))
-        return warehouse.partitioned_table(f"streams/{self.name}/table", design)
+        schema = StructType([*self.schema, column("batch_id", "bigint"), column("slot", "int")])
+        design = TableDesign(schema=schema, partition_by=("slot",))
+        return warehouse.partitioned_table(f"streams/{self.name}/summary", design)
 
 
 LAST_PRICES = Summary(
@@ -66,7 +80,6 @@ LAST_PRICES = Summary(
         extracted_at="timestamp",
     ),
     keys=("board", "sec_id"),
-    buckets=32,
 )
 
 LOAD_QUALITY = Summary(
@@ -83,7 +96,6 @@ LOAD_QUALITY = Summary(
         oldest_dt="date",
     ),
     keys=("board", "night"),
-    buckets=4,
 )
 
 PORTFOLIO_VALUES = Summary(
@@ -96,7 +108,6 @@ PORTFOLIO_VALUES = Summary(
         last_created_at="timestamp",
     ),
     keys=("portfolio_id",),
-    buckets=32,
 )
 
 # `day` is a history load's trade day, and a splits load's night.
@@ -104,7 +115,6 @@ ARRIVED_LOADS = Summary(
     "arrived_loads",
     schema_of(feed="string", day="date", extracted_at="timestamp", row_count="bigint"),
     keys=("feed", "day", "extracted_at"),
-    buckets=4,
 )
 
 NIGHT_PAIRS = Summary(
@@ -119,7 +129,6 @@ NIGHT_PAIRS = Summary(
         split_rows="bigint",
     ),
     keys=("trade_date", "history_at", "splits_at"),
-    buckets=4,
 )
 
 
@@ -159,12 +168,16 @@ def track_load_quality(warehouse: Warehouse, raw_history: DataFrame) -> DataStre
 
 
 def track_portfolio_values(
-    warehouse: Warehouse, lots: DataFrame, fact: DataFrame
+    warehouse: Warehouse, lots: DataFrame, fact: DataFrame, typical_lots: DataFrame
 ) -> DataStreamWriter:
-    """Keep each portfolio's value at the last trade day of a static fact, as lots are entered."""
+    """Keep each portfolio's value at the last trade day of a static fact, as lots are entered.
+
+    If the fact's securities are too many to broadcast, those that are hot in the static
+    `typical_lots` are salted.
+    """
     values = (
         Valuation(fact)
-        .appraise(lots)
+        .appraise(lots, Salting(typical_lots, SECURITY))
         .groupBy("portfolio_id")
         .agg(
             F.count("*").alias("lots"),
@@ -191,12 +204,13 @@ def pair_nights(
     rows = stack("feed", arrivals)
     loads = rows.groupBy(*ARRIVED_LOADS.keys).agg(F.count("*").alias("row_count"))
 
-    def pair(changed: DataFrame, _batch_id: int) -> None:
+    def pair(changed: DataFrame, batch_id: int) -> None:
         changed = materialize(changed)
-        ARRIVED_LOADS.upsert(warehouse, changed)
+        ARRIVED_LOADS.upsert(warehouse, changed, batch_id)
         night = utc_date("extracted_at").alias("night")
         known = ARRIVED_LOADS.read(warehouse).select("*", night)
-        NIGHT_PAIRS.upsert(warehouse, _pairs(known.join(changed.select(night), "night", "semi")))
+        touched = known.join(changed.select(night), "night", "semi")
+        NIGHT_PAIRS.upsert(warehouse, _pairs(touched), batch_id)
 
     return batch_writer(warehouse, NIGHT_PAIRS.name, loads, pair)
 

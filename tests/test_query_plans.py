@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from closebook.catalog import QUERIES
 from closebook.models.price_fact import merge_window, price_fact
+from closebook.operators.metering import measure
 from closebook.sources.answers import decode_pages
 from closebook.sources.feeds import HISTORY
 from closebook.sources.inputs import Inputs
@@ -42,6 +43,26 @@ def test_a_lookup_beyond_the_limit_is_a_salted_join(spark_without_broadcasts, sa
     assert "note" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "shuffles_allowed"),
+    [
+        ("late_split_lot_impact", "portfolio_lots", 1),
+        ("missing_price_value_impact", "portfolio_lots", 1),
+        ("portfolio_value_daily", "portfolio_lots", 1),
+        ("site_display_audit", "quote_views", None),
+    ],
+)
+def test_without_broadcasts_all_jobs_together_read_the_large_table_twice(
+    spark_without_broadcasts, sample_data, name, table, shuffles_allowed
+):
+    session, folder = spark_without_broadcasts, str(sample_data / "sf0.01")
+    size = Inputs(session, folder).read(table).count()
+    stages = measure(session, lambda: QUERIES[name](session, folder).toArrow()).stages
+    assert sum(stage.rows_read == size for stage in stages) == 2
+    if shuffles_allowed:
+        assert sum(stage.rows_shuffled > 0.8 * size for stage in stages) == shuffles_allowed
+
+
 def test_a_merge_opens_only_the_folders_of_its_window_and_the_columns_it_needs(spark, warehouse):
     trades = [trade("A", on, 1.0) for on in (1, 9)]
     warehouse.raw(HISTORY).load(input_frame(spark, "trade_history", trades))
