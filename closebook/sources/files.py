@@ -11,6 +11,9 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._names = getattr(
+            spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
+        )
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -21,6 +24,10 @@ class FileSystem:
         """The path as a full URI, by which other libraries find the same place as Spark."""
         return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def partition_name(self, column: str, value: str) -> str:
+        """The folder name that Spark gives a value of a partition column."""
+        return self._names.getPartitionPathString(column, value)
+
     def is_folder(self, path: str) -> bool:
         """Whether the existing path is a folder."""
         return self._hadoop.getFileStatus(self._path(path)).isDirectory()

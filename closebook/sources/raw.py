@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.frames import no_rows, union_all
 from closebook.operators.loads import latest_load_times
 from closebook.operators.lookup import Lookup
 from closebook.operators.scratch import materialize
@@ -45,16 +44,10 @@ class RawTable:
         return chosen
 
     def reset(self, paths: DataFrame, rows: DataFrame) -> None:
-        """Make each of `paths` hold exactly its `rows`, even if these are older, or none.
-
-        Spark only replaces partitions it has a row for. A folder that loses all its rows gets a
-        placeholder with a null `extracted_at`, which `read` hides.
-        """
-        occupied = self.read_paths_of(paths).select(*self.feed.path).distinct()
-        refilled = rows.select(*self.feed.path).distinct()
-        emptied = materialize(paths.intersect(occupied).subtract(refilled))
-        every_column = no_rows(rows.sparkSession, self.feed.schema)
-        self._table.replace_partitions(union_all([every_column, rows, emptied]))
+        """Store `rows` even over later loads, and empty those `paths` that they have none for."""
+        emptied = paths.select(*self.feed.path).subtract(rows.select(*self.feed.path))
+        self._table.empty_partitions(emptied)
+        self._table.replace_partitions(rows)
 
     def _as_loaded(self, stored: DataFrame) -> DataFrame:
         # Spark stores an empty path value as null, which a path value never is.
@@ -63,4 +56,4 @@ class RawTable:
             for column, type_name in self.feed.path_types.items()
             if type_name == "string"
         }
-        return stored.where("extracted_at IS NOT NULL").withColumns(restored)
+        return stored.withColumns(restored)

@@ -115,6 +115,24 @@ class PartitionedTable:
             .parquet(self.path, mode="overwrite")
         )
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their partitions. A call that is repeated adds them again."""
+        arranged = self.design.arrange(self.design.conform(rows, self.path))
+        arranged.write.partitionBy(*self.design.partition_by).parquet(self.path, mode="append")
+
+    def empty_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in `rows` by a file without rows each.
+
+        A dynamic overwrite only reaches partitions that it has a row for.
+        """
+        levels = self.design.partition_by
+        nothing = no_rows(self.spark, self.design.schema).drop(*levels)
+        for values in rows.select(
+            [F.col(level).cast("string") for level in levels]
+        ).distinct().collect():
+            folders = map(self._files.partition_name, levels, values)
+            nothing.write.parquet("/".join([self.path, *folders]), mode="overwrite")
+
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """Like `replace_partitions`, for rows that were derived from the table itself.
 
@@ -217,6 +235,15 @@ class VersionedTable:
         }
         self._files.create_text(f"{folder}/{self.MANIFEST}", json.dumps(manifest, indent=2))
 
+    def generations(self) -> list[tuple[PartitionedTable, dict[str, Any]]]:
+        """Every complete generation with its properties, oldest first."""
+        folders = map(self._folder, self._numbers())
+        complete = [folder for folder in folders if self._files.exists(f"{folder}/{self.MANIFEST}")]
+        return [
+            (self._generation(folder, StructType.fromJson(found["schema"])), found["properties"])
+            for folder, found in zip(complete, map(self._manifest, complete))
+        ]
+
     def superseded_folders(self) -> list[str]:
         """The generations before the current one, which a retention job may expire."""
         current = self._current_folder()

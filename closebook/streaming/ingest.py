@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from closebook.operators.loads import latest_load_times
+from closebook.operators.lookup import Lookup
 from closebook.operators.parallel import run_together
 from closebook.operators.scratch import materialize
 from closebook.plans.warehouse import Warehouse
-from closebook.sources.answers import accepted_rows, assess_loads, decode_pages
+from closebook.sources.answers import assess_loads, decode_pages
 from closebook.sources.feeds import HISTORY
+from closebook.sources.raw import RawTable
 from closebook.sources.schemas import schema_of
 from closebook.sources.tables import PartitionedTable, TableDesign
 from closebook.streaming.sinks import batch_writer, with_batch_id
@@ -35,6 +38,9 @@ def ingest_pages(warehouse: Warehouse, pages: DataFrame) -> DataStreamWriter:
     No page says that its load is complete, and a bad page can cancel a load long after it was
     written. So every page is decoded once into a ledger on storage, and each batch settles the
     days it touches anew from there.
+
+    What another loader stored gives way only to a later, usable load. It is set aside first, and
+    comes back if that load is cancelled.
     """
     ledger = _ledger(warehouse)
 
@@ -42,16 +48,55 @@ def ingest_pages(warehouse: Warehouse, pages: DataFrame) -> DataStreamWriter:
         ledger.replace_partitions(with_batch_id(decode_pages(batch, HISTORY), batch_id))
         known = ledger.read_partitions_of(batch.select("dt"))
         loads = materialize(assess_loads(known, HISTORY))
-        paths = loads.select(*HISTORY.path).distinct()
         run_together(
             warehouse.spark,
-            lambda: warehouse.raw(HISTORY).reset(paths, accepted_rows(known, loads, HISTORY)),
+            lambda: _settle_folders(warehouse, known, loads),
             lambda: load_reports(warehouse).replace_partitions(loads),
         )
 
     return batch_writer(warehouse, _NAME, pages, settle)
 
 
+def _settle_folders(warehouse: Warehouse, decoded: DataFrame, loads: DataFrame) -> None:
+    """Bring the raw folders of the assessed loads up to date. It can be repeated after any stop."""
+    raw, claims = warehouse.raw(HISTORY), _claims(warehouse)
+    set_aside = RawTable(warehouse.spark, f"{warehouse.root}/streams/{_NAME}/displaced", HISTORY)
+    path, load = list(HISTORY.path), list(HISTORY.load_key)
+
+    def rows_of(chosen: DataFrame, rows: DataFrame) -> DataFrame:
+        return Lookup(chosen, load).join(rows.select(*HISTORY.schema.names), "left_semi")
+
+    stored_rows = raw.read_paths_of(loads)
+    stored = materialize(latest_load_times(stored_rows, path))
+    foreign = materialize(stored.subtract(claims.read_partitions_of(loads)))
+    displaced = materialize(latest_load_times(set_aside.read_paths_of(loads), path))
+    rivals = latest_load_times(foreign.union(displaced), path).toDF(*path, "rival_at")
+    winners = materialize(
+        latest_load_times(loads.where("row_count > 0"), path)
+        .join(rivals, path, "left")
+        .where("rival_at IS NULL OR rival_at < extracted_at")
+        .select(load)
+    )
+
+    losers = foreign.join(winners, path, "left_semi")
+    if not losers.isEmpty():
+        set_aside.load(rows_of(losers, stored_rows))
+    claims.append(winners)
+
+    rows = rows_of(winners, decoded.where("is_row"))
+    returning = displaced.join(winners.union(foreign), path, "left_anti")
+    if not returning.isEmpty():
+        rows = rows.union(rows_of(returning, set_aside.read_paths_of(returning)))
+    raw.reset(stored.subtract(foreign), rows)
+
+
+def _claims(warehouse: Warehouse) -> PartitionedTable:
+    """The loads that this stream has put into the raw table, noted before it does so."""
+    schema = schema_of(**HISTORY.path_types, extracted_at="timestamp")
+    design = TableDesign(schema=schema, partition_by=("dt",))
+    return warehouse.partitioned_table(f"streams/{_NAME}/claims", design)
+
+
 def _ledger(warehouse: Warehouse) -> PartitionedTable:
     marks = schema_of(fault="string", starts_page="boolean", is_row="boolean", batch_id="bigint")
     design = TableDesign(

@@ -1,10 +1,12 @@
 """The streams give the tables that SQL states, whatever the order, batching and restarts."""
 
 import os
+from dataclasses import replace
 from functools import cache
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from closebook.models.security_dim import VERSION_COLUMNS
@@ -21,6 +23,8 @@ from tests.builders import (
     add_file,
     data_files,
     day,
+    frame,
+    input_frame,
     night,
     page,
     staged_splits,
@@ -94,10 +98,62 @@ def test_a_late_bad_page_cancels_a_load_that_was_already_written(warehouse, arri
     deliver(warehouse, arriving, writer, history_pages=[good, bad])
 
     assert rows_of(warehouse.raw(HISTORY).read(), "secid") == [("FIRST",)]
+    assert rows_of(pq.read_table(warehouse.raw(HISTORY).path), "secid") == [("FIRST",)]
     failed = load_reports(warehouse).read().where("failure IS NOT NULL")
     assert rows_of(failed, "dt", "extracted_at") == [(day(1), night(5)), (day(2), night(2))]
 
 
+def test_what_another_loader_stored_yields_only_to_a_later_usable_load(spark, warehouse, arriving):
+    raw, later = warehouse.raw(HISTORY), {"extracted_at": night(9)}
+    stored = [trade("STORED", on, 1.0, extracted_at=night(7)) for on in range(1, 7)]
+    raw.load(input_frame(spark, "trade_history", stored))
+    writer = ingest_pages(warehouse, arriving.read_stream("history_pages"))
+
+    def tickers_after(*pages: dict) -> list[str]:
+        add_file(Path(arriving.folder), "history_pages", pages)
+        drain(writer)
+        forget_last_commit(warehouse)
+        drain(writer)
+        return [ticker for _, ticker in rows_of(pq.read_table(raw.path), "tradedate", "secid")]
+
+    # An error page that is made up for the test.
+    error = "<html>Bad gateway</html>"
+    assert tickers_after(
+        page(HISTORY, 1, [], **later),
+        page(HISTORY, 2, error, **later),
+        page(HISTORY, 3, [trade("OLDER", 3, 1.0)]),
+        page(HISTORY, 4, [trade("PART", 4, 1.0)], extracted_at=night(7)),
+        *(page(HISTORY, on, [trade("LATER", on, 1.0)], **later) for on in (5, 6)),
+    ) == [*["STORED"] * 4, "LATER", "LATER"]
+
+    raw.load(input_frame(spark, "trade_history", [trade("LATEST", 6, 1.0, extracted_at=night(10))]))
+    cancelling = [page(HISTORY, on, error, **later) for on in (5, 6)]
+    assert tickers_after(*cancelling) == [*["STORED"] * 5, "LATEST"]
+
+
+def test_a_batch_writes_only_its_own_keys_and_the_ring_stays_bounded(spark, warehouse):
+    summary, expected = replace(summaries.ARRIVED_LOADS, slots=3), {}
+    schema = "feed string, day date, extracted_at timestamp, row_count bigint"
+    for batch_id, days in enumerate([range(50), [1], [1, 2], [3], [], [1], [4], [2]]):
+        before = data_files(warehouse.root)
+        rows = frame(spark, schema, [("history", day(on), night(1), batch_id) for on in days])
+        summary.upsert(warehouse, rows.repartition(4), batch_id)
+        expected |= {day(on): batch_id for on in days}
+        assert dict(rows_of(summary.read(warehouse), "day", "row_count")) == expected
+        if batch_id % 3 and days:
+            (written,) = data_files(warehouse.root) - before
+            assert pq.ParquetFile(written).metadata.num_rows == len(days)
+    assert len(data_files(warehouse.root)) == 4
+
+
+def test_a_backlog_in_small_batches_loses_no_row(warehouse, arriving, stated):
+    for part in halves("trade_history"):
+        add_file(Path(arriving.folder), "trade_history", part)
+    drain(summaries.track_last_prices(warehouse, arriving.read_stream("trade_history", 1)))
+    assert len(list(Path(warehouse.root).glob("streams/*/checkpoint/commits/[0-9]*"))) == 3
+    assert_same_rows(summaries.LAST_PRICES.read(warehouse), stated("stream_last_price"))
+
+
 def test_loads_in_any_order_give_the_fact(warehouse, arriving, everything, stated):
     history = arriving.read_stream("trade_history")
     writer = upsert_prices(warehouse, history, everything.splits, lambda: everything.last_run_at)
@@ -169,6 +225,7 @@ def test_a_file_restored_from_an_old_archive_is_not_too_late(warehouse, arriving
 
 def test_no_lot_is_lost_or_valued_twice(warehouse, arriving, everything, stated):
     lots = arriving.read_stream("portfolio_lots")
-    writer = summaries.track_portfolio_values(warehouse, lots, everything.fact)
+    typical = everything.inputs.read("portfolio_lots")
+    writer = summaries.track_portfolio_values(warehouse, lots, everything.fact, typical)
     deliver(warehouse, arriving, writer, portfolio_lots=halves("portfolio_lots"))
     assert_same_rows(summaries.PORTFOLIO_VALUES.read(warehouse), stated("stream_portfolio_value"))
