@@ -1,6 +1,7 @@
 """Values that every layer of the warehouse agrees on."""
 
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
 # The exchange's codes for the part of its data that feeds the marts.
 EXCHANGE = "MOEX"
@@ -8,6 +9,17 @@ MAIN_ENGINE = "stock"
 MAIN_MARKET = "shares"
 MAIN_BOARD = "TQBR"
 
+
+class Venue(NamedTuple):
+    """An exchange with the board of it that feeds the marts."""
+
+    exchange: str
+    board: str
+
+
+# The venue that every warehouse has. The published splits are about its securities only.
+HOME = Venue(EXCHANGE, MAIN_BOARD)
+
 # The rouble as the exchange spells it, and its ISO code.
 SOURCE_ROUBLE = "SUR"
 ISO_ROUBLE = "RUB"

@@ -1,6 +1,6 @@
 """Conversions between instants and UTC days that ignore the session's time zone."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,3 +39,8 @@ def utc_text(instant: Column | str) -> Column:
 def from_micros(micros: int) -> datetime:
     """The instant for a collected `unix_micros` value; collected timestamps lose their zone."""
     return EPOCH + timedelta(microseconds=micros)
+
+
+def end_of(day: date) -> datetime:
+    """The last instant of a UTC day."""
+    return datetime.combine(day, time.max, UTC)

@@ -6,14 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebook.conventions import (
-    EXCHANGE,
-    ISO_ROUBLE,
-    MAIN_BOARD,
-    RELOAD_DAYS,
-    SECURITY,
-    SOURCE_ROUBLE,
-)
+from closebook.conventions import HOME, ISO_ROUBLE, RELOAD_DAYS, SECURITY, SOURCE_ROUBLE, Venue
 from closebook.functions.keys import surrogate_key
 from closebook.models.splits import usable_splits, with_split_factor
 from closebook.operators.consensus import consensus, disputed_rows
@@ -45,14 +38,21 @@ PRICE_FACT = TableDesign(
     cluster_by=SECURITY,
 )
 
+# The values that the site keeps a copy of, each with the name of its state before a change.
+EXPORTED_VALUES = {
+    "currency": "previous_currency",
+    "close_price": "previous_close",
+    "split_cum_factor": "previous_factor",
+}
+
 # In the order that rows lie in the files, which makes grouping by it cheapest.
 _QUOTE_KEY = ("extracted_at", "dt", "sec_id", "board")
 _QUOTE = ("legal_close_price", "currency_id")
 
 
-def main_board(rows: DataFrame) -> DataFrame:
+def main_board(rows: DataFrame, venue: Venue = HOME) -> DataFrame:
     """The rows of the board that feeds the marts."""
-    return rows.where(F.col("board") == MAIN_BOARD)
+    return rows.where(F.col("board") == venue.board)
 
 
 def nightly_window_start(trade_day: date) -> date:
@@ -65,9 +65,11 @@ def since(rows: DataFrame, window_start: date | None, day: str = "trade_date") -
     return rows if window_start is None else rows.where(F.col(day) >= window_start)
 
 
-def source_rows(history: DataFrame, window_start: date | None = None) -> DataFrame:
+def source_rows(
+    history: DataFrame, window_start: date | None = None, venue: Venue = HOME
+) -> DataFrame:
     """The staged rows the fact is made from: the main board's latest load of each day."""
-    loads = since(main_board(history), window_start, "dt")
+    loads = since(main_board(history, venue), window_start, "dt")
     # One row per day, so the calendar bounds what is broadcast.
     latest = F.broadcast(latest_load_times(loads, ["dt"]))
     return loads.join(latest, ["dt", "extracted_at"], "left_semi")
@@ -87,13 +89,13 @@ def refused_history(history: DataFrame, quoted: DataFrame) -> DataFrame:
     return disputed_rows(history.select("market", *_QUOTE_KEY, *_QUOTE), quoted, _QUOTE_KEY)
 
 
-def prices_from_quotes(quoted: DataFrame) -> DataFrame:
+def prices_from_quotes(quoted: DataFrame, venue: Venue = HOME) -> DataFrame:
     """The fact's columns, but for factor and run time, of the agreed quotes that have a ticker.
 
     The price is the official close, which keeps its value in the halt before a split, when
     there is no last trade. A missing price stays null: what it means is up to the consumer.
     """
-    exchange, currency = F.lit(EXCHANGE), F.col("currency_id")
+    exchange, currency = F.lit(venue.exchange), F.col("currency_id")
     return quoted.where("agreed AND sec_id IS NOT NULL").select(
         surrogate_key(exchange, "sec_id", "dt").alias("price_key"),
         exchange.alias("exchange"),
@@ -106,9 +108,11 @@ def prices_from_quotes(quoted: DataFrame) -> DataFrame:
     )
 
 
-def fact_from_quotes(quoted: DataFrame, usable: DataFrame, run_at: datetime | Column) -> DataFrame:
+def fact_from_quotes(
+    quoted: DataFrame, usable: DataFrame, run_at: datetime | Column, venue: Venue = HOME
+) -> DataFrame:
     """Fact rows for `quotes`, with factors from the `usable` splits."""
-    priced = with_split_factor(prices_from_quotes(quoted), usable)
+    priced = with_split_factor(prices_from_quotes(quoted, venue), usable)
     return priced.withColumn("updated_at", F.lit(run_at)).selectExpr(*PRICE_FACT.schema.names)
 
 
@@ -135,9 +139,10 @@ def merge_window(stored: DataFrame, source: DataFrame, window_start: date | None
     return merge_rows(since(stored, window_start), since(source, window_start), ["price_key"])
 
 
-def outdated_days(fact: DataFrame, history: DataFrame) -> DataFrame:
+def outdated_days(fact: DataFrame, history: DataFrame, venue: Venue = HOME) -> DataFrame:
     """Each `trade_date` whose latest staged load is newer than all of the fact's rows that day."""
-    loaded = latest_load_times(main_board(history), ["dt"]).toDF("trade_date", "loaded_at")
+    fact = fact.where(F.col("exchange") == venue.exchange)
+    loaded = latest_load_times(main_board(history, venue), ["dt"]).toDF("trade_date", "loaded_at")
     return (
         loaded.join(latest_load_times(fact, ["trade_date"]), "trade_date", "left")
         .where("extracted_at IS NULL OR extracted_at < loaded_at")
@@ -148,29 +153,26 @@ def outdated_days(fact: DataFrame, history: DataFrame) -> DataFrame:
 def real_changes(merged: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The merged rows that are new or have another currency, price or factor.
 
-    Given the `earlier` changes of a merge before this one, the result covers both merges.
+    Given the `earlier` changes of other merges, the result covers them all, and its previous values
+    are those from before the first. A change that was undone again is left out, unless the row
+    `was_released` in between and the site may therefore hold it.
     """
-    differs = " OR ".join(
-        f"{name} IS DISTINCT FROM previous.{name}"
-        for name in ("currency", "close_price", "split_cum_factor")
-    )
-    compared = merged.selectExpr(
+    changes = merged.selectExpr(
         "price_key",
         "exchange",
         "sec_id",
         "trade_date",
-        "currency",
-        "close_price",
-        "split_cum_factor",
-        "previous.close_price AS previous_close",
-        "previous.split_cum_factor AS previous_factor",
-        f"CASE WHEN previous IS NULL THEN 'new' WHEN {differs} THEN 'changed' END AS change_kind",
+        *EXPORTED_VALUES,
+        *(f"previous.{name} AS {before}" for name, before in EXPORTED_VALUES.items()),
+        "IF(previous IS NULL, 'new', 'changed') AS change_kind",
+        "false AS was_released",
     )
     if earlier is not None:
         as_first_seen = {
             name: F.expr(f"IF(previous IS NULL, {name}, previous.{name})")
-            for name in ("previous_close", "previous_factor", "change_kind")
+            for name in (*EXPORTED_VALUES.values(), "change_kind", "was_released")
         }
-        both = merge_rows(earlier, compared, ["price_key"])
-        compared = both.withColumns(as_first_seen).select(*compared.columns)
-    return compared.where("change_kind IS NOT NULL")
+        both = merge_rows(earlier, changes, ["price_key"])
+        changes = both.withColumns(as_first_seen).select(*changes.columns)
+    differences = (f"{name} IS DISTINCT FROM {before}" for name, before in EXPORTED_VALUES.items())
+    return changes.where(" OR ".join(["change_kind = 'new'", "was_released", *differences]))

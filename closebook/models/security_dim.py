@@ -1,6 +1,7 @@
 """The security dimension: the history of the board listing as type 2 versions."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,6 +42,14 @@ SECURITY_DIM = TableDesign(
     ),
 )
 
+# Attributes from the security details. The dimension has those that the snapshot has.
+DETAILS = (
+    column("isin", "string", "International identifier; null before it was tracked."),
+    column("lot_size", "bigint", "Securities per trading lot; null before it was tracked."),
+    column("issuer", "string", "Issuer of the security; null before it was tracked."),
+    column("security_type", "string", "Kind of security; null before it was tracked."),
+)
+
 # A change in any of these opens a new version. The list is explicit so that a column added to
 # the listing doesn't open a false version for every security.
 TRACKED = (
@@ -56,7 +65,7 @@ VERSION_COLUMNS = (*SECURITY, *TRACKED, "valid_from", "valid_to")
 
 
 def prepare_listing(
-    listing: DataFrame, load: Sequence[str] = ("board", "extracted_at")
+    listing: DataFrame, load: Sequence[str] = ("board", "extracted_at"), exchange: str = EXCHANGE
 ) -> DataFrame:
     """Give the staged listing its natural key, and an open end to securities still listed.
 
@@ -64,14 +73,14 @@ def prepare_listing(
     version every night. The greatest date of a `load` therefore stands for "still listed".
     """
     last_days = listing.groupBy(*load).agg(F.max("listing_till_date").alias("_last_day"))
-    exchange, till = F.lit(EXCHANGE), F.col("listing_till_date")
+    till = F.col("listing_till_date")
     open_ended = F.when(till == F.col("_last_day"), OPEN_END_DAY).otherwise(till)
     return (
         Lookup(last_days, load)
         .join(listing)
         .select(
-            surrogate_key(exchange, "sec_id").alias("security_id"),
-            exchange.alias("exchange"),
+            surrogate_key(F.lit(exchange), "sec_id").alias("security_id"),
+            F.lit(exchange).alias("exchange"),
             "sec_id",
             "board",
             "short_name",
@@ -130,6 +139,13 @@ def versions_per_board(runs: DataFrame) -> DataFrame:
     return track_versions(seen, runs.select("board", "run_at"), keys, tracked)
 
 
+def dimension_design(snapshot: DataFrame) -> TableDesign:
+    """The dimension's declared columns, with the details that the snapshot was migrated to."""
+    fields, at = SECURITY_DIM.schema.fields, SECURITY_DIM.schema.names.index("valid_from")
+    migrated = [field for field in DETAILS if field.name in snapshot.columns]
+    return replace(SECURITY_DIM, schema=StructType([*fields[:at], *migrated, *fields[at:]]))
+
+
 def security_dim(snapshot: DataFrame, run_at: datetime | Column) -> DataFrame:
     """The dimension for a snapshot."""
     return snapshot.withColumns(
@@ -137,7 +153,7 @@ def security_dim(snapshot: DataFrame, run_at: datetime | Column) -> DataFrame:
             "security_key": surrogate_key(*SECURITY, utc_text("valid_from")),
             "updated_at": F.lit(run_at),
         }
-    ).selectExpr(*SECURITY_DIM.schema.names)
+    ).selectExpr(*dimension_design(snapshot).schema.names)
 
 
 def is_open() -> Column:

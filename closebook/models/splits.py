@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.conventions import FACTOR_DECIMALS, OPEN_END_DAY
+from closebook.conventions import EXCHANGE, FACTOR_DECIMALS, OPEN_END_DAY
 from closebook.operators.consensus import agreed_rows, consensus, disputed_rows
 from closebook.operators.loads import last_load
 
@@ -78,9 +78,14 @@ def with_split_factor(
 def with_interval_factor(
     prices: DataFrame, intervals: DataFrame, factor: str, keys: Sequence[str] = ("sec_id",)
 ) -> DataFrame:
-    """Add the `factor` of the interval that holds each row's `trade_date`, or 1 if none does."""
+    """Add the `factor` of the interval that holds each row's `trade_date`, or 1 if none does.
+
+    Splits are those of the home exchange; the same ticker on another one keeps the factor 1.
+    """
     same_key = [F.col(f"price.{key}") == F.col(f"span.{key}") for key in keys]
     within = F.expr("from_date <= trade_date AND trade_date < to_date")
+    if "exchange" in prices.columns:
+        within &= F.col("price.exchange") == EXCHANGE
     return (
         prices.alias("price")
         .join(intervals.alias("span"), [*same_key, within], "left")

@@ -4,28 +4,51 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from closebook.conventions import HOME, Venue
 from closebook.models.price_fact import main_board
-from closebook.models.security_dim import prepare_listing, security_dim
+from closebook.models.security_dim import dimension_design, prepare_listing, security_dim
 from closebook.plans.outcomes import Outcome, run_checks
 from closebook.plans.snapshot import ListingSnapshot
 from closebook.plans.warehouse import Warehouse
 from closebook.quality.suites import dimension_checks
+from closebook.sources.tables import VersionedTable
 
 
-def write_dimension(warehouse: Warehouse, listing: DataFrame, run_at: datetime) -> None:
-    """Add the main board's new staged loads to the snapshot, and rebuild the dimension from it."""
-    snapshot = ListingSnapshot(warehouse)
-    snapshot.catch_up(prepare_listing(main_board(listing)))
-    warehouse.dimension.replace(security_dim(snapshot.read(), run_at))
+def rebuild_dimension(warehouse: Warehouse, run_at: datetime) -> None:
+    """Replace the dimension from the snapshot, with all the details that were migrated there."""
+    snapshot = warehouse.snapshot.read()
+    table = VersionedTable(warehouse.spark, warehouse.dimension.path, dimension_design(snapshot))
+    table.replace(security_dim(snapshot, run_at), {"run_at": run_at.isoformat()})
+
+
+def write_dimension(
+    warehouse: Warehouse, listing: DataFrame, run_at: datetime, venue: Venue = HOME
+) -> None:
+    """Add a venue's new staged loads to the snapshot, and rebuild the dimension from it."""
+    loads = prepare_listing(main_board(listing, venue), exchange=venue.exchange)
+    ListingSnapshot(warehouse, venue.exchange).catch_up(loads)
+    rebuild_dimension(warehouse, run_at)
 
 
 def check_dimension(warehouse: Warehouse) -> Outcome:
     """Check the stored dimension and snapshot."""
-    checks = dimension_checks(warehouse.dimension.read(), warehouse.snapshot.read())
-    return run_checks(warehouse, "dimension", checks)
+    stored = warehouse.dimension.read(), warehouse.snapshot.read()
+    return run_checks(warehouse, "dimension", dimension_checks(*stored, warehouse.venues))
 
 
-def build_dimension(warehouse: Warehouse, listing: DataFrame, run_at: datetime) -> Outcome:
+def build_dimension(
+    warehouse: Warehouse, listing: DataFrame, run_at: datetime, venue: Venue = HOME
+) -> Outcome:
     """Write the dimension and check it. It doesn't depend on the fact in any way."""
-    write_dimension(warehouse, listing, run_at)
+    write_dimension(warehouse, listing, run_at, venue)
+    return check_dimension(warehouse)
+
+
+def apply_with_details(
+    warehouse: Warehouse, load: DataFrame, details: DataFrame, run_at: datetime
+) -> Outcome:
+    """Run one prepared listing load with a new load of raw details; rebuild and check."""
+    warehouse.security_details.replace(details)
+    ListingSnapshot(warehouse).apply(load, run_at)
+    rebuild_dimension(warehouse, run_at)
     return check_dimension(warehouse)

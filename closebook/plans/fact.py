@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.conventions import BEGINNING_OF_TIME, RELOAD_DAYS, SECURITY
+from closebook.conventions import BEGINNING_OF_TIME, HOME, RELOAD_DAYS, SECURITY, Venue
 from closebook.models.price_fact import (
     PRICE_FACT,
     fact_from_quotes,
@@ -25,11 +25,11 @@ from closebook.models.splits import unusable_splits, usable_splits
 from closebook.operators.merge import unmerged
 from closebook.operators.parallel import run_together
 from closebook.operators.scratch import materialize
-from closebook.plans.outcomes import Outcome, run_checks
+from closebook.plans.outcomes import Outcome, report_findings
 from closebook.plans.split_record import SplitRecord
 from closebook.plans.warehouse import Warehouse
 from closebook.quality.checks import stale_factors
-from closebook.quality.suites import fact_checks
+from closebook.quality.suites import STALE_FACTORS, WITHDRAWN_FACTORS, fact_checks
 from closebook.sources.feeds import HISTORY, SPLITS
 from closebook.sources.schemas import require_schema
 from closebook.sources.tables import PartitionedTable
@@ -65,7 +65,8 @@ class FactJob:
     """One run on the fact, from staged splits and history: the raw layer's, or all loads.
 
     `read_history` gives the history, and may leave out the days before the one it is passed.
-    `before_write` is shown the merged rows before the table changes.
+    `before_write` is shown the merged rows before the table changes. The run writes the rows of
+    its `venue`, and leaves those of other exchanges as they are.
     """
 
     warehouse: Warehouse
@@ -73,6 +74,7 @@ class FactJob:
     splits: DataFrame
     run_at: datetime
     before_write: Callable[[DataFrame], None] = lambda _merged: None
+    venue: Venue = HOME
 
     @classmethod
     def from_raw_layer(cls, warehouse: Warehouse, run_at: datetime) -> "FactJob":
@@ -91,7 +93,12 @@ class FactJob:
 
         def replace_table(source: DataFrame) -> None:
             self.before_write(unmerged(source, "inserted"))
-            self.warehouse.fact.replace(source)
+            fact = self.warehouse.fact
+            if len(self.warehouse.venues) > 1 and fact.exists():
+                source = source.unionByName(self._recovered_table().read().where(~self._is_own))
+            fact.replace(source)
+            if self.venue == HOME:
+                SplitRecord(fact.current()).confirm(self._usable_splits)
 
         self._deliver(self._all_history, replace_table)
 
@@ -123,7 +130,7 @@ class FactJob:
         if not self.warehouse.fact.exists():
             return self.build()
         table = self._recovered_table()
-        last_day = table.read().agg(F.max("trade_date")).first()[0]
+        last_day = table.read().where(self._is_own).agg(F.max("trade_date")).first()[0]
         if last_day is None:
             return self.build()
         return self._merge(table, window_start or last_day - timedelta(days=look_back_days))
@@ -137,7 +144,7 @@ class FactJob:
         table = self._recovered_table()
         stored = table.read()
         # At most one value per calendar day; as literals they prune both tables' folders.
-        days = [row.trade_date for row in outdated_days(stored, self._all_history).collect()]
+        days = [day for (day,) in outdated_days(stored, self._all_history, self.venue).collect()]
         if not days:
             return FactRun(Outcome.SKIPPED, None, unmerged(stored, "kept"))
         return self._merge(table, min(days), only_days=days)
@@ -161,6 +168,10 @@ class FactJob:
             return FactRun(self._check(stored, self._all_history), None, unmerged(stored, "kept"))
         return self._merge(table, repair_from, check_all_days=True)
 
+    @property
+    def _is_own(self) -> Column:
+        return F.col("exchange") == self.venue.exchange
+
     @cached_property
     def _all_history(self) -> DataFrame:
         return self.read_history(None)
@@ -188,12 +199,11 @@ class FactJob:
             return F.col(day).isin(*only_days) if only_days else F.col(day) >= window_start
 
         def merge_into_table(source: DataFrame) -> DataFrame:
-            stored = table.read(window_start).where(is_due())
             source = PRICE_FACT.conform(source, table.path)
-            merged = materialize(merge_window(stored, source, window_start))
+            merged = materialize(self._merged_rows(table, source, window_start, is_due()))
             self.before_write(merged)
             record.announce(self._usable_splits)
-            table.rewrite_partitions(merged.select(*stored.columns))
+            table.rewrite_partitions(merged.select(*source.columns))
             return merged
 
         log.info("Merging the price fact from %s on", window_start)
@@ -203,14 +213,17 @@ class FactJob:
         else:
             in_doubt = table.read(min(window_start, record.in_doubt_from))
             outcome = self._check(in_doubt, history, window_start)
-        if outcome is Outcome.SUCCESS:
-            record.confirm(self._usable_splits)
         return FactRun(outcome, window_start, merged, lambda: table.read().where(~is_due()))
 
+    def _merged_rows(
+        self, table: PartitionedTable, source: DataFrame, window_start: date, is_due: Column
+    ) -> DataFrame:
+        return merge_window(table.read(window_start).where(is_due), source, window_start)
+
     def _deliver(self, history: DataFrame, write: Callable[[DataFrame], Written]) -> Written:
         """Hand the fact rows of `history` to `write`, and quarantine what was left out of them."""
         warehouse = self.warehouse
-        rows = source_rows(history)
+        rows = source_rows(history, venue=self.venue)
         quoted, usable, _ = run_together(
             warehouse.spark,
             lambda: materialize(quotes(rows)),
@@ -219,7 +232,7 @@ class FactJob:
         )
         written, _ = run_together(
             warehouse.spark,
-            lambda: write(fact_from_quotes(quoted, usable, self.run_at)),
+            lambda: write(fact_from_quotes(quoted, usable, self.run_at, self.venue)),
             lambda: warehouse.quarantine(HISTORY).replace(refused_history(rows, quoted)),
         )
         return written
@@ -227,5 +240,9 @@ class FactJob:
     def _check(
         self, fact: DataFrame, history: DataFrame, window_start: date | None = None
     ) -> Outcome:
-        checks = fact_checks(fact, history, self.splits, window_start)
-        return run_checks(self.warehouse, "fact", checks)
+        """Check `fact`, which holds at least the window and all days whose factors are in doubt."""
+        checks = fact_checks(fact, history, self.splits, window_start, self.warehouse.venues)
+        findings = report_findings(self.warehouse, "fact", checks)
+        if STALE_FACTORS not in findings and WITHDRAWN_FACTORS not in findings:
+            SplitRecord(self.warehouse.fact.current()).confirm(self._usable_splits)
+        return Outcome.of_findings(findings)

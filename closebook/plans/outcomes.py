@@ -1,7 +1,7 @@
 """How a job ends, and the record it leaves of its checks."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from enum import Enum
 
 from closebook.plans.warehouse import Warehouse
@@ -25,14 +25,23 @@ class Outcome(Enum):
             return cls.FAILED
         return cls.SKIPPED if seen == {cls.SKIPPED} else cls.SUCCESS
 
+    @classmethod
+    def of_findings(cls, findings: Mapping[str, str]) -> "Outcome":
+        """Failed if a check found an error. Warnings alone don't fail."""
+        return cls.FAILED if ERROR in findings.values() else cls.SUCCESS
+
 
 def run_checks(warehouse: Warehouse, layer: str, checks: Iterable[Check]) -> Outcome:
-    """Run all the checks and store the report `<layer>_checks`. Warnings alone don't fail."""
+    """Run all the checks and store the report `<layer>_checks`."""
+    return Outcome.of_findings(report_findings(warehouse, layer, checks))
+
+
+def report_findings(warehouse: Warehouse, layer: str, checks: Iterable[Check]) -> dict[str, str]:
+    """Like `run_checks`, but return the severity of each check that found something."""
     report = warehouse.report(f"{layer}_checks")
     report.replace(count_violations(checks).coalesce(1))
     findings = [row for row in report.read().collect() if row.status != PASS]
     for finding in findings:
         level = logging.ERROR if finding.status == ERROR else logging.WARNING
         log.log(level, "%s on %s: %d found", finding.check_name, finding.model, finding.violations)
-    failed = any(finding.status == ERROR for finding in findings)
-    return Outcome.FAILED if failed else Outcome.SUCCESS
+    return {finding.check_name: finding.status for finding in findings}

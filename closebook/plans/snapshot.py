@@ -1,5 +1,6 @@
 """Keeping the listing snapshot: runs, backups, and changes to the tracked columns."""
 
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import UTC, datetime
@@ -7,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.utc import from_micros
+from closebook.conventions import EXCHANGE, SECURITY
 from closebook.models.security_dim import (
     TRACKED,
     as_runs,
@@ -19,6 +20,7 @@ from closebook.models.security_dim import (
 from closebook.models.staging import stage_details
 from closebook.operators.consensus import agreed_rows
 from closebook.operators.frames import union_all
+from closebook.operators.loads import last_load_time
 from closebook.operators.lookup import Lookup
 from closebook.operators.parallel import run_together
 from closebook.operators.scratch import materialize
@@ -26,20 +28,23 @@ from closebook.plans.warehouse import Warehouse
 from closebook.sources.feeds import LISTING
 from closebook.sources.tables import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 class SnapshotError(RuntimeError):
     """A change was refused because it would damage the stored history."""
 
 
 class ListingSnapshot:
-    """The stored versions of one board's listing. Loads are rows of `prepare_listing`.
+    """The stored versions, as one exchange's runs change them. Loads are from `prepare_listing`.
 
     Every change writes a new generation of the table, so a stop leaves the earlier one whole.
-    The tracked columns and the last run's time are stored with it, and are restored with it.
+    The tracked columns and each exchange's last run are stored with it, and are restored with it.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, exchange: str = EXCHANGE):
         self._warehouse = warehouse
+        self._last_run_key = "last_run_at" if exchange == EXCHANGE else f"last_run_at_{exchange}"
         self._table = warehouse.snapshot
 
     def read(self) -> DataFrame:
@@ -54,13 +59,17 @@ class ListingSnapshot:
     @property
     def last_run_at(self) -> datetime | None:
         """The time of the last run, even if that run changed nothing."""
-        stored = self._table.properties().get("last_run_at")
+        stored = self._table.properties().get(self._last_run_key)
         return datetime.fromisoformat(stored) if stored else None
 
     def catch_up(self, loads: DataFrame) -> None:
         """Apply each load that is later than the last run as a run of its own, in time order."""
         last_run_at = self.last_run_at
         if last_run_at is not None:
+            if (offered := last_load_time(loads)) is not None and offered < last_run_at:
+                log.warning(
+                    "The listing of %s is ignored: a run of %s is stored", offered, last_run_at
+                )
             loads = loads.where(F.col("extracted_at") > last_run_at)
         self._run(as_runs(loads), self.tracked)
 
@@ -122,11 +131,12 @@ class ListingSnapshot:
             raise SnapshotError(f"A run at {run_at} isn't later than the last, at {last_run_at}")
 
     def _details(self, columns: Sequence[str]) -> Lookup:
-        """The columns by ticker. A ticker whose rows disagree in them has no values."""
+        """The columns by security of the home exchange; none where a ticker's rows disagree."""
         details = self._warehouse.security_details
         if not details.exists():
             raise SnapshotError(f"Load the security details to track {', '.join(columns)}")
-        return Lookup(agreed_rows(stage_details(details.read()), ["sec_id"], columns), ["sec_id"])
+        agreed = agreed_rows(stage_details(details.read()), ["sec_id"], columns)
+        return Lookup(agreed.withColumn("exchange", F.lit(EXCHANGE)), SECURITY)
 
     def _back_up_once(self, label: str, taken_at: datetime) -> None:
         """Back up ahead of a migration. A retry keeps the backup of the first attempt."""
@@ -139,13 +149,16 @@ class ListingSnapshot:
         tracked: Sequence[str],
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        last_micros = runs.agg(F.unix_micros(F.max("run_at"))).first()[0]
+        last_run_at = last_load_time(runs.selectExpr("run_at AS extracted_at"))
         stored = self.read() if self._table.exists() else None
-        if last_micros is None and stored is not None:
+        if last_run_at is None and stored is not None:
             return
         properties = {
+            **self._table.properties(),
             "tracked": list(tracked),
-            "last_run_at": None if last_micros is None else from_micros(last_micros).isoformat(),
+            **dict.fromkeys(
+                ("run_at", self._last_run_key), last_run_at and last_run_at.isoformat()
+            ),
         }
         if not_in_listing := [name for name in tracked if name not in runs.columns]:
             runs = self._details(not_in_listing).join(runs)

@@ -18,7 +18,8 @@ _SPLIT = ("sec_id", "split_date", "ratio")
 class SplitRecord:
     """The usable splits that a fact's factors agree with on all days before `in_doubt_from`.
 
-    The record lies inside the fact's folder, so a rebuilt fact starts without one.
+    The record lies inside the fact's folder, so it can't outlive the rows that it is about. Without
+    a record, all days are in doubt.
     """
 
     def __init__(self, fact: PartitionedTable):

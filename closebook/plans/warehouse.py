@@ -5,11 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.conventions import HOME, Venue
 from closebook.models.price_fact import PRICE_FACT
 from closebook.models.security_dim import SECURITY_DIM
 from closebook.models.staging import stage
 from closebook.operators.scratch import new_scratch_path
 from closebook.sources.feeds import FEEDS, Feed
+from closebook.sources.files import FileSystem
 from closebook.sources.inputs import SCHEMAS
 from closebook.sources.raw import RawTable
 from closebook.sources.tables import PartitionedTable, TableDesign, VersionedTable
@@ -32,6 +34,23 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, new_scratch_path(spark, "warehouse"))
 
+    @property
+    def venues(self) -> list[Venue]:
+        """The exchanges whose rows the marts accept, the home one first."""
+        files, folder = FileSystem(self.spark, self.root), f"{self.root}/venues"
+        names = sorted(filter(str.isalnum, files.names_in(folder)))
+        return [HOME, *(Venue(name, files.read_text(f"{folder}/{name}")) for name in names)]
+
+    def accept(self, venue: Venue) -> None:
+        """Admit a further exchange. No two venues share an exchange or a board."""
+        known = self.venues
+        if venue in known:
+            return
+        if not venue.exchange.isalnum() or any(set(venue) & set(other) for other in known):
+            raise ValueError(f"{venue} is no valid addition to {known}")
+        path = f"{self.root}/venues/{venue.exchange}"
+        FileSystem(self.spark, path).create_text(path, venue.board)
+
     def raw(self, feed: Feed) -> RawTable:
         """The raw table of a feed."""
         return RawTable(self.spark, f"{self.root}/raw/{feed.name}", feed)

@@ -13,6 +13,8 @@ from closebook.operators.frames import stack
 from closebook.operators.loads import last_load
 
 BAD_RATIO = "split_before <= 0 OR split_after <= 0"
+BAD_FACTOR = "(split_cum_factor > 0) IS NOT TRUE"
+REVERSED_DATES = "listing_from_date > listing_till_date"
 
 # Contradictions within a raw history row. A comparison with null breaks no rule.
 PRICE_RULES = {
@@ -69,7 +71,7 @@ def prices_without_security(fact: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def reversed_listing_dates(dimension: DataFrame) -> DataFrame:
     """The versions whose first trade day lies after their last."""
-    return dimension.where("listing_from_date > listing_till_date").select(
+    return dimension.where(REVERSED_DATES).select(
         "security_key", "sec_id", "listing_from_date", "listing_till_date"
     )
 
@@ -119,7 +121,7 @@ def non_positive_ratios(splits: DataFrame) -> DataFrame:
 
 def non_positive_factors(fact: DataFrame) -> DataFrame:
     """The fact rows whose factor would wipe out a position."""
-    return fact.where("(split_cum_factor > 0) IS NOT TRUE").select(
+    return fact.where(BAD_FACTOR).select(
         *SECURITY, "trade_date", "split_cum_factor"
     )
 
@@ -132,6 +134,11 @@ def stale_factors(
     A split that is published late changes days that no routine run writes again. So securities
     named in the splits are tested on all days, and only the others within the window.
     """
+    return mismatched_factors(fact, splits, window_start).where("in_scope").drop("in_scope")
+
+
+def mismatched_factors(fact: DataFrame, splits: DataFrame, window_start: date | None) -> DataFrame:
+    """Every row whose factor isn't the expected one; `in_scope` marks those of `stale_factors`."""
     stored = fact.selectExpr(*SECURITY, "trade_date", "split_cum_factor AS stored")
     stale = (
         with_split_factor(stored, usable_splits(splits))
@@ -139,13 +146,10 @@ def stale_factors(
         .where(F.expr("abs(stored - expected)") > FACTOR_TOLERANCE)
     )
     if window_start is None:
-        return stale
+        return stale.withColumn("in_scope", F.lit(True))
     named = last_load(splits).selectExpr("sec_id", "true AS _has_splits").distinct()
-    return (
-        stale.join(named, "sec_id", "left")
-        .where(F.col("_has_splits") | (F.col("trade_date") >= window_start))
-        .select(*stale.columns)
-    )
+    in_scope = F.col("_has_splits").isNotNull() | (F.col("trade_date") >= window_start)
+    return stale.join(named, "sec_id", "left").select(*stale.columns, in_scope.alias("in_scope"))
 
 
 def path_mismatches(raw: DataFrame, path_column_of: Mapping[str, str]) -> DataFrame:

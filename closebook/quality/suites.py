@@ -1,14 +1,15 @@
 """Which checks guard which model, and the summary of a run of checks."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.conventions import EXCHANGE, ISO_ROUBLE, MAIN_BOARD
-from closebook.models.price_fact import main_board, since
+from closebook.conventions import EXCHANGE, HOME, ISO_ROUBLE, MAIN_BOARD, Venue
+from closebook.models.price_fact import since
 from closebook.models.security_dim import SECURITY_DIM
 from closebook.operators.frames import union_all
 from closebook.quality import checks
@@ -18,41 +19,63 @@ ERROR = "error"
 WARN = "warn"
 PASS = "pass"
 
+STALE_FACTORS = "check_split_factor_matches_source"
+WITHDRAWN_FACTORS = "check_no_factor_of_withdrawn_split"
+
 
 @dataclass(frozen=True)
 class Check:
     """A check bound to its data. An error holds back what depends on the data; a warning doesn't.
 
-    `weight` is the SQL for how many violations each offending row stands for.
+    `count` is the SQL aggregate that gives the violations in `rows`. Checks that are bound to the
+    same frame are counted in one pass over it.
     """
 
     name: str
     model: str
-    offenders: DataFrame
+    rows: DataFrame
     severity: str = ERROR
-    weight: str = "1"
+    count: str = "count(*)"
 
 
 @dataclass(frozen=True, eq=False)
 class ColumnRules:
-    """The unique key, required columns and accepted values declared for a model."""
+    """The unique key, required columns and accepted values declared for a model.
+
+    `forbidden` names further checks, each with the SQL condition that no row may meet.
+    """
 
     model: str
     key: str
     required: Sequence[str]
     accepted: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    forbidden: Mapping[str, str] = field(default_factory=dict)
+
+    def accepting(self, venues: Sequence[Venue]) -> "ColumnRules":
+        """The rules with the exchanges and boards of these venues as the accepted ones."""
+        of_venues = dict(zip(Venue._fields, zip(*venues)))
+        accepted = {name: of_venues.get(name, values) for name, values in self.accepted.items()}
+        return replace(self, accepted=accepted)
 
     def bind(self, rows: DataFrame) -> list[Check]:
-        """The checks of these rules on the model's rows."""
-        nulls = checks.null_counts(rows, self.required)
-        bound = [
-            Check("check_unique_keys", self.model, checks.repeated_keys(rows, self.key)),
-            Check("check_not_null", self.model, nulls, weight="null_rows"),
+        """The checks of these rules on the model's rows. All but uniqueness share one scan."""
+        nulls = " + ".join(f"count(*) - count(`{name}`)" for name in self.required)
+        counts = {"check_not_null": nulls}
+        counts |= {name: f"count_if({condition})" for name, condition in self.forbidden.items()}
+        unaccepted = [
+            F.when(~F.col(name).isin(*values), F.col(name)).alias(name)
+            for name, values in self.accepted.items()
         ]
+        profile = rows.groupBy(unaccepted).agg(*(F.expr(sql).alias(n) for n, sql in counts.items()))
+        totals = {name: f"sum({name})" for name in counts}
         if self.accepted:
-            unaccepted = checks.unaccepted_values(rows, self.accepted)
-            bound.append(Check("check_accepted_values", self.model, unaccepted))
-        return bound
+            totals["check_accepted_values"] = " + ".join(
+                map("count(DISTINCT {})".format, self.accepted)
+            )
+        return [
+            Check("check_unique_keys", self.model, checks.repeated_keys(rows, self.key)),
+            *(Check(name, self.model, profile, count=total) for name, total in totals.items()),
+        ]
 
 
 # A model goes by the name of the query that returns it.
@@ -70,12 +93,14 @@ FACT_RULES = ColumnRules(
     "price_key",
     ["price_key", "exchange", "sec_id", "trade_date", "currency", "extracted_at", "updated_at"],
     accepted={"exchange": [EXCHANGE], "currency": [ISO_ROUBLE]},
+    forbidden={"check_split_factor_positive": checks.BAD_FACTOR},
 )
 DIMENSION_RULES = ColumnRules(
     "security_dim_build",
     "security_key",
     [name for name in SECURITY_DIM.schema.names if name != "full_name"],
     accepted={"exchange": [EXCHANGE], "board": [MAIN_BOARD]},
+    forbidden={"check_listing_interval_ordered": checks.REVERSED_DATES},
 )
 
 
@@ -90,32 +115,41 @@ def staging_checks(staged: DataFrame, feed: Feed) -> list[Check]:
 
 
 def fact_checks(
-    fact: DataFrame, history: DataFrame, splits: DataFrame, window_start: date | None = None
+    fact: DataFrame,
+    history: DataFrame,
+    splits: DataFrame,
+    window_start: date | None = None,
+    venues: Sequence[Venue] = (HOME,),
 ) -> list[Check]:
     """The checks of the fact against itself and its staged sources, in full or on a window.
 
-    The key contains the day, so it is unique overall if it is unique in every window. Stale
-    factors are looked for in all given rows, since a late or withdrawn split reaches further back.
+    The key contains the day, so it is unique overall if it is unique in every window. A late split
+    reaches further back, so securities that the splits name are tested in all given rows. An older
+    factor of any other security comes from a split that was withdrawn, and only raises a warning.
     """
     model, window = FACT_RULES.model, since(fact, window_start)
-    unpriced = checks.trades_without_price(window, since(main_board(history), window_start, "dt"))
-    stale = checks.stale_factors(fact, splits)
-    return [
-        *FACT_RULES.bind(window),
-        Check("check_split_factor_positive", model, checks.non_positive_factors(window)),
-        Check("check_split_factor_matches_source", model, stale),
+    fed = history.where(F.col("board").isin([venue.board for venue in venues]))
+    unpriced = checks.trades_without_price(window, since(fed, window_start, "dt"))
+    stale = checks.mismatched_factors(fact, splits, window_start)
+    bound = [
+        *FACT_RULES.accepting(venues).bind(window),
+        Check(STALE_FACTORS, model, stale, count="count_if(in_scope)"),
         # A security's first day can have trades but no official close.
         Check("check_null_price_means_no_trades", model, unpriced, WARN),
     ]
+    if window_start is not None:
+        bound.append(Check(WITHDRAWN_FACTORS, model, stale, WARN, "count_if(NOT in_scope)"))
+    return bound
 
 
-def dimension_checks(dimension: DataFrame, snapshot: DataFrame) -> list[Check]:
+def dimension_checks(
+    dimension: DataFrame, snapshot: DataFrame, venues: Sequence[Venue] = (HOME,)
+) -> list[Check]:
     """The checks of the dimension and the snapshot behind it."""
     model = DIMENSION_RULES.model
     return [
         *SNAPSHOT_RULES.bind(snapshot),
-        *DIMENSION_RULES.bind(dimension),
-        Check("check_listing_interval_ordered", model, checks.reversed_listing_dates(dimension)),
+        *DIMENSION_RULES.accepting(venues).bind(dimension),
         Check("check_one_open_version", model, checks.wrong_open_version_counts(dimension)),
         Check("check_versions_do_not_overlap", model, checks.overlapping_versions(dimension)),
     ]
@@ -129,14 +163,15 @@ def star_checks(fact: DataFrame, dimension: DataFrame) -> list[Check]:
 
 def count_violations(bound: Iterable[Check]) -> DataFrame:
     """One row per check and model with its `violations` and `status`, as a single query."""
-    counts = union_all(
-        check.offenders.selectExpr(
-            f"'{check.name}' AS check_name",
-            f"'{check.model}' AS model",
-            f"'{check.severity}' AS severity",
-            f"coalesce(sum({check.weight}), 0) AS violations",
+    by_frame = defaultdict(list)
+    for check in bound:
+        by_frame[check.rows].append(
+            f"""struct('{check.name}' AS check_name, '{check.model}' AS model,
+                       '{check.severity}' AS severity, coalesce({check.count}, 0) AS violations)"""
         )
-        for check in bound
+    counts = union_all(
+        rows.selectExpr(f"array({', '.join(found)}) AS found").selectExpr("inline(found)")
+        for rows, found in by_frame.items()
     )
     return with_status(counts)
 
