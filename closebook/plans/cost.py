@@ -1,72 +1,65 @@
 """What the ways of building the fact cost."""
 
-import time
-from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.numbers import total
-from closebook.models.price_fact import (
-    main_board,
-    merge_window,
-    nightly_window_start,
-    price_fact,
-    since,
-)
-from closebook.operators.frames import greatest_of, stack, union_all
-from closebook.operators.scratch import materialize
+from closebook.models.price_fact import nightly_window_start
+from closebook.operators.merge import merge_rows
+from closebook.operators.metering import measure
+from closebook.plans.fact import FactJob
 from closebook.plans.warehouse import Warehouse
 from closebook.sources.feeds import HISTORY, SPLITS
+from closebook.sources.tables import PartitionedTable
 
+_METRICS = ("rows_read", "bytes_read", "rows_shuffled")
 
-def measure_builds(source: Warehouse, trade_day: date, run_at: datetime) -> DataFrame:
-    """Time a full build, a nightly merge, and that merge without a bound on the stored table.
-
-    The builds read the raw layer of `source` and write to a scratch warehouse. `bytes_read` is
-    the size of the files left after partition pruning; column pruning reads less still.
-    """
-    history, splits = source.staged(HISTORY), source.staged(SPLITS)
-    fact = Warehouse.scratch(source.spark).fact
-    window_start = nightly_window_start(trade_day)
 
-    def measure(build: Callable[[], None], first_day: date | None, *stored: DataFrame) -> DataFrame:
-        read = _footprint([since(main_board(history), first_day, "dt"), splits, *stored])
-        started = time.perf_counter()
-        build()
-        seconds = time.perf_counter() - started
-        written = F.lit(since(fact.read(), first_day).count()).cast("bigint")
-        return read.withColumns({"rows_written": written, "seconds": F.lit(seconds)})
+class _UnboundedJob(FactJob):
+    """A merge that compares its window with the whole stored table."""
 
-    def measure_merge(stored_from: date | None) -> DataFrame:
-        stored = since(fact.read(), stored_from)
+    def _merged_rows(
+        self, table: PartitionedTable, source: DataFrame, window_start: date, is_due: Column
+    ) -> DataFrame:
+        return merge_rows(table.read(), source, ["price_key"]).where(is_due)
 
-        def merge() -> None:
-            merged = merge_window(stored, price_fact(history, splits, run_at, window_start), None)
-            fact.current().rewrite_partitions(since(merged, window_start).select(*stored.columns))
 
-        return measure(merge, window_start, stored)
+def measure_builds(source: Warehouse, trade_day: date, run_at: datetime) -> DataFrame:
+    """Run a full build, a nightly merge, and that merge without a bound on the stored table.
 
-    full = measure(lambda: fact.replace(price_fact(history, splits, run_at)), None)
-    costs = {
-        "full_build": full,
-        "nightly_merge": measure_merge(window_start),
-        "nightly_merge_unbounded": measure_merge(None),
-    }
-    share = F.try_divide("bytes_read", greatest_of(full, "bytes_read"))
-    return stack("build", costs).withColumn("bytes_vs_full_build", share)
+    These are the real jobs, with their quarantines and checks. They read the raw layer of `source`
+    and write to a scratch warehouse. Rows and bytes are what their tasks' scans report, so a table
+    that is scanned twice counts twice, and a pruned folder or column not at all.
+    """
+    spark = source.spark.newSession()
+    for name, value in source.spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or name.startswith("spark.closebook."):
+            spark.conf.set(name, value)
+    # Vectored reads bypass the counters from which Spark takes a scan's bytes.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
 
+    raw, target = Warehouse(spark, source.root), Warehouse.scratch(spark)
+    terms = target, partial(raw.staged, HISTORY), raw.staged(SPLITS), run_at
+    window_start = nightly_window_start(trade_day)
+    builds = [
+        ("full_build", FactJob(*terms).build, None),
+        ("nightly_merge", partial(FactJob(*terms).merge_trade_day, trade_day), window_start),
+        (
+            "nightly_merge_unbounded",
+            partial(_UnboundedJob(*terms).merge_trade_day, trade_day),
+            window_start,
+        ),
+    ]
+    rows = []
+    for name, build, first_day in builds:
+        cost = measure(spark, build)
+        written = target.fact.current().read(first_day).count()
+        rows.append((name, *map(cost.total, _METRICS), written, cost.jobs, cost.seconds))
 
-def _footprint(scans: Sequence[DataFrame]) -> DataFrame:
-    """The rows, files and bytes of scans of stored tables, measured now."""
-    files = union_all(
-        scan.select("_metadata.file_path", "_metadata.file_size") for scan in scans
-    ).groupBy("file_path", "file_size")
-    return materialize(
-        files.count().agg(
-            total("count").alias("rows_read"),
-            F.count("*").alias("files_read"),
-            total("file_size").alias("bytes_read"),
-        )
+    costs = source.spark.createDataFrame(
+        rows, ["build", *_METRICS, "rows_written", "jobs", "seconds"]
     )
+    of_full_build = costs.where("build = 'full_build'").select("bytes_read").scalar()
+    return costs.withColumn("bytes_vs_full_build", F.try_divide("bytes_read", of_full_build))

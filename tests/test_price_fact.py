@@ -9,6 +9,8 @@ from closebook.plans.exports import is_released, merge_and_export, price_changes
 from closebook.plans.fact import FactJob
 from closebook.plans.outcomes import Outcome
 from closebook.plans.queries import build_cost_report
+from closebook.quality.checks import stale_factors
+from closebook.quality.suites import STALE_FACTORS, WITHDRAWN_FACTORS
 from closebook.sources.feeds import HISTORY, SPLITS
 from closebook.sources.schemas import SchemaMismatch
 from tests.builders import (
@@ -123,7 +125,7 @@ def test_a_rerun_after_a_stop_loses_no_exported_change(job, warehouse, monkeypat
 
     job([trade("A", 9, 1.0), trade("B", 9, 1.0)]).write()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr("closebook.plans.fact.run_checks", stop)
+        patch.setattr("closebook.plans.fact.report_findings", stop)
         merge_and_export(job([trade("A", 9, 2.0), trade("A", 10, 5.0)]), day(10))
     merge_and_export(job([trade("A", 9, 3.0), trade("B", 9, 1.0), trade("A", 10, 5.0)]), day(10))
 
@@ -192,6 +194,27 @@ def test_a_routine_night_reads_no_day_before_its_window(spark, warehouse):
     assert merge_with(old_split, split("B", 9, 1, 2)) is Outcome.SUCCESS
 
 
+def test_a_failing_window_straight_after_a_build_opens_no_older_file(job, warehouse):
+    nightly = job([*TRADES, trade("C", 10, 1.0, currencyid="USD")], [split("A", 2, 1, 10)])
+    assert nightly.build().outcome is Outcome.FAILED
+    for file in data_files(f"{warehouse.fact.current().path}/trade_date={day(2)}"):
+        file.write_text("made-up damage, so that any read of this file fails")
+    for _ in range(2):
+        assert nightly.merge_trade_day(day(10)).outcome is Outcome.FAILED
+
+
+def test_a_merge_counts_late_splits_as_errors_and_withdrawn_ones_apart(job, warehouse):
+    job(TRADES, [split("B", 1, 1, 2)]).write()
+    informed = job(TRADES, [split("A", 2, 1, 10)])
+    informed.merge_trade_day(day(10))
+    found = warehouse.report("fact_checks").read().where("violations > 0")
+    assert rows_of(found, "check_name", "violations") == [
+        (WITHDRAWN_FACTORS, 3),
+        (STALE_FACTORS, 2),
+    ]
+    assert stale_factors(warehouse.fact.read(), informed.splits, day(4)).count() == 2
+
+
 def test_factors_written_from_a_split_that_was_withdrawn_again_are_found(job, warehouse):
     job(TRADES).write()
     assert job(TRADES).merge_trade_day(day(10)).outcome is Outcome.SUCCESS
@@ -201,7 +224,7 @@ def test_factors_written_from_a_split_that_was_withdrawn_again_are_found(job, wa
     for _ in range(2):
         job(TRADES).merge_trade_day(day(30))
         found = warehouse.report("fact_checks").read().where("violations > 0")
-        assert rows_of(found, "check_name") == [("check_split_factor_matches_source",)]
+        assert rows_of(found, "check_name", "status") == [(WITHDRAWN_FACTORS, "warn")]
 
 
 def test_a_backfill_rewrites_only_the_days_that_were_loaded_since(job, warehouse):
@@ -226,16 +249,20 @@ def test_a_merge_into_a_table_of_another_schema_changes_nothing(job, warehouse):
     assert data_files(warehouse.fact.path) == files
 
 
-def test_a_bounded_merge_costs_less_than_the_other_builds(spark, tmp_path):
-    odd = [trade(None, 20, 1.0), trade("A", 21, 1.0), trade("A", 21, 1.0, board="XODD")]
-    trades = [trade("A", on, 1.0) for on in (1, 2, 3, 20, 21)] + odd
-    folder = write_inputs(tmp_path, trade_history=trades, split_events=[split("A", 2, 1, 2)])
-    costs = {row.build: row for row in build_cost_report(spark, folder).collect()}
-
-    assert {build: (row.rows_read, row.rows_written) for build, row in costs.items()} == {
-        "full_build": (8, 5),
-        "nightly_merge": (7, 2),
-        "nightly_merge_unbounded": (10, 2),
-    }
-    assert costs["nightly_merge"].bytes_read == min(row.bytes_read for row in costs.values())
-    assert all(row.seconds > 0 for row in costs.values())
+def test_only_a_bounded_merge_costs_the_same_after_a_longer_history(spark, tmp_path):
+    def costs_with(old_tickers: int) -> dict:
+        old = [trade(f"T{number}", on, 1.0) for number in range(old_tickers) for on in (1, 2)]
+        window = [trade("A", 20, 1.0, currencyid="USD"), trade(None, 20, 1.0), trade("A", 21, 1.0)]
+        splits = [split("A", 2, 1, 2)]
+        folder = write_inputs(
+            tmp_path / f"{old_tickers}", trade_history=old + window, split_events=splits
+        )
+        return {row.build: row for row in build_cost_report(spark, folder).collect()}
+
+    short, long = costs_with(1), costs_with(500)
+    assert short["nightly_merge"].rows_read == long["nightly_merge"].rows_read > 0
+    for build in ("full_build", "nightly_merge_unbounded"):
+        assert long[build].rows_read >= short[build].rows_read + 998
+        assert long[build].bytes_read > long["nightly_merge"].bytes_read > 0
+    assert [row.rows_written for row in long.values()] == [1002, 2, 2]
+    assert all(row.seconds > 0 and row.jobs > 0 for row in long.values())
