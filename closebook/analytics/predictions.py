@@ -1,5 +1,6 @@
 """Small learned models that warn of faults in the price data."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +13,8 @@ from closebook.conventions import BY_SECURITY
 from closebook.operators.frames import greatest_of
 from closebook.operators.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _RECENT_ROWS = 5
 
 # Sizes of a jump that are told apart.
@@ -112,6 +115,7 @@ def _learned_probability(
         training.groupBy(*features, F.col(label).cast("double").alias("label")).count()
     )
     if counted.select("label").distinct().count() < 2:
+        log.warning("No model is learned: the examples don't show both values of %s", label)
         return untrained
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(counted)
     model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-5, weightCol="count").fit(vectors)

@@ -1,4 +1,4 @@
-"""Analyses over a folder of inputs."""
+"""Analyses over inputs or a stored warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,93 +6,92 @@ from closebook.analytics import liquidity, listing_history, predictions, prices,
 from closebook.models.price_fact import source_rows
 from closebook.models.security_dim import as_runs
 from closebook.models.splits import usable_splits
-from closebook.models.views import ModelViews
+from closebook.models.views import Source, views_of
 from closebook.sources.feeds import HISTORY
-from closebook.sources.inputs import Inputs
 
 _PRICE_ROW = ("price_key", "sec_id", "trade_date")
 
 
-def price_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_carry_forward(spark: SparkSession, source: Source) -> DataFrame:
     """The prices, with a missing close filled from the last one for up to 30 days."""
-    filled = prices.carry_forward(ModelViews(spark, data_dir).fact)
+    filled = prices.carry_forward(views_of(spark, source).fact)
     return filled.select(*_PRICE_ROW, "close_price", "price_date", "filled_price")
 
 
-def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_adjusted_prices(spark: SparkSession, source: Source) -> DataFrame:
     """The prices in today's units, for charts that don't jump at splits."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     adjusted = prices.adjust_for_splits(views.fact, usable_splits(views.splits))
     return adjusted.select(*_PRICE_ROW, "close_price", "later_factor", "adjusted_close")
 
 
-def split_neutral_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_neutral_returns(spark: SparkSession, source: Source) -> DataFrame:
     """Daily growth, rolling volatility and distance from the peak, free of split jumps."""
-    returns = prices.returns(ModelViews(spark, data_dir).fact)
+    returns = prices.returns(views_of(spark, source).fact)
     return returns.select(*_PRICE_ROW, "holding_value", "growth", "volatility_20", "peak_ratio")
 
 
-def null_price_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_price_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """Each run of trade days on which a security had no official close."""
-    return prices.null_streaks(ModelViews(spark, data_dir).fact)
+    return prices.null_streaks(views_of(spark, source).fact)
 
 
-def split_price_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_price_continuity(spark: SparkSession, source: Source) -> DataFrame:
     """Each split's date and ratio, set against the jump in the official close."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     return prices.continuity_across_splits(views.fact, usable_splits(views.splits))
 
 
-def security_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def security_change_log(spark: SparkSession, source: Source) -> DataFrame:
     """Every change of a security's names, precision or listing dates, old and new value."""
-    return listing_history.change_log(ModelViews(spark, data_dir).dimension)
+    return listing_history.change_log(views_of(spark, source).dimension)
 
 
-def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_churn(spark: SparkSession, source: Source) -> DataFrame:
     """What each snapshot run opened and closed; a spike betrays mass false changes."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     runs = as_runs(views.prepared_listing).select("exchange", "run_at")
     return listing_history.churn(views.snapshot, runs).drop("exchange")
 
 
-def listing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The periods in which a known security was missing from the listing."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     return listing_history.absences(views.dimension, views.fact)
 
 
-def monthly_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_liquidity(spark: SparkSession, source: Source) -> DataFrame:
     """Each security's trading per board and month, to show which are too illiquid to value."""
-    return liquidity.monthly_trading(ModelViews(spark, data_dir).current_raw(HISTORY))
+    return liquidity.monthly_trading(views_of(spark, source).current_raw(HISTORY))
 
 
-def liquidity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def liquidity_segments(spark: SparkSession, source: Source) -> DataFrame:
     """The main board's securities in up to four groups, so that rules can be set per group."""
-    history = source_rows(Inputs(spark, data_dir).loads(HISTORY))
+    history = source_rows(views_of(spark, source).loads(HISTORY))
     return liquidity.with_segments(liquidity.activity(history))
 
 
-def approx_history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_history_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated tickers and keys per board and month over all loads, ahead of exact checks."""
-    return sketches.history_profile(Inputs(spark, data_dir).loads(HISTORY))
+    return sketches.history_profile(views_of(spark, source).loads(HISTORY))
 
 
-def approx_turnover_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_turnover_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated spread of turnover per board and day, to spot partial or misscaled files."""
-    return sketches.turnover_quantiles(ModelViews(spark, data_dir).current_raw(HISTORY))
+    return sketches.turnover_quantiles(views_of(spark, source).current_raw(HISTORY))
 
 
-def approx_security_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_security_holders(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated buyers and holders per security and month, to rank faults by their reach."""
-    return sketches.security_holders(Inputs(spark, data_dir).read("portfolio_lots"))
+    return sketches.security_holders(views_of(spark, source).inputs.read("portfolio_lots"))
 
 
-def unreported_split_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreported_split_detector(spark: SparkSession, source: Source) -> DataFrame:
     """Every price step, scored by how much it resembles the published splits."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     return predictions.score_split_days(views.fact, usable_splits(views.splits))
 
 
-def missing_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_price_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """For the last 30 days, each security's predicted chance of getting no official close."""
-    return predictions.forecast_missing_prices(ModelViews(spark, data_dir).fact)
+    return predictions.forecast_missing_prices(views_of(spark, source).fact)

@@ -21,3 +21,8 @@ QUERIES: dict[str, Query] = {
     if inspect.isfunction(function) and function.__module__ == module.__name__
     if not name.startswith("_")
 }
+
+# These only ask, and so also take the views of a stored warehouse. The others each run a job.
+READ_ONLY = {
+    name for name, query in QUERIES.items() if inspect.getmodule(query) not in (plans, streaming)
+}

@@ -12,13 +12,22 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from closebook.catalog import QUERIES
-from closebook.conventions import RELOAD_DAYS
+from closebook.catalog import QUERIES, READ_ONLY
+from closebook.conventions import RELOAD_DAYS, Venue
 from closebook.models.price_fact import main_board
 from closebook.models.security_dim import prepare_listing
 from closebook.models.staging import stage_splits
 from closebook.operators.loads import last_load
-from closebook.plans import compaction, dimension, end_to_end, exports, ingest
+from closebook.plans import (
+    compaction,
+    dimension,
+    end_to_end,
+    exports,
+    ingest,
+    night,
+    retention,
+    stored,
+)
 from closebook.plans.fact import FactJob, FactRun
 from closebook.plans.outcomes import Outcome
 from closebook.plans.snapshot import ListingSnapshot
@@ -145,10 +154,16 @@ def retire_column(warehouse: Warehouse, column: str, run_at: datetime) -> None:
 
 
 def run_stream(
-    warehouse: Warehouse, inputs: Inputs, stream: str, every_seconds: int | None = None
+    warehouse: Warehouse,
+    inputs: Inputs,
+    stream: str,
+    every_seconds: int | None = None,
+    batch_bytes: int | None = None,
 ) -> None:
     """Run a stream from where it last stopped, until it has caught up or without end."""
-    source, now = inputs.read_stream, partial(datetime.now, UTC)
+    if batch_bytes and stream in ("price-fact", "listing-versions"):
+        raise ValueError(f"{stream} needs whole loads, which a batch size would cut apart")
+    source, now = partial(inputs.read_stream, batch_bytes=batch_bytes), partial(datetime.now, UTC)
     match stream:
         case "history-ingest":
             writer = ingest_pages(warehouse, source("history_pages"))
@@ -166,7 +181,8 @@ def run_stream(
             writer = summaries.track_load_quality(warehouse, source("trade_history"))
         case "portfolio-values":
             lots, fact = source("portfolio_lots"), warehouse.fact.read()
-            writer = summaries.track_portfolio_values(warehouse, lots, fact)
+            so_far = inputs.read("portfolio_lots")
+            writer = summaries.track_portfolio_values(warehouse, lots, fact, so_far)
         case _:
             raise ValueError(f"No stream is called {stream}")
     if every_seconds is None:
@@ -175,9 +191,30 @@ def run_stream(
         writer.trigger(processingTime=f"{every_seconds} seconds").start().awaitTermination()
 
 
-def run_query(inputs: Inputs, query: str, output: str | None = None) -> None:
-    """Run a query, and write its result as Parquet or show its first rows."""
-    result = QUERIES[query](inputs.spark, inputs.folder)
+def accept(warehouse: Warehouse) -> Outcome:
+    """Show the acceptance criteria of the stored tables, and fail unless all are met."""
+    criteria = stored.acceptance(warehouse)
+    criteria.show(truncate=False)
+    return Outcome.SUCCESS if criteria.where("NOT accepted").isEmpty() else Outcome.FAILED
+
+
+def add_exchange(warehouse: Warehouse, exchange: str, board: str, run_at: datetime) -> Outcome:
+    """Add a board of the raw layer to both marts as a further exchange, or bring it up to date."""
+    job = FactJob.from_raw_layer(warehouse, run_at)
+    return end_to_end.add_exchange(job, warehouse.staged(LISTING), Venue(exchange, board))
+
+
+def run_query(
+    inputs: Inputs, query: str, warehouse: Warehouse | None = None, output: str | None = None
+) -> None:
+    """Run a query, and write its result as Parquet or show its first rows.
+
+    With a warehouse it reads the stored raw layer and marts, and otherwise derives them.
+    """
+    if warehouse and query not in READ_ONLY:
+        raise ValueError(f"{query} runs a job in a warehouse of its own")
+    source = stored.StoredViews(warehouse, inputs.folder) if warehouse else inputs.folder
+    result = QUERIES[query](inputs.spark, source)
     if output:
         result.write.parquet(output)
     else:
@@ -193,9 +230,11 @@ def list_queries() -> None:
 
 # A command's options are the parameters of its function; those without a default are required.
 COMMANDS: dict[str, Callable[..., Outcome | None]] = {
-    "night": end_to_end.run_night,
+    "night": night.run_nights,
     "refresh": end_to_end.refresh,
     "trial-build": end_to_end.trial_build,
+    "accept": accept,
+    "add-exchange": add_exchange,
     "publish-raw": end_to_end.publish_raw_layer,
     "ingest-history": ingest_history,
     "reload-listing": reload_listing,
@@ -210,6 +249,7 @@ COMMANDS: dict[str, Callable[..., Outcome | None]] = {
     "build-dimension": build_dimension,
     "back-up-snapshot": back_up_snapshot,
     "restore-snapshot": restore_snapshot,
+    "expire-states": retention.expire_states,
     "track-columns": track_columns,
     "retire-column": retire_column,
     "stream": run_stream,
@@ -241,6 +281,10 @@ OPTIONS = {
     "export_day": {"type": date.fromisoformat, "help": "trade day whose export gets the changes"},
     "look_back_days": {"type": int, "help": "days to merge before the fact's last day"},
     "target_file_bytes": {"type": int, "help": "size that compacted files aim at"},
+    "batch_bytes": {"type": int, "help": "bytes of input files that a batch aims at"},
+    "exchange": {"help": "code of the exchange"},
+    "board": {"help": "the exchange's main board, as the raw folders name it"},
+    "keep_days": {"type": int, "help": "days that it must stay possible to go back"},
     "label": {"help": "what the backup is for"},
     "backup": {"help": "name of the backup"},
     "columns": {"nargs": "+", "help": "staged names of the columns, such as isin lot_size"},

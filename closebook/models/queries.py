@@ -1,4 +1,4 @@
-"""Staging models and star joins over a folder of inputs."""
+"""Staging models and star joins over inputs or a stored warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,41 +7,41 @@ from closebook.models.price_fact import main_board, source_rows
 from closebook.models.security_dim import prepare_listing
 from closebook.models.splits import factor_intervals, usable_splits
 from closebook.models.star import versions_at_month_starts, with_listing_membership, with_version_at
-from closebook.models.views import ModelViews
+from closebook.models.views import Source, views_of
 from closebook.operators.frames import greatest_of
 from closebook.operators.loads import last_load
 from closebook.sources.feeds import HISTORY, LISTING, SPLITS
 
 
-def stg_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_history(spark: SparkSession, source: Source) -> DataFrame:
     """The current trade history of all boards, with neutral names and a key."""
-    return ModelViews(spark, data_dir).staging(HISTORY)
+    return views_of(spark, source).staging(HISTORY)
 
 
-def stg_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_listing(spark: SparkSession, source: Source) -> DataFrame:
     """The current listing of all boards, with neutral names and a key."""
-    return ModelViews(spark, data_dir).staging(LISTING)
+    return views_of(spark, source).staging(LISTING)
 
 
-def stg_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_splits(spark: SparkSession, source: Source) -> DataFrame:
     """The current list of splits, with neutral names and a key."""
-    return ModelViews(spark, data_dir).staging(SPLITS)
+    return views_of(spark, source).staging(SPLITS)
 
 
-def int_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def int_listing(spark: SparkSession, source: Source) -> DataFrame:
     """The current listing with its natural key, and an open end for listed securities."""
-    return prepare_listing(ModelViews(spark, data_dir).staging(LISTING), LISTING.load_key)
+    return prepare_listing(views_of(spark, source).staging(LISTING), LISTING.load_key)
 
 
-def split_factor_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_factor_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """Each security's cumulative split factor as date intervals, for use without the fact."""
-    usable = usable_splits(ModelViews(spark, data_dir).splits)
+    usable = usable_splits(views_of(spark, source).splits)
     return factor_intervals(usable).drop("published_at")
 
 
-def security_dim_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def security_dim_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """The dimension as it stood at the start of each month that the listing loads cover."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     last_run = greatest_of(main_board(views.listing), "extracted_at")
     return versions_at_month_starts(views.dimension, last_run).select(
         "as_of",
@@ -55,9 +55,9 @@ def security_dim_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fact_dim_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_dim_point_in_time(spark: SparkSession, source: Source) -> DataFrame:
     """Every price with the version of its security that was in force when its day began."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     attributes = ["short_name", "price_decimals"]
     named = with_version_at(views.fact, views.dimension, utc_midnight("trade_date"), attributes)
     return named.select(
@@ -65,9 +65,9 @@ def fact_dim_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def history_listing_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_listing_interval_join(spark: SparkSession, source: Source) -> DataFrame:
     """Each traded day on the main board, named by the listing row whose dates cover it."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     traded = source_rows(views.history).where("close_price IS NOT NULL")
     return with_listing_membership(traded, last_load(main_board(views.listing))).select(
         "history_key", "dt", "sec_id", "close_price", "security_name", "in_listing"

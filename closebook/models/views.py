@@ -1,13 +1,13 @@
 """The models of a folder of inputs as views: derived on demand, never stored."""
 
-from datetime import UTC, date, datetime, time
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.conventions import BEGINNING_OF_TIME
-from closebook.functions.utc import EPOCH, from_micros, utc_midnight
+from closebook.functions.utc import EPOCH, end_of, from_micros, utc_midnight
 from closebook.models.price_fact import main_board, merge_window, nightly_window_start, price_fact
 from closebook.models.security_dim import as_runs, listing_snapshot, prepare_listing, security_dim
 from closebook.models.staging import stage
@@ -28,9 +28,13 @@ class ModelViews:
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
 
+    def loads(self, feed: Feed) -> DataFrame:
+        """Every typed load of a feed so far, replaced ones included."""
+        return self.inputs.loads(feed)
+
     def current_raw(self, feed: Feed) -> DataFrame:
         """The rows that a feed's raw table holds now."""
-        return current_rows(self.inputs.loads(feed), feed.path)
+        return current_rows(self.loads(feed), feed.path)
 
     def staging(self, feed: Feed) -> DataFrame:
         """A feed's current rows, staged."""
@@ -39,20 +43,25 @@ class ModelViews:
     @cached_property
     def history(self) -> DataFrame:
         """All history loads, staged."""
-        return stage(self.inputs.loads(HISTORY), HISTORY)
+        return stage(self.loads(HISTORY), HISTORY)
 
     @cached_property
     def listing(self) -> DataFrame:
         """All listing loads, staged."""
-        return stage(self.inputs.loads(LISTING), LISTING)
+        return stage(self.loads(LISTING), LISTING)
 
     @cached_property
     def splits(self) -> DataFrame:
         """All loads of splits, staged."""
-        return stage(self.inputs.loads(SPLITS), SPLITS)
+        return stage(self.loads(SPLITS), SPLITS)
 
     @cached_property
     def fact(self) -> DataFrame:
+        """The price fact."""
+        return self.rebuilt_fact
+
+    @cached_property
+    def rebuilt_fact(self) -> DataFrame:
         """The price fact as a full build gives it."""
         return price_fact(self.history, self.splits, self._last_night.select("run_at").scalar())
 
@@ -93,7 +102,7 @@ class ModelViews:
 
     def fact_at_end_of(self, day: date) -> DataFrame:
         """The fact as a full build would have given it in the last instant of a UTC day."""
-        day_end = datetime.combine(day, time.max, UTC)
+        day_end = end_of(day)
         return price_fact(known_at(self.history, day_end), known_at(self.splits, day_end), day_end)
 
     @cached_property
@@ -117,3 +126,12 @@ class ModelViews:
     @cached_property
     def _last_night_values(self) -> tuple[date, int]:
         return tuple(self._last_night.select("trade_day", F.unix_micros("run_at")).first())
+
+
+# What a read-only query runs on: a folder of inputs, or views such as those of a stored warehouse.
+Source = str | ModelViews
+
+
+def views_of(spark: SparkSession, source: Source) -> ModelViews:
+    """The models of a source."""
+    return source if isinstance(source, ModelViews) else ModelViews(spark, source)

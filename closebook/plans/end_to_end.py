@@ -1,27 +1,25 @@
-"""Jobs that span the whole warehouse: a night, a refresh, and a trial build.
+"""Jobs that span the whole warehouse: a refresh, a further exchange, and a trial build.
 
 The fact and the dimension always run side by side. Bad prices don't hold back the names on the
 site, and bad names don't hold back the prices.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from closebook.models.price_fact import main_board
+from closebook.conventions import Venue
 from closebook.models.security_dim import prepare_listing
 from closebook.models.staging import stage
-from closebook.operators.frames import greatest_of
 from closebook.operators.loads import current_rows
 from closebook.operators.parallel import run_together
 from closebook.plans.dimension import build_dimension, write_dimension
-from closebook.plans.exports import export_securities, merge_and_export
+from closebook.plans.exports import check_star
 from closebook.plans.fact import FactJob
 from closebook.plans.ingest import Landing
-from closebook.plans.nightly_loads import dimension_signals, load_and_gate, night_after
 from closebook.plans.outcomes import Outcome, run_checks
 from closebook.plans.warehouse import Warehouse
 from closebook.quality import suites
@@ -37,34 +35,6 @@ def publish_raw_layer(warehouse: Warehouse, inputs: Inputs, feeds: Sequence[Feed
     run_together(warehouse.spark, *steps)
 
 
-def run_night(warehouse: Warehouse, inputs: Inputs, trade_day: date, run_at: datetime) -> Outcome:
-    """The scheduled work for one trade day: load, update each mart if it may be, and export."""
-    gate = load_and_gate(warehouse, inputs, trade_day).first()
-    decision = gate.decision if gate else "fail"
-
-    def update_prices() -> Outcome:
-        if decision != "build":
-            return Outcome.SKIPPED if decision == "skip" else Outcome.FAILED
-        return merge_and_export(FactJob.from_raw_layer(warehouse, run_at), trade_day).outcome
-
-    def update_names() -> Outcome:
-        night = night_after(trade_day)
-        signal = dimension_signals(warehouse).read(night).where(F.col("night") == night)
-        if signal.isEmpty():
-            return Outcome.FAILED
-        # When an old night is run again, a later load may have replaced the one it signalled.
-        is_signalled = F.col("extracted_at") == greatest_of(signal, "listing_at")
-        load = main_board(warehouse.staged(LISTING)).where(is_signalled)
-        if load.isEmpty():
-            return Outcome.SKIPPED
-        outcome = build_dimension(warehouse, load, run_at)
-        export_securities(warehouse, outcome)
-        return outcome
-
-    outcomes = run_together(warehouse.spark, update_prices, update_names)
-    return Outcome.of_all([*outcomes, check_star(warehouse)])
-
-
 def refresh(warehouse: Warehouse, inputs: Inputs, run_at: datetime) -> Outcome:
     """Bring every layer up to date with the archived loads and the landed answers.
 
@@ -105,12 +75,20 @@ def refresh(warehouse: Warehouse, inputs: Inputs, run_at: datetime) -> Outcome:
     return Outcome.of_all([*prices, *names, check_star(warehouse)])
 
 
-def check_star(warehouse: Warehouse) -> Outcome:
-    """Check the marts against each other; skipped until both exist."""
-    if not (warehouse.fact.exists() and warehouse.dimension.exists()):
-        return Outcome.SKIPPED
-    checks = suites.star_checks(warehouse.fact.read(), warehouse.dimension.read())
-    return run_checks(warehouse, "star", checks)
+def add_exchange(job: FactJob, listing: DataFrame, venue: Venue) -> Outcome:
+    """Admit a further exchange, and add its board's history and staged listing to both marts.
+
+    The rows and versions of all other exchanges stay as they are. Running it again, with the same
+    or with later loads, brings the exchange up to date.
+    """
+    warehouse = job.warehouse
+    warehouse.accept(venue)
+    outcomes = run_together(
+        warehouse.spark,
+        lambda: replace(job, venue=venue).catch_up().outcome,
+        lambda: build_dimension(warehouse, listing, job.run_at, venue),
+    )
+    return Outcome.of_all([*outcomes, check_star(warehouse)])
 
 
 def trial_build(warehouse: Warehouse, inputs: Inputs, run_at: datetime) -> Outcome:

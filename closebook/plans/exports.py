@@ -1,7 +1,9 @@
 """Exports for the portfolio site.
 
 An export is always written, so that it can be inspected. The site may take it only if its current
-generation holds the file `_released`.
+generation holds the file `_released`. The changes of a price export that is held back move on to
+the next one. So the released exports alone, applied in the order of `exported_days`, keep the
+site's copy equal to the fact.
 """
 
 from collections.abc import Callable
@@ -9,15 +11,19 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from closebook.models.price_fact import real_changes
+from closebook.models.price_fact import EXPORTED_VALUES, real_changes
 from closebook.models.security_dim import listed_now
 from closebook.plans.fact import FactJob, FactRun
-from closebook.plans.outcomes import Outcome
+from closebook.plans.outcomes import Outcome, run_checks
 from closebook.plans.warehouse import Warehouse
+from closebook.quality.suites import star_checks
 from closebook.sources.files import FileSystem
 from closebook.sources.tables import VersionedTable
 
+Step = Callable[[FactJob], FactRun]
+
 
 def export_securities(warehouse: Warehouse, dimension_checks: Outcome) -> VersionedTable:
     """Replace the export of the securities that are listed now."""
@@ -29,30 +35,62 @@ def export_securities(warehouse: Warehouse, dimension_checks: Outcome) -> Versio
 
 
 def price_changes(warehouse: Warehouse, trade_day: date) -> VersionedTable:
-    """A trade day's export of the fact rows that were added or really changed."""
+    """A trade day's export of the fact rows that were added or changed since the last release."""
     return warehouse.export(f"price_changes/{trade_day}")
 
 
+def exported_days(warehouse: Warehouse) -> list[date]:
+    """The trade days of the price exports, in the order in which they were written."""
+    entries = FileSystem(warehouse.spark, warehouse.root).names_in(_log_folder(warehouse))
+    days = (name.partition("_")[2] for name in sorted(entries) if "." not in name)
+    return list(map(date.fromisoformat, days))
+
+
 def merge_and_export(job: FactJob, trade_day: date) -> FactRun:
     """Run a trade day's nightly merge, and export what it changes."""
     return run_and_export(job, lambda nightly: nightly.merge_trade_day(trade_day), trade_day)
 
 
-def run_and_export(job: FactJob, step: Callable[[FactJob], FactRun], trade_day: date) -> FactRun:
-    """Run a step such as `FactJob.repair`, and put what it changes into a trade day's export.
+def run_and_export(job: FactJob, step: Step, trade_day: date) -> FactRun:
+    """Run a step such as `FactJob.repair`, export what it changes, and release that if sound."""
+    run = export_changes(job, step, trade_day)
+    return replace(run, outcome=release_prices(job.warehouse, trade_day, run.outcome))
+
+
+def export_changes(job: FactJob, step: Step, trade_day: date) -> FactRun:
+    """Run a step, and put what it changes into a trade day's export without releasing that.
 
     Once the fact has changed, a rerun finds nothing new. So the export is written before the fact
     is, and a rerun replaces it with the changes of all that day's runs together.
     """
-    export = price_changes(job.warehouse, trade_day)
+    warehouse = job.warehouse
 
     def write_export(merged: DataFrame) -> None:
-        export.replace(real_changes(merged, export.read() if export.exists() else None))
+        days = exported_days(warehouse)
+        carried = _carried_changes(warehouse, trade_day, days[-1] if days else trade_day)
+        price_changes(warehouse, trade_day).replace(real_changes(merged, carried))
+        if days[-1:] != [trade_day]:
+            entry = f"{_log_folder(warehouse)}/{len(days):06d}_{trade_day}"
+            FileSystem(warehouse.spark, entry).create_text(entry, "")
+
+    return step(replace(job, before_write=write_export))
+
 
-    run = step(replace(job, before_write=write_export))
+def release_prices(warehouse: Warehouse, trade_day: date, fact_checks: Outcome) -> Outcome:
+    """Release a day's export if the fact passed its checks and knows all its securities."""
+    outcome = Outcome.FAILED if check_star(warehouse) is Outcome.FAILED else fact_checks
+    export = price_changes(warehouse, trade_day)
     if export.exists():
-        _release_if_sound(export, run.outcome)
-    return run
+        _release_if_sound(export, outcome)
+    return outcome
+
+
+def check_star(warehouse: Warehouse) -> Outcome:
+    """Check the marts against each other; skipped until both exist."""
+    if not (warehouse.fact.exists() and warehouse.dimension.exists()):
+        return Outcome.SKIPPED
+    checks = star_checks(warehouse.fact.read(), warehouse.dimension.read())
+    return run_checks(warehouse, "star", checks)
 
 
 def is_released(export: VersionedTable) -> bool:
@@ -60,6 +98,24 @@ def is_released(export: VersionedTable) -> bool:
     return export.exists() and FileSystem(export.spark, export.path).exists(_release_mark(export))
 
 
+def _carried_changes(warehouse: Warehouse, trade_day: date, last_day: date) -> DataFrame | None:
+    """What a day's export must still hold: its own earlier rows, and those held back last."""
+    own, last = price_changes(warehouse, trade_day), price_changes(warehouse, last_day)
+    held = last.read() if last_day != trade_day and not is_released(last) else None
+    if not own.exists():
+        return held
+    earlier = own.read().withColumn("was_released", F.col("was_released") | F.lit(is_released(own)))
+    if last_day == trade_day:
+        return earlier
+
+    # Other days have run since, and may have changed these rows again.
+    current = warehouse.fact.current().read_partitions_of(earlier)
+    earlier = earlier.drop(*EXPORTED_VALUES).join(
+        current.select("price_key", *EXPORTED_VALUES), "price_key"
+    )
+    return earlier if held is None else earlier.unionByName(held.join(earlier, "price_key", "anti"))
+
+
 def _release_if_sound(export: VersionedTable, checks: Outcome) -> None:
     if checks is Outcome.SUCCESS and not is_released(export):
         FileSystem(export.spark, export.path).create_text(_release_mark(export), "")
@@ -67,3 +123,7 @@ def _release_if_sound(export: VersionedTable, checks: Outcome) -> None:
 
 def _release_mark(export: VersionedTable) -> str:
     return f"{export.current().path}/_released"
+
+
+def _log_folder(warehouse: Warehouse) -> str:
+    return warehouse.export("price_changes/_log").path

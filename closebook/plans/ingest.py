@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.lookup import Lookup
@@ -27,9 +27,13 @@ class Landing:
         self.decoded = materialize(decode_pages(pages, feed))
         self.loads = materialize(assess_loads(self.decoded, feed))
 
-    def accepted_rows(self) -> DataFrame:
-        """The raw rows of each path's latest load that neither failed nor is empty."""
-        return accepted_rows(self.decoded, self.loads, self.feed)
+    def rows(self) -> DataFrame:
+        """The raw rows of all loads, usable or not."""
+        return self.decoded.where("is_row").select(*self.feed.schema.names)
+
+    def accepted_rows(self, among: Column | str = "true") -> DataFrame:
+        """The raw rows of each path's latest load, `among` some, that isn't failed or empty."""
+        return accepted_rows(self.decoded, self.loads.where(among), self.feed)
 
     def report_failures(self, warehouse: Warehouse) -> int:
         """Store the failed loads with their reasons; count the paths whose latest load failed."""
@@ -56,8 +60,7 @@ class IngestRun:
     def rows_to_test(self) -> DataFrame:
         """The rows of every load: read back where the raw table holds it, else as decoded."""
         read_back = self.stored.join(self.raw.read_paths_of(self.stored.table), "left_semi")
-        decoded = self.landing.decoded.where("is_row").select(*read_back.columns)
-        return read_back.union(self.stored.join(decoded, "left_anti"))
+        return read_back.unionByName(self.stored.join(self.landing.rows(), "left_anti"))
 
 
 def ingest(warehouse: Warehouse, pages: DataFrame, feed: Feed) -> IngestRun:

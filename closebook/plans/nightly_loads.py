@@ -4,6 +4,8 @@ A load is 'green' if it passes its tests, 'red' if it was written but doesn't, '
 couldn't be written, and 'skipped' if the exchange didn't trade.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +15,10 @@ from closebook.conventions import MAIN_BOARD, MAIN_ENGINE, MAIN_MARKET, RELOAD_D
 from closebook.functions.numbers import total
 from closebook.functions.utc import utc_date, utc_midnight
 from closebook.models.staging import stage
+from closebook.operators.loads import last_load
 from closebook.operators.parallel import run_together
 from closebook.operators.scratch import materialize
-from closebook.plans.ingest import IngestRun, ingest, ingest_history
+from closebook.plans.ingest import Landing, ingest, ingest_history
 from closebook.plans.warehouse import Warehouse
 from closebook.quality.checks import BAD_RATIO
 from closebook.quality.suites import STAGING_RULES
@@ -25,7 +28,7 @@ from closebook.sources.schemas import schema_of
 from closebook.sources.tables import PartitionedTable, TableDesign
 
 _IS_MAIN_BOARD = f"market = '{MAIN_MARKET}' AND board = '{MAIN_BOARD}'"
-_IS_MAIN_ENGINE = f"engine = '{MAIN_ENGINE}'"
+_IS_MAIN = {LISTING: _IS_MAIN_BOARD, SPLITS: f"engine = '{MAIN_ENGINE}'"}
 
 
 def history_statuses(warehouse: Warehouse) -> PartitionedTable:
@@ -60,7 +63,7 @@ def reference_statuses(warehouse: Warehouse) -> PartitionedTable:
 
 
 def dimension_signals(warehouse: Warehouse) -> PartitionedTable:
-    """One row per night whose listing load the dimension job may apply."""
+    """Per night, the listing load that the dimension job may apply; null unless it was green."""
     design = TableDesign(
         schema=schema_of(night="date", listing_at="timestamp"), partition_by=("night",)
     )
@@ -81,11 +84,16 @@ def gate_decisions(warehouse: Warehouse) -> PartitionedTable:
 
 
 def load_history(warehouse: Warehouse, inputs: Inputs, trade_day: date | None = None) -> DataFrame:
-    """Ingest a trade day, or all landed days, test the keys, and store each load's status.
+    """Ingest a trade day, or all landed days, test the keys, and store each load's status."""
+    run = ingest_history(warehouse, inputs.pages(HISTORY), trade_day)
+    return judge_history(warehouse, run.landing, run.rows_to_test())
+
+
+def judge_history(warehouse: Warehouse, landing: Landing, rows: DataFrame) -> DataFrame:
+    """Test the keys in the raw `rows` of landed loads, and store and return each load's status.
 
     `partition_rows` is what the day's folder holds once the landed loads up to this one apply.
     """
-    run = ingest_history(warehouse, inputs.pages(HISTORY), trade_day)
     status = F.expr(
         """CASE WHEN failure IS NOT NULL THEN 'failed'
                 WHEN row_count = 0 THEN 'skipped'
@@ -93,32 +101,47 @@ def load_history(warehouse: Warehouse, inputs: Inputs, trade_day: date | None =
     )
     so_far = Window.partitionBy(*HISTORY.path).orderBy("extracted_at")
     last_written = F.last(F.nullif("row_count", F.lit(0)), ignorenulls=True).over(so_far)
-    statuses = _tested_loads(run).withColumns(
+    statuses = _tested_loads(landing, rows).withColumns(
         {"status": status, "partition_rows": F.coalesce(last_written, F.lit(0))}
     )
     return _store(history_statuses(warehouse), statuses)
 
 
-def load_reference(warehouse: Warehouse, inputs: Inputs, night: date | None = None) -> DataFrame:
-    """Reload listing and splits for a night, or all landed nights, and store each night's status.
+@dataclass(frozen=True)
+class ReferenceRun:
+    """The `statuses` of reloaded nights, and the loads behind them."""
+
+    statuses: DataFrame
+    landings: Mapping[Feed, Landing]
+
+    def staged_load(self, feed: Feed, night: date) -> DataFrame:
+        """The load that a night's status is about, even if a later one has replaced it since."""
+        rows = self.landings[feed].rows().where(_IS_MAIN[feed]).where(is_extracted_on(night, night))
+        return stage(last_load(rows), feed)
+
+
+def load_reference(
+    warehouse: Warehouse, inputs: Inputs, night: date | None = None, last_night: date | None = None
+) -> ReferenceRun:
+    """Reload listing and splits for one night, a range or all, and store each night's status.
 
     Neither feed waits for the other or is held back by its failure. Only a green night is
     signalled to the dimension job. A night on which only other boards landed has failed.
     """
-    is_due = F.lit(True) if night is None else _is_extracted_on(night)
+    is_due = F.lit(True) if night is None else is_extracted_on(night, last_night or night)
     landed = inputs.read("reference_pages").where(is_due)
+    landings = {}
 
-    def reload(feed: Feed, is_main: str, bad_value: str = "false") -> DataFrame:
-        pages = inputs.pages(feed).where(is_due)
-        tested = _tested_loads(ingest(warehouse, pages, feed), bad_value).where(is_main)
+    def reload(feed: Feed, bad_value: str = "false") -> DataFrame:
+        run = ingest(warehouse, inputs.pages(feed).where(is_due), feed)
+        landings[feed] = run.landing
+        tested = _tested_loads(run.landing, run.rows_to_test(), bad_value).where(_IS_MAIN[feed])
         return tested.groupBy(utc_date("extracted_at").alias("night")).agg(
             F.max_by(F.struct(*tested.columns), "extracted_at").alias(feed.name)
         )
 
     listing, splits = run_together(
-        warehouse.spark,
-        lambda: reload(LISTING, _IS_MAIN_BOARD),
-        lambda: reload(SPLITS, _IS_MAIN_ENGINE, BAD_RATIO),
+        warehouse.spark, lambda: reload(LISTING), lambda: reload(SPLITS, BAD_RATIO)
     )
     nights = materialize(
         landed.select(utc_date("extracted_at").alias("night"))
@@ -138,9 +161,9 @@ def load_reference(warehouse: Warehouse, inputs: Inputs, night: date | None = No
                     ELSE 'green' END AS status""",
         )
     )
-    statuses = _store(reference_statuses(warehouse), nights)
-    _store(dimension_signals(warehouse), nights.where("status = 'green'"))
-    return statuses
+    signals = nights.selectExpr("night", "IF(status = 'green', listing_at, NULL) AS listing_at")
+    _store(dimension_signals(warehouse), signals)
+    return ReferenceRun(_store(reference_statuses(warehouse), nights), landings)
 
 
 def gate(history: DataFrame, reference: DataFrame) -> DataFrame:
@@ -177,6 +200,11 @@ def load_and_gate(warehouse: Warehouse, inputs: Inputs, trade_day: date | None =
         lambda: load_history(warehouse, inputs, trade_day),
         lambda: load_reference(warehouse, inputs, night),
     )
+    return decide(warehouse, history, reference.statuses)
+
+
+def decide(warehouse: Warehouse, history: DataFrame, reference: DataFrame) -> DataFrame:
+    """Store and return the decisions of the `gate`."""
     return _store(gate_decisions(warehouse), gate(history, reference))
 
 
@@ -185,16 +213,17 @@ def night_after(trade_day: date) -> date:
     return trade_day + timedelta(days=1)
 
 
-def _is_extracted_on(night: date) -> Column:
-    start, end = (utc_midnight(F.lit(day)) for day in (night, night_after(night)))
+def is_extracted_on(first_night: date, last_night: date) -> Column:
+    """Whether a row's load was extracted within an inclusive range of UTC dates."""
+    start, end = (utc_midnight(F.lit(day)) for day in (first_night, night_after(last_night)))
     return (F.col("extracted_at") >= start) & (F.col("extracted_at") < end)
 
 
-def _tested_loads(run: IngestRun, bad_value: str = "false") -> DataFrame:
+def _tested_loads(landing: Landing, rows: DataFrame, bad_value: str = "false") -> DataFrame:
     """The assessed loads with what breaks their staging key; a failed one has null counts."""
-    feed = run.landing.feed
+    feed = landing.feed
     per_key = (
-        stage(run.rows_to_test(), feed)
+        stage(rows, feed)
         .groupBy(*feed.load_key, F.col(STAGING_RULES[feed].key).alias("key"))
         .agg(F.count("*").alias("copies"), F.expr(f"count_if({bad_value}) AS bad_values"))
     )
@@ -207,7 +236,7 @@ def _tested_loads(run: IngestRun, bad_value: str = "false") -> DataFrame:
     per_load = per_key.groupBy(*feed.load_key).agg(
         *(count.alias(name) for name, count in counts.items())
     )
-    return run.landing.loads.join(per_load, list(feed.load_key), "left").withColumns(
+    return landing.loads.join(per_load, list(feed.load_key), "left").withColumns(
         {name: F.expr(f"IF(failure IS NULL, coalesce({name}, 0), NULL)") for name in counts}
     )
 

@@ -11,28 +11,34 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.conventions import SECURITY
+from closebook.conventions import MAIN_MARKET, SECURITY, Venue
 from closebook.functions.numbers import total
-from closebook.functions.utc import EPOCH, from_micros
+from closebook.functions.utc import EPOCH, end_of, from_micros
 from closebook.models.price_fact import PRICE_FACT, main_board, nightly_window_start, source_rows
-from closebook.models.security_dim import TRACKED, VERSION_COLUMNS, with_transitions
+from closebook.models.security_dim import TRACKED, VERSION_COLUMNS, is_open, with_transitions
+from closebook.models.splits import usable_splits
 from closebook.models.star import with_open_version
 from closebook.models.views import ModelViews
 from closebook.operators.frames import greatest_of, stack, union_all
 from closebook.operators.loads import known_at, last_load_time
+from closebook.operators.lookup import Lookup
 from closebook.operators.parallel import run_together
 from closebook.operators.scratch import materialize
 from closebook.plans import nightly_loads
 from closebook.plans.compaction import compact_history
 from closebook.plans.cost import measure_builds
-from closebook.plans.dimension import build_dimension
-from closebook.plans.end_to_end import publish_raw_layer, refresh, trial_build
+from closebook.plans.dimension import build_dimension, rebuild_dimension, write_dimension
+from closebook.plans.end_to_end import add_exchange, publish_raw_layer, refresh, trial_build
 from closebook.plans.exports import export_securities, merge_and_export, price_changes
 from closebook.plans.fact import FactJob
 from closebook.plans.ingest import ingest, ingest_history
+from closebook.plans.night import night_reports, run_nights
 from closebook.plans.outcomes import Outcome
 from closebook.plans.replay import write_replayed_fact
+from closebook.plans.retention import State, expire_states, states_of
 from closebook.plans.snapshot import ListingSnapshot
+from closebook.plans.split_record import SplitRecord
+from closebook.plans.stored import acceptance
 from closebook.plans.warehouse import Warehouse
 from closebook.quality.reconciliation import presence_summary, ticker_presence
 from closebook.quality.suites import with_status
@@ -46,6 +52,9 @@ OUTAGE = timedelta(days=14)
 # How long after a run the one that follows it up starts.
 FOLLOW_UP = timedelta(hours=1)
 
+# The odd-lot board as an exchange of its own, whose tickers overlap with the main board's.
+ODD_LOT_VENUE = Venue("XQZV", "XODD")
+
 
 def history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed raw history after loading all landed answers."""
@@ -72,7 +81,7 @@ def history_nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every night's reload of the listing and the splits."""
-    return nightly_loads.load_reference(Warehouse.scratch(spark), Inputs(spark, data_dir))
+    return nightly_loads.load_reference(Warehouse.scratch(spark), Inputs(spark, data_dir)).statuses
 
 
 def mart_night_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,6 +230,28 @@ def snapshot_retire_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.read().select(*VERSION_COLUMNS)
 
 
+def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state that each listing run left, after all but those of the last week have expired."""
+    views, warehouse = ModelViews(spark, data_dir), Warehouse.scratch(spark)
+    loads, snapshot = materialize(views.prepared_listing), ListingSnapshot(warehouse)
+    for (micros,) in sorted(loads.select(F.unix_micros("extracted_at")).distinct().collect()):
+        run_at = from_micros(micros)
+        snapshot.apply(loads.where(F.col("extracted_at") == run_at), run_at)
+        rebuild_dimension(warehouse, run_at)
+    expire_states(warehouse, views.last_listing_at)
+
+    def describe(state: State) -> tuple:
+        counts = None, None
+        if state.status != "expired":
+            counts = state.table.read().agg(F.count("*"), F.count_if(is_open())).first()
+        return state.run_at, state.replaced_at, state.status, *counts
+
+    return spark.createDataFrame(
+        list(map(describe, states_of(warehouse.snapshot))),
+        "run_at timestamp, replaced_at timestamp, status string, versions long, open_versions long",
+    )
+
+
 def site_export_securities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export of the securities listed now, whether or not their checks release it."""
     views, warehouse = ModelViews(spark, data_dir), Warehouse.scratch(spark)
@@ -233,7 +264,8 @@ def site_export_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     views = ModelViews(spark, data_dir)
     job = _before_last_night(views)
     merge_and_export(job, views.last_trade_day)
-    return price_changes(job.warehouse, views.last_trade_day).read()
+    export = price_changes(job.warehouse, views.last_trade_day).read()
+    return export.drop("previous_currency", "was_released")
 
 
 def rerun_idempotency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,6 +323,31 @@ def warehouse_refresh_from_landing(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def warehouse_night_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of every step of every landed night, run in order on the stored warehouse."""
+    return night_reports(_after_all_nights(ModelViews(spark, data_dir))).read()
+
+
+def stored_warehouse_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored tables meet the acceptance criteria after all landed nights have run."""
+    return acceptance(_after_all_nights(ModelViews(spark, data_dir)))
+
+
+def second_exchange_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price with its security's versions, after the odd-lot board joins as an exchange."""
+    views = ModelViews(spark, data_dir)
+    job = _with_marts(views)
+    add_exchange(job, views.listing, ODD_LOT_VENUE)
+    names = ["security_key", "short_name", "price_decimals"]
+    securities = job.warehouse.dimension.read().groupBy(*SECURITY)
+    securities = securities.agg(
+        F.count("*").alias("versions"),
+        *(F.max(F.when(is_open(), F.col(name))).alias(name) for name in names),
+    )
+    prices = job.warehouse.fact.read().drop("extracted_at", "updated_at")
+    return Lookup(securities, SECURITY).join(prices).fillna({"versions": 0})
+
+
 def warehouse_test_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of every kind of check after a trial build, and whether the build passes."""
     views, isolated = ModelViews(spark, data_dir), Warehouse.scratch(spark)
@@ -313,10 +370,33 @@ def _fact_job(views: ModelViews, delay: timedelta = timedelta()) -> FactJob:
 
 def _before_last_night(views: ModelViews) -> FactJob:
     job = _fact_job(views)
-    job.warehouse.fact.replace(views.fact_at_end_of(views.last_trade_day))
+    fact, day = job.warehouse.fact, views.last_trade_day
+    fact.replace(views.fact_at_end_of(day))
+    SplitRecord(fact.current()).confirm(usable_splits(known_at(views.splits, end_of(day))))
     return job
 
 
+def _with_marts(views: ModelViews, *feeds: Feed) -> FactJob:
+    """The job that built the fact of a warehouse with both marts, and with some raw feeds."""
+    job = _fact_job(views)
+    run_together(
+        views.spark,
+        job.write,
+        lambda: write_dimension(job.warehouse, views.listing, job.run_at),
+        *(partial(job.warehouse.raw(feed).load, views.loads(feed)) for feed in feeds),
+    )
+    return job
+
+
+def _after_all_nights(views: ModelViews) -> Warehouse:
+    warehouse = _with_marts(views, *FEEDS).warehouse
+    landed = main_board(views.inputs.pages(HISTORY)).where(F.col("market") == MAIN_MARKET)
+    first_day, last_day = landed.agg(F.min("dt"), F.max("dt")).first()
+    if first_day is not None:
+        run_nights(warehouse, views.inputs, first_day, last_day)
+    return warehouse
+
+
 def _before_last_listing(views: ModelViews, warehouse: Warehouse) -> ListingSnapshot:
     snapshot = ListingSnapshot(warehouse)
     snapshot.catch_up(views.prepared_listing.where(F.col("extracted_at") < views.last_listing_at))

@@ -1,4 +1,4 @@
-"""Checks, reconciliations and source monitors over a folder of inputs.
+"""Checks, reconciliations and source monitors over inputs or a stored warehouse.
 
 A query named `check_*` returns what breaks its rule; no rows means that the rule holds.
 """
@@ -22,7 +22,7 @@ from closebook.models.security_dim import (
     versions_per_board,
 )
 from closebook.models.splits import unusable_splits
-from closebook.models.views import ModelViews
+from closebook.models.views import ModelViews, Source, views_of
 from closebook.operators.frames import stack
 from closebook.operators.parallel import run_together
 from closebook.quality import checks, monitors, reconciliation
@@ -35,21 +35,20 @@ from closebook.quality.suites import (
     ColumnRules,
 )
 from closebook.sources.feeds import FEEDS, HISTORY, LISTING, SPLITS
-from closebook.sources.inputs import Inputs
 
 
-def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The keys that occur more than once in the staging models and the prepared listing."""
-    models = _staging_models(ModelViews(spark, data_dir))
+    models = _staging_models(views_of(spark, source))
     return stack(
         "model",
         {rules.model: checks.repeated_keys(rows, rules.key) for rules, rows in models.items()},
     )
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """The number of nulls in every required column of every model, zeros included."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     models = {**_models(views), SNAPSHOT_RULES: views.snapshot}
     return stack(
         "model",
@@ -57,9 +56,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, source: Source) -> DataFrame:
     """The exchanges, currencies and boards in the marts that the site doesn't expect."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     return stack(
         "model",
         {
@@ -69,59 +68,59 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_fact_has_security(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_fact_has_security(spark: SparkSession, source: Source) -> DataFrame:
     """The prices of tickers that the dimension has never seen."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     return checks.prices_without_security(views.fact, views.dimension)
 
 
-def check_listing_interval_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_listing_interval_ordered(spark: SparkSession, source: Source) -> DataFrame:
     """The versions whose first trade day lies after their last."""
-    return checks.reversed_listing_dates(ModelViews(spark, data_dir).dimension)
+    return checks.reversed_listing_dates(views_of(spark, source).dimension)
 
 
-def check_null_price_means_no_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_null_price_means_no_trades(spark: SparkSession, source: Source) -> DataFrame:
     """The days on which a security traded but got no official close; a warning only."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     return checks.trades_without_price(views.fact, main_board(views.history))
 
 
-def check_one_open_version(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_one_open_version(spark: SparkSession, source: Source) -> DataFrame:
     """The securities without exactly one current version, such as those that vanished."""
-    return checks.wrong_open_version_counts(ModelViews(spark, data_dir).dimension)
+    return checks.wrong_open_version_counts(views_of(spark, source).dimension)
 
 
-def check_versions_do_not_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_versions_do_not_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """The versions that would overlap if every board fed the dimension."""
-    runs = as_runs(prepare_listing(ModelViews(spark, data_dir).listing))
+    runs = as_runs(prepare_listing(views_of(spark, source).listing))
     return checks.overlapping_versions(versions_per_board(runs))
 
 
-def check_split_ratio_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_split_ratio_positive(spark: SparkSession, source: Source) -> DataFrame:
     """The published splits with a zero or negative quantity."""
-    return checks.non_positive_ratios(ModelViews(spark, data_dir).staging(SPLITS))
+    return checks.non_positive_ratios(views_of(spark, source).staging(SPLITS))
 
 
-def check_split_factor_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_split_factor_positive(spark: SparkSession, source: Source) -> DataFrame:
     """The prices whose stored factor isn't positive, as after rounding a huge consolidation."""
-    return checks.non_positive_factors(ModelViews(spark, data_dir).fact)
+    return checks.non_positive_factors(views_of(spark, source).fact)
 
 
-def check_split_factor_matches_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_split_factor_matches_source(spark: SparkSession, source: Source) -> DataFrame:
     """The factors that late or corrected splits left stale after the last nightly merge.
 
     `first_bad_date` is the day from which the security needs repair.
     """
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     window_start = nightly_window_start(views.last_trade_day)
     stale = checks.stale_factors(views.fact_after_last_night, views.splits, window_start)
     first_bad_date = F.min("trade_date").over(Window.partitionBy(*BY_SECURITY))
     return stale.withColumn("first_bad_date", first_bad_date)
 
 
-def check_path_matches_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_path_matches_file(spark: SparkSession, source: Source) -> DataFrame:
     """The raw rows whose board or trade day disagrees with the folder they lie in."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     history, listing = views.current_raw(HISTORY), views.current_raw(LISTING)
     mismatches = {
         HISTORY.name: checks.path_mismatches(history, {"boardid": "board", "tradedate": "dt"}),
@@ -132,47 +131,47 @@ def check_path_matches_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_price_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_price_invariants(spark: SparkSession, source: Source) -> DataFrame:
     """The history rows whose prices or volumes contradict each other."""
-    return checks.broken_price_rules(ModelViews(spark, data_dir).current_raw(HISTORY))
+    return checks.broken_price_rules(views_of(spark, source).current_raw(HISTORY))
 
 
-def grain_proof(spark: SparkSession, data_dir: str) -> DataFrame:
+def grain_proof(spark: SparkSession, source: Source) -> DataFrame:
     """For every model, whether it has exactly one row per key."""
-    models = _models(ModelViews(spark, data_dir))
+    models = _models(views_of(spark, source))
     return stack(
         "model",
         {rules.model: reconciliation.grain(rows, rules.key) for rules, rows in models.items()},
     )
 
 
-def fact_staging_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_staging_parity(spark: SparkSession, source: Source) -> DataFrame:
     """Per trade day, an account of every staged row that did or didn't reach the fact."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     return reconciliation.staging_against_fact(source_rows(views.history), views.fact)
 
 
-def full_vs_incremental_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_vs_incremental_parity(spark: SparkSession, source: Source) -> DataFrame:
     """Per trade day, how far the incrementally kept fact has drifted from a full rebuild."""
-    views = ModelViews(spark, data_dir)
-    return reconciliation.full_against_merged(views.fact, views.fact_after_last_night)
+    views = views_of(spark, source)
+    return reconciliation.full_against_merged(views.rebuilt_fact, views.fact_after_last_night)
 
 
-def fact_open_version_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_open_version_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """The securities that have prices but that the site can't name."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     return reconciliation.uncovered_securities(views.fact, views.dimension)
 
 
-def open_version_proof(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_version_proof(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the dimension has as many open versions as securities and as listing tickers."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     return reconciliation.open_versions_against_listing(views.dimension, views.last_listing)
 
 
-def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_report(spark: SparkSession, source: Source) -> DataFrame:
     """The source rows that a full build refuses, per load, key and reason, to take up upstream."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     history, runs = source_rows(views.history), as_runs(views.prepared_listing)
     refused = {
         HISTORY.name: refused_history(history, quotes(history)).withColumn("day", F.col("dt")),
@@ -186,9 +185,9 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_freshness(spark: SparkSession, source: Source) -> DataFrame:
     """How recent each raw source and each mart is."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     arrivals = monitors.latest_arrivals
     return monitors.freshness(
         {
@@ -211,27 +210,27 @@ def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """The columns that the source added, dropped or renamed, before they turn into nulls."""
-    inputs = Inputs(spark, data_dir)
+    inputs = views_of(spark, source).inputs
     return stack(
         "feed", {feed.name: monitors.schema_drift(inputs.pages(feed), feed) for feed in FEEDS}
     )
 
 
-def history_load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_load_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """Which trade days were never loaded or loaded too late, to plan backfills."""
-    return monitors.load_calendar(Inputs(spark, data_dir).loads(HISTORY))
+    return monitors.load_calendar(views_of(spark, source).loads(HISTORY))
 
 
-def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_restatements(spark: SparkSession, source: Source) -> DataFrame:
     """What each reload of a trade day changed."""
-    return monitors.restatements(ModelViews(spark, data_dir).history)
+    return monitors.restatements(views_of(spark, source).history)
 
 
-def split_source_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_source_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Which splits each reload published, corrected or withdrew."""
-    return monitors.split_changes(ModelViews(spark, data_dir).splits)
+    return monitors.split_changes(views_of(spark, source).splits)
 
 
 def _staging_models(views: ModelViews) -> dict[ColumnRules, DataFrame]:

@@ -1,8 +1,8 @@
-"""The site's questions over a folder of inputs. Currencies are never converted."""
+"""The site's questions over inputs or a stored warehouse. Currencies are never converted."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.models.views import ModelViews
+from closebook.models.views import ModelViews, Source, views_of
 from closebook.operators.parallel import run_together
 from closebook.operators.scratch import materialize
 from closebook.site.display import audit_views, last_prices
@@ -11,21 +11,21 @@ from closebook.site.missing_prices import hidden_value
 from closebook.site.portfolios import daily_values, positions
 
 
-def site_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_last_price(spark: SparkSession, source: Source) -> DataFrame:
     """Each listed security's name and latest official close, as the site shows them."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     return last_prices(views.dimension, views.fact)
 
 
-def site_display_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_display_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For every logged view, the name, precision and previous close valid at that moment."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     return audit_views(views.inputs.read("quote_views"), views.dimension, views.fact)
 
 
-def lot_opening_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def lot_opening_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Every lot with the price and factor of its opening day, or of the trade day before."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     return with_opening_price(_lots(views), views.fact).select(
         "lot_id",
         "sec_id",
@@ -37,9 +37,9 @@ def lot_opening_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lot_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def lot_valuation(spark: SparkSession, source: Source) -> DataFrame:
     """Every open lot's quantity after splits, and its value at the last trade day."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     valued = Valuation(views.fact).open_lots(_lots(views))
     return valued.select(
         "lot_id",
@@ -53,31 +53,31 @@ def lot_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def portfolio_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_positions(spark: SparkSession, source: Source) -> DataFrame:
     """Each portfolio's current positions with their names, quantities, values and weights."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     valuation, dimension = run_together(
         spark, lambda: Valuation(views.fact), lambda: materialize(views.dimension)
     )
     return positions(valuation.open_lots(_lots(views)), dimension)
 
 
-def portfolio_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_value_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Every portfolio's value on every trade day since its first lot."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     return daily_values(_lots(views), views.fact)
 
 
-def missing_price_value_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_price_value_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Per trade day, the value that counts as zero but that a recent price would have kept."""
-    views = ModelViews(spark, data_dir)
+    views = views_of(spark, source)
     return hidden_value(_lots(views), views.fact)
 
 
-def late_split_lot_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_split_lot_impact(spark: SparkSession, source: Source) -> DataFrame:
     """The lots whose quantity the site gets wrong until stale split factors are repaired."""
-    views = ModelViews(spark, data_dir)
-    return misstated_lots(_lots(views), views.fact_after_last_night, views.fact).select(
+    views = views_of(spark, source)
+    return misstated_lots(_lots(views), views.fact_after_last_night, views.rebuilt_fact).select(
         "lot_id", "portfolio_id", "sec_id", "open_date", "shown_quantity", "correct_quantity"
     )
 

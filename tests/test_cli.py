@@ -12,7 +12,7 @@ from closebook.plans.fact import FactJob
 from closebook.plans.snapshot import ListingSnapshot
 from closebook.sources.feeds import HISTORY, LISTING, SPLITS
 from closebook.streaming.summaries import LAST_PRICES
-from tests.builders import day, listed, night, page, split, trade, write_inputs
+from tests.builders import data_files, day, listed, night, page, split, trade, write_inputs
 from tests.comparison import rows_of
 
 SUCCESS, FAILED, SKIPPED = 0, 1, 99
@@ -67,8 +67,22 @@ def test_a_red_history_load_holds_back_the_prices_but_not_the_names(run, inputs,
 
 def test_a_repeated_night_does_not_apply_a_later_untested_listing(run, inputs, warehouse):
     assert run("reload-listing", inputs=inputs) == SUCCESS
-    assert run("night", inputs=inputs, trade_day=day(3), run_at=night(5)) == SKIPPED
-    assert not warehouse.snapshot.exists()
+    assert run("night", inputs=inputs, trade_day=day(3), run_at=night(5)) == SUCCESS
+    assert rows_of(warehouse.snapshot.read(), "short_name") == [("Name 3",)]
+
+
+def test_queries_and_the_acceptance_see_the_night_that_was_stored(run, inputs, warehouse, tmp_path):
+    assert run("publish-raw", inputs=inputs) == SUCCESS
+    assert run("night", inputs=inputs, trade_day=day(2)) == SUCCESS
+    files = data_files(warehouse.root)
+    assert run("query", "site_last_price", inputs=inputs, output=tmp_path / "shown") == SUCCESS
+    shown = warehouse.spark.read.parquet(str(tmp_path / "shown"))
+    assert rows_of(shown, "short_name", "trade_date") == [("Name 2", day(2))]
+    assert run("accept") == SUCCESS
+    assert data_files(warehouse.root) == files
+
+    assert run("ingest-history", inputs=inputs, first_day=day(4)) == SUCCESS
+    assert run("accept") == FAILED
 
 
 def test_the_jobs_can_be_run_one_by_one(run, inputs, warehouse, capsys):
@@ -85,6 +99,14 @@ def test_the_jobs_can_be_run_one_by_one(run, inputs, warehouse, capsys):
     assert run("track-columns", columns="lot_size", run_at=night(4, 40)) == SUCCESS
     assert run("retire-column", column="full_name", run_at=night(4, 50)) == SUCCESS
     assert rows_of(warehouse.snapshot.read(), "lot_size") == [(10,)]
+    assert run("build-dimension", run_at=night(4, 55)) == SUCCESS
+    assert rows_of(warehouse.export("securities").read(), "lot_size") == [(10,)]
+    assert run("expire-states", run_at=night(30)) == SUCCESS
+    expired = {folder for (folder,) in rows_of(warehouse.report("expired_folders").read())}
+    assert expired == {
+        *warehouse.snapshot.superseded_folders(),
+        *warehouse.dimension.superseded_folders(),
+    }
     assert run("restore-snapshot", backup=capsys.readouterr().out.strip()) == SUCCESS
     assert "full_name" in ListingSnapshot(warehouse).tracked
 

@@ -80,7 +80,8 @@ def test_a_retried_night_adds_no_rows_and_only_a_green_one_is_signalled(spark, w
         (day(2), "green", "failed", "fail", None),
     ]
     assert rows_of(nightly_loads.history_statuses(warehouse).read(), "dt") == [(day(1),), (day(2),)]
-    assert rows_of(nightly_loads.dimension_signals(warehouse).read()) == [(day(2), night(1))]
+    signals = nightly_loads.dimension_signals(warehouse).read()
+    assert rows_of(signals) == [(day(2), night(1)), (day(3), None)]
     assert rows_of(warehouse.raw(LISTING).read(), "extracted_at") == [(night(2),)]
     assert rows_of(warehouse.raw(SPLITS).read(), "extracted_at") == [(night(1),)]
 
