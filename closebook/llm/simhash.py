@@ -42,48 +42,44 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most `max_distance` bits, and no link is missed. Equal
     fingerprints are searched as one, so a group of copies costs no more than a single text.
 
-    Every row has a result row, also a repeated one. A row with a null id links like any other,
-    and its `component_id` is null only if its whole group has no id. No rows give no rows.
+    `is_first` marks the document of a group with the least id; null ids come last, and `text_hash`
+    orders equal ones. Every row has a result row, also a repeated one. A row with a null id links
+    like any other, and its `component_id` is null only if its whole group has no id. Other columns
+    are ignored, and no rows give no rows.
     """
     prints = materialize(fingerprints(docs, shingle_words))
-    distinct = materialize(
-        prints.groupBy("fingerprint").agg(
-            F.min("doc_id").alias("least"), F.count("*").alias("copies")
-        )
-    )
+    rank = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "text_hash")
+    copies = prints.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.count("*").alias("n"))
+    distinct = materialize(copies)
     roots = connected_components(hamming_links(distinct.select("fingerprint"), max_distance))
 
     grouped = materialize(
         distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .where("root IS NOT NULL OR copies > 1")
-        .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+        .where("root IS NOT NULL OR n > 1")
+        .select("fingerprint", "rank", F.coalesce("root", "fingerprint").alias("root"))
+    )
+    firsts = grouped.groupBy("root").agg(
+        F.min("rank")["doc_id"].alias("first_id"), F.min("rank")["text_hash"].alias("first_hash")
     )
-    names = Lookup(grouped.groupBy("root").agg(F.min("least").alias("name")), ["root"])
-    named = Lookup(names.join(grouped).select("fingerprint", "name"), ["fingerprint"])
-    return named.join(prints).select(
-        *prints.columns, F.coalesce("name", "doc_id").alias("component_id")
+    led = Lookup(firsts, ["root"]).join(grouped).drop("root", "rank")
+    return Lookup(led, ["fingerprint"]).join(prints).selectExpr(
+        *prints.columns,
+        "coalesce(first_id, doc_id) AS component_id",
+        "first_hash IS NULL OR first_id <=> doc_id AND first_hash = text_hash AS is_first",
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Exactly one row of each group of `near_duplicate_groups`, with all its columns.
+    """Exactly one row of each group of `near_duplicate_groups`, the first, with all its columns.
 
-    It is the one with the least id. Among rows that share that id, the least `text_hash` wins,
-    and of repeats that are equal in id and text one stays. Groups that share their least id count
-    as one. A group in which every id is null keeps one row for each distinct text.
+    If that row is repeated with the same id and text, one of the repeats stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    rows = materialize(groups.groupBy("doc_id", "text_hash", "component_id").count())
-    leaders = rows.where("doc_id = component_id").groupBy("doc_id")
-    contested = leaders.agg(F.min("text_hash").alias("winner"), F.count("*").alias("texts"))
-    rows = Lookup(contested.where("texts > 1").drop("texts"), ["doc_id"]).join(rows)
-
-    stays = F.expr("doc_id <=> component_id AND text_hash = coalesce(winner, text_hash)")
-    is_repeated = F.col("count") > 1
-    kept = drop_documents(docs, rows.where(~stays | is_repeated))
-    repeats = rows.where(stays & is_repeated)
+    rows = materialize(groups.groupBy("doc_id", "text_hash", "is_first").count())
+    kept = drop_documents(docs, rows.where("NOT is_first OR count > 1"))
+    repeats = rows.where("is_first AND count > 1")
     if repeats.isEmpty():
         return kept
     equal = pick_documents(docs, repeats).groupBy("doc_id", F.xxhash64(whole_text()))
@@ -104,8 +100,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
         bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
         # Eight one-byte counters are added at once, so a run may have 255 shingles at most.
         runs = np.union1d(np.flatnonzero(np.diff(text[some])) + 1, np.arange(0, len(bits), 255))
-        np.add.at(
-            votes, text[some][runs], np.add.reduceat(bits.view(np.uint64), runs).view(np.uint8)
-        )
+        set_bits = np.add.reduceat(bits.view(np.uint64), runs).view(np.uint8)
+        np.add.at(votes, text[some][runs], set_bits)
     majority = np.packbits(2 * votes > counts[:, None], axis=1, bitorder="little")
     return {"fingerprint": majority.view("<i8").ravel()}

@@ -131,7 +131,7 @@ def test_components_join_a_long_shuffled_path_and_a_hub(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    long, other, third = prose(3000, 1), prose(80, 2), prose(80, 3)
+    long, other, third, fourth = prose(3000, 1), prose(80, 2), prose(80, 3), prose(80, 4)
     rows = [
         (3, long),
         (1, f"{long} more"),
@@ -140,11 +140,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
         (5, other),
         (6, other),
     ]
-    rows += [(8, None), (9, " "), (None, third), (None, third)]
+    rows += [(8, None), (9, " "), (None, third), (None, third), (8, fourth)]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "text") == [(None, third), rows[1], (5, other), (8, None)]
+    expected = [(None, third), rows[1], (5, other), (8, None), (8, fourth)]
+    assert rows_of(kept, "doc_id", "text") == expected
 
 
 def test_no_documents_give_no_groups(spark):
