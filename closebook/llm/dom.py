@@ -49,8 +49,9 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The page's nodes in page order, under a root that has no parent (-1).
 
-    Character references are decoded, and white space and line breaks in a text become one space.
-    Comments, scripts, styles, form controls and hidden elements leave nothing.
+    Character references are decoded, and white space or a line break in a text becomes one space.
+    Two line breaks in a row end the text. Comments, scripts, styles, form controls and hidden
+    elements leave nothing.
     """
     parser = _Parser()
     # Marked sections aren't HTML, and the standard parser raises on unknown ones.
@@ -69,6 +70,7 @@ class _Parser(HTMLParser):
         self._open_tags = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -76,8 +78,8 @@ class _Parser(HTMLParser):
         node = self._open[-1][1]
         if node is not None and tag in _BLOCKS:
             self.end_text()
-        if tag == "br":
-            self.handle_data(" ")
+        if tag == "br" and node is not None:
+            self._break_line()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
 
@@ -103,6 +105,7 @@ class _Parser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._open[-1][1] is not None:
             self._parts.append(data)
+            self._after_break &= data.isspace()
             if self._open_tags["a"]:
                 self._link_chars += len(data.strip())
 
@@ -116,6 +119,12 @@ class _Parser(HTMLParser):
                 )
             self._parts, self._link_chars = [], 0
 
+    def _break_line(self) -> None:
+        if self._after_break:
+            self.end_text()
+        self._parts.append(" ")
+        self._after_break = True
+
     def _close_implied(self, tag: str) -> None:
         while (node := self._open[-1][1]) and tag in _CLOSED_BY.get(self.nodes[node].tag, ()):
             self._close_innermost()

@@ -1,6 +1,7 @@
 """What the content model sees of a page: its tree, and a few facts about every node."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
@@ -56,8 +57,10 @@ def _describe(page: list[Node]) -> Iterator[tuple[int, ...]]:
     # Unlinked text that no nested container separates from the node.
     prose = [total - linked for total, linked in zip(chars, link_chars)]
     has_title, has_article = [node.tag == "h1" for node in page], [False] * len(page)
+    ends = list(range(len(page)))
     for place in range(len(page) - 1, 0, -1):
         tag, parent = page[place].tag, page[place].parent
+        ends[parent] = max(ends[parent], ends[place])
         chars[parent] += chars[place]
         link_chars[parent] += link_chars[place]
         has_title[parent] |= has_title[place] and link_chars[place] < chars[place]
@@ -66,9 +69,19 @@ def _describe(page: list[Node]) -> Iterator[tuple[int, ...]]:
             prose[parent] += prose[place]
 
     richest = prose.index(max(prose))
-    has_richest, place = [False] * len(page), richest
-    while place >= 0:
-        has_richest[place], place = True, page[place].parent
+    # The last title is the article's; an earlier one is the site's.
+    title = max((place for place, held in enumerate(has_title) if held), default=None)
+    boxes = Counter((node.parent, node.tag, node.names) for node in page if _is_container(node))
+    lists = {parent for (parent, _, _), count in boxes.items() if count > 1}
+
+    def side(place: int, landmark: int | None) -> str:
+        if landmark is None:
+            return "none"
+        if place <= landmark:
+            return "around" if landmark <= ends[place] else "before"
+        if place <= ends[landmark]:
+            return "inside"
+        return "beside" if page[place].parent == page[landmark].parent else "after"
 
     for place, node in enumerate(page):
         length = min(chars[place].bit_length(), 11)
@@ -80,9 +93,14 @@ def _describe(page: list[Node]) -> Iterator[tuple[int, ...]]:
             yield _prose_features(node.tag, links) + _name_features(node.names, "prose")
         else:
             share = 5 * (chars[place] - link_chars[place]) // (chars[0] - link_chars[0] + 1)
-            holds = has_title[place], has_article[place], has_richest[place], place == richest
-            features = _container_features(node.tag, length, links, share, holds)
-            yield features + _name_features(node.names, "container")
+            sides = side(place, title), side(place, richest), place == richest
+            build = has_article[place], place in lists, boxes[node.parent, node.tag, node.names] > 1
+            features = _container_features(node.tag, length, links, share, sides, build)
+            yield features + _name_features(node.names, "around" in sides)
+
+
+def _is_container(node: Node) -> bool:
+    return node.tag != TEXT and node.tag not in PROSE_TAGS
 
 
 def _numbered(*features: object) -> tuple[int, ...]:
@@ -105,14 +123,17 @@ def _prose_features(tag: str, links: int) -> tuple[int, ...]:
 
 @lru_cache(maxsize=4096)
 def _container_features(
-    tag: str, length: int, links: int, share: int, holds: tuple
+    tag: str, length: int, links: int, share: int, sides: tuple, build: tuple
 ) -> tuple[int, ...]:
     sizes = ("length", length), ("links", links), ("share", share)
-    return _numbered(tag, (tag, holds[0]), *sizes, holds, *enumerate(holds))
+    facts = enumerate(sides + build)
+    return _numbered(tag, (tag, sides[0]), *sizes, sides, (sides[0], build), *facts)
 
 
 @lru_cache(maxsize=4096)
-def _name_features(names: str, kind: str) -> tuple[int, ...]:
-    meanings = {_MEANING.get(word.lower()) for word in _NAME_WORD.findall(names)} - {None}
-    summary = kind, bool(names), "content" in meanings, bool(meanings - {"content"})
-    return _numbered(summary, *(("cue", meaning) for meaning in sorted(meanings)))
+def _name_features(names: str, setting: str | bool) -> tuple[int, ...]:
+    words = sorted({word.lower() for word in _NAME_WORD.findall(names)})
+    meanings = sorted({_MEANING[word] for word in words if word in _MEANING})
+    summary = setting, bool(names), "content" in meanings, bool(set(meanings) - {"content"})
+    unknown = (("name", word) for word in words if word not in _MEANING)
+    return _numbered(summary, *(("cue", meaning) for meaning in meanings), *unknown)

@@ -33,6 +33,7 @@ class _Layout:
         self.main_blocks: list[str] = []
         self._random = random
         self._semantic_share = random.choice([0, 0, 0.6, 1, 1])
+        self._paragraph = random.choices(["p", "div"], [7, 1])[0]
         self._telling_share = random.choice([0, 0.6, 1, 1])
 
     def page(self) -> str:
@@ -46,6 +47,9 @@ class _Layout:
             body = self._box("content", body, "main")
         body = self._some(self._sidebar, self._advert) + body + self._some(self._sidebar)
         body = self._some(self._notice) + self._header() + self._wrapped(body) + self._footer()
+        if self._chance(0.15):
+            # Whole pages are also put into a form, or named after the sidebar or menu they have.
+            body = self._box(self._random.choice(["form", "side", "menu"]), body, "form")
         return f"<html><body>{self._wrapped(body)}{self._some(self._notice)}</body></html>"
 
     def _article(self) -> str:
@@ -53,7 +57,7 @@ class _Layout:
         if self._chance(0.15):
             title = self._box(None, title, "header")
         longest = self._random.choice([3, 12, 60, 60, 150, 150])
-        blocks = [self._main("p", 1, longest)]
+        blocks = [self._main(self._paragraph, 1, longest)]
         for _ in range(self._random.choice([0, 1, 2, 4, 6, 12])):
             blocks.append(self._block(longest))
             if self._chance(0.12):
@@ -99,6 +103,8 @@ class _Layout:
                 )
             case "figure":
                 inner = self._main("figcaption", 3, 15)
+            case "p":
+                return self._main(self._paragraph, 1, longest)
             case _:
                 return self._main(tag, 1, 8 if tag.startswith("h") else longest)
         return f"<{tag}>{inner}</{tag}>"
@@ -108,7 +114,7 @@ class _Layout:
         self.main_blocks.append(text)
         if len(text) > 40 and self._chance(0.2):
             text = "<a>{}</a> {}".format(*text.split(" ", 1))
-        return f"<{tag}{' class=x' if self._chance(0.05) else ''}>{text}</{tag}>"
+        return f"<{tag}{self._meaningless_class() if self._chance(0.05) else ''}>{text}</{tag}>"
 
     def _header(self) -> str:
         name = self._random.choice(["<h1><a>{}</a></h1>", "<h1>{}</h1>", "<a>{}</a>", "<p>{}</p>"])
@@ -148,14 +154,11 @@ class _Layout:
         return self._box("form", f"{self._heading()}{self._line(20)}<input>")
 
     def _comments(self) -> str:
-        thread = [
-            self._box(
-                self._random.choice(["comments", None]),
-                self._some(lambda: self._line(3)) + self._line(80),
-                "article",
-            )
-            for _ in range(self._random.randint(1, 5))
-        ]
+        shell = self._some(lambda: self._line(3), lambda: f"<a>{self._words(1, 2)}</a>")
+        shell = self._box(
+            self._random.choice(["comments", None]), shell + self._wrapped("{}"), "article"
+        )
+        thread = [shell.format(self._line(80)) for _ in range(self._random.randint(1, 5))]
         listed = f"<ol><li>{'<li>'.join(thread)}</ol>" if self._chance(0.25) else "".join(thread)
         return self._box("comments", self._heading() + listed + self._some(self._form))
 
@@ -177,11 +180,15 @@ class _Layout:
         if meaning and self._chance(self._telling_share * (1 if tag == "div" else 0.5)):
             names = f" class={self._random.choice(CUES[meaning].split())}"
         else:
-            names = " class=x" if self._chance(0.7 if tag == "div" else 0.3) else ""
+            names = self._meaningless_class() if self._chance(0.7 if tag == "div" else 0.3) else ""
         return f"<{tag}{names}>{inner}</{tag}>"
 
     def _wrapped(self, inner: str) -> str:
-        return self._box(None, inner) if self._chance(0.35) else inner
+        meaning = "content" if self._chance(0.3) else None
+        return self._box(meaning, inner) if self._chance(0.35) else inner
+
+    def _meaningless_class(self) -> str:
+        return f" class={''.join(self._random.choices('bcdfghjklmnpqrstvwxz', k=5))}"
 
     def _some(self, *parts) -> str:
         return "".join(part() for part in parts if self._chance(0.35))

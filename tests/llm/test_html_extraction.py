@@ -44,6 +44,10 @@ LAYOUTS = {
         <div class=c3><h1>Title</h1><p>{A}</p><p>{B}</p><h2>Part</h2><p>{C}</p></div>
         <div class=d4><h3>More</h3><ul><li><a>{prose(6)}</a><li><a>{prose(7)}</a></ul></div></div>
         <div class=e5>&copy; Site. <a>Terms</a></div>""",
+    "misleading": f"""<form id=page><div class="layout has-sidebar"><div class=q><h1>Title</h1>
+        <div>{A}<br><br>{B}</div><h2>Part</h2><div>{C}</div></div><div class=r><h3>3 thoughts</h3>
+        {f"<div class=s><p><a>Kim</a></p><div class=text><p>{OTHER}</p></div></div>" * 3}</div>
+        <div class="widget-content"><p>{OTHER}</p></div></div></form>""",
     "table": f"""<table><tr><td><a>Home</a><br><a>About</a><br><a>Shop</a>
         <td><h1>Title</h1><p>{A}<p>{B}<h2>Part</h2><p>{C}<tr><td colspan=2>&copy; Site</table>""",
 }
@@ -83,6 +87,7 @@ def test_marginals_are_those_of_summing_over_every_labelling():
         ("<div>a<p>b</p>c<hr>d</div></div></p>e", ["a", "b", "c", "d", "e"]),
         ("<p hidden>a<p>b<span style='display: none'>c</span>d", ["bd"]),
         ("<b><p>a</b>b</p>1 < 2 <![odd[ x ]]>", ["ab", "1 < 2"]),
+        ("a<br> <br>b<br>c", ["a", "b c"]),
         ('<p title="a > b">c<svg/>d', ["cd"]),
     ],
 )
