@@ -93,7 +93,7 @@ def _climb(messages: DataFrame, tables: RoundTables) -> list[DataFrame]:
         # While any message has a root still to reach, some message reaches it in every round.
         if progress.get["climbing"] in (0, climbing):
             return hops
-        climbing = progress.get["climbing"] if len(hops) > 1 else None
+        climbing = progress.get["climbing"]
         upper = hops[-1].toDF("tree_id", "above", "next", "more_length", "more_total")
         lower = hops[-1].where("above IS NOT NULL")
         salting = Salting(lower, ["tree_id", "above"])
