@@ -103,7 +103,8 @@ def test_faults_in_the_fact_are_found(history, splits, fact):
 def test_before_the_window_only_stale_factors_count(history, splits, fact):
     broken = planted(fact, "day(trade_date) = 1", currency="NULL", split_cum_factor="-1")
     assert findings(suites.fact_checks(broken, history, splits, day(3))) == {
-        "check_split_factor_matches_source": 2
+        "check_split_factor_matches_source": 1,
+        "check_no_factor_of_withdrawn_split": 1,
     }
 
 
