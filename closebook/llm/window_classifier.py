@@ -4,6 +4,7 @@ A word enters the network as two vectors: its own, and the sum of those of its c
 The second carries over to inflections and spellings that the labelled texts don't have.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,9 @@ _WINDOWS_AT_ONCE = 256
 _BYTES_AT_ONCE = 1 << 19
 _COUNTER_BITS = 22
 
+# Finds the features of one kind: the word that each belongs to, and its key.
+FeatureKind = Callable[[Words], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class ClassifierSettings:
@@ -47,9 +51,10 @@ class ClassifierSettings:
     stride: int = 36
     dimensions: int = 8
     hidden: int = 8
-    common_features: int = 64
+    common_features: int = 16
     telling_features: int = 2048
-    min_evidence: float = 5.0
+    min_evidence: float = 7.0
+    words_per_text: int = 4
     pooled_windows: int = 12
     steps: int = 400
     texts_per_step: int = 32
@@ -242,34 +247,47 @@ def _ngram_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _choose_features(
-    texts: pa.Array, labels: np.ndarray, kind, settings: ClassifierSettings
+    texts: pa.Array, labels: np.ndarray, kind: FeatureKind, settings: ClassifierSettings
 ) -> np.ndarray:
     """The keys of the features of one kind that get embeddings.
 
-    Texts with a feature are counted by label in a hash table of fixed size. A G-test then asks
-    whether the true texts have more of them than their share of all features explains.
+    A G-test asks whether the true texts use a feature more than their share of all uses explains.
     """
-    counts = np.zeros((2, 1 << _COUNTER_BITS), np.int32)
-    names = np.zeros(1 << _COUNTER_BITS, np.uint64)
-    for label in (False, True):
-        same = texts.filter(labels == label)
-        for some in chunks(pc.binary_length(same).to_numpy(), _BYTES_AT_ONCE):
-            words = Words.split(pc.utf8_lower(same[some]), LOWER_ALPHANUMERIC)
-            word, keys = kind(words)
-            slots = (mix(keys) >> 64 - _COUNTER_BITS).astype(np.int64)
-            names[slots] = keys
-            pairs = np.sort(slots << 32 | owners(words.counts)[word])
-            np.add.at(counts[int(label)], pairs[np.diff(pairs, prepend=-1) > 0] >> 32, np.int32(1))
-
+    keys, counts = _count_features(texts, labels, kind, settings.words_per_text)
+    share = (counts[1].sum() + 1) / (counts.sum() + 2)
     used = np.flatnonzero(counts[1] >= 2)
     false, true = counts[:, used].astype(np.float64)
-    total, share = false + true, (counts[1].sum() + 1) / (counts.sum() + 2)
-    evidence = true * np.log(true / (total * share)) + false * np.log(
-        np.maximum(false, 1) / (total * (1 - share))
-    )
+    total = false + true
+    evidence = true * np.log(true / (total * share))
+    evidence += false * np.log(np.maximum(false, 1) / (total * (1 - share)))
     evidence[true / total < (1 + share) / 2] = 0
+
     telling = np.argsort(-evidence, kind="stable")[: settings.telling_features]
-    telling = telling[evidence[telling] > settings.min_evidence]
-    return names[
-        used[np.union1d(telling, np.argsort(-total, kind="stable")[: settings.common_features])]
-    ]
+    common = np.argsort(-total, kind="stable")[: settings.common_features]
+    return keys[used[np.union1d(telling[evidence[telling] > settings.min_evidence], common)]]
+
+
+def _count_features(
+    texts: pa.Array, labels: np.ndarray, kind: FeatureKind, words_per_text: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A hash table of fixed size: the key in each slot, and its uses under either label.
+
+    A text adds one use for each of its distinct words with the feature, up to `words_per_text`. So
+    a stem stands out by the family of words that it forms, but not by one word's repeats.
+    """
+    counts = np.zeros((2, 1 << _COUNTER_BITS), np.int32)
+    slot_keys = np.zeros(1 << _COUNTER_BITS, np.uint64)
+    for label in (0, 1):
+        same = texts.filter(labels == label)
+        for some in chunks(pc.binary_length(same).to_numpy(), _BYTES_AT_ONCE):
+            words = Words.split(pc.utf8_lower(same[some]), LOWER_ALPHANUMERIC)
+            text, (word, keys) = owners(words.counts), kind(words)
+            _, firsts = np.unique(words.hashes() + text.astype(np.uint64), return_index=True)
+            is_first = np.isin(word, firsts)
+            slots = (mix(keys[is_first]) >> 64 - _COUNTER_BITS).astype(np.int64)
+            slot_keys[slots] = keys[is_first]
+
+            uses = np.sort(slots << 32 | text[word[is_first]])
+            is_surplus = uses == np.pad(uses, (words_per_text, 0), constant_values=-1)[: len(uses)]
+            np.add.at(counts[label], uses[~is_surplus] >> 32, np.int32(1))
+    return slot_keys, counts
