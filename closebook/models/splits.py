@@ -5,7 +5,8 @@ A quantity held on day d0 has become `quantity * K(d) / K(d0)` by day d. A new s
 changes the factor of an earlier day, which is what lets the price fact grow incrementally.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,7 +41,11 @@ def usable_splits(splits: DataFrame) -> DataFrame:
 
 def unusable_splits(splits: DataFrame) -> DataFrame:
     """The rows of the last load that `usable_splits` leaves out, each with a `reason`."""
-    load = last_load(splits)
+    return unusable_splits_of_load(last_load(splits))
+
+
+def unusable_splits_of_load(load: DataFrame) -> DataFrame:
+    """The rows of a staged load that don't count as splits, each with a `reason`."""
     with_ratio = load.where(_HAS_RATIO)
     disputed = disputed_rows(with_ratio, consensus(with_ratio, _SPLIT_KEY, _QUANTITIES), _SPLIT_KEY)
     without_ratio = load.where(f"NOT ({_HAS_RATIO})").withColumn("reason", F.lit("bad_quantity"))
@@ -91,3 +96,25 @@ def with_interval_factor(
         .join(intervals.alias("span"), [*same_key, within], "left")
         .selectExpr("price.*", f"coalesce({factor}, 1) AS {factor}")
     )
+
+
+class CurrentSplits(NamedTuple):
+    """The last staged `load`, and the `factor_intervals` of its usable splits."""
+
+    load: DataFrame
+    intervals: DataFrame
+
+    @classmethod
+    def of(
+        cls, splits: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> "CurrentSplits":
+        """From staged loads. A job that uses them often passes `materialize` as `keep`."""
+        load = keep(last_load(splits))
+        return cls(load, keep(factor_intervals(usable_splits_by_load(load))))
+
+    @property
+    def usable(self) -> DataFrame:
+        """The splits as `usable_splits` gives them."""
+        return self.intervals.selectExpr(
+            "published_at", "sec_id", "from_date AS split_date", "ratio"
+        )

@@ -21,7 +21,7 @@ from closebook.models.price_fact import (
     refused_history,
     source_rows,
 )
-from closebook.models.splits import unusable_splits, usable_splits
+from closebook.models.splits import CurrentSplits, unusable_splits_of_load
 from closebook.operators.merge import unmerged
 from closebook.operators.parallel import run_together
 from closebook.operators.scratch import materialize
@@ -98,7 +98,7 @@ class FactJob:
                 source = source.unionByName(self._recovered_table().read().where(~self._is_own))
             fact.replace(source)
             if self.venue == HOME:
-                SplitRecord(fact.current()).confirm(self._usable_splits)
+                SplitRecord(fact.current()).confirm(self._current_splits.usable)
 
         self._deliver(self._all_history, replace_table)
 
@@ -177,8 +177,8 @@ class FactJob:
         return self.read_history(None)
 
     @cached_property
-    def _usable_splits(self) -> DataFrame:
-        return materialize(usable_splits(self.splits))
+    def _current_splits(self) -> CurrentSplits:
+        return CurrentSplits.of(self.splits, materialize)
 
     def _recovered_table(self) -> PartitionedTable:
         table = self.warehouse.fact.current()
@@ -202,7 +202,7 @@ class FactJob:
             source = PRICE_FACT.conform(source, table.path)
             merged = materialize(self._merged_rows(table, source, window_start, is_due()))
             self.before_write(merged)
-            record.announce(self._usable_splits)
+            record.announce(self._current_splits.usable)
             table.rewrite_partitions(merged.select(*source.columns))
             return merged
 
@@ -224,16 +224,14 @@ class FactJob:
         """Hand the fact rows of `history` to `write`, and quarantine what was left out of them."""
         warehouse = self.warehouse
         rows = source_rows(history, venue=self.venue)
-        quoted, usable, _ = run_together(
-            warehouse.spark,
-            lambda: materialize(quotes(rows)),
-            lambda: self._usable_splits,
-            lambda: warehouse.quarantine(SPLITS).replace(unusable_splits(self.splits)),
+        quoted, splits = run_together(
+            warehouse.spark, lambda: materialize(quotes(rows)), lambda: self._current_splits
         )
-        written, _ = run_together(
+        written, *_ = run_together(
             warehouse.spark,
-            lambda: write(fact_from_quotes(quoted, usable, self.run_at, self.venue)),
+            lambda: write(fact_from_quotes(quoted, splits.usable, self.run_at, self.venue)),
             lambda: warehouse.quarantine(HISTORY).replace(refused_history(rows, quoted)),
+            lambda: warehouse.quarantine(SPLITS).replace(unusable_splits_of_load(splits.load)),
         )
         return written
 
@@ -241,8 +239,10 @@ class FactJob:
         self, fact: DataFrame, history: DataFrame, window_start: date | None = None
     ) -> Outcome:
         """Check `fact`, which holds at least the window and all days whose factors are in doubt."""
-        checks = fact_checks(fact, history, self.splits, window_start, self.warehouse.venues)
+        checks = fact_checks(
+            fact, history, self._current_splits, window_start, self.warehouse.venues
+        )
         findings = report_findings(self.warehouse, "fact", checks)
         if STALE_FACTORS not in findings and WITHDRAWN_FACTORS not in findings:
-            SplitRecord(self.warehouse.fact.current()).confirm(self._usable_splits)
+            SplitRecord(self.warehouse.fact.current()).confirm(self._current_splits.usable)
         return Outcome.of_findings(findings)

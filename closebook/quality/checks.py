@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from closebook.conventions import BY_SECURITY, FACTOR_TOLERANCE, SECURITY
 from closebook.models.security_dim import is_open
-from closebook.models.splits import usable_splits, with_split_factor
+from closebook.models.splits import CurrentSplits, with_interval_factor
 from closebook.operators.frames import stack
-from closebook.operators.loads import last_load
 
 BAD_RATIO = "split_before <= 0 OR split_after <= 0"
 BAD_FACTOR = "(split_cum_factor > 0) IS NOT TRUE"
@@ -134,20 +133,23 @@ def stale_factors(
     A split that is published late changes days that no routine run writes again. So securities
     named in the splits are tested on all days, and only the others within the window.
     """
-    return mismatched_factors(fact, splits, window_start).where("in_scope").drop("in_scope")
+    stale = mismatched_factors(fact, CurrentSplits.of(splits), window_start)
+    return stale.where("in_scope").drop("in_scope")
 
 
-def mismatched_factors(fact: DataFrame, splits: DataFrame, window_start: date | None) -> DataFrame:
+def mismatched_factors(
+    fact: DataFrame, splits: CurrentSplits, window_start: date | None
+) -> DataFrame:
     """Every row whose factor isn't the expected one; `in_scope` marks those of `stale_factors`."""
     stored = fact.selectExpr(*SECURITY, "trade_date", "split_cum_factor AS stored")
     stale = (
-        with_split_factor(stored, usable_splits(splits))
+        with_interval_factor(stored, splits.intervals, "split_cum_factor")
         .withColumnRenamed("split_cum_factor", "expected")
         .where(F.expr("abs(stored - expected)") > FACTOR_TOLERANCE)
     )
     if window_start is None:
         return stale.withColumn("in_scope", F.lit(True))
-    named = last_load(splits).selectExpr("sec_id", "true AS _has_splits").distinct()
+    named = splits.load.selectExpr("sec_id", "true AS _has_splits").distinct()
     in_scope = F.col("_has_splits").isNotNull() | (F.col("trade_date") >= window_start)
     return stale.join(named, "sec_id", "left").select(*stale.columns, in_scope.alias("in_scope"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from closebook.conventions import EXCHANGE, HOME, ISO_ROUBLE, MAIN_BOARD, Venue
 from closebook.models.price_fact import since
 from closebook.models.security_dim import SECURITY_DIM
+from closebook.models.splits import CurrentSplits
 from closebook.operators.frames import union_all
 from closebook.quality import checks
 from closebook.sources.feeds import HISTORY, LISTING, SPLITS, Feed
@@ -117,7 +118,7 @@ def staging_checks(staged: DataFrame, feed: Feed) -> list[Check]:
 def fact_checks(
     fact: DataFrame,
     history: DataFrame,
-    splits: DataFrame,
+    splits: DataFrame | CurrentSplits,
     window_start: date | None = None,
     venues: Sequence[Venue] = (HOME,),
 ) -> list[Check]:
@@ -130,7 +131,8 @@ def fact_checks(
     model, window = FACT_RULES.model, since(fact, window_start)
     fed = history.where(F.col("board").isin([venue.board for venue in venues]))
     unpriced = checks.trades_without_price(window, since(fed, window_start, "dt"))
-    stale = checks.mismatched_factors(fact, splits, window_start)
+    current = splits if isinstance(splits, CurrentSplits) else CurrentSplits.of(splits)
+    stale = checks.mismatched_factors(fact, current, window_start)
     bound = [
         *FACT_RULES.accepting(venues).bind(window),
         Check(STALE_FACTORS, model, stale, count="count_if(in_scope)"),
