@@ -32,9 +32,8 @@ def train_extractor(labelled: Iterable[tuple[str, str]]) -> TreeCrf:
     pages, states = [], []
     for html, main_text in labelled:
         pages.append(parse_page(html))
-        states.extend(
-            _states(pages[-1], {" ".join(block.split()) for block in main_text.split("\n\n")})
-        )
+        main_blocks = {" ".join(block.split()) for block in main_text.split("\n\n")}
+        states.extend(_states(pages[-1], main_blocks))
     shapes = N_FEATURES, N_EDGE_KINDS, len(STATES)
     return TreeCrf.fit(forest_of(pages), np.array(states, np.int64), shapes)
 
@@ -45,16 +44,10 @@ def bootstrap_extractor(pages: DataFrame, sampled: int = 200, composed: int = 50
     It learns from `composed` pages of known layout, and from those among at most `sampled` of the
     given pages that label themselves with a single `article` element of plain prose.
     """
-    ids = [
-        page_id
-        for (page_id,) in pages.select("page_id").orderBy(F.xxhash64("page_id")).take(sampled)
-    ]
-    drawn = pages.where(
-        F.col("page_id").isin(ids) & (F.octet_length("html") <= _LARGEST_SAMPLED_PAGE)
-    )
-    sample = sorted(
-        html for _, html in drawn.groupBy("page_id").agg(F.min(whole_text("html"))).collect()
-    )
+    ids = [row[0] for row in pages.select("page_id").orderBy(F.xxhash64("page_id")).take(sampled)]
+    is_drawn = F.col("page_id").isin(ids) & (F.octet_length("html") <= _LARGEST_SAMPLED_PAGE)
+    one_per_id = pages.where(is_drawn).groupBy("page_id").agg(F.min(whole_text("html")))
+    sample = sorted(html for _, html in one_per_id.collect())
     return train_extractor(chain(composed_pages(composed), _self_labelled(sample)))
 
 

@@ -203,25 +203,19 @@ def _summarize(counts: DataFrame, settings: ModelSettings) -> tuple[int, int, He
     A histogram of the counts shows where the head ends, which spares sorting the vocabulary.
     """
     level = F.when(F.octet_length("token") <= _LONGEST_HEAD_WORD, F.floor(8 * F.log2("count")))
-    levels = counts.groupBy(level.alias("level")).agg(
-        F.sum("count").alias("uses"), F.count("*").alias("size")
-    )
-    levels = levels.collect()
+    totals = F.sum("count").alias("uses"), F.count("*").alias("size")
+    levels = counts.groupBy(level.alias("level")).agg(*totals).collect()
     lowest, room = float("inf"), settings.head_words
     for row in sorted((row for row in levels if row.level is not None), reverse=True):
         room -= row.size
         if room >= 0:
             lowest = row.level
-    top = counts.where(level >= lowest).toArrow().sort_by(
-        [("count", "descending"), ("token", "ascending")]
-    )
+
+    top = counts.where(level >= lowest).toArrow()
+    top = top.sort_by([("count", "descending"), ("token", "ascending")])
     tokens = top["token"].combine_chunks().cast(pa.large_string())
-    head = Head(
-        tokens,
-        top["count"].to_numpy(),
-        min(settings.own_classes, len(top)),
-        settings.suffix_classes,
-    )
+    own_classes = min(settings.own_classes, len(top))
+    head = Head(tokens, top["count"].to_numpy(), own_classes, settings.suffix_classes)
     return sum(row.uses for row in levels), sum(row.size for row in levels), head
 
 

@@ -61,10 +61,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     ends = list(accumulate(run.places for run in runs))
 
     scattered = F.shiftrightunsigned(F.xxhash64("doc_id", "piece"), 32)
-    order = PrefixSums(
-        pieces, F.shiftleft(F.col("length").cast("bigint"), 32) + scattered, n=F.lit(1)
-    )
-    rank = order.before("n", ["doc_id", "piece"])
+    by_length = F.shiftleft(F.col("length").cast("bigint"), 32) + scattered
+    rank = PrefixSums(pieces, by_length, count=F.lit(1)).before("count", ["doc_id", "piece"])
     ranked = pieces.select(F.struct("*").alias("row"), rank.alias("rank"))
     ranked = ranked.withColumn("run", count_at_most(ends, F.col("rank")))
 
@@ -80,12 +78,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: `sequence_id`, `length`, unpadded `ids`, and the `pieces` in order."""
+    piece = F.struct("offset", "length", "doc_id", "piece")
     return packed.groupBy("sequence_id").agg(
         F.sum("length").alias("length"),
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY `offset`)").alias("ids"),
-        F.sort_array(
-            F.collect_list(F.struct("offset", "length", "doc_id", "piece"))
-        ).alias("pieces"),
+        F.sort_array(F.collect_list(piece)).alias("pieces"),
     )
 
 

@@ -5,12 +5,16 @@ The pages are composed here, so their main text is known. They vary from semanti
 are filler of the right lengths.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from random import Random
 
 from closebook.llm.page_features import CUES
 
 _SEMANTIC_TAGS = {"menu": "nav", "side": "aside", "comments": "section", "form": "form"}
+# How often each kind of block occurs in an article.
+_BLOCK_WEIGHTS = dict(
+    p=30, h2=3, h3=1, pre=1, div=1, blockquote=2, section=2, ul=2, ol=1, table=1, figure=1
+)
 
 
 def composed_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
@@ -61,15 +65,8 @@ class _Layout:
         for _ in range(self._random.choice([0, 1, 2, 4, 6, 12])):
             blocks.append(self._block(longest))
             if self._chance(0.12):
-                aside = [
-                    self._advert,
-                    self._advert,
-                    self._menu,
-                    self._sidebar,
-                    self._form,
-                    self._notice,
-                ]
-                blocks.append(self._random.choice(aside)())
+                others = [self._menu, self._sidebar, self._form, self._notice]
+                blocks.append(self._random.choice([self._advert] * 2 + others)())
         body = "".join(blocks)
         if self._chance(0.3):
             body = self._box("content", body)
@@ -77,20 +74,7 @@ class _Layout:
         return self._box("content", title + body + ending, "article")
 
     def _block(self, longest: int) -> str:
-        tags = [
-            "p",
-            "h2",
-            "h3",
-            "pre",
-            "div",
-            "blockquote",
-            "section",
-            "ul",
-            "ol",
-            "table",
-            "figure",
-        ]
-        [tag] = self._random.choices(tags, [30, 3, 1, 1, 1, 2, 2, 2, 1, 1, 1])
+        [tag] = self._random.choices(list(_BLOCK_WEIGHTS), list(_BLOCK_WEIGHTS.values()))
         several = range(self._random.randint(1, 3))
         match tag:
             case "blockquote" | "section":
@@ -190,7 +174,7 @@ class _Layout:
     def _meaningless_class(self) -> str:
         return f" class={''.join(self._random.choices('bcdfghjklmnpqrstvwxz', k=5))}"
 
-    def _some(self, *parts) -> str:
+    def _some(self, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in parts if self._chance(0.35))
 
     def _words(self, fewest: int, most: int) -> str:
