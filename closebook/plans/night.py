@@ -199,9 +199,8 @@ class _Nights:
         signals = nightly_loads.dimension_signals(warehouse).read(night)
         signal = signals.where(F.col("night") == night).selectExpr("listing_at AS extracted_at")
         listing_at = last_load_time(signal)
-        if listing_at is None or listing_at < (
-            ListingSnapshot(warehouse).last_run_at or listing_at
-        ):
+        last_run_at = ListingSnapshot(warehouse).last_run_at
+        if listing_at is None or last_run_at is not None and listing_at < last_run_at:
             log.warning("The listing of %s is withdrawn, or older than the snapshot", night)
             return {}
         listing = materialize(self._reference.staged_load(LISTING, night))
@@ -223,13 +222,9 @@ class _Nights:
         """Keep the night's check results, and then its report, which marks it as finished."""
         warehouse = self._warehouse
         layers = {"fact": "fact_status", "star": "fact_status", "dimension": "dimension_status"}
-        ran = [
-            warehouse.report(f"{n}_checks")
-            for n, step in layers.items()
-            if report[step] != "not_run"
-        ]
-        if ran:
-            results = union_all(table.read() for table in ran if table.exists())
+        if ran := [layer for layer, step in layers.items() if report[step] != "not_run"]:
+            tables = (warehouse.report(f"{layer}_checks") for layer in ran)
+            results = union_all(table.read() for table in tables if table.exists())
             dated = results.withColumn("trade_date", F.lit(report["trade_date"]))
             night_checks(warehouse).replace_partitions(dated)
         table = night_reports(warehouse)

@@ -153,13 +153,9 @@ class ListingSnapshot:
         stored = self.read() if self._table.exists() else None
         if last_run_at is None and stored is not None:
             return
-        properties = {
-            **self._table.properties(),
-            "tracked": list(tracked),
-            **dict.fromkeys(
-                ("run_at", self._last_run_key), last_run_at and last_run_at.isoformat()
-            ),
-        }
+        stamp = last_run_at and last_run_at.isoformat()
+        changes = {"tracked": list(tracked), "run_at": stamp, self._last_run_key: stamp}
+        properties = self._table.properties() | changes
         if not_in_listing := [name for name in tracked if name not in runs.columns]:
             runs = self._details(not_in_listing).join(runs)
         seen = materialize(sightings(runs, tracked))

@@ -57,13 +57,12 @@ def daily_values(lots: DataFrame, fact: DataFrame) -> DataFrame:
     fact = materialize(fact.select(*SECURITY, "trade_date", "close_price", "split_cum_factor"))
     calendar = TradeCalendar(fact)
     last_block = (calendar.days.count() - 1) // _BLOCK_DAYS
+    price_blocks = _price_blocks(calendar.with_day_no(fact, "trade_date"))
     prices = Lookup(
         calendar.with_day_no(opening_periods(fact), "from_date")
         .selectExpr("*", f"explode(sequence(day_no DIV {_BLOCK_DAYS}, {last_block})) AS block")
         .drop("day_no")
-        .join(
-            _price_blocks(calendar.with_day_no(fact, "trade_date")), [*SECURITY, "block"], "left"
-        ),
+        .join(price_blocks, [*SECURITY, "block"], "left"),
         SECURITY,
     )
     held = calendar.with_day_no(lots.where("quantity IS NOT NULL"), "open_date")

@@ -11,9 +11,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._names = getattr(
-            spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
-        )
+        self._jvm = spark._jvm
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -26,7 +24,8 @@ class FileSystem:
 
     def partition_name(self, column: str, value: str) -> str:
         """The folder name that Spark gives a value of a partition column."""
-        return self._names.getPartitionPathString(column, value)
+        names = getattr(self._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        return names.getPartitionPathString(column, value)
 
     def is_folder(self, path: str) -> bool:
         """Whether the existing path is a folder."""

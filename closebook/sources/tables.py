@@ -127,9 +127,8 @@ class PartitionedTable:
         """
         levels = self.design.partition_by
         nothing = no_rows(self.spark, self.design.schema).drop(*levels)
-        for values in rows.select(
-            [F.col(level).cast("string") for level in levels]
-        ).distinct().collect():
+        as_text = [F.col(level).cast("string") for level in levels]
+        for values in rows.select(as_text).distinct().collect():
             folders = map(self._files.partition_name, levels, values)
             nothing.write.parquet("/".join([self.path, *folders]), mode="overwrite")
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from closebook.conventions import Venue
@@ -28,7 +29,8 @@ from tests.builders import (
     trade,
     write_inputs,
 )
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
+from tests.night_replay import NightReplay
 
 A_SPLIT = split("A", 2, 1, 10)
 VALUES = "price_key", "currency", "close_price", "split_cum_factor"
@@ -86,6 +88,13 @@ def test_green_held_skipped_and_red_nights_are_reported_step_by_step(spark, tmp_
     ]
 
 
+def test_the_sample_nights_end_as_their_replay_in_sql_does(spark, sample_data):
+    folder = sample_data / "sf0.001"
+    reports = warehouse_night_run(spark, str(folder))
+    replayed = [dict(zip(reports.columns, row)) for row in NightReplay(folder).reports()]
+    assert_same_rows(reports, pa.Table.from_pylist(replayed))
+
+
 def test_an_empty_warehouse_is_accepted(spark, tmp_path):
     criteria = stored_warehouse_acceptance(spark, write_inputs(tmp_path))
     assert rows_of(criteria.drop("criterion")) == [(0, 0, True, None, None)] * 7
