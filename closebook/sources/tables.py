@@ -243,12 +243,6 @@ class VersionedTable:
             for folder, found in zip(complete, map(self._manifest, complete))
         ]
 
-    def superseded_folders(self) -> list[str]:
-        """The generations before the current one, which a retention job may expire."""
-        current = self._current_folder()
-        folders = map(self._folder, self._numbers())
-        return [folder for folder in folders if current and folder < current]
-
     def _numbers(self) -> list[int]:
         names = self._files.names_in(self.path)
         return sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d+", name))

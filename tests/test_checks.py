@@ -6,6 +6,7 @@ from closebook.models.price_fact import price_fact
 from closebook.models.security_dim import as_runs, listing_snapshot, prepare_listing, security_dim
 from closebook.operators.scratch import materialize
 from closebook.plans.outcomes import Outcome, run_checks
+from closebook.plans.queries import listed_vs_traded
 from closebook.quality import suites
 from closebook.quality.checks import stale_factors
 from closebook.sources.feeds import SPLITS
@@ -18,6 +19,7 @@ from tests.builders import (
     staged_listing,
     staged_splits,
     trade,
+    write_inputs,
 )
 from tests.comparison import rows_of
 
@@ -137,3 +139,15 @@ def test_trades_without_a_price_only_warn(spark, warehouse, splits):
     assert rows_of(reported, "check_name", "status", "violations") == [
         ("check_null_price_means_no_trades", "warn", 1)
     ]
+
+
+def test_tickers_that_are_only_listed_or_only_traded_are_reported(warehouse, tmp_path, monkeypatch):
+    folder = write_inputs(
+        tmp_path / "inputs",
+        trade_history=[trade("BOTH", 1, 1.0), trade("TRADED", 1, 1.0)],
+        board_listing=[listed("BOTH", 1), listed("LISTED", 1)],
+    )
+    monkeypatch.setattr(type(warehouse), "scratch", lambda _spark: warehouse)
+    listed_vs_traded(warehouse.spark, folder)
+    report = warehouse.report("listed_vs_traded").read()
+    assert rows_of(report) == [("LISTED", "listed"), ("TRADED", "traded")]

@@ -103,10 +103,8 @@ def test_the_jobs_can_be_run_one_by_one(run, inputs, warehouse, capsys):
     assert rows_of(warehouse.export("securities").read(), "lot_size") == [(10,)]
     assert run("expire-states", run_at=night(30)) == SUCCESS
     expired = {folder for (folder,) in rows_of(warehouse.report("expired_folders").read())}
-    assert expired == {
-        *warehouse.snapshot.superseded_folders(),
-        *warehouse.dimension.superseded_folders(),
-    }
+    earlier = [*warehouse.snapshot.generations()[:-1], *warehouse.dimension.generations()[:-1]]
+    assert expired == {table.path for table, _ in earlier}
     assert run("restore-snapshot", backup=capsys.readouterr().out.strip()) == SUCCESS
     assert "full_name" in ListingSnapshot(warehouse).tracked
 

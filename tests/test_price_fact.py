@@ -154,7 +154,8 @@ def test_an_empty_fact_is_built_in_full_whatever_the_window(job, warehouse):
 
 def test_each_file_of_the_fact_is_sorted_by_security(job, warehouse):
     job([trade(f"T{number * 37 % 101}", on, 1.0) for number in range(101) for on in (1, 2)]).write()
-    files = [pq.ParquetFile(file).read() for file in data_files(warehouse.fact.path)]
+    of_prices = [file for file in data_files(warehouse.fact.path) if "_splits" not in file.parts]
+    files = [pq.ParquetFile(file).read() for file in of_prices]
     assert len(files) == 2
     assert all(file == file.sort_by("sec_id") for file in files)
 

@@ -150,3 +150,9 @@ def test_a_vanished_security_holds_back_the_export(spark, warehouse):
     export = export_securities(warehouse, build(listed("A", 2)))
     assert not is_released(export)
     assert rows_of(export.read(), "security_key") == [("MOEX|A|2026-03-02 00:00:00.000000+00",)]
+
+
+def test_a_listing_older_than_the_snapshot_is_not_ignored_in_silence(snapshot, loads, caplog):
+    snapshot.catch_up(loads(listed("C", 1)))
+    assert "is ignored" in caplog.text
+    assert snapshot.read().where("sec_id = 'C'").isEmpty()

@@ -82,8 +82,7 @@ def test_a_generation_counts_only_once_it_is_verified(versioned, things):
 
     versioned.replace(things(("c", 3)))
     assert rows_of(versioned.read()) == [("c", 3)]
-    superseded = [Path(folder).name for folder in versioned.superseded_folders()]
-    assert superseded == ["v000001", "v000002"]
+    assert [Path(table.path).name for table, _ in versioned.generations()] == ["v000001", "v000003"]
 
 
 def test_an_empty_generation_keeps_its_columns(versioned, things):
