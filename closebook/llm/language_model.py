@@ -192,7 +192,7 @@ def _contexts(classes: np.ndarray, bounds: np.ndarray, length: int, before_text:
 
 
 def _count_tokens(batches: Batches) -> Iterator[Columns]:
-    for batch in text_slices(batches, limit=4 * SLICE_BYTES):
+    for batch in text_slices(batches, limit=8 * SLICE_BYTES):
         codes, distinct, _ = _tokens(batch["text"])
         yield {"token": distinct, "count": np.bincount(codes)}
 

@@ -12,7 +12,8 @@ from closebook.llm.arrays import binary_rows, owners, ranges
 from closebook.llm.bin_packing import Bins, plan_bins
 from closebook.llm.corpus import texts_of
 from closebook.llm.prefix_sums import PrefixSums, constants, count_at_most
-from closebook.llm.tokenizing import TextEncoder, shared_encoder
+from closebook.llm.tokenizing import TextEncoder
+from closebook.llm.worker_memory import kept_between_tasks
 from closebook.llm.workers import Batches, Columns, map_batches, text_slices
 from closebook.operators.scratch import materialize
 
@@ -26,8 +27,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     """
 
     def cut(batches: Batches) -> Iterator[Columns]:
+        encoder = kept_between_tasks(TextEncoder, tokenizer_path)
         for batch in text_slices(batches):
-            encoder = shared_encoder(TextEncoder, tokenizer_path)
             tokens = encoder.encode(batch["text"]).ended_by(end_id)
             counts = -(-tokens.counts // capacity)
             document, piece = owners(counts), ranges(0, counts)

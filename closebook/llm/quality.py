@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from closebook.llm import repetition
 from closebook.llm.corpus import drop_documents, texts_of
 from closebook.llm.fertility import ENTROPY_BLOCK, main_scripts, measure_fit
-from closebook.llm.tokenizing import WordEncoder, shared_encoder, vocabulary_path
+from closebook.llm.tokenizing import WordEncoder, vocabulary_path
 from closebook.llm.words import NON_SPACE, Words
+from closebook.llm.worker_memory import kept_between_tasks
 from closebook.llm.workers import Columns, map_texts
 from closebook.operators.lookup import Lookup
 from closebook.operators.scratch import materialize
@@ -117,7 +118,7 @@ def _measure(texts: pa.Array, vocabularies: Mapping[str, str]) -> Columns:
     codes, distinct = words.encoded()
     columns = {"script": main_scripts(texts), **repetition.surface_counts(texts, words, codes)}
     for name, path in vocabularies.items():
-        encoder = shared_encoder(WordEncoder, path)
+        encoder = kept_between_tasks(WordEncoder, path)
         tokens = encoder.encode(distinct).take(codes).joined(words.bounds)
         fit = measure_fit(tokens, encoder.is_fallback, columns["word_chars"])
         columns.setdefault("n_tokens", tokens.counts)

@@ -25,7 +25,8 @@ from closebook.llm.arrays import binary_rows, bounds_of
 from closebook.llm.corpus import texts_of
 from closebook.llm.prefix_sums import PrefixSums, range_partition
 from closebook.llm.simple8b import PackedIds
-from closebook.llm.tokenizing import TextEncoder, Tokens, shared_encoder
+from closebook.llm.tokenizing import TextEncoder, Tokens
+from closebook.llm.worker_memory import kept_between_tasks
 from closebook.llm.workers import Batches, Columns, map_batches, text_slices
 from closebook.operators.frames import shuffle_partitions
 from closebook.sources.files import FileSystem
@@ -109,8 +110,9 @@ def _segments(
     batches: Batches, tokenizer_path: str, end_id: int
 ) -> Iterator[tuple[int, bytes, int]]:
     """The part, the content and the number of ids of each segment, in order."""
+    encoder = kept_between_tasks(TextEncoder, tokenizer_path)
     for batch in text_slices(batches):
-        tokens = shared_encoder(TextEncoder, tokenizer_path).encode(batch["text"]).ended_by(end_id)
+        tokens = encoder.encode(batch["text"]).ended_by(end_id)
         parts = batch["part"].to_numpy()
         for first, end in pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)), len(parts)]):
             bounds = tokens.bounds[first : end + 1]

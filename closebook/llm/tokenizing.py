@@ -5,7 +5,7 @@ import os
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache, reduce
+from functools import cached_property, reduce
 from itertools import chain
 from pathlib import Path
 
@@ -207,12 +207,6 @@ class WordEncoder:
         return self._memory.tokens_of(distinct_words)
 
 
-@lru_cache(maxsize=2)
-def shared_encoder(kind: type, path: str) -> TextEncoder | WordEncoder:
-    """This process's encoder for a file, so that its memory of words outlasts a task."""
-    return kind(path)
-
-
 def _load_tokenizer(path: str) -> tokenizers.Tokenizer:
     tokenizer = tokenizers.Tokenizer.from_file(path)
     tokenizer.no_truncation()

@@ -17,11 +17,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from closebook.llm.arrays import chunks
+from closebook.llm.worker_memory import task_memory
 from closebook.operators.scratch import new_scratch_path
 from closebook.sources.files import FileSystem
 
 # Text handled at once. Working arrays take some tens of times as much.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, Any]
@@ -38,8 +39,9 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
-        for columns in function(batches):
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        with task_memory():
+            for columns in function(batches):
+                yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
@@ -64,9 +66,11 @@ def text_score(
     """The number that `function` gives each text. The row's other columns stay in the JVM."""
     _ship_package(spark)
 
-    def run(texts: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([[], *(function(batch["text"]) for batch in slices)]))
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with task_memory():
+            for texts in batches:
+                slices = text_slices([pa.record_batch({"text": texts})])
+                yield pa.array(np.concatenate([[], *(function(part["text"]) for part in slices)]))
 
     return F.arrow_udf(run, "double")(text)
 

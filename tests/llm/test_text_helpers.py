@@ -11,6 +11,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from closebook.llm.corpus import drop_documents, texts_of
 from closebook.llm.tokenizing import TextEncoder, Tokens, WordEncoder, vocabulary_path
 from closebook.llm.words import LOWER_ALPHANUMERIC, LOWER_NON_SPACE, NON_SPACE, Words
+from closebook.llm.worker_memory import kept_between_tasks, task_memory
 from closebook.llm.workers import text_slices
 from tests.comparison import in_order, rows_of
 from tests.llm.samples import ODD_ROWS, ODD_TEXTS, documents, words_of
@@ -77,6 +78,15 @@ def test_slices_keep_every_text_whole_and_in_order():
     assert len(slices) > 2 and pa.Table.from_batches(slices).equals(pa.table(batch))
 
 
+def test_a_worker_keeps_a_thing_only_while_its_tasks_ask_for_it():
+    def task(asks: bool) -> object:
+        with task_memory():
+            return kept_between_tasks(object) if asks else None
+
+    first, second, _, later = map(task, [True, True, False, True])
+    assert first is second and later is not first
+
+
 def test_a_verdict_reaches_only_the_text_it_is_about(spark, spark_without_broadcasts):
     for session in (spark, spark_without_broadcasts):
         docs = documents(session, [*ODD_ROWS, (0, ODD_ROWS[-6][1])])
