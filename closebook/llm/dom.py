@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 TEXT = "#text"
 
@@ -33,6 +33,23 @@ _CLOSED_BY = {
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Every branch takes the rest of the page if its end is missing, so nothing is scanned twice. The
+# standard library's parser needs quadratic time there.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (?P<closing>/?) (?P<tag>[a-zA-Z][^\s/>]*+)
+             (?P<attributes>(?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)? )*+) >?
+           | [!?/][^>]*+>? )""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""(/$|[^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# Elements whose content is not markup.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+_OVERLONG_REFERENCE = re.compile(r"&#\d{1000,}+")
+
 
 @dataclass(slots=True)
 class Node:
@@ -53,17 +70,27 @@ def parse_page(html: str) -> list[Node]:
     Two line breaks in a row end the text. Comments, scripts, styles, form controls and hidden
     elements leave nothing.
     """
-    parser = _Parser()
-    # Marked sections aren't HTML, and the standard parser raises on unknown ones.
-    parser.feed(html.replace("<![", "<! ["))
-    parser.close()
-    parser.end_text()
-    return parser.nodes
-
-
-class _Parser(HTMLParser):
+    html = _OVERLONG_REFERENCE.sub("&#0", html)
+    tree, position = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        tree.add_text(html[position : markup.start()])
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["closing"]:
+            tree.end_element(tag)
+        elif tag:
+            attributes = dict(_ATTRIBUTE.findall(markup["attributes"]))
+            tree.start_element(tag, {name.lower(): value for name, value in attributes.items()})
+            if "/" in attributes:
+                tree.end_element(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+    tree.add_text(html[position:])
+    tree.end_text()
+    return tree.nodes
+
+
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.nodes = [Node("body", -1, 0)]
         # The open elements, each with the node that takes its content; None for unseen content.
         self._open: list[tuple[str, int | None]] = [("", 0)]
@@ -72,7 +99,7 @@ class _Parser(HTMLParser):
         self._link_chars = 0
         self._after_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_element(self, tag: str, values: dict[str, str]) -> None:
         if tag in _BLOCKS:
             self._close_implied(tag)
         node = self._open[-1][1]
@@ -83,7 +110,6 @@ class _Parser(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
 
-        values = {name: value or "" for name, value in attrs}
         if tag in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
             node = None
         elif node is not None and tag in _BLOCKS:
@@ -93,7 +119,7 @@ class _Parser(HTMLParser):
         self._open.append((tag, node))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         while self._open_tags[tag]:
             innermost, node = self._open[-1]
             # The end of an inline element doesn't end a block that began inside it.
@@ -102,8 +128,9 @@ class _Parser(HTMLParser):
             if self._close_innermost() == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
-        if self._open[-1][1] is not None:
+    def add_text(self, escaped: str) -> None:
+        if escaped and self._open[-1][1] is not None:
+            data = unescape(escaped)
             self._parts.append(data)
             self._after_break &= data.isspace()
             if self._open_tags["a"]:

@@ -87,6 +87,12 @@ def test_marginals_are_those_of_summing_over_every_labelling():
         ("<div>a<p>b</p>c<hr>d</div></div></p>e", ["a", "b", "c", "d", "e"]),
         ("<p hidden>a<p>b<span style='display: none'>c</span>d", ["bd"]),
         ("<b><p>a</b>b</p>1 < 2 <![odd[ x ]]>", ["ab", "1 < 2"]),
+        ("<P CLASS=it's>a</P><SCRIPT>b</Script ><p>cut off<div cla", ["a", "cut off"]),
+        pytest.param("a&#" + "9" * 5000 + ";", ["a\ufffd"], id="endless reference"),
+        *(
+            pytest.param("a" + start * 100_000, ["a"], id=start)
+            for start in ("<a ", "<!--", '<p a="')
+        ),
         ("a<br> <br>b<br>c", ["a", "b c"]),
         ('<p title="a > b">c<svg/>d', ["cd"]),
     ],
