@@ -31,7 +31,7 @@ from closebook.llm.learning import Adam, Weights
 from closebook.llm.log_bilinear import NOISE_GROUP, LogBilinear
 from closebook.llm.words import LOWER_NON_SPACE, Words, eight_bytes_at
 from closebook.llm.workers import (
-    SLICE_BYTES,
+    BATCH_BYTES,
     Batches,
     Columns,
     map_batches,
@@ -192,7 +192,7 @@ def _contexts(classes: np.ndarray, bounds: np.ndarray, length: int, before_text:
 
 
 def _count_tokens(batches: Batches) -> Iterator[Columns]:
-    for batch in text_slices(batches, limit=8 * SLICE_BYTES):
+    for batch in text_slices(batches, limit=BATCH_BYTES):
         codes, distinct, _ = _tokens(batch["text"])
         yield {"token": distinct, "count": np.bincount(codes)}
 

@@ -146,7 +146,7 @@ class TextEncoder:
     word-level BPE do. One that shows other habits on a probe text gets whole texts instead.
     """
 
-    def __init__(self, path: str, remembered_words: int = 1_500_000):
+    def __init__(self, path: str, remembered_words: int = 1_200_000):
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._path = path
@@ -197,7 +197,7 @@ class WordEncoder:
     `is_fallback` tells by id whether a token is raw bytes instead of whole characters.
     """
 
-    def __init__(self, path: str, remembered_words: int = 500_000):
+    def __init__(self, path: str, remembered_words: int = 300_000):
         load = _load_sentencepiece if path.endswith(".model") else _load_ranks
         encode, self.is_fallback = load(path)
         self._memory = WordMemory(encode, remembered_words)

@@ -23,6 +23,9 @@ from closebook.sources.files import FileSystem
 
 # Text handled at once. Working arrays take some tens of times as much.
 SLICE_BYTES = 1 << 20
+# Rows sent to Python at once. The JVM and the worker each hold a batch more than once.
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, Any]
@@ -35,7 +38,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each task's batches into rows of `schema`, which `function` yields as named columns."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
@@ -64,7 +67,7 @@ def text_score(
     spark: SparkSession, function: Callable[[pa.Array], np.ndarray], text: Column
 ) -> Column:
     """The number that `function` gives each text. The row's other columns stay in the JVM."""
-    _ship_package(spark)
+    _prepare(spark)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with task_memory():
@@ -102,6 +105,13 @@ def sum_over_tasks(
     return total
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. A batch size that the user has set is left alone."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send the library's modules to the executors, unless it runs from a submitted archive."""
     if spark.sparkContext in _supplied or not _PACKAGE.is_dir():

@@ -12,7 +12,7 @@ from closebook.llm.corpus import drop_documents, texts_of
 from closebook.llm.tokenizing import TextEncoder, Tokens, WordEncoder, vocabulary_path
 from closebook.llm.words import LOWER_ALPHANUMERIC, LOWER_NON_SPACE, NON_SPACE, Words
 from closebook.llm.worker_memory import kept_between_tasks, task_memory
-from closebook.llm.workers import text_slices
+from closebook.llm.workers import BATCH_BYTES, map_batches, text_slices
 from tests.comparison import in_order, rows_of
 from tests.llm.samples import ODD_ROWS, ODD_TEXTS, documents, words_of
 
@@ -78,6 +78,14 @@ def test_slices_keep_every_text_whole_and_in_order():
     assert len(slices) > 2 and pa.Table.from_batches(slices).equals(pa.table(batch))
 
 
+def test_python_gets_batches_of_bounded_bytes(spark):
+    def sizes(batches):
+        yield {"bytes": [batch.nbytes for batch in batches]}
+
+    texts = spark.newSession().range(0, 2000, numPartitions=1).select(F.repeat(F.lit("x"), 10_000))
+    assert max(rows_of(map_batches(texts, sizes, "bytes bigint")))[0] < 1.1 * BATCH_BYTES
+
+
 def test_a_worker_keeps_a_thing_only_while_its_tasks_ask_for_it():
     def task(asks: bool) -> object:
         with task_memory():
