@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from closebook.llm.corpus import whole_text
 from closebook.llm.rounds import RoundTables
-from closebook.operators.skew import Salting
 
 _MESSAGE = ["tree_id", "message_id"]
 
@@ -95,11 +94,8 @@ def _climb(messages: DataFrame, tables: RoundTables) -> list[DataFrame]:
             return hops
         climbing = progress.get["climbing"]
         upper = hops[-1].toDF("tree_id", "above", "next", "more_length", "more_total")
-        lower = hops[-1].where("above IS NOT NULL")
-        salting = Salting(lower, ["tree_id", "above"])
-        doubled = salting.scatter(lower, "salt").join(
-            salting.replicate(upper, "salt"), [*salting.keys, "salt"], "left"
-        )
+        # Adaptive execution splits this join where one message has very many replies.
+        doubled = hops[-1].where("above IS NOT NULL").join(upper, ["tree_id", "above"], "left")
         hop = hops[-1].where("above IS NULL").union(
             doubled.select(
                 *_MESSAGE,
