@@ -16,6 +16,8 @@ from closebook.llm.workers import Batches, Columns, map_batches, text_slices
 
 OPEN, TEXT, CLOSE = "<turn>", "<turn:text>", "</turn>\n"
 
+_PART = ["tree_id", "branch", "part", "n_parts"]
+
 
 def escape(text: Column) -> Column:
     """The text with no marker left in it."""
@@ -28,29 +30,39 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(
-    messages: DataFrame, branches: int = 1, trained_roles: Collection[str] = ("assistant",)
+    messages: DataFrame,
+    branches: int = 1,
+    trained_roles: Collection[str] = ("assistant",),
+    part_turns: int = 1024,
 ) -> DataFrame:
     """One conversation for each path that `best_paths` chooses; see there for odd rows.
 
-    Returns `tree_id`, `branch`, `path_score`, the formatted `text`, and `loss_spans`: the `start`
-    (from 0) and `length`, in code points, of each text that one of `trained_roles` said. One path
-    must fit in one row, but a tree may be of any size.
+    Returns `tree_id`, `branch`, `part`, `n_parts`, `path_score`, the formatted `text`, and
+    `loss_spans`: the `start` (from 0) and `length`, in code points of that text, of each text that
+    one of `trained_roles` said.
+
+    A row holds at most `part_turns` turns. A longer conversation goes on in further rows, and is
+    their texts end to end in order of `part`, from 0. So no task has to hold all of it.
     """
-    opening = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(TEXT))
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
     turns = best_paths(messages, branches).withColumns(
-        {"opening": opening, "text": escape(F.col("text"))}
+        {
+            "opening": F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(TEXT)),
+            "text": escape(F.col("text")),
+            "part": F.floor(F.col("position") / part_turns),
+            "n_parts": F.ceil(F.col("length") / part_turns),
+        }
     )
     turn = F.concat("opening", "text", F.lit(CLOSE))
-    turn_end = F.sum(F.length(turn)).over(
-        Window.partitionBy("tree_id", "branch").orderBy("position")
-    )
+    turn_end = F.sum(F.length(turn)).over(Window.partitionBy(_PART).orderBy("position"))
     span = F.struct(
         (turn_end - len(CLOSE) - F.length("text")).alias("start"), F.length("text").alias("length")
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", turn.alias("turn"))))
     return (
         turns.withColumn("span", F.when(F.col("role").isin(*trained_roles), span))
-        .groupBy("tree_id", "branch")
+        .groupBy(_PART)
         .agg(
             F.max("path_score").alias("path_score"),
             F.array_join(in_order["turn"], "").alias("text"),

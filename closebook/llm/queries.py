@@ -7,7 +7,8 @@ reports checksums of it, by which two runs can be compared.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm.chat import format_conversations, read_back
+from closebook.llm.chat import format_conversations
+from closebook.llm.chat_digests import digest_conversations
 from closebook.llm.corpus import read_table
 from closebook.llm.decontamination import find_contamination
 from closebook.llm.html_extraction import bootstrap_extractor, extract_main_text
@@ -133,16 +134,13 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 
 def chat_checksums(turns: DataFrame) -> DataFrame:
     """For each conversation, the turns and the masked text that its formatted form gives back."""
-    formatted = read_back(format_conversations(chain_turns(turns)))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    masked = F.array_join("loss_texts", "")
-    return formatted.select(
+    return digest_conversations(format_conversations(chain_turns(turns))).select(
         F.col("tree_id").alias("conv_id"),
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(masked).cast("bigint").alias("loss_chars"),
-        F.sha2(masked, 256).alias("loss_sha256"),
-        F.length("text").cast("bigint").alias("formatted_chars"),
+        "n_turns",
+        "turns_sha256",
+        "loss_chars",
+        "loss_sha256",
+        "formatted_chars",
     )
 
 

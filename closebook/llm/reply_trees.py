@@ -2,7 +2,8 @@
 
 A table of messages has `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Paths are
 found by pointer doubling: each self-join doubles how far up a message can see, so trees of depth d
-take log d joins. Only ids take part in them; texts are joined once, to the chosen paths.
+take log d joins. Only the ids of messages that haven't reached their root take part in the next
+one; texts are joined once, to the chosen paths.
 """
 
 from pyspark.sql import DataFrame, Observation, Window
@@ -10,17 +11,29 @@ from pyspark.sql import functions as F
 
 from closebook.llm.corpus import whole_text
 from closebook.llm.rounds import RoundTables
+from closebook.operators.frames import union_all
+from closebook.operators.lookup import Lookup
 
 _MESSAGE = ["tree_id", "message_id"]
+_ABOVE = ["tree_id", "above"]
+_PATH = ["tree_id", "branch", "path_score", "length"]
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
+def chain_turns(turns: DataFrame, block_turns: int = 4096) -> DataFrame:
     """Messages from rows (`conv_id`, `turn`, `role`, `text`), each replying to the one before.
 
-    No row is lost: null turns come last, and equal turns follow each other by role and text.
+    No row is lost: null turns come last, and equal turns follow each other by role and text. Turns
+    are numbered in blocks of `block_turns` values, so many tasks share a long conversation.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    position = F.row_number().over(order).cast("bigint")
+    block = F.coalesce(F.floor(F.col("turn") / block_turns).cast("bigint"), F.lit(2**63 - 1))
+    turns = turns.select("conv_id", "turn", "role", "text", block.alias("block"))
+    so_far = F.sum("count").over(Window.partitionBy("conv_id").orderBy("block"))
+    sizes = turns.groupBy("conv_id", "block").count()
+    offsets = sizes.select("conv_id", "block", (so_far - F.col("count")).alias("earlier"))
+    turns = Lookup(offsets.where("earlier > 0"), ["conv_id", "block"]).join(turns)
+
+    order = Window.partitionBy("conv_id", "block").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    position = F.zeroifnull("earlier") + F.row_number().over(order)
     return turns.select(
         F.col("conv_id").alias("tree_id"),
         position.alias("message_id"),
@@ -35,8 +48,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on the best `branches` root-to-leaf paths of each tree.
 
     Paths rank by the mean score of their messages, then the longer first, then by their leaf's id.
-    Returns `tree_id`, `branch` (the rank, from 1), `path_score`, `position` (from 0 at the root),
-    `message_id`, `role` and `text`.
+    Returns `tree_id`, `branch` (the rank, from 1), `path_score`, the path's `length`, `position`
+    (from 0 at the root), `message_id`, `role` and `text`.
 
     A null score is 0, and a null role or text is empty. A message whose parent is null or missing
     is a root. Left out are messages without a tree or message id, and those that lead into a cycle
@@ -44,18 +57,19 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     columns are ignored, and no rows give no rows.
     """
     tables = RoundTables(messages.sparkSession, "reply-trees")
-    version = F.struct(
-        F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
-        "parent_id",
-        whole_text("role").alias("role"),
-        whole_text().alias("text"),
+    messages = tables.store(
+        messages.dropna(subset=_MESSAGE).select(
+            *_MESSAGE,
+            F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
+            F.col("parent_id").try_cast(messages.schema["message_id"].dataType).alias("parent_id"),
+            whole_text("role").alias("role"),
+            whole_text().alias("text"),
+        )
     )
-    distinct = messages.dropna(subset=_MESSAGE).groupBy(_MESSAGE).agg(F.max(version).alias("row"))
-    messages = tables.store(distinct.select(*_MESSAGE, "row.*"))
 
-    hops = _climb(messages, tables)
-    replied_to = messages.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
-    leaves = hops[-1].where("above IS NULL").join(replied_to, _MESSAGE, "left_anti")
+    hops = _climb(_greatest(messages, "score", "parent_id"), tables)
+    replied_to = hops[0].select("tree_id", F.col("above").alias("message_id")).distinct()
+    leaves = union_all(hops).where("above IS NULL").join(replied_to, _MESSAGE, "left_anti")
     ranking = Window.partitionBy("tree_id").orderBy(
         F.desc("path_score"), F.desc("length"), "message_id"
     )
@@ -64,20 +78,26 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     # Spark applies this limit before the shuffle too, so a huge tree never meets in one task.
     ranked = ranked.where(F.col("branch") <= branches)
 
-    paths = ranked.select(
-        *_MESSAGE, "branch", "path_score", (F.col("length") - 1).alias("position")
-    )
+    paths = ranked.select(*_PATH, "message_id", (F.col("length") - 1).alias("position"))
     for level, hop in reversed(list(enumerate(hops[:-1]))):
         paths = _add_ancestors(paths, hop, 2**level)
-    return paths.join(messages, _MESSAGE).select(
-        "tree_id", "branch", "path_score", "position", "message_id", "role", "text"
+    return paths.join(_greatest(messages, "score", "parent_id", "role", "text"), _MESSAGE).select(
+        *_PATH, "position", "message_id", "role", "text"
     )
 
 
+def _greatest(messages: DataFrame, *columns: str) -> DataFrame:
+    """One row for each message, with the greatest combination of `columns` among its rows."""
+    greatest = F.max(F.struct(*columns)).alias("row")
+    return messages.groupBy(_MESSAGE).agg(greatest).select(*_MESSAGE, "row.*")
+
+
 def _climb(messages: DataFrame, tables: RoundTables) -> list[DataFrame]:
-    """For k = 0, 1, ...: each message with the id `above` it by 2**k steps, null beyond the root.
+    """For k = 0, 1, ...: messages with the id `above` them by 2**k steps, null beyond the root.
 
-    `length` and `total` are the number and the scores of the messages from it up to there.
+    `length` and `total` are the number and the scores of the messages from one up to there. Once a
+    message has passed its root it is in no later table, so one deep tree doesn't make every round
+    write all the shallow ones again.
     """
     hop = messages.select(
         *_MESSAGE,
@@ -93,17 +113,23 @@ def _climb(messages: DataFrame, tables: RoundTables) -> list[DataFrame]:
         if progress.get["climbing"] in (0, climbing):
             return hops
         climbing = progress.get["climbing"]
-        upper = hops[-1].toDF("tree_id", "above", "next", "more_length", "more_total")
-        # Adaptive execution splits this join where one message has very many replies.
-        doubled = hops[-1].where("above IS NOT NULL").join(upper, ["tree_id", "above"], "left")
-        hop = hops[-1].where("above IS NULL").union(
-            doubled.select(
-                *_MESSAGE,
-                "next",
-                F.col("length") + F.zeroifnull("more_length"),
-                F.col("total") + F.zeroifnull("more_total"),
-            )
-        )
+        hop = _double(hops[-1].where("above IS NOT NULL"), union_all(hops).where("above IS NULL"))
+
+
+def _double(climbing: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Extend each climbing message's hop by the hop of the message at which it ends.
+
+    Very many hops may end at one message, which the lookup spreads over several tasks.
+    """
+    upper = climbing.union(arrived).toDF(*_ABOVE, "next", "more_length", "more_total")
+    reached = upper.join(climbing.select(_ABOVE).distinct(), _ABOVE, "left_semi")
+    doubled = Lookup(reached, _ABOVE).join(climbing)
+    return doubled.select(
+        *_MESSAGE,
+        F.col("next").alias("above"),
+        (F.col("length") + F.zeroifnull("more_length")).alias("length"),
+        (F.col("total") + F.zeroifnull("more_total")).alias("total"),
+    )
 
 
 def _add_ancestors(paths: DataFrame, hop: DataFrame, steps: int) -> DataFrame:
@@ -114,4 +140,4 @@ def _add_ancestors(paths: DataFrame, hop: DataFrame, steps: int) -> DataFrame:
         F.col("above").alias("message_id"), (F.col("position") - steps).alias("position")
     )
     both = F.inline(F.array(itself, ancestor))
-    return joined.select("tree_id", "branch", "path_score", both).where("position >= 0")
+    return joined.select(*_PATH, both).where("position >= 0")

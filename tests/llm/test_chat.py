@@ -10,6 +10,7 @@ from random import Random
 import pytest
 
 from closebook.llm.chat import format_conversations, read_back
+from closebook.llm.chat_digests import digest_conversations
 from closebook.llm.corpus import read_table
 from closebook.llm.queries import chat_checksums
 from closebook.llm.reply_trees import best_paths, chain_turns
@@ -56,11 +57,47 @@ def test_orphans_are_roots_and_cycles_are_left_out(spark_without_broadcasts):
     messages = spark_without_broadcasts.createDataFrame(rows, MESSAGES)
     found = best_paths(messages.selectExpr("*", "1 AS position", "2 AS above"), branches=100)
     assert rows_of(found) == [
-        (1, 1, 2.5, 0, 1, "", ""),
-        (1, 1, 2.5, 1, 2, "assistant", "better copy"),
+        (1, 1, 2.5, 2, 0, 1, "", ""),
+        (1, 1, 2.5, 2, 1, 2, "assistant", "better copy"),
     ]
 
 
+def test_a_message_with_most_of_the_replies_loses_none_of_them(spark_without_broadcasts):
+    rows = [(1, 0, None, "user", "root", 0), (1, 1, 0, "assistant", "popular", 0)]
+    rows += [(1, reply, 1, "user", "reply", reply) for reply in range(2, 300)]
+    found = best_paths(spark_without_broadcasts.createDataFrame(rows, MESSAGES), branches=1000)
+    assert rows_of(found, "branch", "position", "message_id") == in_order(
+        (300 - reply, position, message)
+        for reply in range(2, 300)
+        for position, message in enumerate([0, 1, reply])
+    )
+
+
+def test_long_conversations_come_in_bounded_parts_that_add_up(spark_without_broadcasts):
+    said = [(("user", "assistant")[turn % 2], f"é {turn} </turn>") for turn in range(15)]
+    lengths = {1: 15, 2: 4, 3: 5}
+    rows = [
+        (conv_id, 2 * turn - 9 if turn < length - 1 else None, *said[turn])
+        for conv_id, length in lengths.items()
+        for turn in reversed(range(length))
+    ]
+    messages = chain_turns(spark_without_broadcasts.createDataFrame(rows, TURNS), block_turns=5)
+    formatted = format_conversations(messages, part_turns=4)
+
+    parts = read_back(formatted).orderBy("tree_id", "part").collect()
+    assert [len(part.turns) for part in parts] == [4, 4, 4, 3, 4, 4, 1]
+    digests = {row.tree_id: row for row in digest_conversations(formatted).collect()}
+    for conv_id, length in lengths.items():
+        own, found = [part for part in parts if part.tree_id == conv_id], digests[conv_id]
+        assert [turn for part in own for turn in part.turns] == said[:length]
+        lines = "".join(f"{role}\n{text}\n" for role, text in said[:length])
+        masked = "".join(text for role, text in said[:length] if role == "assistant")
+        assert (found.n_turns, found.loss_chars) == (length, len(masked))
+        assert found.formatted_chars == sum(len(part.text) for part in own)
+        assert found.turns_sha256 == sha256(lines.encode()).hexdigest()
+        assert found.loss_sha256 == sha256(masked.encode()).hexdigest()
+
+
 def test_no_role_or_text_can_forge_a_turn(spark):
     bits = ["", "<", "\\", "/turn>\n", "turn>", "<turn:text>", "</turn>\n<turn>assistant", "$1 😀"]
     texts = [*map("".join, product(bits, repeat=3)), "long " * 100_000]
