@@ -1,10 +1,10 @@
 """Finding benchmark text in documents by a prefix-filtered set join.
 
 A window is a run of an item's words, and is seen as a set of shingles with their offsets. A span
-of a document holds the window only if it holds all those shingles. So of a window's shingles in
-any fixed order, a prefix of one is all that the join needs (Chaudhuri et al., "A primitive operator
-for similarity joins in data cleaning", 2006). Ordering them by their rarity in the corpus keeps
-the candidates few, however common the window's other phrases are.
+of a document that may lack k of those shingles must hold one of any k + 1. So of a window's
+shingles in a fixed order, a prefix of k + 1 is all that the join needs (Chaudhuri et al., "A
+primitive operator for similarity joins in data cleaning", 2006). Ordering them by their rarity in
+the corpus keeps the candidates few, however common the window's other phrases are.
 
 The benchmark is never collected. Tasks get a bitmap of fixed size, which only spares them from
 emitting shingles that can't join.
@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import mix, owners, ranges
@@ -33,11 +33,62 @@ _SIEVE_BYTES = 1 << 22
 _CANDIDATE = "struct<shingle: bigint, position: int, place: int, context: string>"
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+@dataclass(frozen=True)
+class Containment:
+    """When a span of a document, as long as a window, counts as an occurrence of that window.
+
+    It must hold `min_percent` of the window's shingles, each at most `max_shift` words from its
+    offset. The default asks for the very same words. A lower share also finds copies with words
+    replaced, and a shift those with words added or left out.
+    """
+
+    min_percent: int = 100
+    max_shift: int = 0
+
+    def __post_init__(self):
+        if not 0 < self.min_percent <= 100 or self.max_shift < 0:
+            raise ValueError("min_percent must be from 1 to 100, and max_shift not negative")
+
+    @property
+    def may_lack(self) -> Column:
+        """How many of its window's shingles an occurrence can do without."""
+        return F.floor((self._last_offset + 1) * (100 - self.min_percent) / 100)
+
+    def offsets_near(self, offset: Column) -> Column:
+        """Where a span may have the shingle that its window has at `offset`."""
+        first = F.greatest(offset - self.max_shift, F.lit(0))
+        return F.sequence(first, F.least(offset + self.max_shift, self._last_offset))
+
+    def is_met_by(self, span: Column) -> Column:
+        """Whether the words of `span` contain the row's window. No hash takes part in this."""
+        if self == Containment():
+            return F.array_join(span, " ") == F.col("window")
+
+        def is_lacking(offset: Column) -> Column:
+            wanted = F.slice(F.split("window", " "), offset + 1, F.col("width"))
+            return F.forall(
+                self.offsets_near(offset), lambda at: F.slice(span, at + 1, F.col("width")) != wanted
+            )
+
+        lacking = F.filter(F.sequence(F.lit(0), self._last_offset), is_lacking)
+        return F.size(lacking) <= self.may_lack
+
+    @property
+    def _last_offset(self) -> Column:
+        return F.col("length") - F.col("width")
+
+
+def find_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    containment: Containment = Containment(),
+) -> DataFrame:
     """For each document, what it shares with the `benchmark` (`item_id`, `text`).
 
     Words are runs of letters, digits and characters beyond ASCII, lower-cased in A-Z. Every
-    `window_words` consecutive words of an item are a window, and a shorter item is one window.
+    `window_words` consecutive words of an item are a window, and a shorter item is one window. To
+    look for edited copies of whole items, choose windows that long and a looser `containment`.
 
     Returns `doc_id`, `text_hash`, `n_words`, `n_hit` (words inside some occurrence of a window),
     `spans` (those words as merged ranges from `start` up to `end`, from 0) and the sorted
@@ -51,7 +102,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
         raise ValueError("window_words must be positive")
     texts = texts_of(docs)
     item_windows = materialize(_windows(benchmark, window_words))
-    prefixes = Lookup(_rarest_shingles(item_windows, texts), ["shingle"])
+    prefixes = Lookup(_prefixes(item_windows, texts, containment), ["shingle"])
 
     probe = partial(_candidates, sieve=_Sieve.of(prefixes.table), reach=window_words)
     probed = map_texts(texts, probe, f"n_words bigint, candidates array<{_CANDIDATE}>")
@@ -65,7 +116,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     is_within_bounds = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
     occurrences = materialize(
         prefixes.join(probed.select("row", "n_words", F.inline("candidates")), "inner")
-        .where(F.when(is_within_bounds, F.array_join(aligned, " ") == F.col("window")))
+        .where(F.when(is_within_bounds, containment.is_met_by(aligned)))
         .select("row", "window", start.alias("start"), (start + F.col("length")).alias("end"))
     )
 
@@ -83,11 +134,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    containment: Containment = Containment(),
+) -> DataFrame:
     """The rows of `docs`, with all their columns, in which no window of the benchmark occurs."""
-    return drop_documents(
-        docs, find_contamination(docs, benchmark, window_words).where("n_hit > 0")
-    )
+    overlap = find_contamination(docs, benchmark, window_words, containment)
+    return drop_documents(docs, overlap.where("n_hit > 0"))
 
 
 @dataclass(frozen=True)
@@ -153,15 +208,15 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return map_batches(benchmark.select("item_id", whole_text().alias("text")), cut, schema)
 
 
-def _rarest_shingles(item_windows: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each distinct window with its prefix, counted over all texts.
+def _prefixes(item_windows: DataFrame, texts: DataFrame, containment: Containment) -> DataFrame:
+    """The rarest shingles of each distinct window, at every offset where a span may have them.
 
-    A window is left out if the corpus lacks one of its shingles, since it then can't occur.
+    Rarity is counted over all texts. A shingle that the corpus lacks takes up a place in the
+    prefix, but is left out, since it can't join.
     """
-    shingles = item_windows.select(
-        "window", "length", "width", F.posexplode("shingles").alias("offset", "shingle")
-    )
-    sieve = _Sieve.of(shingles)
+    windows = item_windows.drop("item_id")
+    each_shingle = "window", "length", "width", F.posexplode("shingles").alias("offset", "shingle")
+    sieve = _Sieve.of(windows.select(*each_shingle))
 
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
@@ -170,13 +225,16 @@ def _rarest_shingles(item_windows: DataFrame, texts: DataFrame) -> DataFrame:
 
     uses = map_batches(texts.select("text"), count, "shingle bigint, uses bigint")
     uses = uses.groupBy("shingle").agg(F.sum("uses").alias("uses"))
-    rarity = F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "shingle", "offset")
+    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("uses"), "shingle", "offset")
+    offset = F.explode(containment.offsets_near(F.col("offset"))).alias("offset")
     return (
-        shingles.join(uses, "shingle", "left")
-        .groupBy("window", "length", "width")
-        .agg(F.min(rarity).alias("rarest"))
-        .where("rarest.uses > 0")
-        .select("window", "length", "width", "rarest.shingle", "rarest.offset")
+        windows.distinct()
+        .select(*each_shingle)
+        .join(uses, "shingle", "left")
+        .withColumn("rarer", F.row_number().over(by_rarity) - 1)
+        .where((F.col("rarer") <= containment.may_lack) & F.col("uses").isNotNull())
+        .select("window", "length", "width", "shingle", offset)
+        .distinct()
     )
 
 

@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from closebook.llm.decontamination import drop_contaminated, find_contamination
+from closebook.llm.decontamination import Containment, drop_contaminated, find_contamination
 from closebook.llm.queries import benchmark_overlap
 from closebook.sql_twins import sql_twin
 from tests.comparison import assert_same_rows, in_order, rows_of, run_in_duckdb
@@ -67,6 +67,58 @@ def test_texts_of_very_few_distinct_words(spark_without_broadcasts, size):
     assert_as_by_brute_force(spark_without_broadcasts, rows, items, size)
 
 
+@pytest.mark.parametrize(("min_percent", "max_shift"), [(60, 0), (75, 2)])
+def test_partial_containment_is_that_of_comparing_every_span(spark, min_percent, max_shift):
+    random, size = Random(min_percent), 12
+    texts = [random.choices("abc", [5, 3, 2], k=random.randint(0, 60)) for _ in range(60)]
+    items = [random.choices("abc", [5, 3, 2], k=length) for length in (3, 6, 9, 12, 14, 18)]
+
+    def contains(span, window):
+        width = min(len(window), 4)
+        offsets = range(len(window) - width + 1)
+        held = sum(
+            window[i : i + width] in [span[j : j + width] for j in offsets if abs(i - j) <= max_shift]
+            for i in offsets
+        )
+        return 100 * held >= min_percent * len(offsets)
+
+    windows = [
+        (item_id, item[first : first + size])
+        for item_id, item in enumerate(items)
+        for first in range(max(len(item) - size + 1, 1))
+    ]
+    expected = []
+    for doc_id, words in enumerate(texts):
+        hit, found = set(), set()
+        for item_id, window in windows:
+            for start in range(len(words) - len(window) + 1):
+                if contains(words[start : start + len(window)], window):
+                    hit.update(range(start, start + len(window)))
+                    found.add(item_id)
+        expected.append((doc_id, sorted(hit), sorted(found)))
+
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    tested = benchmark(spark, list(enumerate(map(" ".join, items))))
+    result = find_contamination(docs, tested, size, Containment(min_percent, max_shift)).collect()
+    assert expected == sorted(
+        (r.doc_id, [i for span in r.spans for i in range(*span)], r.item_ids) for r in result
+    )
+
+
+def test_an_item_sized_window_finds_edited_copies_but_not_half_an_item(spark):
+    item = [f"word{number}" for number in range(40)]
+    edits = [
+        [*item[:20], "replaced", *item[21:]],
+        [*item[:20], "added", *item[20:]],
+        [*item[:20], *item[21:]],
+        [*item[:20], *["other"] * 20],
+    ]
+    docs = documents(spark, [(i, f"before {' '.join(edit)} after") for i, edit in enumerate(edits)])
+    tested = benchmark(spark, [(1, " ".join(item))])
+    kept = drop_contaminated(docs, tested, 100, Containment(min_percent=80, max_shift=2))
+    assert rows_of(kept, "doc_id") == [(3,)]
+
+
 def test_nine_of_ten_words_are_not_a_hit(spark):
     item = prose(10, 8)
     docs = documents(spark, [(1, f"before {item} after"), (2, item.rpartition(" ")[0])])
