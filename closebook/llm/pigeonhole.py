@@ -210,9 +210,8 @@ def _tiles(rows: DataFrame, tile_size: int) -> DataFrame:
         F.pmod(F.xxhash64("code"), side).alias("own"),
         F.explode(F.sequence(F.lit(0), side - 1)).alias("each"),
     )
-    of_probe, of_entry = F.xxhash64(
-        "part", "bits", "each", "own"
-    ), F.xxhash64("part", "bits", "own", "each")
+    of_probe = F.xxhash64("part", "bits", "each", "own")
+    of_entry = F.xxhash64("part", "bits", "own", "each")
     return spread.select(
         F.when(F.col("is_probe"), of_probe).otherwise(of_entry).alias("tile"), "is_probe", "code"
     )

@@ -132,10 +132,11 @@ class WindowClassifier:
     def _windows(self, texts: pa.Array) -> Windows:
         counts, codes, distinct = _split(texts)
         word, rows = [np.empty(0, np.intp)], [np.empty(0, np.intp)]
+        tables = [
+            (_word_keys, self.known_words, 0),
+            (_ngram_keys, self.known_ngrams, len(self.known_words)),
+        ]
         for some in chunks(np.diff(distinct.offsets), _BYTES_AT_ONCE):
-            tables = (_word_keys, self.known_words, 0), (
-                _ngram_keys, self.known_ngrams, len(self.known_words)
-            )
             for kind, known, first_row in tables:
                 owner, keys = kind(distinct.part(some))
                 found = pc.index_in(keys, pa.array(known)).fill_null(-1).to_numpy()
