@@ -80,9 +80,9 @@ def compact_history(
     compaction.compact_history(warehouse, target_file_bytes)
 
 
-def build_fact(warehouse: Warehouse, run_at: datetime) -> Outcome:
+def build_fact(warehouse: Warehouse, run_at: datetime, export_day: date | None = None) -> Outcome:
     """Rebuild the whole price fact from the raw layer."""
-    return FactJob.from_raw_layer(warehouse, run_at).build().outcome
+    return _mend_fact(warehouse, run_at, FactJob.build, export_day)
 
 
 def merge_fact(warehouse: Warehouse, trade_day: date, run_at: datetime) -> Outcome:
@@ -121,8 +121,9 @@ def _mend_fact(
     export_day: date | None,
 ) -> Outcome:
     job = FactJob.from_raw_layer(warehouse, run_at)
-    run = step(job) if export_day is None else exports.run_and_export(job, step, export_day)
-    return run.outcome
+    if export_day is None:
+        return exports.run_for_next_export(job, step).outcome
+    return exports.run_and_export(job, step, export_day).outcome
 
 
 def build_dimension(warehouse: Warehouse, run_at: datetime) -> Outcome:
@@ -278,7 +279,7 @@ OPTIONS = {
     "first_day": {"type": date.fromisoformat, "help": "first trade day to load"},
     "last_day": {"type": date.fromisoformat, "help": "last trade day; the first by default"},
     "window_start": {"type": date.fromisoformat, "help": "first trade day to merge"},
-    "export_day": {"type": date.fromisoformat, "help": "trade day whose export gets the changes"},
+    "export_day": {"type": date.fromisoformat, "help": "release the changes now, in this export"},
     "look_back_days": {"type": int, "help": "days to merge before the fact's last day"},
     "target_file_bytes": {"type": int, "help": "size that compacted files aim at"},
     "batch_bytes": {"type": int, "help": "bytes of input files that a batch aims at"},

@@ -8,7 +8,7 @@ site's copy equal to the fact.
 
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,19 @@ def run_and_export(job: FactJob, step: Step, trade_day: date) -> FactRun:
     return replace(run, outcome=release_prices(job.warehouse, trade_day, run.outcome))
 
 
+def run_for_next_export(job: FactJob, step: Step) -> FactRun:
+    """Run a step between two nights, and let the next released export take what it changes.
+
+    The changes join the last export if that is held back, and otherwise open the following day's.
+    Before the first export the site has no copy to keep up to date.
+    """
+    days = exported_days(job.warehouse)
+    if not days:
+        return step(job)
+    is_held = not is_released(price_changes(job.warehouse, days[-1]))
+    return export_changes(job, step, days[-1] if is_held else max(days) + timedelta(days=1))
+
+
 def export_changes(job: FactJob, step: Step, trade_day: date) -> FactRun:
     """Run a step, and put what it changes into a trade day's export without releasing that.
 

@@ -5,7 +5,13 @@ import pytest
 
 from closebook.conventions import BEGINNING_OF_TIME
 from closebook.models.price_fact import PRICE_FACT, price_fact, since
-from closebook.plans.exports import is_released, merge_and_export, price_changes, run_and_export
+from closebook.plans.exports import (
+    is_released,
+    merge_and_export,
+    price_changes,
+    run_and_export,
+    run_for_next_export,
+)
 from closebook.plans.fact import FactJob
 from closebook.plans.outcomes import Outcome
 from closebook.plans.queries import build_cost_report
@@ -119,6 +125,24 @@ def test_the_nightly_merge_rewrites_seven_days_and_deletes_nothing(job, warehous
     ]
 
 
+@pytest.mark.parametrize("next_night", [11, 13])
+def test_a_repair_between_nights_goes_out_with_the_next_export(job, warehouse, next_night):
+    def take_export(on: int) -> dict[str, tuple]:
+        export = price_changes(warehouse, day(on))
+        assert is_released(export)
+        return {row[0]: row for row in rows_of(export.read(), *copied)}
+
+    copied, late = ("price_key", "close_price", "split_cum_factor"), [split("A", 3, 1, 10)]
+    merge_and_export(job(TRADES), day(10))
+    site = take_export(10)
+    assert run_for_next_export(job(TRADES, late), FactJob.repair).outcome is Outcome.SUCCESS
+    assert take_export(10) == site
+
+    merge_and_export(job([*TRADES, trade("A", next_night, 9.0)], late), day(next_night))
+    site |= take_export(next_night)
+    assert sorted(site.values()) == rows_of(warehouse.fact.read(), *copied)
+
+
 def test_a_rerun_after_a_stop_loses_no_exported_change(job, warehouse, monkeypatch):
     def stop(*_):
         raise InterruptedError
