@@ -66,9 +66,8 @@ class Containment:
 
         def is_lacking(offset: Column) -> Column:
             wanted = F.slice(F.split("window", " "), offset + 1, F.col("width"))
-            return F.forall(
-                self.offsets_near(offset), lambda at: F.slice(span, at + 1, F.col("width")) != wanted
-            )
+            places = self.offsets_near(offset)
+            return F.forall(places, lambda at: F.slice(span, at + 1, F.col("width")) != wanted)
 
         lacking = F.filter(F.sequence(F.lit(0), self._last_offset), is_lacking)
         return F.size(lacking) <= self.may_lack

@@ -1,5 +1,6 @@
 """The filtered join finds exactly what a search for every window at every place finds."""
 
+from itertools import product
 from random import Random
 
 import pytest
@@ -76,11 +77,12 @@ def test_partial_containment_is_that_of_comparing_every_span(spark, min_percent,
     def contains(span, window):
         width = min(len(window), 4)
         offsets = range(len(window) - width + 1)
-        held = sum(
-            window[i : i + width] in [span[j : j + width] for j in offsets if abs(i - j) <= max_shift]
-            for i in offsets
-        )
-        return 100 * held >= min_percent * len(offsets)
+        held = {
+            i
+            for i, j in product(offsets, repeat=2)
+            if abs(i - j) <= max_shift and window[i : i + width] == span[j : j + width]
+        }
+        return 100 * len(held) >= min_percent * len(offsets)
 
     windows = [
         (item_id, item[first : first + size])

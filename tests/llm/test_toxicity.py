@@ -31,9 +31,8 @@ def model(spark):
         for _ in range(2 + len(words) // 40 if number % 5 == 0 else 0):
             words.insert(random.randrange(len(words)), random.choice(INSULTS))
         rows.append((number, " ".join(words)))
-    marks = [
-        (number, int(number % 5 == 0)) for number, _ in rows
-    ] + [(1, None), (None, 1), (999, 1)]
+    marks = [(number, int(number % 5 == 0)) for number, _ in rows]
+    marks += [(1, None), (None, 1), (999, 1)]
     return train_toxicity(
         documents(spark, rows), labels(spark, marks), settings=ClassifierSettings(steps=120)
     )
