@@ -81,9 +81,9 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     paths = ranked.select(*_PATH, "message_id", (F.col("length") - 1).alias("position"))
     for level, hop in reversed(list(enumerate(hops[:-1]))):
         paths = _add_ancestors(paths, hop, 2**level)
-    return paths.join(_greatest(messages, "score", "parent_id", "role", "text"), _MESSAGE).select(
-        *_PATH, "position", "message_id", "role", "text"
-    )
+    texts = _greatest(messages, "score", "parent_id", "role", "text")
+    said = tables.store(paths).join(texts, _MESSAGE)
+    return said.select(*_PATH, "position", "message_id", "role", "text")
 
 
 def _greatest(messages: DataFrame, *columns: str) -> DataFrame:
