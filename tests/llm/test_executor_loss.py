@@ -3,12 +3,18 @@
 import pytest
 
 from closebook.llm import queries
+from closebook.llm.corpus import read_table
 from tests.comparison import assert_same_rows
 from tests.test_executor_loss import lose_shuffle_files_and_cached_blocks
 
 
+def chats(spark, folder):
+    return queries.chat_checksums(read_table(spark, folder, "conversations"))
+
+
 @pytest.mark.parametrize(
-    "query", [queries.packed_sequences, queries.token_file_checksums, queries.benchmark_overlap]
+    "query",
+    [queries.packed_sequences, queries.token_file_checksums, queries.benchmark_overlap, chats],
 )
 def test_a_result_is_the_same_after_the_loss_of_all_executor_storage(spark, sample_data, query):
     result = query(spark, str(sample_data / "sf0.001"))
