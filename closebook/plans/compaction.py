@@ -7,6 +7,7 @@ from closebook.functions.numbers import total
 from closebook.functions.utc import month_start
 from closebook.operators.lookup import Lookup
 from closebook.plans.warehouse import Warehouse
+from closebook.session import session_with
 from closebook.sources.feeds import HISTORY
 from closebook.sources.tables import TableDesign, VersionedTable
 
@@ -14,8 +15,8 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 _MONTH = ("market", "board", "month_start")
 
-# Groups are hashed to tasks; with tasks to spare, few have to write more than one file.
-_TASKS_PER_GROUP = 4
+# Spark sorts all of a task's rows by folder, unless it may open more files than the task needs.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 class CompactionError(RuntimeError):
@@ -34,14 +35,19 @@ def compact_history(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_B
     Whole daily files are packed into groups of about the target size, so a large month is
     shared by many tasks and never ends up with more files than it had. The daily layout is only
     read, and the new table is published only if every month has kept its number of rows.
+
+    Each group has a task of its own, which streams the rows into one file without holding them.
+    Unpacked, they are many times the size of that file.
     """
+    warehouse = Warehouse(session_with(warehouse.spark, _UNSORTED_WRITES), warehouse.root)
     daily = _with_file(warehouse.raw(HISTORY).read()).withColumn("month_start", month_start("dt"))
     bytes_ahead = F.sum("bytes").over(Window.partitionBy(*_MONTH).orderBy("file")) - F.col("bytes")
     files = Lookup(
         daily.groupBy(*_MONTH, "file", "bytes")
         .agg(F.count("*").alias("file_rows"))
         .withColumn("file_group", F.floor(bytes_ahead / target_file_bytes))
-        .drop("bytes"),
+        .withColumn("task", F.dense_rank().over(Window.orderBy(*_MONTH, "file_group")) - 1)
+        .drop("bytes", "file_group"),
         [*_MONTH, "file"],
     )
     before = files.table.groupBy(*_MONTH).agg(
@@ -53,9 +59,8 @@ def compact_history(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_B
         if not compared.where("count IS DISTINCT FROM rows_before").isEmpty():
             raise CompactionError("The compacted history has lost or gained rows")
 
-    group = [*_MONTH, "file_group"]
-    tasks = _TASKS_PER_GROUP * files.table.select(*group).distinct().count()
-    packed = files.join(daily, "inner").repartition(max(tasks, 1), *group)
+    tasks = files.table.select("task").distinct().count()
+    packed = files.join(daily, "inner").repartitionById(max(tasks, 1), "task")
     table = monthly_history(warehouse)
     table.replace(packed.select(*HISTORY.schema.names, "month_start"), verify=verify, arranged=True)
 

@@ -100,3 +100,18 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, warehouse):
 
     largest = max(compact_history(warehouse, 20_000).collect(), key=lambda month: month.days)
     assert 1 < largest.files_after < largest.files_before
+
+
+def test_compaction_streams_rows_into_their_files_without_sorting_them(spark, warehouse):
+    trades = [trade("A", on, 1.0, board=board) for on in (1, 2) for board in ("TQBR", "XODD")]
+    warehouse.raw(HISTORY).load(input_frame(spark, "trade_history", trades))
+    settings = spark.conf.getAll
+    assert rows_of(compact_history(warehouse), "files_before", "files_after") == [(2, 1), (2, 1)]
+    assert spark.conf.getAll == settings
+
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(10)
+    plans = [latest.apply(n).physicalPlanDescription() for n in range(latest.size())]
+    target = monthly_history(warehouse).path
+    [write] = [plan for plan in plans if "WriteFiles" in plan and target in plan]
+    assert "Sort" not in write
