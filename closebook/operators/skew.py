@@ -46,10 +46,19 @@ class Salting:
         every = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         return self._with_salt_count(rows).withColumn(salt, every).drop("_salts")
 
+    @cached_property
+    def total_rows(self) -> int:
+        """The rows that were counted, each with its weight."""
+        return self._bucket_sizes.agg(F.sum("rows")).first()[0] or 0
+
+    @cached_property
+    def _bucket_sizes(self) -> DataFrame:
+        return materialize(self._weights.groupBy("_hot_bucket").agg(F.sum("rows").alias("rows")))
+
     @cached_property
     def _hot_buckets(self) -> DataFrame:
-        sizes = materialize(self._weights.groupBy("_hot_bucket").agg(F.sum("rows").alias("rows")))
-        fair_share = sizes.agg(F.sum("rows") / shuffle_partitions(sizes)).first()[0] or 1
+        sizes = self._bucket_sizes
+        fair_share = self.total_rows / shuffle_partitions(sizes) or 1
         salts = F.ceil(F.col("rows") / fair_share).cast("int")
         return sizes.select("_hot_bucket", salts.alias("_salts")).where("_salts > 1")
 

@@ -1,9 +1,11 @@
 """Portfolios: their current positions and their value on every trade day."""
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.conventions import SECURITY
+from closebook.conventions import BY_SECURITY, SECURITY
 from closebook.models.star import with_open_version
 from closebook.operators.frames import shuffle_partitions
 from closebook.operators.lookup import Lookup
@@ -16,6 +18,9 @@ from closebook.site.trade_calendar import TradeCalendar
 _BLOCK_DAYS = 16
 _SLOTS = range(_BLOCK_DAYS)
 
+# Lots times blocks for one task. It holds no more rows of prices than that, and no more sums.
+LOT_BLOCKS_PER_TASK = 8_000_000
+
 
 def positions(valued_lots: DataFrame, dimension: DataFrame) -> DataFrame:
     """One named row per portfolio and security, with its `weight` in the portfolio.
@@ -44,15 +49,18 @@ def positions(valued_lots: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def daily_values(lots: DataFrame, fact: DataFrame) -> DataFrame:
+def daily_values(
+    lots: DataFrame, fact: DataFrame, lot_blocks_per_task: int = LOT_BLOCKS_PER_TASK
+) -> DataFrame:
     """Each portfolio's open lots, unpriced lots and value on every trade day since its first lot.
 
     Every lot counts on every later day, which is far more cells than input or output rows. So
     days are handled in blocks: a lot meets a block of prices in one row, blocks are summed per
     portfolio, and only the sums are unfolded into days.
 
-    The lots are shuffled once, while they are still narrow. They fan out to blocks inside the join,
-    whose rows go straight into a partial sum.
+    The lots are shuffled once, while they are still narrow: by portfolio, to as many tasks as their
+    number calls for. The prices come to them. They fan out to blocks inside the join, whose rows go
+    straight into a partial sum that holds only the task's own portfolios.
     """
     fact = materialize(fact.select(*SECURITY, "trade_date", "close_price", "split_cum_factor"))
     calendar = TradeCalendar(fact)
@@ -65,21 +73,47 @@ def daily_values(lots: DataFrame, fact: DataFrame) -> DataFrame:
         .join(price_blocks, [*SECURITY, "block"], "left"),
         SECURITY,
     )
-    held = calendar.with_day_no(lots.where("quantity IS NOT NULL"), "open_date")
-    if prices.is_broadcast:
-        # The join needs no shuffle, so the one shuffle brings a portfolio's lots together instead.
-        salted = Salting(lots, ["portfolio_id"]).scatter(held, "portfolio_salt")
-        held = salted.repartition(shuffle_partitions(lots), "portfolio_id", "portfolio_salt")
+    salting = Salting(lots, ["portfolio_id"])
+    lot_blocks = salting.total_rows * (last_block + 1)
+    tasks = max(shuffle_partitions(lots), ceil(lot_blocks / lot_blocks_per_task))
+    # No key can be null, so that no join adds a filter of its own and all share one shuffle.
+    task = F.coalesce(F.pmod(F.hash("portfolio_id", "portfolio_salt"), F.lit(tasks)), F.lit(0))
+    complete = lots.where("quantity IS NOT NULL AND exchange IS NOT NULL AND sec_id IS NOT NULL")
+    salted = salting.scatter(calendar.with_day_no(complete, "open_date"), "portfolio_salt")
+    held = salted.repartitionById(tasks, task)
 
     is_held = is_opened_in_period() & F.expr(f"day_no DIV {_BLOCK_DAYS} <= block")
-    priced = prices.join(held, "inner", is_held).selectExpr(
-        "*", "quantity / opening_factor AS units"
-    )
+    if prices.is_broadcast:
+        priced = prices.join(held, "inner", is_held)
+    else:
+        sent = _prices_per_task(prices.table, held, task).repartitionById(tasks, "task")
+        same_security = [F.col(key) == F.col(f"price_{key}") for key in BY_SECURITY]
+        priced = held.join(sent.hint("merge"), [*same_security, task == F.col("task"), is_held])
+    priced = priced.selectExpr("*", "quantity / opening_factor AS units")
     return calendar.with_trade_date(_unfold(_sum_blocks(priced))).select(
         "portfolio_id", "trade_date", "open_lots", "unpriced_lots", "portfolio_value"
     )
 
 
+def _prices_per_task(prices: DataFrame, held: DataFrame, task: Column) -> DataFrame:
+    """For each `task`, one copy of the blocks of prices that its lots can meet."""
+    # Using the same columns as the join lets Spark reuse the lots' shuffle instead of a new scan.
+    wanted = held.groupBy(task.alias("task"), *SECURITY).agg(
+        F.count("quantity").alias("lots"),
+        F.min("day_no").alias("first_day_no"),
+        F.min("open_date").alias("first_opened"),
+        F.max("open_date").alias("last_opened"),
+    )
+    return (
+        wanted.where("lots > 0")
+        .join(prices.hint("merge"), list(BY_SECURITY))
+        .where("from_date <= last_opened AND first_opened < to_date")
+        .where(f"first_day_no DIV {_BLOCK_DAYS} <= block")
+        .select("task", *prices.columns)
+        .withColumnsRenamed({key: f"price_{key}" for key in SECURITY})
+    )
+
+
 def _price_blocks(fact: DataFrame) -> DataFrame:
     """Per security and block, what one base unit is worth on each of the block's days."""
     return (

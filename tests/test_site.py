@@ -3,6 +3,7 @@
 import pytest
 
 from closebook.models.price_fact import price_fact
+from closebook.operators.metering import measure
 from closebook.operators.scratch import materialize
 from closebook.site.lots import Valuation, with_opening_price
 from closebook.site.missing_prices import hidden_value
@@ -60,6 +61,30 @@ def test_a_missing_price_counts_as_zero_in_a_portfolio(lots, fact):
     ]
 
 
+def test_without_broadcasts_a_portfolio_is_summed_by_one_task_only(spark_without_broadcasts):
+    session, portfolios, securities = spark_without_broadcasts, 1000, 20
+    security = "'MOEX' AS exchange", f"string(id % {securities}) AS sec_id"
+    prices = session.range(securities).selectExpr(
+        *security, f"DATE '{day(2)}' AS trade_date", "3D AS close_price", "1D AS split_cum_factor"
+    )
+    bought = session.range(portfolios * securities).selectExpr(
+        *security,
+        f"id DIV {securities} AS portfolio_id",
+        f"DATE '{day(2)}' AS open_date",
+        "2L AS quantity",
+    )
+    values = []
+    cost = measure(session, lambda: values.extend(rows_of(daily_values(bought, prices))))
+    assert values == [(n, day(2), securities, 0, 6 * securities) for n in range(portfolios)]
+    besides_lots = {stage.rows_shuffled for stage in cost.stages} - {portfolios * securities}
+    assert max(besides_lots) == portfolios
+
+
+def test_daily_values_are_the_same_in_many_small_tasks(lots, fact):
+    in_small_tasks = daily_values(lots, fact, lot_blocks_per_task=1)
+    assert rows_of(in_small_tasks) == rows_of(daily_values(lots, fact))
+
+
 def test_the_hidden_value_is_what_the_last_price_would_have_given(lots, fact):
     assert rows_of(hidden_value(lots, fact)) == [
         (day(2), 0, 0, 0, 0),
