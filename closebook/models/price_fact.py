@@ -10,6 +10,7 @@ from closebook.conventions import HOME, ISO_ROUBLE, RELOAD_DAYS, SECURITY, SOURC
 from closebook.functions.keys import surrogate_key
 from closebook.models.splits import usable_splits, with_split_factor
 from closebook.operators.consensus import consensus, disputed_rows
+from closebook.operators.frames import least_of
 from closebook.operators.loads import latest_load_times
 from closebook.operators.merge import merge_rows
 from closebook.sources.schemas import column
@@ -172,7 +173,10 @@ def real_changes(merged: DataFrame, earlier: DataFrame | None = None) -> DataFra
             name: F.expr(f"IF(previous IS NULL, {name}, previous.{name})")
             for name in (*EXPORTED_VALUES.values(), "change_kind", "was_released")
         }
-        both = merge_rows(earlier, changes, ["price_key"])
+        # The key holds the day, so changes of days before this merge have no partner to join.
+        is_older = F.coalesce(F.col("trade_date") < least_of(merged, "trade_date"), F.lit(True))
+        both = merge_rows(earlier.where(~is_older), changes, ["price_key"])
         changes = both.withColumns(as_first_seen).select(*changes.columns)
+        changes = changes.unionByName(earlier.where(is_older))
     differences = (f"{name} IS DISTINCT FROM {before}" for name, before in EXPORTED_VALUES.items())
     return changes.where(" OR ".join(["change_kind = 'new'", "was_released", *differences]))

@@ -4,9 +4,10 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.utc import utc_date
 from closebook.operators.lookup import Lookup
 from closebook.operators.parallel import run_together
 from closebook.operators.scratch import materialize
@@ -18,6 +19,9 @@ from closebook.sources.raw import RawTable
 
 log = logging.getLogger(__name__)
 
+# The first and the last UTC date on which some loads were extracted.
+Nights = tuple[date, date]
+
 
 class Landing:
     """A feed's landed pages, decoded once and assessed load by load."""
@@ -27,13 +31,26 @@ class Landing:
         self.decoded = materialize(decode_pages(pages, feed))
         self.loads = materialize(assess_loads(self.decoded, feed))
 
-    def rows(self) -> DataFrame:
-        """The raw rows of all loads, usable or not."""
-        return self.decoded.where("is_row").select(*self.feed.schema.names)
+    def file_by_night(self, folder: str) -> None:
+        """Keep the rows in a folder per night, so that asking for some nights reads no others.
+
+        `folder` must last as long as the rows are asked for.
+        """
+        spark, path = self.decoded.sparkSession, f"{folder}/{self.feed.name}"
+        dated = _with_night(self.decoded)
+        # A large night gets a file for every core, since it will be read on its own.
+        share = F.pmod(F.spark_partition_id(), F.lit(spark.sparkContext.defaultParallelism))
+        arranged = dated.withColumn("share", share).hint("rebalance", "night", "share")
+        arranged.drop("share").write.partitionBy("night").parquet(path)
+        self.decoded = spark.read.schema(dated.schema).parquet(path)
 
-    def accepted_rows(self, among: Column | str = "true") -> DataFrame:
-        """The raw rows of each path's latest load, `among` some, that isn't failed or empty."""
-        return accepted_rows(self.decoded, self.loads.where(among), self.feed)
+    def rows(self, nights: Nights | None = None) -> DataFrame:
+        """The raw rows of all loads, or of those of some `nights`, usable or not."""
+        return _within(self.decoded, nights).where("is_row").select(*self.feed.schema.names)
+
+    def accepted_rows(self, nights: Nights | None = None) -> DataFrame:
+        """The raw rows of each path's latest load, within `nights`, that isn't failed or empty."""
+        return accepted_rows(_within(self.decoded, nights), _within(self.loads, nights), self.feed)
 
     def report_failures(self, warehouse: Warehouse) -> int:
         """Store the failed loads with their reasons; count the paths whose latest load failed."""
@@ -95,3 +112,11 @@ def ingest_history(
     if last_day is not None:
         pages = pages.where(F.col("dt") <= last_day)
     return ingest(warehouse, pages, HISTORY)
+
+
+def _with_night(rows: DataFrame) -> DataFrame:
+    return rows if "night" in rows.columns else rows.withColumn("night", utc_date("extracted_at"))
+
+
+def _within(rows: DataFrame, nights: Nights | None) -> DataFrame:
+    return rows if nights is None else _with_night(rows).where(F.col("night").between(*nights))

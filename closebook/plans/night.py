@@ -14,7 +14,7 @@ from closebook.functions.utc import utc_date
 from closebook.operators.frames import union_all
 from closebook.operators.loads import last_load_time
 from closebook.operators.parallel import run_together
-from closebook.operators.scratch import materialize
+from closebook.operators.scratch import materialize, shared_folder
 from closebook.plans import exports, nightly_loads
 from closebook.plans.dimension import build_dimension
 from closebook.plans.fact import FactJob
@@ -24,6 +24,7 @@ from closebook.plans.outcomes import Outcome
 from closebook.plans.snapshot import ListingSnapshot
 from closebook.plans.warehouse import Warehouse
 from closebook.sources.feeds import HISTORY, LISTING, SPLITS
+from closebook.sources.files import FileSystem
 from closebook.sources.inputs import Inputs
 from closebook.sources.schemas import schema_of
 from closebook.sources.tables import PartitionedTable, TableDesign, VersionedTable
@@ -133,6 +134,18 @@ class _Nights:
 
     def run(self) -> list[dict]:
         """Run the nights in order, and return their reports."""
+        if len(self._gates) <= 1:
+            return self._run_in_order()
+        spark, shared = self._warehouse.spark, shared_folder(self._warehouse.spark)
+        folder = FileSystem(spark, shared).new_folder(shared)
+        landings = self._history, *self._reference.landings.values()
+        try:
+            run_together(spark, *(partial(each.file_by_night, folder.path) for each in landings))
+            return self._run_in_order()
+        finally:
+            folder.discard()
+
+    def _run_in_order(self) -> list[dict]:
         reports, totals = [], None
         for gate in self._gates:
             day = gate.trade_date
@@ -176,7 +189,7 @@ class _Nights:
     def _load_history(self, night: date) -> None:
         """Store the usable loads that landed after the last call, up to the end of a night."""
         if due := [landed for landed in self._unloaded if landed <= night]:
-            rows = self._history.accepted_rows(is_extracted_on(min(due), night))
+            rows = self._history.accepted_rows((min(due), night))
             self._warehouse.raw(HISTORY).load(rows)
             self._unloaded.difference_update(due)
 

@@ -116,7 +116,7 @@ class ReferenceRun:
 
     def staged_load(self, feed: Feed, night: date) -> DataFrame:
         """The load that a night's status is about, even if a later one has replaced it since."""
-        rows = self.landings[feed].rows().where(_IS_MAIN[feed]).where(is_extracted_on(night, night))
+        rows = self.landings[feed].rows((night, night)).where(_IS_MAIN[feed])
         return stage(last_load(rows), feed)
 
 

@@ -6,6 +6,9 @@ import pyarrow as pa
 import pytest
 
 from closebook.conventions import Venue
+from closebook.models.price_fact import real_changes
+from closebook.operators.merge import unmerged
+from closebook.operators.metering import measure
 from closebook.plans import exports
 from closebook.plans.dimension import build_dimension
 from closebook.plans.end_to_end import add_exchange
@@ -16,6 +19,7 @@ from closebook.plans.outcomes import Outcome
 from closebook.plans.queries import stored_warehouse_acceptance, warehouse_night_run
 from closebook.sources.feeds import HISTORY, LISTING, SPLITS
 from closebook.sources.inputs import Inputs
+from closebook.sources.raw import RawTable
 from tests.builders import (
     add_file,
     day,
@@ -100,6 +104,34 @@ def test_an_empty_warehouse_is_accepted(spark, tmp_path):
     assert rows_of(criteria.drop("criterion")) == [(0, 0, True, None, None)] * 7
 
 
+def test_each_night_of_a_range_reads_only_the_rows_that_landed_in_it(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    tickers = {2: "A", 3: "ABC"}
+    history = [page(HISTORY, on, [trade(t, on, 1.0) for t in tickers[on]]) for on in tickers]
+    inputs = Inputs(spark, write_inputs(tmp_path / "in", history_pages=history))
+    load, rows_read = RawTable.load, []
+
+    def measured_load(table, rows):
+        if table.feed is HISTORY:
+            rows_read.append(measure(spark, rows.collect).total("rows_read"))
+        return load(table, rows)
+
+    monkeypatch.setattr(RawTable, "load", measured_load)
+    run_nights(warehouse, inputs, day(2), day(3))
+    assert rows_read == [1, 3]
+    assert warehouse.raw(HISTORY).read().count() == 4
+
+
+def test_held_changes_of_days_before_a_merge_move_on_without_a_shuffle(spark, job, warehouse):
+    job(*(trade(f"T{n}", 1, 1.0) for n in range(50)), trade("A", 9, 1.0)).write()
+    inserted = unmerged(warehouse.fact.read(), "inserted")
+    held = real_changes(inserted)
+    moved_on = real_changes(inserted.where(inserted.trade_date == day(9)), held)
+    assert measure(spark, moved_on.collect).total("rows_shuffled") < 10
+    assert rows_of(moved_on) == rows_of(held) == rows_of(real_changes(inserted.limit(0), held))
+
+
 def test_a_range_that_stopped_is_finished_by_running_it_again(
     spark, warehouse, tmp_path, monkeypatch
 ):
