@@ -5,7 +5,7 @@ A quantity held on day d0 has become `quantity * K(d) / K(d0)` by day d. A new s
 changes the factor of an earlier day, which is what lets the price fact grow incrementally.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from closebook.conventions import EXCHANGE, FACTOR_DECIMALS, OPEN_END_DAY
 from closebook.operators.consensus import agreed_rows, consensus, disputed_rows
 from closebook.operators.loads import last_load
+from closebook.operators.lookup import Lookup
+from closebook.operators.scratch import materialize
 
 _SPLIT_KEY = ("extracted_at", "sec_id", "trade_date")
 _QUANTITIES = ("split_before", "split_after")
@@ -103,14 +105,24 @@ class CurrentSplits(NamedTuple):
 
     load: DataFrame
     intervals: DataFrame
+    is_broadcast: bool = False
 
     @classmethod
-    def of(
-        cls, splits: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> "CurrentSplits":
-        """From staged loads. A job that uses them often passes `materialize` as `keep`."""
-        load = keep(last_load(splits))
-        return cls(load, keep(factor_intervals(usable_splits_by_load(load))))
+    def of(cls, splits: DataFrame) -> "CurrentSplits":
+        """From staged loads."""
+        load = last_load(splits)
+        return cls(load, factor_intervals(usable_splits_by_load(load)))
+
+    @classmethod
+    def measured(cls, splits: DataFrame) -> "CurrentSplits":
+        """From staged loads, computed once and sized up, for a job that uses them often."""
+        load = materialize(last_load(splits))
+        intervals = Lookup(factor_intervals(usable_splits_by_load(load)), ["sec_id"])
+        return cls(load, intervals.table, intervals.is_broadcast)
+
+    def for_join(self) -> "CurrentSplits":
+        """The same splits, sent to the prices if they are known to fit, so those stay in place."""
+        return self._replace(intervals=F.broadcast(self.intervals)) if self.is_broadcast else self
 
     @property
     def usable(self) -> DataFrame:

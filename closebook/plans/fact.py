@@ -178,7 +178,7 @@ class FactJob:
 
     @cached_property
     def _current_splits(self) -> CurrentSplits:
-        return CurrentSplits.of(self.splits, materialize)
+        return CurrentSplits.measured(self.splits)
 
     def _recovered_table(self) -> PartitionedTable:
         table = self.warehouse.fact.current()
@@ -227,9 +227,10 @@ class FactJob:
         quoted, splits = run_together(
             warehouse.spark, lambda: materialize(quotes(rows)), lambda: self._current_splits
         )
+        usable = splits.for_join().usable
         written, *_ = run_together(
             warehouse.spark,
-            lambda: write(fact_from_quotes(quoted, splits.usable, self.run_at, self.venue)),
+            lambda: write(fact_from_quotes(quoted, usable, self.run_at, self.venue)),
             lambda: warehouse.quarantine(HISTORY).replace(refused_history(rows, quoted)),
             lambda: warehouse.quarantine(SPLITS).replace(unusable_splits_of_load(splits.load)),
         )

@@ -143,7 +143,7 @@ def mismatched_factors(
     """Every row whose factor isn't the expected one; `in_scope` marks those of `stale_factors`."""
     stored = fact.selectExpr(*SECURITY, "trade_date", "split_cum_factor AS stored")
     stale = (
-        with_interval_factor(stored, splits.intervals, "split_cum_factor")
+        with_interval_factor(stored, splits.for_join().intervals, "split_cum_factor")
         .withColumnRenamed("split_cum_factor", "expected")
         .where(F.expr("abs(stored - expected)") > FACTOR_TOLERANCE)
     )

@@ -2,6 +2,7 @@
 
 import re
 from contextlib import redirect_stdout
+from dataclasses import replace
 from io import StringIO
 
 import pytest
@@ -10,10 +11,13 @@ from pyspark.sql import DataFrame
 from closebook.catalog import QUERIES
 from closebook.models.price_fact import merge_window, price_fact
 from closebook.operators.metering import measure
+from closebook.plans.fact import FactJob
+from closebook.quality.suites import STALE_FACTORS
 from closebook.sources.answers import decode_pages
 from closebook.sources.feeds import HISTORY
 from closebook.sources.inputs import Inputs
-from tests.builders import day, input_frame, night, staged_splits, trade
+from tests.builders import day, input_frame, night, split, staged_history, staged_splits, trade
+from tests.comparison import rows_of
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
@@ -77,6 +81,23 @@ def test_a_merge_opens_only_the_folders_of_its_window_and_the_columns_it_needs(s
     assert "shortname" not in plan
 
 
+def test_old_factors_are_checked_against_a_late_split_without_shuffling_them(spark, warehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    old = [trade(f"T{n}", 1, 1.0) for n in range(200)]
+    history = staged_history(session, [*old, trade("T0", 20, 1.0)])
+
+    def job(*splits: dict) -> FactJob:
+        stored = replace(warehouse, spark=session)
+        return FactJob.from_loads(stored, history, staged_splits(session, splits), night(20))
+
+    job().write()
+    cost = measure(session, lambda: job(split("T0", 1, 1, 2)).merge_trade_day(day(20)))
+    findings = warehouse.report("fact_checks").read().where("violations > 0")
+    assert rows_of(findings, "check_name", "violations") == [(STALE_FACTORS, 1)]
+    assert cost.total("rows_shuffled") < len(old)
+
+
 def test_decoding_generates_no_method_that_the_jvm_would_only_interpret(spark, sample):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
